@@ -19,6 +19,15 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def once(value: Column) -> Column:
+    """`value`, computed once per row however it is used later. A `select` can hold only one of these.
+
+    Spark copies a column's expression into every filter on it, including the null checks that joins add. It
+    does not look through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def utc_month(timestamp: Column) -> Column:
     """First day of the timestamp's calendar month in UTC, whatever the session's time zone."""
     micros = F.unix_micros(timestamp)

@@ -8,7 +8,7 @@ few witnesses per cube settle nearly every case; the remaining pairs of cubes ar
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from areascope.functions.geo import chord_m
@@ -18,7 +18,7 @@ from areascope.operators.skew import spread_join
 from areascope.operators.spatial import AXES, pairs_within
 from areascope.runtime import materialize
 
-WITNESSES = 64
+WITNESSES = 32
 _SPLIT_BITS = 2
 # Coordinates of the Earth's size cannot be told apart below this.
 _RESOLUTION_M = 1e-8
@@ -31,27 +31,26 @@ def density_clusters(points: DataFrame, point_id: str, reach_m: float, min_point
     form a cluster, named after its lowest core id. Any other point within reach of a core point is 'border'
     and takes the lowest such cluster. The rest are 'noise', with a null cluster.
     """
-    points = materialize(points.select(point_id, *AXES))
-    cubed = points.withColumn("cube", _cube(_clique_side(reach_m)))
+    cubed = points.select(point_id, *AXES, _cube(_clique_side(reach_m)).alias("cube"))
     full = cubed.groupBy("cube").agg((F.count("*") >= min_points).alias("core")).where("core")
     marked = materialize(spread_join(cubed, full, ["cube"], "left", spread_by=point_id).drop("cube"))
 
-    # Only points of sparse cubes count their neighbours, and few of those fit around any one point.
-    sparse = marked.where(F.col("core").isNull()).drop("core")
-    neighbours = pairs_within(sparse, points.withColumnRenamed(point_id, "other"), reach_m, point_id="other")
-    counts = neighbours.groupBy(point_id).agg(F.count("*").alias("neighbours"))
-    counted = materialize(sparse.join(counts, point_id))
-    is_core = F.col("neighbours") >= min_points
-    cores = marked.where("core").drop("core").unionByName(counted.where(is_core).drop("neighbours"))
+    def neighbours(centres: DataFrame, others: DataFrame) -> GroupedData:
+        others = others.withColumnRenamed(point_id, "other")
+        return pairs_within(centres, others, reach_m, point_id="other", min_cell_m=4 * reach_m).groupBy(point_id)
+
+    # Only points of sparse cubes list their neighbours, and few of those fit around any one point.
+    sparse = marked.where("core IS NULL").drop("core")
+    counted = materialize(sparse.join(neighbours(sparse, marked).count(), point_id))
+    is_core = F.col("count") >= min_points
+    cores = marked.where("core").drop("core").unionByName(counted.where(is_core).drop("count"))
     cores = materialize(with_chains(cores, point_id, reach_m, "cluster"))
 
-    others = counted.where(~is_core)
-    accompanied = others.where(F.col("neighbours") > 1)
-    reached = pairs_within(accompanied, cores.withColumnRenamed(point_id, "other"), reach_m, point_id="other")
-    fringe = others.join(reached.groupBy(point_id).agg(F.min("cluster").alias("cluster")), point_id, "left")
+    rest = counted.where(~is_core)
+    reached = neighbours(rest.where("count > 1"), cores).agg(F.min("cluster").alias("cluster"))
     role = F.when(F.col("cluster").isNull(), "noise").otherwise("border")
     return cores.select(point_id, F.lit("core").alias("role"), "cluster").unionByName(
-        fringe.select(point_id, role.alias("role"), "cluster")
+        rest.join(reached, point_id, "left").select(point_id, role.alias("role"), "cluster")
     )
 
 
@@ -60,25 +59,26 @@ def with_chains(points: DataFrame, point_id: str, reach_m: float, name: str, by:
 
     Only points that agree on `by` are linked. `points` is read several times, so it should be materialised.
     """
-    side, reach = _clique_side(reach_m), chord_m(reach_m)
+    side, keys = _clique_side(reach_m), [*by, "cube"]
     points = points.withColumn("cube", _cube(side))
-    keys = [*by, "cube"]
     cubes = materialize(_summaries(points, by, point_id, side).withColumnRenamed(point_id, "node"))
+    tested = _test_pairs(_nearby_cubes(cubes, by, reach_m), side, reach_m)
+    vicinity = F.expr("xxhash64(cube_a.x >> 10, cube_a.y >> 10, cube_a.z >> 10)")
+    components = connected_components(tested.where("linked").withColumn("vicinity", vicinity), "vicinity")
 
-    tested = _test_pairs(_nearby_cubes(cubes, by, reach_m), side, reach)
-    links = tested.where("linked")
+    # Inside a crowd, cubes whose witnesses decide nothing are nearly always connected through others.
     undecided = tested.where("NOT linked")
-    while not undecided.isEmpty():
-        side /= 2**_SPLIT_BITS
+    if not undecided.isEmpty():
+        undecided = materialize(_unconnected(undecided, components))
+    if not undecided.isEmpty():
         nodes = undecided.select(F.explode(F.array("src", "dst")).alias("node"))
         involved = cubes.join(nodes, "node", "left_semi").select(*keys, "node")
         members = spread_join(points, involved, keys, spread_by=point_id)
-        tested = _test_pairs(_subdivide(undecided, members, point_id, side), side, reach)
-        links = links.unionByName(tested.where("linked"))
-        undecided = tested.join(tested.where("linked").select("src", "dst"), ["src", "dst"], "left_anti")
+        spots = materialize(members.groupBy("node", *AXES).agg(F.min(point_id).alias("spot")))
+        links = _hidden_links(undecided, spots, side, reach_m)
+        if not links.isEmpty():
+            components = connected_components(components.toDF("src", "dst").unionByName(links), "dst")
 
-    vicinity = F.expr("xxhash64(cube_a.x >> 10, cube_a.y >> 10, cube_a.z >> 10)")
-    components = connected_components(links.withColumn("vicinity", vicinity), "vicinity")
     shared = cubes.join(components, "node", "left").where("component IS NOT NULL OR size(summary.witnesses) > 1")
     chains = shared.select(*keys, F.coalesce("component", "node").alias(name))
     chained = spread_join(points, chains, keys, "left", spread_by=point_id)
@@ -109,21 +109,36 @@ def _nearby_cubes(cubes: DataFrame, by: Sequence[str], reach_m: float) -> DataFr
     centre = [f"(cube.{axis} + 0.5D) * {side!r}D AS {axis}" for axis in AXES]
     first = cubes.selectExpr(*by, *centre, "node AS src", "summary AS a")
     second = cubes.selectExpr(*by, *centre, "node AS dst", "summary AS b")
-    # A cell holds a bounded number of cubes, so wide cells are safe and most cubes go to only one.
-    return pairs_within(first, second, 2.1 * reach_m, point_id="dst", by=by, min_cell_m=16 * reach_m).where("src < dst")
+    # Each point is within half the reach of its cube's centre. Few cubes fit a cell, so no cell is crowded.
+    pairs = pairs_within(first, second, 2.1 * reach_m, point_id=None, by=by, min_cell_m=12 * reach_m)
+    return pairs.where("src < dst")
 
 
-def _subdivide(pairs: DataFrame, members: DataFrame, point_id: str, side: float) -> DataFrame:
-    """Replace each pair of cubes by the pairs of their occupied parts, which have the given side."""
-    spots = members.groupBy("node", *AXES).agg(F.min(point_id).alias(point_id)).withColumn("cube", _cube(side))
+def _unconnected(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose ends lie in different components."""
+    for end in ("src", "dst"):
+        pairs = pairs.join(components.toDF(end, f"{end}_root"), end, "left")
+    return pairs.where("coalesce(src_root, src) != coalesce(dst_root, dst)").drop("src_root", "dst_root")
+
+
+def _hidden_links(undecided: DataFrame, spots: DataFrame, side: float, reach_m: float) -> DataFrame:
+    """Those pairs of cubes that are linked after all, found by testing ever smaller parts of them."""
+    links = undecided.select("src", "dst").limit(0)
     whole = F.struct(*[F.shiftright(f"cube.{axis}", _SPLIT_BITS).alias(axis) for axis in AXES])
-    parts = _summaries(spots, ["node"], point_id, side).select("node", whole, "summary")
-    halved = pairs.join(parts.toDF("src", "cube_a", "a"), ["src", "cube_a"])
-    return halved.join(parts.toDF("dst", "cube_b", "b"), ["dst", "cube_b"])
+    while not undecided.isEmpty():
+        side /= 2**_SPLIT_BITS
+        parts = _summaries(spots.withColumn("cube", _cube(side)), ["node"], "spot", side)
+        parts = parts.select("node", whole, "summary")
+        halfway = undecided.join(parts.toDF("src", "cube_a", "a"), ["src", "cube_a"])
+        tested = _test_pairs(halfway.join(parts.toDF("dst", "cube_b", "b"), ["dst", "cube_b"]), side, reach_m)
+        found = tested.where("linked").select("src", "dst")
+        links, undecided = links.unionByName(found), tested.join(found, ["src", "dst"], "left_anti")
+    return links
 
 
-def _test_pairs(pairs: DataFrame, side: float, reach: float) -> DataFrame:
+def _test_pairs(pairs: DataFrame, side: float, reach_m: float) -> DataFrame:
     """The pairs of cubes that their witnesses show to be `linked`, and those that still might be."""
+    reach = chord_m(reach_m)
 
     def within(gap: str, limit: float) -> str:
         return " + ".join(f"pow({gap.format(axis=axis)}, 2)" for axis in AXES) + f" <= {limit**2!r}D"

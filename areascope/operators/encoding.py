@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areascope.functions.values import constant
+from areascope.functions.values import constant, once
 from areascope.runtime import collect_bounded
 
 # Neither Spark nor the tools that read Parquet cope with tables much wider than this.
@@ -50,8 +50,10 @@ class Vocabulary:
 
     def shares(self, mixes: DataFrame, *keys: str) -> DataFrame:
         """The keys and each category's share, 0 where it is absent."""
-        sparse = mixes.select(*keys, F.map_from_arrays(F.transform("categories", self._position), "shares").alias("_mix"))
-        return sparse.selectExpr(*keys, *[f"coalesce(_mix[{i}], 0D) AS {name}" for i, name in enumerate(self.columns)])
+        sparse = mixes.withColumn("_mix", once(F.map_from_arrays(F.transform("categories", self._position), "shares")))
+        filled = F.expr(f"transform(array_repeat(0D, {len(self.categories)}), (zero, i) -> coalesce(_mix[i], zero))")
+        columns = [f"get(_dense, {i}) AS {name}" for i, name in enumerate(self.columns)]
+        return sparse.withColumn("_dense", filled).selectExpr(*keys, *columns)
 
     def as_array(self, element_type: str) -> Column:
         """The category columns of a wide table, gathered in their order."""

@@ -26,7 +26,8 @@ def closest_names(names: DataFrame, candidates: DataFrame, column: str, by: Sequ
     columns are null if none is within two edits.
     """
     names = names.withColumn("_folded", fold_case(F.col(column)))
-    spellings = candidates.groupBy(*by, fold_case(F.col(column)).alias("_known")).agg(F.min(column).alias("suggestion"))
+    known = candidates.withColumn("_known", fold_case(F.col(column)))
+    spellings = known.groupBy(*by, "_known").agg(F.min(column).alias("suggestion"))
     probes = _signatures(names.select(*by, "_folded").distinct(), "_folded", growths=(-1, 0, 1))
     index = _signatures(spellings, "_known", growths=(0,))
     close = (
@@ -52,11 +53,7 @@ def _signatures(df: DataFrame, text: str, growths: Sequence[int]) -> DataFrame:
     before = f"left({text}, {start('c.a')})"
     between = f"substr({text}, 1 + {start('c.a + 1')} + c.a_grew, {start('c.b')} - {start('c.a + 1')})"
     after = f"right({text}, {original_length} - {start('c.b + 1')})"
-    signatures = F.expr(f"transform(_choices, c -> xxhash64({original_length}, c.a, c.b, {before}, {between}, {after}))")
-    prepared = df.withColumns(
-        {
-            "_length": F.length(text),
-            "_choices": constant(choices, "array<struct<a: int, b: int, a_grew: int, b_grew: int>>"),
-        }
-    )
-    return prepared.select(*df.columns, F.explode(F.array_distinct(signatures)).alias("_signature"))
+    signature = F.expr(f"xxhash64({original_length}, c.a, c.b, {before}, {between}, {after})")
+    choice = F.explode(constant(choices, "array<struct<a: int, b: int, a_grew: int, b_grew: int>>"))
+    chosen = df.withColumn("_length", F.length(text)).withColumn("c", choice)
+    return chosen.select(*df.columns, signature.alias("_signature"))

@@ -1,41 +1,39 @@
 """Predicting a category from a name with a decision list (Yarowsky, 1994).
 
-Every word of a name, every two neighbouring words and the whole name are clues. The model keeps each clue's
-likeliest category and how reliable it is, and a name follows its most reliable clue. The model is a table with
-one row per clue, so neither training nor prediction limits the number of words or categories.
+The model keeps each word's likeliest category and how reliable it is, and a name follows its most reliable
+word. The model is a table with one row per word, so nothing limits the number of words or categories, and a
+word that occurs in every category costs no more than any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascope.functions.text import words
 from areascope.operators.skew import spread_join
 
-# Sightings added to every clue's total, so that one seen only once or twice counts for little.
+# Sightings added to every word's total, so that one seen only once or twice counts for little.
 SMOOTHING = 4
-# No name yields this clue. Its row in the model holds the commonest category, for names with no known clue.
-_FALLBACK = ""
+# Every training name is given this word, so its row holds the commonest category, for names with no known word.
+_ANY_NAME = ""
 
 
 def train(examples: DataFrame, name: str, label: str) -> DataFrame:
-    """The model: `clue`, `category` and `reliability`."""
-    counts = _clues(examples, name, _FALLBACK).groupBy("clue", label).count()
+    """The model: `word`, `category` and `reliability`."""
+    sightings = examples.select(F.explode(F.array_append(_words(name), _ANY_NAME)).alias("word"), label)
     best = F.min(F.struct((-F.col("count")).alias("fewer"), F.col(label).alias("category")))
     reliability = -best["fewer"] / (F.sum("count") + SMOOTHING)
-    return counts.groupBy("clue").agg(best["category"].alias("category"), reliability.alias("reliability"))
+    counts = sightings.groupBy("word", label).count()
+    return counts.groupBy("word").agg(best["category"].alias("category"), reliability.alias("reliability"))
 
 
 def predict(rows: DataFrame, key: str, name: str, model: DataFrame) -> DataFrame:
     """Add `predicted_category` to rows that are unique by `key`. It is null only if the model is empty."""
-    known = spread_join(_clues(rows.select(key, name), name).drop(name), model, ["clue"], spread_by=key)
+    known = spread_join(rows.select(key, F.explode(_words(name)).alias("word")), model, ["word"], spread_by=key)
     strongest = F.min(F.struct(-F.col("reliability"), "category"))["category"]
-    verdicts = known.groupBy(key).agg(strongest.alias("predicted_category"))
-    commonest = model.where(F.col("clue") == _FALLBACK).select(F.max("category")).scalar()
-    return rows.join(verdicts, key, "left").withColumn("predicted_category", F.coalesce("predicted_category", commonest))
+    judged = rows.join(known.groupBy(key).agg(strongest.alias("predicted_category")), key, "left")
+    commonest = model.where(F.col("word") == _ANY_NAME).select(F.max("category")).scalar()
+    return judged.withColumn("predicted_category", F.coalesce("predicted_category", commonest))
 
 
-def _clues(rows: DataFrame, name: str, *extra: str) -> DataFrame:
-    pairs = F.expr("transform(_words, (word, i) -> concat_ws(' ', word, get(_words, i + 1)))")
-    whole = F.array(F.array_join("_words", " "), *map(F.lit, extra))
-    split = rows.withColumn("_words", words(F.lower(name)))
-    return split.withColumn("clue", F.explode(F.array_distinct(F.concat("_words", pairs, whole)))).drop("_words")
+def _words(name: str) -> Column:
+    return F.array_distinct(words(F.lower(name)))

@@ -15,9 +15,11 @@ from areascope.operators.mixes import VECTOR
 from areascope.operators.ranking import top_per_group, with_positions
 from areascope.operators.skew import spread_join
 from areascope.operators.vectors import Centres, MixMatrix
-from areascope.runtime import materialize
+from areascope.runtime import costly_groups, materialize
 
-EXACT_BLOCK = 4096
+EXACT_BLOCK = 2048
+# A group up to this size is not worth cutting into blocks.
+MAX_WHOLE_GROUP = 2 * EXACT_BLOCK
 APPROXIMATE_BLOCK = 768
 ORDERINGS = 6
 
@@ -36,11 +38,11 @@ def nearest_mixes(
     """For each mix, exactly the `count` nearest others of its group: `rank_no`, `other_code`, `mix_distance`.
 
     Ties go to the lowest key. If given, only mixes whose `price` is within the searching mix's `budget` count.
-    A group that fits one block is searched in one task; a larger one as `_search_large_groups` describes.
+    A small group is searched in one task, and a larger one as `_search_large_groups` describes.
     `mixes` is read several times, so it should be materialised.
     """
     rows = _searchable(mixes, key, F.col(group).alias("group"), price=price, budget=budget)
-    large = rows.groupBy("group").agg((F.count("*") > EXACT_BLOCK).alias("large")).where("large")
+    large = rows.groupBy("group").agg((F.count("*") > MAX_WHOLE_GROUP).alias("large")).where("large")
     if large.isEmpty():
         return _ranked(_search_blocks(rows, ["group"], count), key, count)
     marked = materialize(spread_join(rows, large, ["group"], "left", spread_by="id"))
@@ -87,7 +89,7 @@ def _leading_categories() -> Column:
 
 
 def _search_blocks(rows: DataFrame, block: list[str], count: int) -> DataFrame:
-    return rows.groupBy(*block).applyInArrow(lambda table: _search(table, table, count), _MATCHES)
+    return costly_groups(rows, *block).applyInArrow(lambda table: _search(table, table, count), _MATCHES)
 
 
 def _search_large_groups(rows: DataFrame, count: int) -> DataFrame:
@@ -111,7 +113,7 @@ def _search_large_groups(rows: DataFrame, count: int) -> DataFrame:
     away = boxes.select(*block).join(boxes.withColumnRenamed("block", "target"), "group").where("block != target")
     routing = queries.groupBy(*block).cogroup(away.withColumnRenamed("group", "owner").groupBy("owner", "block"))
     visitors = routing.applyInArrow(_route, queries.schema.toNullable())
-    meetings = visitors.groupBy(*block).cogroup(members.groupBy(*block))
+    meetings = costly_groups(visitors, *block).cogroup(costly_groups(members, *block))
     found = meetings.applyInArrow(lambda guests, hosts: _search(guests, hosts, count), _MATCHES)
     matches = materialize(at_home.unionByName(found))
 

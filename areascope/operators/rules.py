@@ -1,5 +1,6 @@
 """Ordered replacement rules, kept as data, that make names agree between sources."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascope.functions.text import literal_replacement
-from areascope.functions.values import constant
+from areascope.functions.values import constant, once
 from areascope.runtime import collect_bounded
 
 # Every row passes through all the shared rules, so they are part of the plan and their number is checked.
@@ -15,6 +16,8 @@ MAX_SHARED_RULES = 100_000
 # Up to this many become nested expressions, whose patterns are compiled once per task.
 MAX_INLINED_RULES = 64
 
+# Back references, named groups, flags and quoting would reach beyond a pattern that is joined to others.
+_NOT_COMBINABLE = re.compile(r"\\[1-9kQ]|\(\?(?!:)")
 _RULES_TYPE = "array<struct<rule_id: bigint, pattern: string, text: string, first_row: bigint, last_row: bigint>>"
 
 
@@ -43,18 +46,19 @@ class RuleBook:
         """`text` after the shared pattern rules of one sort."""
         rules = [rule for rule in self._shared_rules(applies_to) if rule["pattern"] is not None]
         if len(rules) > MAX_INLINED_RULES:
-            return F.aggregate(constant(rules, _RULES_TYPE), text, _replace)
-        return reduce(_replace, rules, text)
+            rewritten = F.aggregate(constant(rules, _RULES_TYPE), text, _replace)
+        else:
+            rewritten = reduce(_replace, rules, text)
+        if not rules or any(_NOT_COMBINABLE.search(rule["pattern"]) for rule in rules):
+            return rewritten
+        # Text that no rule matches at the start cannot change, and one search shows that for most names.
+        return F.when(text.rlike("|".join(f"(?:{rule['pattern']})" for rule in rules)), rewritten).otherwise(text)
 
     def rewrite_lines(self, lines: DataFrame, column: str, applies_to: str, by_row: bool = False) -> DataFrame:
         """Apply to `column` the shared rules and those of each line's `file_id`.
 
         With `by_row`, range rules act too, on the lines' `row_no` and with both ends included.
         """
-        own = self._per_file.where(F.col("applies_to") == applies_to)
-        own = own.groupBy("file_id").agg(F.collect_list("rule").alias("_rules"))
-        shared = constant(self._shared_rules(applies_to), _RULES_TYPE)
-        rules = F.coalesce(F.sort_array(F.concat("_rules", shared)), shared)
 
         def step(text: Column, rule: Column) -> Column:
             result = F.when(rule["pattern"].isNotNull(), _replace(text, rule))
@@ -62,7 +66,16 @@ class RuleBook:
                 result = result.when(F.col("row_no").between(rule["first_row"], rule["last_row"]), rule["text"])
             return result.otherwise(text)
 
-        return lines.join(own, "file_id", "left").withColumn(column, F.aggregate(rules, column, step)).drop("_rules")
+        shared, own = self._shared_rules(applies_to), F.coalesce("_own", F.array())
+        rewritten = F.aggregate(F.sort_array(F.concat(own, constant(shared, _RULES_TYPE))), column, step)
+        if shared and all(rule["pattern"] is not None for rule in shared):
+            # Patterns held in rows are compiled anew for each row. Shared ones that come first can avoid that.
+            in_turn = F.aggregate(own, self.rewrite(F.col(column), applies_to), step)
+            rewritten = F.when(F.get(own, 0)["rule_id"] < shared[-1]["rule_id"], rewritten).otherwise(in_turn)
+
+        of_sort = self._per_file.where(F.col("applies_to") == applies_to)
+        per_file = of_sort.groupBy("file_id").agg(F.sort_array(F.collect_list("rule")).alias("_own"))
+        return lines.join(per_file, "file_id", "left").withColumn(column, once(rewritten)).drop("_own")
 
     def _shared_rules(self, applies_to: str) -> list[dict]:
         rules = [row.rule.asDict() for row in self._shared if row.applies_to == applies_to]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from areascope.operators.mixes import VECTOR
 from areascope.operators.ranking import MAP_SIDE_RANKS, top_per_group
 from areascope.operators.vectors import TIE, MixMatrix, nearest_column
+from areascope.runtime import costly_groups
 
 SAMPLE_SIZE = MAP_SIDE_RANKS
 STARTS = 10
@@ -65,11 +66,9 @@ def seed_centres(vectors: DataFrame, ks: Sequence[int], seed: int, by: Sequence[
         )
 
     tasks = sample.withColumn("k", F.explode(F.lit(list(ks))))
-    if by or len(ks) > 1:
-        # The samples are small in bytes but not in work, so their partitions must not be merged by size.
-        tasks = tasks.repartition(vectors.sparkSession.sparkContext.defaultParallelism, *keys)
-    schema = f"{tasks.select(*keys).schema.toNullable().toDDL()}, cluster int, category string, weight double, settled boolean"
-    return tasks.groupBy(*keys).applyInArrow(fit, schema)
+    groups = costly_groups(tasks, *keys) if by or len(ks) > 1 else tasks.groupBy(*keys)
+    key_schema = tasks.select(*keys).schema.toNullable().toDDL()
+    return groups.applyInArrow(fit, f"{key_schema}, cluster int, category string, weight double, settled boolean")
 
 
 def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:

@@ -37,7 +37,7 @@ def pairs_within(
     points: DataFrame,
     radius_m: float,
     *,
-    point_id: str,
+    point_id: str | None,
     by: Sequence[str] = (),
     min_cell_m: float = MIN_CELL_M,
     history: DataFrame | None = None,
@@ -45,8 +45,8 @@ def pairs_within(
     """Every pair of a located centre and point that agree on `by` and are at most `radius_m` apart.
 
     The result has the other columns of both sides and `distance_m`. Each point goes to one cell and each
-    centre to at most eight, so the larger table should be `points`. Crowded cells are split by `point_id`.
-    If `points` is a stream, `history` gives its earlier rows, which show where it is crowded.
+    centre to at most eight, so the larger table should be `points`. Crowded cells are split by `point_id`,
+    which may be None if the points cannot crowd. If `points` is a stream, `history` gives its earlier rows.
     """
     if not radius_m >= 0:
         raise ValueError("The radius must be zero or more.")
@@ -57,7 +57,11 @@ def pairs_within(
         return None if rows is None else rows.withColumn("_cell", cell(side))
 
     circles = with_covering_cells(centres, chord, side, "_cell").withColumnsRenamed(prefixed_axes("_centre_"))
-    candidates = spread_join(in_cells(points), circles, [*by, "_cell"], spread_by=point_id, history=in_cells(history))
+    keys = [*by, "_cell"]
+    if point_id is None:
+        candidates = in_cells(points).join(circles, keys)
+    else:
+        candidates = spread_join(in_cells(points), circles, keys, spread_by=point_id, history=in_cells(history))
     squared = squared_chord("", "_centre_")
     pairs = candidates.where(squared <= chord**2).withColumn("distance_m", arc_m(squared))
     return pairs.drop("_cell", *AXES, *prefixed_axes("_centre_").values())

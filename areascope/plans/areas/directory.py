@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from areascope.functions.geo import is_valid_point
 from areascope.functions.text import PLAIN_DECIMAL, if_matches, to_postal_code, words
+from areascope.functions.values import once
 from areascope.operators.ranking import top_per_group
 from areascope.operators.rules import RuleBook
 from areascope.runtime import materialize, use_all_cores
@@ -76,8 +77,8 @@ def place_records(page_tables: DataFrame, rules: RuleBook) -> DataFrame:
     page = ["page_id", "url", "fetched_at"]
     records = fold_rows(page_tables).select(*page, "header", F.posexplode_outer("rows").alias("record_no", "record"))
     texts = records.withColumns({"place_text": field("Place"), "code_text": field("Code")})
-    split = texts.withColumn("place_words", words(F.translate(rules.rewrite(F.col("place_text"), "place"), "/", " ")))
-    parsed = split.withColumns(
+    cleaned = F.replace(rules.rewrite(F.col("place_text"), "place"), F.lit("/"), F.lit(" "))
+    parsed = texts.withColumn("place_words", once(words(cleaned))).withColumns(
         {
             "postal_code": to_postal_code(F.substring_index("code_text", " ", 1)),
             "city": F.expr("array_join(slice(place_words, 1, greatest(size(place_words) - 2, 0)), ' ')"),
@@ -93,7 +94,7 @@ def place_records(page_tables: DataFrame, rules: RuleBook) -> DataFrame:
         .when(~is_valid_point(F.col("latitude"), F.col("longitude")).eqNullSafe(True), "bad_coordinates")
         .when(F.col("city") == "", "no_city")
     )
-    return parsed.withColumn("reason", reason).drop("header", "record", "place_words")
+    return parsed.withColumn("reason", once(reason)).drop("header", "record", "place_words")
 
 
 def newest_coordinates(places: DataFrame, city: str | None = None) -> DataFrame:

@@ -71,7 +71,8 @@ def venue_category_fill(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def load_venues(tables: Tables, *columns: str) -> DataFrame:
     """Each venue once, with the named columns. Rows with the same id are copies."""
-    return tables.read("venues").select("venue_id", *columns).distinct()
+    # Joins on the id add a null check. With it here already, all uses in one plan share a single shuffle.
+    return tables.read("venues").where("venue_id IS NOT NULL").select("venue_id", *columns).distinct()
 
 
 def load_venue_points(tables: Tables, *columns: str) -> DataFrame:

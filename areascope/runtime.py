@@ -2,13 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,22 +37,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache `df` for the actions of one block. Its lineage stays, so lost partitions are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def use_all_cores(df: DataFrame, scan: DataFrame) -> DataFrame:
     """Spread `df` before costly per-row work if the `scan` behind it has few splits. Large inputs stay put."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if 2 * scan.rdd.getNumPartitions() > cores else df.repartition(cores)
 
 
+def costly_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """Group rows that are small in bytes but large in work, in partitions that Spark will not merge by size."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys).groupBy(*keys)
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect all of `df`, or fail if it has more than `max_rows` rows. Nothing is ever cut off."""
     rows = df.limit(max_rows + 1).collect()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.functions.text import PLAIN_DECIMAL, PLAIN_INTEGER, if_matches, to_postal_code
+from areascope.functions.values import once
 from areascope.operators.ranking import top_per_group
 
 # The editions of one file agree in these columns.
@@ -83,11 +84,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def infer_columns(files: DataFrame) -> DataFrame:
     """Per file and header field: its name, the narrowest type that holds its values, and their counts."""
-    texts = files.select("file_id", _lines(F.col("csv_text")).alias("lines"))
+    texts = files.select("file_id", once(_lines(F.col("csv_text"))).alias("lines"))
     headed = texts.withColumn("width", F.size(_fields(F.get("lines", 0))))
     lines = headed.select("file_id", "width", F.posexplode("lines").alias("line_no", "line"))
     cells = (
-        lines.withColumn("fields", _fields(F.col("line")))
+        lines.withColumn("fields", once(_fields(F.col("line"))))
         .where(F.size("fields") == F.col("width"))
         .select("file_id", "line_no", F.posexplode("fields").alias("col_no", "field"))
     )
@@ -109,7 +110,7 @@ def _records(files: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """One row per data line. The named fields are null if empty, or if the line has too few or too many."""
     kept = [column for column in files.columns if column != "csv_text"]
     lines = files.select(*kept, F.posexplode(_lines(F.col("csv_text"))).alias("line_no", "line"))
-    split = lines.where(F.col("line_no") > 0).withColumn("fields", _fields(F.col("line")))
+    split = lines.where(F.col("line_no") > 0).withColumn("fields", once(_fields(F.col("line"))))
     complete = F.size("fields") == len(names)
     return split.select(
         *kept,

@@ -1,24 +1,37 @@
 """Tables inside stored web pages.
 
-Pages are rarely well-formed XML, so Spark's XML functions cannot read them. Each task runs the standard
-library's tolerant tokenizer over its pages and hands the grid back; all further work is done in Spark.
+Pages are rarely well-formed XML, so Spark's XML functions cannot read them. A small Python helper cuts the
+wanted table out of each page and hands its grid back; all further work is done in Spark.
 """
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascope.functions.values import once
+
 # Browsers never let a cell span more columns than this.
 _MAX_COLSPAN = 1000
 # Control codes are left alone, because they occur inside garbled letters.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f\x85]+")
-_SPAN = re.compile(r"\s*\+?0*([0-9]{1,9})")
+_MARKUP_AND_TEXT = re.compile(
+    r"""
+    (?: <!--.*?(?:-->|\Z)                                           # a comment
+      | <(script|style)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)             # code, in which tags mean nothing
+      | <(/?[a-z][^\s/>]*+) ((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+) >?  # a tag: its name and attributes
+      | <[!?/][^>]*+>?                                              # a declaration
+    )
+    ((?:[^<]++|<(?![a-z!?/]))*+)                                    # the text up to the next of these
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SPAN = re.compile(r"""["']?\s*\+?0*([1-9][0-9]{0,8})""")
 _CELL_TAGS = {"td", "th"}
-_ROW_BREAKS = {"tr", "thead", "tbody", "tfoot"}
-_CODE_TAGS = {"script", "style"}
+_STRUCTURE_TAGS = {end + tag for tag in ("td", "th", "tr", "thead", "tbody", "tfoot") for end in ("", "/")}
 
 
 def with_table(pages: DataFrame, position: int) -> DataFrame:
@@ -49,7 +62,7 @@ def fold_rows(tables: DataFrame, size: int = 2) -> DataFrame:
         return F.transform("header", lambda _, i: F.concat_ws(" ", *[F.get(part, i) for part in parts]))
 
     starts = F.filter(F.transform("rows", lambda _, i: i), lambda i: i % size == 0)
-    return tables.withColumn("rows", F.transform(starts, record))
+    return tables.withColumn("rows", once(F.transform(starts, record)))
 
 
 def table_cells(tables: DataFrame) -> DataFrame:
@@ -63,72 +76,51 @@ def table_cells(tables: DataFrame) -> DataFrame:
 
 def table_grid(html: str | None, position: int) -> list[list[str | None]] | None:
     """One table of a page as rows that are all as wide as the first. Spanning cells repeat."""
-    reader = _CellReader(position)
-    # Browsers read "<![" as the start of a comment; the tokenizer would reject most of them.
-    reader.feed((html or "").replace("<![", "<! ["))
-    reader.close()
-    if not reader.rows:
+    rows = _table_rows(html or "", position)
+    if not rows:
         return None
-    grid: list[dict[int, str | None]] = [{} for _ in reader.rows]
-    for row_no, cells in enumerate(reader.rows):
+    grid: list[dict[int, str | None]] = [{} for _ in rows]
+    for row_no, cells in enumerate(rows):
         column = 0
         for attributes, parts in cells:
             while column in grid[row_no]:
                 column += 1
-            text = _WHITE_SPACE.sub(" ", "".join(parts)).strip(" ") or None
-            end = column + min(_span(attributes.get("colspan")), _MAX_COLSPAN)
-            for covered in grid[row_no : row_no + _span(attributes.get("rowspan"))]:
-                for col_no in range(column, end):
+            text = _WHITE_SPACE.sub(" ", "".join(map(unescape, parts))).strip(" ") or None
+            wide, high = _spans(attributes) if attributes else (1, 1)
+            for covered in grid[row_no : row_no + high]:
+                for col_no in range(column, column + wide):
                     covered.setdefault(col_no, text)
-            column = end
+            column += wide
     return [[row.get(col_no) for col_no in range(len(grid[0]))] for row in grid]
 
 
-def _span(value: str | None) -> int:
-    digits = _SPAN.match(value) if value else None
-    return max(int(digits[1]), 1) if digits else 1
-
-
-class _CellReader(HTMLParser):
-    """Gathers the attributes and text of one table's cells, row by row."""
-
-    def __init__(self, position: int):
-        super().__init__()
-        self.rows = []
-        self._tables_ahead = position
-        self._depth = 0
-        self._row = self._text = None
-        self._in_code = False
-
-    def handle_starttag(self, tag, attrs):
-        self._in_code = tag in _CODE_TAGS
+def _table_rows(html: str, position: int) -> list[list[tuple[str, list[str]]]]:
+    """The attributes and pieces of text of one table's cells, row by row. End tags may be missing."""
+    rows, row, cell, depth = [], None, None, 0
+    for _, name, attributes, text in _MARKUP_AND_TEXT.findall(html):
+        tag = name.lower()
         if tag == "table":
-            if self._depth or self._tables_ahead == 0:
-                self._depth += 1
-            self._tables_ahead -= 1
-        elif self._depth == 1 and tag in _ROW_BREAKS:
-            self._row = self._text = None
-            if tag == "tr":
-                self._start_row()
-        elif self._depth == 1 and tag in _CELL_TAGS:
-            if self._row is None:
-                self._start_row()
-            self._text = []
-            self._row.append((dict(attrs), self._text))
-
-    def handle_endtag(self, tag):
-        self._in_code = False
-        if self._depth == 1 and (tag == "table" or tag in _ROW_BREAKS):
-            self._row = self._text = None
-        elif self._depth == 1 and tag in _CELL_TAGS:
-            self._text = None
-        if self._depth and tag == "table":
-            self._depth -= 1
-
-    def handle_data(self, data):
-        if self._text is not None and not self._in_code:
-            self._text.append(data)
-
-    def _start_row(self):
-        self._row = []
-        self.rows.append(self._row)
+            depth += bool(depth or position == 0)
+            position -= 1
+        elif depth == 1 and tag == "/table":
+            break
+        elif depth and tag == "/table":
+            depth -= 1
+        elif depth == 1 and tag in _STRUCTURE_TAGS:
+            cell = [] if tag in _CELL_TAGS else None
+            if tag.lstrip("/") not in _CELL_TAGS:
+                row = None
+            if row is None and (tag == "tr" or cell is not None):
+                rows.append(row := [])
+            if cell is not None:
+                row.append((attributes, cell))
+        if text and cell is not None:
+            cell.append(text)
+    return rows
+
+
+def _spans(attributes: str) -> tuple[int, int]:
+    """A cell's colspan and rowspan; 1 where they are absent or not a positive number."""
+    values = {name.lower(): _SPAN.match(value) for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    wide, high = (int(digits[1]) if (digits := values.get(name)) else 1 for name in ("colspan", "rowspan"))
+    return min(wide, _MAX_COLSPAN), high

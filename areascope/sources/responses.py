@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascope.functions.values import once
 from areascope.operators.ranking import top_per_group
 
 # What every search asks for.
@@ -40,20 +41,19 @@ def parse_responses(responses: DataFrame, fields: Sequence[str] = VENUE_FIELDS)
     part_type = f"struct<response: struct<groups: array<struct<items: {items_type}>>>, seal: bigint>"
     kept = [column for column in responses.columns if column != "body"]
 
-    sealed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"seal":'), F.xxhash64("body"), F.lit("}]}"))
+    sealed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"seal":'), "seal", F.lit("}]}"))
     typed = F.from_json(sealed, f"parts array<{part_type}>, misfit string", _STRICT_JSON)
     loose = F.when(F.col("typed.misfit").isNotNull(), F.try_parse_json(sealed))
     parts = F.when(F.col("typed.misfit").isNull(), F.col("typed.parts")).otherwise(
         F.try_variant_get(loose, "$.parts", f"array<{part_type}>")
     )
-    # Filters are not pushed through a generator, so each body is parsed once.
-    parsed = responses.select("*", F.explode(F.array(typed)).alias("typed"))
-    parsed = parsed.select(*kept, "body", F.explode(F.array(parts)).alias("parts"))
+    stamped = responses.withColumns({"seal": F.xxhash64("body"), "blank": F.coalesce("body", F.lit("")) == ""})
+    parsed = stamped.withColumn("typed", once(typed)).withColumn("parts", once(parts))
 
     items = "get(get(parts, 0).response.groups, 0).items"
-    intact = (F.size("parts") == 2) & F.get("parts", 1)["seal"].eqNullSafe(F.xxhash64("body"))
+    intact = (F.size("parts") == 2) & F.get("parts", 1)["seal"].eqNullSafe(F.col("seal"))
     status = (
-        F.when(F.col("body").isNull() | (F.col("body") == ""), "no_body")
+        F.when(F.col("blank"), "no_body")
         .when(~intact, "malformed")
         .when(F.expr(items).isNull(), "no_items")
         .otherwise("usable")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from areascope.operators.skew import spread_join
 from areascope.runtime import materialize
 
 EDGES_PER_CHUNK = 2_000_000
@@ -29,8 +30,10 @@ def connected_components(edges: DataFrame, locality: str | None = None) -> DataF
         # An edge goes to the end with the greater hash. A new hash at each level shortens long chains evenly.
         level = F.lit(len(levels))
         owner = F.col(locality) if locality else F.greatest(F.xxhash64("src", level), F.xxhash64("dst", level))
-        placed = edges.select("src", "dst", owner.alias("owner")).hint("rebalance", "owner").drop("owner")
-        roots = placed.mapInArrow(lambda batches: _local_roots(batches, chunk_size), "node bigint, root bigint")
+        placed = edges.select("src", "dst", owner.alias("owner")).hint("rebalance", "owner")
+        # Sorting keeps an owner's edges in one chunk, and makes a retried task cut the same chunks.
+        ordered = placed.sortWithinPartitions("owner", "src", "dst").drop("owner")
+        roots = ordered.mapInArrow(lambda batches: _local_roots(batches, chunk_size), "node bigint, root bigint")
         roots = materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         levels.append(roots.where("root = component").select("node", "component").distinct())
         disputed = roots.where("root != component").selectExpr("root AS src", "component AS dst")
@@ -40,7 +43,7 @@ def connected_components(edges: DataFrame, locality: str | None = None) -> DataF
 
     components = levels.pop()
     for finer in reversed(levels):
-        merged = finer.join(components.toDF("component", "merged"), "component", "left")
+        merged = spread_join(finer, components.toDF("component", "merged"), ["component"], "left", spread_by="node")
         components = merged.select("node", F.coalesce("merged", "component").alias("component"))
     return components
 

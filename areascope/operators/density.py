@@ -62,22 +62,21 @@ def with_chains(points: DataFrame, point_id: str, reach_m: float, name: str, by:
     side, keys = _clique_side(reach_m), [*by, "cube"]
     points = points.withColumn("cube", _cube(side))
     cubes = materialize(_summaries(points, by, point_id, side).withColumnRenamed(point_id, "node"))
-    tested = _test_pairs(_nearby_cubes(cubes, by, reach_m), side, reach_m)
-    vicinity = F.expr("xxhash64(cube_a.x >> 10, cube_a.y >> 10, cube_a.z >> 10)")
-    components = connected_components(tested.where("linked").withColumn("vicinity", vicinity), "vicinity")
-
-    # Inside a crowd, cubes whose witnesses decide nothing are nearly always connected through others.
-    undecided = tested.where("NOT linked")
-    if not undecided.isEmpty():
-        undecided = materialize(_unconnected(undecided, components))
-    if not undecided.isEmpty():
-        nodes = undecided.select(F.explode(F.array("src", "dst")).alias("node"))
-        involved = cubes.join(nodes, "node", "left_semi").select(*keys, "node")
-        members = spread_join(points, involved, keys, spread_by=point_id)
-        spots = materialize(members.groupBy("node", *AXES).agg(F.min(point_id).alias("spot")))
-        links = _hidden_links(undecided, spots, side, reach_m)
-        if not links.isEmpty():
-            components = connected_components(components.toDF("src", "dst").unionByName(links), "dst")
+    links = _witnessed(_nearby_cubes(cubes, cubes, by, reach_m).where("src < dst"), side, reach_m)
+    components = connected_components(links, "vicinity")
+
+    # Witnesses can miss a link of a crowded cube, which matters only if no other path connects the two.
+    crowded = cubes.where("NOT summary.complete")
+    if not crowded.isEmpty():
+        apart = _unconnected(_nearby_cubes(crowded, cubes, by, reach_m), components)
+        undecided = materialize(_undecided(apart, side, reach_m))
+        if not undecided.isEmpty():
+            nodes = undecided.select(F.explode(F.array("src", "dst")).alias("node"))
+            involved = cubes.join(nodes, "node", "left_semi").select(*keys, "node")
+            members = spread_join(points, involved, keys, spread_by=point_id)
+            spots = materialize(members.groupBy("node", *AXES).agg(F.min(point_id).alias("spot")))
+            hidden = _hidden_links(undecided, spots, side, reach_m)
+            components = connected_components(components.toDF("src", "dst").unionByName(hidden), "dst")
 
     shared = cubes.join(components, "node", "left").where("component IS NOT NULL OR size(summary.witnesses) > 1")
     chains = shared.select(*keys, F.coalesce("component", "node").alias(name))
@@ -96,29 +95,49 @@ def _cube(side: float) -> Column:
 
 
 def _summaries(points: DataFrame, by: Sequence[str], point_id: str, side: float) -> DataFrame:
-    """Per `cube`: its lowest id and a `summary` of its first points and whether they are all it has."""
+    """Per `cube`: its lowest id, and a `summary` with its first points and whether they are all it has."""
     first = top_per_group(points.select(*by, "cube", point_id, *AXES), [*by, "cube"], [point_id], WITNESSES)
     complete = (F.count("*") < WITNESSES) | F.lit(side < _RESOLUTION_M)
     summary = F.struct("cube", F.collect_list(F.struct(*AXES)).alias("witnesses"), complete.alias("complete"))
     return first.groupBy(*by, "cube").agg(F.min(point_id).alias(point_id), summary.alias("summary"))
 
 
-def _nearby_cubes(cubes: DataFrame, by: Sequence[str], reach_m: float) -> DataFrame:
-    """Each pair of cubes that might be linked, once: nodes `src` and `dst` with summaries `a` and `b`."""
+def _nearby_cubes(cubes: DataFrame, others: DataFrame, by: Sequence[str], reach_m: float) -> DataFrame:
+    """The pairs of cubes that come within reach of each other: nodes `src` and `dst`, summaries `a` and `b`."""
     side = _clique_side(reach_m)
     centre = [f"(cube.{axis} + 0.5D) * {side!r}D AS {axis}" for axis in AXES]
     first = cubes.selectExpr(*by, *centre, "node AS src", "summary AS a")
-    second = cubes.selectExpr(*by, *centre, "node AS dst", "summary AS b")
+    second = others.selectExpr(*by, *centre, "node AS dst", "summary AS b")
     # Each point is within half the reach of its cube's centre. Few cubes fit a cell, so no cell is crowded.
     pairs = pairs_within(first, second, 2.1 * reach_m, point_id=None, by=by, min_cell_m=12 * reach_m)
-    return pairs.where("src < dst")
+    return pairs.where(_cubes_in_reach(side, reach_m))
+
+
+def _witnessed(pairs: DataFrame, side: float, reach_m: float) -> DataFrame:
+    """The pairs that have two witnesses within reach, with a key for the `vicinity` they lie in."""
+    return (
+        pairs.withColumn("p", F.explode("a.witnesses"))
+        .where(_point_in_reach("b", side, reach_m))
+        .withColumn("q", F.explode("b.witnesses"))
+        .where(_no_longer_than(chord_m(reach_m), [f"p.{axis} - q.{axis}" for axis in AXES]))
+        .selectExpr("src", "dst", "xxhash64(a.cube.x >> 10, a.cube.y >> 10, a.cube.z >> 10) AS vicinity")
+        .distinct()
+    )
+
+
+def _undecided(pairs: DataFrame, side: float, reach_m: float) -> DataFrame:
+    """Of pairs that no witnesses link, those in which other points still could."""
+    for own, other in ("ab", "ba"):
+        faces_other = f"exists({own}.witnesses, p -> {_point_in_reach(other, side, reach_m)})"
+        pairs = pairs.where(f"NOT {own}.complete OR NOT {other}.complete AND {faces_other}")
+    return pairs.selectExpr("src", "dst", "a.cube AS cube_a", "b.cube AS cube_b")
 
 
 def _unconnected(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs whose ends lie in different components."""
     for end in ("src", "dst"):
         pairs = pairs.join(components.toDF(end, f"{end}_root"), end, "left")
-    return pairs.where("coalesce(src_root, src) != coalesce(dst_root, dst)").drop("src_root", "dst_root")
+    return pairs.where("coalesce(src_root, src) != coalesce(dst_root, dst)")
 
 
 def _hidden_links(undecided: DataFrame, spots: DataFrame, side: float, reach_m: float) -> DataFrame:
@@ -127,34 +146,30 @@ def _hidden_links(undecided: DataFrame, spots: DataFrame, side: float, reach_m:
     whole = F.struct(*[F.shiftright(f"cube.{axis}", _SPLIT_BITS).alias(axis) for axis in AXES])
     while not undecided.isEmpty():
         side /= 2**_SPLIT_BITS
-        parts = _summaries(spots.withColumn("cube", _cube(side)), ["node"], "spot", side)
-        parts = parts.select("node", whole, "summary")
-        halfway = undecided.join(parts.toDF("src", "cube_a", "a"), ["src", "cube_a"])
-        tested = _test_pairs(halfway.join(parts.toDF("dst", "cube_b", "b"), ["dst", "cube_b"]), side, reach_m)
-        found = tested.where("linked").select("src", "dst")
-        links, undecided = links.unionByName(found), tested.join(found, ["src", "dst"], "left_anti")
+        summaries = _summaries(spots.withColumn("cube", _cube(side)), ["node"], "spot", side)
+        parts = materialize(summaries.select("node", whole, "summary"))
+        pairs = (
+            undecided.join(parts.toDF("src", "cube_a", "a"), ["src", "cube_a"])
+            .join(parts.toDF("dst", "cube_b", "b"), ["dst", "cube_b"])
+            .where(_cubes_in_reach(side, reach_m))
+        )
+        found = materialize(_witnessed(pairs, side, reach_m).drop("vicinity"))
+        undecided = materialize(_undecided(pairs.join(found, ["src", "dst"], "left_anti"), side, reach_m))
+        links = links.unionByName(found)
     return links
 
 
-def _test_pairs(pairs: DataFrame, side: float, reach_m: float) -> DataFrame:
-    """The pairs of cubes that their witnesses show to be `linked`, and those that still might be."""
-    reach = chord_m(reach_m)
+def _cubes_in_reach(side: float, reach_m: float) -> str:
+    gaps = [f"greatest(abs(a.cube.{axis} - b.cube.{axis}) - 1, 0) * {side!r}D" for axis in AXES]
+    return _no_longer_than(chord_m(reach_m) + _RESOLUTION_M, gaps)
 
-    def within(gap: str, limit: float) -> str:
-        return " + ".join(f"pow({gap.format(axis=axis)}, 2)" for axis in AXES) + f" <= {limit**2!r}D"
 
-    def facing(own: str, other: str) -> str:
-        gap = f"greatest(abs(p.{{axis}} - ({other}.cube.{{axis}} + 0.5D) * {side!r}D) - {side / 2!r}D, 0D)"
-        return f"filter({own}.witnesses, p -> {within(gap, reach + _RESOLUTION_M)}) AS facing_{own}"
+def _point_in_reach(summary: str, side: float, reach_m: float) -> str:
+    """Whether the point `p` is within reach of any part of a summary's cube."""
+    offsets = [f"abs(p.{axis} - ({summary}.cube.{axis} + 0.5D) * {side!r}D)" for axis in AXES]
+    gaps = [f"greatest({offset} - {side / 2!r}D, 0D)" for offset in offsets]
+    return _no_longer_than(chord_m(reach_m) + _RESOLUTION_M, gaps)
 
-    cube_gap = f"greatest(abs(a.cube.{{axis}} - b.cube.{{axis}}) - 1, 0) * {side!r}D"
-    close = pairs.where(within(cube_gap, reach + _RESOLUTION_M))
-    verdicts = close.selectExpr("src", "dst", "a", "b", facing("a", "b"), facing("b", "a")).selectExpr(
-        "src",
-        "dst",
-        "a.cube AS cube_a",
-        "b.cube AS cube_b",
-        f"exists(facing_a, p -> exists(facing_b, q -> {within('p.{axis} - q.{axis}', reach)})) AS linked",
-        "a.complete AND (b.complete OR size(facing_a) = 0) OR b.complete AND size(facing_b) = 0 AS decided",
-    )
-    return materialize(verdicts).where("linked OR NOT decided").drop("decided")
+
+def _no_longer_than(length: float, components: Sequence[str]) -> str:
+    return " + ".join(f"({component}) * ({component})" for component in components) + f" <= {length**2!r}D"

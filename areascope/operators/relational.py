@@ -17,14 +17,13 @@ def drop_known(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*names)
 
 
-def join_suffixed(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = ("_x", "_y")
-) -> DataFrame:
-    """Inner join that tells the other shared column names apart by suffix."""
+def with_suffixes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, with `_x` and `_y` added to the names that they share apart from the keys."""
     shared = set(left.columns) & set(right.columns) - set(keys)
-    left = left.withColumnsRenamed({name: name + suffixes[0] for name in shared})
-    right = right.withColumnsRenamed({name: name + suffixes[1] for name in shared})
-    return left.join(right, list(keys))
+    return (
+        left.withColumnsRenamed({name: f"{name}_x" for name in shared}),
+        right.withColumnsRenamed({name: f"{name}_y" for name in shared}),
+    )
 
 
 def require_unique(df: DataFrame, key: str) -> DataFrame:

@@ -31,12 +31,12 @@ class RuleBook:
 
     def __init__(self, name_rules: DataFrame):
         pattern = F.col("find_regex")
-        compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
         text = F.when(pattern.isNull(), F.col("new_text")).otherwise(literal_replacement(F.col("new_text")))
         rule = F.struct("rule_id", pattern.alias("pattern"), text.alias("text"), "first_row", "last_row")
 
         def valid(rules: DataFrame) -> DataFrame:
-            return rules.where(pattern.isNull() | (compiled != "")).select("applies_to", "file_id", rule.alias("rule"))
+            acting = rules.where(pattern.isNull() | is_usable_pattern(pattern))
+            return acting.select("applies_to", "file_id", rule.alias("rule"))
 
         shared = valid(name_rules.where(F.col("file_id").isNull()))
         self._shared = collect_bounded(shared, MAX_SHARED_RULES, "rules without a file")
@@ -75,12 +75,20 @@ class RuleBook:
 
         of_sort = self._per_file.where(F.col("applies_to") == applies_to)
         per_file = of_sort.groupBy("file_id").agg(F.sort_array(F.collect_list("rule")).alias("_own"))
-        return lines.join(per_file, "file_id", "left").withColumn(column, once(rewritten)).drop("_own")
+        # Fresh from a shuffle of its own, this side lets adaptive execution split the lines of a very long file.
+        joined = lines.join(per_file.hint("rebalance"), "file_id", "left")
+        return joined.withColumn(column, once(rewritten)).drop("_own")
 
     def _shared_rules(self, applies_to: str) -> list[dict]:
         rules = [row.rule.asDict() for row in self._shared if row.applies_to == applies_to]
         return sorted(rules, key=lambda rule: rule["rule_id"])
 
 
+def is_usable_pattern(pattern: Column) -> Column:
+    """Whether the text is a non-empty regular expression that Spark can compile."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.coalesce(compiled, F.lit("")) != ""
+
+
 def _replace(text: Column, rule: Column | dict) -> Column:
     return F.regexp_replace(text, rule["pattern"], rule["text"])

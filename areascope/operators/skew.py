@@ -1,7 +1,8 @@
 """An equi-join that stays balanced when one key holds a large part of the rows.
 
-Adaptive execution splits a partition only when its input is large in bytes. That misses joins whose cost
-lies in the number of matches, and it does not run in stateful streams.
+Adaptive execution splits a partition only when its input is large in bytes. That misses joins whose cost lies
+in the number of matches, and it does nothing when one side was just aggregated by the key, or in stateful
+streams.
 """
 
 from collections.abc import Sequence
@@ -9,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascope.runtime import materialize
+from areascope.functions.values import constant
 
 ROWS_PER_PIECE = 50_000
-# Bounds the broadcast at 16 bytes for each of these keys. Any other key holds under 1/10,000 of the rows.
+# Bounds what is collected and broadcast: two numbers per key. Any other key holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 4096
 # Key sizes are estimated from one row in this many. The estimate affects the balance, never the result.
@@ -28,19 +29,24 @@ def spread_join(
     spread_by: str,
     history: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join in which each hot key of `left` is cut into pieces by the column `spread_by`.
+    """Inner or left join in which each hot key of `left` is salted into pieces by the column `spread_by`.
 
-    Only the `right` rows of hot keys are copied, once per piece. Finding those keys reads `left` a second
-    time, so it should be a scan or be materialised. A stream cannot be counted: give its past as `history`.
+    Only the `right` rows of hot keys are copied, once per piece, and without hot keys this is a plain join.
+    They are looked for at once, in an extra pass over `left`, which should therefore be cheap to read. A stream
+    cannot be counted: give its earlier rows as `history`.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Copied rows would make a {how} join wrong.")
-    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if any(left_types[key] != right_types[key] for key in keys):
         raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides.")
-    hot = _hot_keys(left, keys, spread_by) if history is None else materialize(_hot_keys(history, keys, spread_by))
+    hot = _hot_keys(left if history is None else history, keys, spread_by)
+    if not hot:
+        return left.join(right, list(keys), how)
+    hot_table = F.broadcast(left.sparkSession.tvf.inline(constant(hot, "array<struct<_key: bigint, _pieces: bigint>>")))
 
     def with_pieces(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+        return side.withColumn("_key", F.xxhash64(*keys)).join(hot_table, "_key", "left")
 
     pieces = F.coalesce("_pieces", F.lit(1))
     cut = with_pieces(left).withColumn("_piece", F.pmod(F.xxhash64(spread_by), pieces))
@@ -48,9 +54,10 @@ def spread_join(
     return cut.drop("_key", "_pieces").join(copied.drop("_key", "_pieces"), [*keys, "_piece"], how).drop("_piece")
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Hashes of the keys that need several pieces. The same rows always give the same answer."""
-    counted = df.where(F.hash(spread_by) % _ESTIMATE_STEP == 0).groupBy(F.xxhash64(*keys).alias("_key"))
-    pieces = F.least(F.ceil(F.count("*") * _ESTIMATE_STEP / ROWS_PER_PIECE), F.lit(MAX_PIECES))
-    hot = counted.agg(pieces.alias("_pieces")).where(F.col("_pieces") > 1)
-    return hot.orderBy(F.desc("_pieces"), "_key").limit(MAX_HOT_KEYS)
+def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: str) -> list[dict]:
+    """The hashes of the keys that need several pieces, and how many."""
+    # Unlike a random sample, a filter on a hash is pushed down below a deduplication's shuffle.
+    counted = df.where(f"hash({spread_by}, 'estimate') % {_ESTIMATE_STEP} = 0").groupBy(F.xxhash64(*keys).alias("_key"))
+    pieces = F.expr(f"least(ceil(count(*) * {_ESTIMATE_STEP} / {ROWS_PER_PIECE}), {MAX_PIECES}) AS _pieces")
+    hottest = counted.agg(pieces).where("_pieces > 1").orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS)
+    return [row.asDict() for row in hottest.collect()]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from areascope.functions.geo import arc_m, cartesian, chord_m, is_valid_point
 from areascope.operators.skew import spread_join
 
+POSITION = ("latitude", "longitude")
 AXES = ("x", "y", "z")
 
 # A cell's three indexes share one 64-bit key, which holds for cells of this size or more.
@@ -67,6 +68,21 @@ def pairs_within(
     return pairs.drop("_cell", *AXES, *prefixed_axes("_centre_").values())
 
 
+def pairs_per_position(places: DataFrame, points: DataFrame, radius_m: float, *, point_id: str) -> DataFrame:
+    """As `pairs_within`, around each distinct `POSITION` of the places and keyed by it.
+
+    Many places may share one position, such as a city's centre, which would multiply the pairs. Reduce these
+    per position first, and then give the result to the places with `share_out`.
+    """
+    positions = places.selectExpr(*POSITION, "latitude AS _north", "longitude AS _east").distinct()
+    return pairs_within(locate(positions, "_north", "_east"), points, radius_m, point_id=point_id)
+
+
+def share_out(per_position: DataFrame, places: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Each place with the rows of its `POSITION`. With 'left', a place without any keeps one row."""
+    return spread_join(places, per_position, POSITION, how, spread_by=key).drop(*POSITION)
+
+
 def cell(side: float, shift: float = 0.0) -> Column:
     """Key of the cube that holds the row's position, after moving it by `shift` along every axis."""
     terms = [f"floor(({axis} + {shift!r}D) * {1 / side!r}D) * {stride}L" for axis, stride in zip(AXES, _STRIDES)]

@@ -64,8 +64,10 @@ class Centres:
                 weights[row[cluster], column[category]] = weight
         return cls(clusters, categories, np.where(np.isfinite(weights), weights, 0))
 
-    def entries(self) -> list[tuple[int, str, float]]:
+    def entries(self) -> list[tuple[int, str | None, float]]:
         """Every coordinate as (cluster, category, weight), zeros included."""
+        if not self.categories:
+            return [(cluster, None, 0.0) for cluster in self.clusters]
         return [
             (cluster, category, weight)
             for cluster, weights in zip(self.clusters, self.weights.tolist())

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from areascope.operators.geocoding import best_entries, resolve
 from areascope.operators.mixes import category_totals
-from areascope.operators.skew import spread_join
-from areascope.operators.spatial import locate, pairs_within
+from areascope.operators.spatial import POSITION, pairs_per_position, share_out
 from areascope.plans.venues.catalogue import load_venue_points
 from areascope.runtime import materialize
 from areascope.sources.responses import SEARCH_RADIUS_M
@@ -16,7 +15,7 @@ from areascope.sources.tables import Tables
 def geocode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each looked-up 'place, country' to its best gazetteer entry and coordinates, or to nulls."""
     tables = Tables(spark, data_dir)
-    lookups = tables.read("address_lookups").select("lookup_id", "address").distinct()
+    lookups = tables.read_once("address_lookups", "lookup_id", "address")
     return resolve(lookups, best_entries(tables.read("gazetteer")))
 
 
@@ -25,11 +24,10 @@ def address_venue_profile(spark: SparkSession, data_dir: str, *, radius_m: float
 
     Each point is searched once, however many lookups or entries lead to it.
     """
-    answers = materialize(geocode_lookup(spark, data_dir).withColumn("point", F.struct("latitude", "longitude")))
-    places = locate(answers.select("point", "latitude", "longitude").distinct())
+    answers = materialize(geocode_lookup(spark, data_dir))
     venues = load_venue_points(Tables(spark, data_dir), "category").withColumn("venue_count", F.lit(1))
-    profiles = category_totals(pairs_within(places, venues, radius_m, point_id="venue_id"), ["point"])
+    profiles = category_totals(pairs_per_position(answers, venues, radius_m, point_id="venue_id"), POSITION)
     resolved = F.col("entry_id").isNotNull()
     counts = [F.when(resolved, F.coalesce(name, F.lit(0))).alias(name) for name in ("venue_count", "category_count")]
-    described = spread_join(answers, profiles, ["point"], "left", spread_by="lookup_id")
+    described = share_out(profiles, answers, "lookup_id", "left")
     return described.select("lookup_id", "entry_id", *counts, "top_category")

@@ -8,7 +8,7 @@ from areascope.functions.text import PLAIN_DECIMAL, if_matches, to_postal_code,
 from areascope.functions.values import once
 from areascope.operators.ranking import top_per_group
 from areascope.operators.rules import RuleBook
-from areascope.runtime import materialize, use_all_cores
+from areascope.runtime import materialize
 from areascope.sinks.versioned import Output
 from areascope.sources.html_tables import fold_rows, table_cells, with_table
 from areascope.sources.tables import Tables
@@ -52,8 +52,8 @@ def area_register_merge(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def load_page_tables(tables: Tables, position: int = PLACES_TABLE) -> DataFrame:
     """Each stored page once, with one of its tables."""
-    pages = tables.read("postal_pages")
-    return with_table(use_all_cores(pages.distinct(), pages), position)
+    pages = tables.read_once("postal_pages", "page_id", "url", "fetched_at", "html")
+    return with_table(tables.spread("postal_pages", pages), position)
 
 
 def load_coordinates(tables: Tables, rules: RuleBook, city: str | None = None) -> DataFrame:

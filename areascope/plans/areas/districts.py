@@ -59,7 +59,8 @@ def border_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .when(F.col("redrawn"), "removed")
         .otherwise("kept")
     )
-    return old.join(new, _PAIR, "full").join(redrawn, DISTRICT, "left").select(*_PAIR, outcome.alias("outcome"))
+    marked = spread_join(old, redrawn, DISTRICT, "left", spread_by="postal_code")
+    return marked.join(new, _PAIR, "full").select(*_PAIR, outcome.alias("outcome"))
 
 
 def regions(district_codes: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from areascope.operators.mixes import mix_entries
 from areascope.operators.ranking import group_medians
 from areascope.operators.regression import fit_ridge, prediction
 from areascope.operators.skew import spread_join
+from areascope.operators.spatial import POSITION, share_out
 from areascope.plans.rents.reported import RENT_TOLERANCE, load_area_rents
 from areascope.plans.segments.labels import label_mixes
 from areascope.plans.venues.features import load_city_mixes, load_mixes
-from areascope.plans.venues.proximity import load_area_points, radius_join
+from areascope.plans.venues.proximity import load_area_positions, load_surroundings
 from areascope.runtime import materialize
 from areascope.sinks.versioned import Output
 from areascope.sources.responses import SEARCH_RADIUS_M
@@ -24,11 +25,10 @@ SHARE_TOLERANCE = 1e-9
 def rent_venue_frontier(spark: SparkSession, data_dir: str, *, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Shortlist the areas of each city that no other area beats on both low rent and many venues."""
     tables = Tables(spark, data_dir)
-    pairs = radius_join(spark, data_dir, radius_m=radius_m)
-    counts = pairs.groupBy("postal_code").agg(F.count("*").alias("venue_count"))
-    areas = load_area_points(tables, "city").select("postal_code", "city").dropna()
-    candidates = areas.join(load_area_rents(tables), "postal_code").join(counts, "postal_code", "left")
-    return unbeaten(materialize(candidates.fillna(0, ["venue_count"])))
+    counts = load_surroundings(tables, radius_m).groupBy(*POSITION).agg(F.count("*").alias("venue_count"))
+    areas = share_out(counts, load_area_positions(tables, "city").dropna(), "postal_code", "left")
+    candidates = areas.join(load_area_rents(tables), "postal_code").fillna(0, ["venue_count"])
+    return unbeaten(materialize(candidates.select("postal_code", "city", "rent", "venue_count")))
 
 
 def area_rent_vs_segment(spark: SparkSession, data_dir: str, *, labels: DataFrame | None = None) -> DataFrame:
@@ -77,8 +77,8 @@ def rent_from_venues(
     areas = load_mixes(tables).join(load_area_rents(tables), "postal_code", "left")
     areas = materialize(areas.withColumn("role", holdout_role(F.col("rent").isNotNull(), F.col("postal_code"))))
     model = fit_ridge(areas.where(F.col("role") == "train"), "rent", penalty)
-    saved = Output(spark, output_dir).write("rent_model", model)
-    return areas.select("postal_code", "role", "rent", prediction(saved).alias("predicted_rent"))
+    priced = areas.select("postal_code", "role", "rent", prediction(model).alias("predicted_rent"))
+    return Output(spark, output_dir).write_all(rent_model=model, predicted_rents=priced)["predicted_rents"]
 
 
 def unbeaten(candidates: DataFrame) -> DataFrame:

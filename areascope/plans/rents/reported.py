@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from areascope.functions.values import is_finite
 from areascope.operators.fuzzy import closest_names
-from areascope.operators.relational import join_suffixed
+from areascope.operators.relational import with_suffixes
 from areascope.operators.skew import spread_join
-from areascope.operators.spatial import locate, pairs_within
+from areascope.operators.spatial import POSITION, locate, pairs_per_position, share_out
 from areascope.plans.areas.districts import DISTRICT
 from areascope.runtime import materialize
 from areascope.sources.tables import Tables
@@ -26,7 +26,8 @@ def district_vs_area_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each district's rent (`rent_x`) beside that of every postal area it touches (`rent_y`)."""
     tables = Tables(spark, data_dir)
     rows = listed_rents(tables.read("district_codes"), tables.read("rent_reports"))
-    compared = join_suffixed(rows, area_means(rows), ["postal_code"])
+    districts, areas = with_suffixes(rows, area_means(rows), ["postal_code"])
+    compared = spread_join(districts, areas, ["postal_code"], spread_by="row_no")
     return compared.select("row_no", "postal_code", *DISTRICT, "rent_x", "rent_y")
 
 
@@ -55,20 +56,17 @@ def rent_gap_fill(spark: SparkSession, data_dir: str, *, radius_m: float = 2000)
     """Estimate the rent of areas without one from reported areas nearby, weighted by inverse squared distance."""
     tables = Tables(spark, data_dir)
     areas = materialize(tables.read("postal_areas").drop("city").join(load_area_rents(tables), "postal_code", "left"))
-    gaps = locate(areas.where("rent IS NULL").drop("rent"))
-    donors = locate(areas.where("rent IS NOT NULL").withColumnRenamed("postal_code", "donor"))
+    donors = areas.dropna().groupBy(*POSITION).agg(F.sum("rent").alias("total"), F.count("*").alias("areas"))
     weight = F.pow(F.greatest("distance_m", F.lit(1.0)), -2)
-    estimates = (
-        pairs_within(gaps, donors, radius_m, point_id="donor")
-        .groupBy("postal_code")
-        .agg((F.sum(F.col("rent") * weight) / F.sum(weight)).alias("estimate"), F.count("*").alias("donors"))
-    )
+    estimate = F.sum(F.col("total") * weight) / F.sum(F.col("areas") * weight)
+    pairs = pairs_per_position(areas.where("rent IS NULL"), locate(donors), radius_m, point_id="x")
+    estimates = pairs.groupBy(*POSITION).agg(estimate.alias("estimate"), F.sum("areas").alias("donors"))
     origin = F.when(F.col("rent").isNotNull(), "reported").when(F.col("donors") > 0, "estimated").otherwise("unknown")
-    return areas.join(estimates, "postal_code", "left").select(
+    return share_out(estimates, areas, "postal_code", "left").select(
         "postal_code",
         F.coalesce("rent", "estimate").alias("rent"),
         origin.alias("origin"),
-        F.coalesce("donors", F.lit(0)).alias("donor_count"),
+        F.when(origin == "estimated", F.col("donors")).otherwise(0).alias("donor_count"),
     )
 
 

@@ -1,17 +1,21 @@
 """Segments on the map."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.functions.colors import cluster_color, rainbow
+from areascope.functions.geo import EARTH_RADIUS_M, distance_m
 from areascope.operators.density import with_chains
 from areascope.operators.relational import with_group_size
+from areascope.operators.skew import spread_join
+from areascope.operators.spatial import AXES, POSITION, locate
 from areascope.plans.rents.delivered import load_profiles
 from areascope.plans.segments.labels import load_labelled
 from areascope.plans.segments.models import SEGMENTS
-from areascope.plans.venues.proximity import load_area_points
+from areascope.plans.venues.proximity import load_area_points, load_area_positions
 from areascope.runtime import materialize
 from areascope.sinks.geojson import write_points
 from areascope.sinks.versioned import Output
@@ -47,6 +51,28 @@ def segment_zones(
     return with_group_size(zones.select("postal_code", "cluster", "zone_code"), "zone_code", "postal_code", "zone_size")
 
 
+def city_map_views(spark: SparkSession, data_dir: str, *, tiles_across: int = 3, max_zoom: int = 15) -> DataFrame:
+    """Give each city the point and zoom at which a map `tiles_across` wide opens with all its areas in view.
+
+    The middle is taken in three dimensions, so it is right for a city astride the 180th meridian too.
+    """
+    areas = load_area_positions(Tables(spark, data_dir), "city").dropna()
+    x, y, z = map(F.sum, AXES)
+    middle = F.degrees(F.atan2(z, F.hypot(x, y))).alias("north"), F.degrees(F.atan2(y, x)).alias("east")
+    middles = materialize(locate(areas).groupBy("city").agg(*middle))
+    radius = F.max(distance_m(*map(F.col, [*POSITION, "north", "east"])))
+    parallel_m = F.cos(F.radians("north")) * 2 * math.pi * EARTH_RADIUS_M
+    closest = F.floor(F.log2(F.try_divide(parallel_m * tiles_across, F.col("radius_m") * 2)))
+    zoom = F.greatest(F.least(closest, F.lit(max_zoom)), F.lit(0)).cast("int")
+    return (
+        spread_join(areas, middles, ["city"], spread_by="postal_code")
+        .groupBy("city", "north", "east")
+        .agg(F.count("*").alias("area_count"), radius.alias("radius_m"))
+        .withColumn("zoom", zoom)
+        .selectExpr("city", "area_count", "north AS latitude", "east AS longitude", "radius_m", "zoom")
+    )
+
+
 def markers(areas: DataFrame, palette: Sequence[str]) -> DataFrame:
     """Position, label and style of each area's marker. The colour serves for both stroke and fill."""
     return areas.select(

@@ -28,21 +28,22 @@ def kmeans_fit(
     centres = kmeans.fit(mixes, k, seed)
     saved = Output(spark, output_dir).write("centres", kmeans.centres_table(spark, centres))
     sizes = kmeans.with_cluster(mixes, centres).groupBy("cluster").agg(F.count("*").alias("area_count"))
-    return saved.withColumnRenamed("cluster_no", "cluster").join(sizes, "cluster")
+    return saved.dropna().withColumnRenamed("cluster_no", "cluster").join(sizes, "cluster")
 
 
 def kmeans_refine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit the segments from the saved centres, so that cluster numbers keep their meaning between runs.
 
-    Saves the new centres and returns each area's label before and after.
+    Writes the new centres, and each area's label before and after.
     """
     tables = Tables(spark, data_dir)
     mixes = materialize(load_mixes(tables).select("postal_code", *VECTOR))
     saved = kmeans.load_centres(tables.read("saved_centroids"))
     last, final = kmeans.refine(mixes, saved)
-    Output(spark, output_dir).write("centres", kmeans.centres_table(spark, final))
     first = kmeans.with_cluster(mixes, saved).withColumnRenamed("cluster", "first_cluster")
-    return first.select("postal_code", "first_cluster", kmeans.nearest_centre(last)["cluster"].alias("cluster"))
+    labels = first.select("postal_code", "first_cluster", kmeans.nearest_centre(last)["cluster"].alias("cluster"))
+    written = Output(spark, output_dir).write_all(centres=kmeans.centres_table(spark, final), refined_labels=labels)
+    return written["refined_labels"]
 
 
 def kmeans_choose_k(
@@ -56,7 +57,7 @@ def kmeans_choose_k(
 ) -> DataFrame:
     """Fit a segmentation for each number of clusters and save the one with the highest mean silhouette.
 
-    Returns every area's label under every k, with that k's inertia and silhouette and whether it was `chosen`.
+    Writes every area's label under every k, with that k's inertia and silhouette and whether it was `chosen`.
     """
     mixes = materialize(load_mixes(Tables(spark, data_dir)).select("postal_code", *VECTOR))
     fitted = kmeans.fit_each(mixes, range(min_k, max_k + 1), seed)
@@ -69,26 +70,30 @@ def kmeans_choose_k(
     per_k = cluster_quality(labelled, "k").groupBy("k")
     scores = per_k.agg(F.sum("inertia").alias("inertia"), mean_silhouette.alias("silhouette")).collect()
     best = min(scores, key=lambda score: (-score.silhouette, score.k), default=None)
+    output = Output(spark, output_dir)
     if best:
-        Output(spark, output_dir).write("centres", kmeans.centres_table(spark, models[best.k]))
+        output.write("centres", kmeans.centres_table(spark, models[best.k]))
     verdicts = constant(
         {score.k: {**score.asDict(), "chosen": score is best} for score in scores},
         "map<string, struct<inertia: double, silhouette: double, chosen: boolean>>",
     )
     judged = labelled.withColumn("verdict", verdicts[F.col("k").cast("string")])
-    return judged.select("k", "postal_code", "cluster", "verdict.*")
+    return output.write("labels_by_k", judged.select("k", "postal_code", "cluster", "verdict.*"))
 
 
 def kmeans_per_city(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = SEGMENTS, seed: int = SEED
 ) -> DataFrame:
-    """Segment every city with a model of its own, and write all the cities' centres to one table."""
+    """Segment every city with a model of its own, and write all the cities' centres to one table.
+
+    That table lists only weights above 0, and one row without a category for each centre.
+    """
     labelled = cluster_each_group(load_city_mixes(Tables(spark, data_dir)), "city", "postal_code", k, seed)
     centres = cluster_means(labelled, ["city"]).selectExpr(
         "city", "cluster AS cluster_no", "category", "weight", "size AS area_count"
     )
-    Output(spark, output_dir).write("city_centres", centres)
-    return labelled.select("postal_code", "city", "cluster")
+    labels = labelled.select("postal_code", "city", "cluster")
+    return Output(spark, output_dir).write_all(city_centres=centres, city_labels=labels)["city_labels"]
 
 
 def kmeans_rent_and_venues(
@@ -122,5 +127,6 @@ def kmeans_rent_and_venues(
         (F.col("weight") + F.when(F.col("category") == "rent", offset).otherwise(0.0)).alias("weight"),
         F.lit(multiplier).alias("rent_multiplier"),
     )
-    Output(spark, output_dir).write("rent_and_venue_centres", model)
-    return kmeans.with_cluster(extended, centres).select("postal_code", "rent", "cluster")
+    labels = kmeans.with_cluster(extended, centres).select("postal_code", "rent", "cluster")
+    written = Output(spark, output_dir).write_all(rent_and_venue_centres=model, rent_and_venue_labels=labels)
+    return written["rent_and_venue_labels"]

@@ -107,12 +107,11 @@ def _gather_venues(tables: Tables, output: Output) -> None:
     stage = _stage(output, depends_on=[tables.fingerprint("venue_responses")])
     if stage.holds("nearby_venues", "area_mixes", "rejected_responses"):
         return
-    parsed = materialize(searches.load_responses(tables))
-    current = responses.current_responses(parsed)
+    current, rejected = responses.split_responses(searches.load_responses(tables))
     stage.write_all(
         nearby_venues=searches.venue_rows(current),
         area_mixes=features.mixes_of_responses(current),
-        rejected_responses=responses.unusable(parsed),
+        rejected_responses=rejected,
     )
 
 

@@ -38,7 +38,7 @@ def duplicate_venues(spark: SparkSession, data_dir: str, *, reach_m: float = 50)
     shared = named.groupBy("venue").count().where("count > 1").select("venue")
     suspects = materialize(spread_join(named, shared, ["venue"], spread_by="venue_id"))
     places = with_chains(suspects, "venue_id", reach_m, "place_id", by=["venue"]).select("venue_id", "place_id")
-    counted = with_group_size(places, "place_id", "venue_id", "listing_count")
+    counted = with_group_size(places, "place_id", "venue_id", "listing_count").where("listing_count > 1")
     return venues.join(counted, "venue_id", "left").select(
         "venue_id",
         F.coalesce("place_id", "venue_id").alias("place_id"),
@@ -64,15 +64,14 @@ def venue_category_fill(spark: SparkSession, data_dir: str, output_dir: str | No
     venues = load_venues(Tables(spark, data_dir), "venue", "category").where(F.trim("venue") != "")
     venues = materialize(venues.withColumn("role", holdout_role(F.col("category") != "", F.col("venue_id"))))
     model = name_classifier.train(venues.where(F.col("role") == "train"), "venue", "category")
-    saved = Output(spark, output_dir).write("category_model", model)
-    predicted = name_classifier.predict(venues, "venue_id", "venue", saved)
-    return predicted.select("venue_id", "role", "category", "predicted_category")
+    output = Output(spark, output_dir)
+    predicted = name_classifier.predict(venues, "venue_id", "venue", output.write("category_model", model))
+    return output.write("predicted_categories", predicted.select("venue_id", "role", "category", "predicted_category"))
 
 
 def load_venues(tables: Tables, *columns: str) -> DataFrame:
-    """Each venue once, with the named columns. Rows with the same id are copies."""
-    # Joins on the id add a null check. With it here already, all uses in one plan share a single shuffle.
-    return tables.read("venues").where("venue_id IS NOT NULL").select("venue_id", *columns).distinct()
+    """Each venue once, with the named columns."""
+    return tables.read_once("venues", "venue_id", *columns)
 
 
 def load_venue_points(tables: Tables, *columns: str) -> DataFrame:

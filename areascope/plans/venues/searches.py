@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from areascope.functions.geo import distance_m, is_valid_point
 from areascope.functions.values import MICROSECONDS_PER_DAY
 from areascope.operators.skew import spread_join
-from areascope.runtime import materialize, use_all_cores
 from areascope.sinks.versioned import Output
 from areascope.sources.responses import (
     SEARCH_LIMIT,
     SEARCH_RADIUS_M,
     VENUE_FIELDS,
-    current_responses,
     parse_responses,
-    unusable,
+    split_responses,
     usable,
 )
 from areascope.sources.tables import InputError, Tables
@@ -32,12 +30,10 @@ def nearby_venues(
 
     With `strict`, any unusable response is an error and nothing is written.
     """
-    parsed = materialize(load_responses(Tables(spark, data_dir)))
-    if strict and (first := unusable(parsed).orderBy("response_id").first()):
+    current, rejected = split_responses(load_responses(Tables(spark, data_dir)))
+    if strict and (first := rejected.orderBy("response_id").first()):
         raise InputError(f"Response {first.response_id} is unusable: {first.reason}")
-    written = Output(spark, output_dir).write_all(
-        nearby_venues=venue_rows(current_responses(parsed)), rejected_responses=unusable(parsed)
-    )
+    written = Output(spark, output_dir).write_all(nearby_venues=venue_rows(current), rejected_responses=rejected)
     return written["nearby_venues"]
 
 
@@ -94,8 +90,7 @@ def approx_distinct_venues(spark: SparkSession, data_dir: str, output_dir: str |
 
 def load_responses(tables: Tables, fields: Sequence[str] = VENUE_FIELDS) -> DataFrame:
     """All stored responses, repeats included, with only the named fields of their items parsed."""
-    responses = tables.read("venue_responses")
-    return parse_responses(use_all_cores(responses, responses), fields)
+    return parse_responses(tables.spread("venue_responses", tables.read("venue_responses")), fields)
 
 
 def venue_rows(responses: DataFrame) -> DataFrame:

@@ -37,12 +37,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def use_all_cores(df: DataFrame, scan: DataFrame) -> DataFrame:
-    """Spread `df` before costly per-row work if the `scan` behind it has few splits. Large inputs stay put."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if 2 * scan.rdd.getNumPartitions() > cores else df.repartition(cores)
-
-
 def costly_groups(df: DataFrame, *keys: str) -> GroupedData:
     """Group rows that are small in bytes but large in work, in partitions that Spark will not merge by size."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

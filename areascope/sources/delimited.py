@@ -21,6 +21,7 @@ BRIDGE_FIELDS = ("district", "postal_code")
 # How a sender says that a value is not known.
 MISSING_VALUES = ("", "n/a")
 
+_LINES_PER_PART = 10_000
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
@@ -86,9 +87,8 @@ def infer_columns(files: DataFrame) -> DataFrame:
     """Per file and header field: its name, the narrowest type that holds its values, and their counts."""
     texts = files.select("file_id", once(_lines(F.col("csv_text"))).alias("lines"))
     headed = texts.withColumn("width", F.size(_fields(F.get("lines", 0))))
-    lines = headed.select("file_id", "width", F.posexplode("lines").alias("line_no", "line"))
     cells = (
-        lines.withColumn("fields", once(_fields(F.col("line"))))
+        _split_lines(headed, F.col("lines"), ["file_id", "width"])
         .where(F.size("fields") == F.col("width"))
         .select("file_id", "line_no", F.posexplode("fields").alias("col_no", "field"))
     )
@@ -109,8 +109,7 @@ def infer_columns(files: DataFrame) -> DataFrame:
 def _records(files: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """One row per data line. The named fields are null if empty, or if the line has too few or too many."""
     kept = [column for column in files.columns if column != "csv_text"]
-    lines = files.select(*kept, F.posexplode(_lines(F.col("csv_text"))).alias("line_no", "line"))
-    split = lines.where(F.col("line_no") > 0).withColumn("fields", once(_fields(F.col("line"))))
+    split = _split_lines(files, _lines(F.col("csv_text")), kept).where(F.col("line_no") > 0)
     complete = F.size("fields") == len(names)
     return split.select(
         *kept,
@@ -121,6 +120,13 @@ def _records(files: DataFrame, names: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _split_lines(files: DataFrame, lines: Column, kept: list[str]) -> DataFrame:
+    """One row per `line`, with its `line_no` and `fields`. A long file's lines are shared out among tasks."""
+    numbered = files.select(*kept, F.posexplode(lines).alias("line_no", "line"))
+    parts = numbered.repartition("file_id", F.expr(f"line_no div {_LINES_PER_PART}"))
+    return parts.withColumn("fields", once(_fields(F.col("line"))))
+
+
 def _status(value_is_bad: Column, reason: str) -> Column:
     return (
         F.when(~F.col("complete"), "bad_fields")

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascope.functions.values import once
 from areascope.operators.ranking import top_per_group
+from areascope.runtime import materialize
 
 # What every search asks for.
 SEARCH_RADIUS_M = 500
@@ -68,12 +69,19 @@ def usable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "usable").drop("status")
 
 
-def unusable(parsed: DataFrame) -> DataFrame:
-    """Every other response, once, with the reason."""
-    rejected = parsed.where(F.col("status") != "usable")
-    return rejected.select("response_id", "postal_code", "fetched_at", F.col("status").alias("reason")).distinct()
-
-
 def current_responses(parsed: DataFrame) -> DataFrame:
     """Each postal code's newest usable response."""
-    return top_per_group(usable(parsed), ["postal_code"], [F.desc("fetched_at"), F.desc("response_id")])
+    return top_per_group(usable(parsed), ["postal_code"], _newest_first())
+
+
+def split_responses(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current responses, and every unusable one with its `reason`, both from a single pass."""
+    own_group = F.when(F.col("status") != "usable", F.col("response_id"))
+    grouped = parsed.withColumn("rejected_id", own_group)
+    kept = materialize(top_per_group(grouped, ["postal_code", "rejected_id"], _newest_first()).drop("rejected_id"))
+    rejected = kept.where(F.col("status") != "usable")
+    return usable(kept), rejected.select("response_id", "postal_code", "fetched_at", F.col("status").alias("reason"))
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc("fetched_at"), F.desc("response_id")]

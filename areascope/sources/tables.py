@@ -52,6 +52,16 @@ class Tables:
         """The table under its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def read_once(self, name: str, key: str, *columns: str) -> DataFrame:
+        """The key and the named columns, with one row per key. Rows with the same key are repeated deliveries."""
+        # Joins on the key add a null check. With it here already, all uses in one plan share a single shuffle.
+        return self.read(name).select(key, *columns).where(f"{key} IS NOT NULL").distinct()
+
+    def spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Share out a table's rows before parsing them, if it has too few splits to keep the cores busy."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows if 2 * self.read(name).rdd.getNumPartitions() > cores else rows.repartition(cores)
+
     def read_as_stored(self, name: str) -> DataFrame:
         """The table with whatever columns its files have."""
         return self.spark.read.parquet(self.path(name))

@@ -9,7 +9,6 @@ from areascope.operators.mixes import with_mix
 from areascope.operators.spatial import locate, pairs_within
 from areascope.plans.venues.catalogue import VENUE_POINT
 from areascope.plans.venues.proximity import load_area_points
-from areascope.runtime import use_all_cores
 from areascope.sinks.versioned import Output
 from areascope.sources.responses import SEARCH_RADIUS_M, parse_responses, usable
 from areascope.sources.tables import Tables
@@ -48,7 +47,7 @@ def stream_area_labels(
     """Keep each postal area's cluster current as responses arrive. Late and unusable ones replace nothing."""
     tables = Tables(spark, data_dir)
     centres = kmeans.load_centres(tables.read("saved_centroids"))
-    arrivals = use_all_cores(tables.stream("venue_responses", files_per_batch), tables.read("venue_responses"))
+    arrivals = tables.spread("venue_responses", tables.stream("venue_responses", files_per_batch))
     search = F.struct("fetched_at", "response_id", "items")
     newest = usable(parse_responses(arrivals, ["category"])).groupBy("postal_code").agg(F.max(search).alias("search"))
     cluster = F.when(F.col("item_count") > 0, kmeans.nearest_centre(centres)["cluster"])

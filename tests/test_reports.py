@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from areascope.plans.investment import value
-from areascope.plans.rents import reported
+from areascope.plans.rents import reported, trends
 from areascope.plans.segments import maps, reports, themes
 from areascope.sinks.versioned import Output
 from tests.support import METRES_PER_DEGREE, day, deliver, responses, rows
@@ -94,3 +94,21 @@ def test_a_constant_share_has_no_correlation(spark, tmp_path):
     )
     correlations = rows(value.category_rent_correlation(spark, data_dir))
     assert correlations == [("cheap", 1, 10.0, pytest.approx(-1)), ("everywhere", 2, 15.0, None)]
+
+
+def test_a_map_view_across_the_180th_meridian(spark, tmp_path):
+    areas = [(1, "Astride", 0.0, 179.95), (2, "Astride", 0.0, -179.85), (3, "Single", 10.0, 20.0), (4, None, 0.0, 0.0)]
+    views = rows(maps.city_map_views(spark, deliver(tmp_path, postal_areas=areas)), "city", "longitude", "zoom")
+    assert views == [("Astride", pytest.approx(-179.95), 12), ("Single", pytest.approx(20), 15)]
+
+
+def test_outliers_do_not_bend_the_trend(spark, tmp_path):
+    rising = [(year, "Town", "A", 10.0 + year, day(365.25 * year)) for year in range(4)]
+    slips = [(4, "Town", "A", 0.0, day(0)), (5, "Town", "A", 115.0, day(900))]
+    too_few = [(6, "Town", "B", 1.0, day(0)), (7, "Town", "B", 99.0, day(0))]
+    data_dir = deliver(tmp_path, rent_reports=(rising + slips + too_few) * 2)
+    assert rows(trends.rent_outliers(spark, data_dir), "report_id", "district_median") == [(4, 11.5), (5, 11.5)]
+    assert rows(trends.district_rent_trends(spark, data_dir)) == [
+        ("Town", "A", 4, 11.5, pytest.approx(1.0)),
+        ("Town", "B", 2, 50.0, None),
+    ]

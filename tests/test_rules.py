@@ -3,9 +3,10 @@ from pyspark.sql import functions as F
 
 from areascope.operators import rules as rules_module
 from areascope.operators.rules import RuleBook
+from areascope.plans.coverage import name_rule_audit
 from areascope.plans.venues.catalogue import canonicalize_names
 from areascope.sources.tables import SCHEMAS
-from tests.support import deliver, rows
+from tests.support import day, deliver, rows
 
 
 def book(spark, *rules: tuple) -> RuleBook:
@@ -64,3 +65,19 @@ def test_only_real_differences_count_as_changed(spark, tmp_path):
         (2, None, "", 1, True),
         (3, None, None, None, False),
     ]
+
+
+def test_audit_names_each_way_in_which_a_rule_lapses(spark, tmp_path):
+    cases = {
+        "active": ("rent_after", 2, "a", "", None, None),
+        "unknown_sort": ("street", None, "a", "", None, None),
+        "bad_pattern": ("venue", None, "[a", "", None, None),
+        "bad_range": ("bridge", None, None, "", 3, None),
+        "unknown_file": ("bridge", 9, None, "", 0, 0),
+        "wrong_file_kind": ("place", 2, "a", "", None, None),
+        "superseded_file": ("rent_before", 1, "a", "", None, None),
+    }
+    editions = [(number, "rent", "sheet", "Town", day(number), "") for number in (1, 2)]
+    listed = [(number, *rule) for number, rule in enumerate(cases.values())]
+    audit = name_rule_audit(spark, deliver(tmp_path, csv_files=editions, name_rules=listed))
+    assert rows(audit, "rule_id", "status") == list(enumerate(cases))

@@ -12,14 +12,19 @@ from areascope.session import build_session
 from areascope.sinks.versioned import Output, VersionedTable
 from areascope.sources.tables import InputError
 
+# Parameters that are DataFrames in Python and paths here.
+_TABLE_OPTIONS = {
+    "labels": "path of a table with postal_code and cluster (default: by saved_centroids)",
+    "model": "path of a fit's centres (default: saved_centroids)",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, data_dir, output_dir, shown = (options.pop(name) for name in ("job", "input", "output", "show"))
     spark = build_session()
-    if options.get("labels"):
-        options["labels"] = _read_labels(spark, options["labels"])
+    options |= {name: _read_table(spark, options[name]) for name in _TABLE_OPTIONS if options.get(name)}
     try:
         if "output_dir" in inspect.signature(job).parameters:
             result = job(spark, data_dir, output_dir, **options)
@@ -51,7 +56,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
     for name, parameter in parameters.items():
         if parameter.kind is inspect.Parameter.KEYWORD_ONLY:
-            hint = None if parameter.default is None else "default: %(default)s"
+            hint = _TABLE_OPTIONS.get(name) if parameter.default is None else "default: %(default)s"
             flag = "--" + name.replace("_", "-")
             command.add_argument(flag, default=parameter.default, help=hint, **_value_options(parameter.annotation))
 
@@ -65,7 +70,7 @@ def _value_options(annotation: object) -> dict:
     return {"type": annotation} if annotation in (int, float) else {}
 
 
-def _read_labels(spark: SparkSession, path: str) -> DataFrame:
+def _read_table(spark: SparkSession, path: str) -> DataFrame:
     """A table that one of the jobs wrote, or plain Parquet."""
     table = VersionedTable(spark, path)
     return table.read() if table.exists() else spark.read.parquet(path)

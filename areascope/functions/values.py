@@ -1,9 +1,10 @@
 """Numbers, dates and constants."""
 
 import json
+from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MICROSECONDS_PER_DAY = 86_400_000_000
@@ -19,6 +20,12 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows as a DataFrame that, unlike one from `createDataFrame`, needs no Python worker to be read."""
+    names = [column.split()[0] for column in columns.split(",")]
+    return spark.tvf.inline(constant([dict(zip(names, row)) for row in rows], f"array<struct<{columns}>>"))
+
+
 def once(value: Column) -> Column:
     """`value`, computed once per row however it is used later. A `select` can hold only one of these.
 

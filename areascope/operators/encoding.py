@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areascope.functions.values import constant, once
+from areascope.functions.values import constant, constant_table, once
 from areascope.runtime import collect_bounded
 
 # Neither Spark nor the tools that read Parquet cope with tables much wider than this.
@@ -23,8 +23,8 @@ class Vocabulary:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Vocabulary":
-        distinct = rows.select("category").dropna().distinct()
-        return cls(sorted(row.category for row in collect_bounded(distinct, MAX_COLUMNS, "categories for a wide table")))
+        names = collect_bounded(rows.select("category").dropna().distinct(), MAX_COLUMNS, "categories for a wide table")
+        return cls(sorted(row.category for row in names))
 
     @property
     def columns(self) -> list[str]:
@@ -37,11 +37,8 @@ class Vocabulary:
 
     def dictionary(self, spark: SparkSession) -> DataFrame:
         """Which category each column stands for."""
-        entries = [
-            {"category": category, "column_no": position, "column_name": name}
-            for position, (category, name) in enumerate(zip(self.categories, self.columns))
-        ]
-        return spark.tvf.inline(constant(entries, "array<struct<category: string, column_no: int, column_name: string>>"))
+        entries = zip(self.categories, range(len(self.categories)), self.columns)
+        return constant_table(spark, entries, "category string, column_no int, column_name string")
 
     def indicators(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The keys and a 0/1 column per category. A null or unknown category gives all zeros."""

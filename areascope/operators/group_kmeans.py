@@ -21,36 +21,37 @@ ROWS_PER_PIECE = 20_000
 
 def cluster_each_group(mixes: DataFrame, group: str, key: str, k: int, seed: int) -> DataFrame:
     """The group, key and vector of every mix with its `cluster`, numbered from 0 by lowest key within the group."""
-    columns = [group, key, *VECTOR]
-    mixes = materialize(mixes.select(*columns))
-    pieces = mixes.groupBy(group).agg(F.ceil(F.count("*") / ROWS_PER_PIECE).alias("pieces"))
-    cut = spread_join(mixes, pieces, [group], spread_by=key).select(*columns, F.pmod(F.xxhash64(key), "pieces").alias("piece"))
+    mixes = materialize(mixes.select(group, key, *VECTOR))
     seeds = materialize(seed_centres(distinct_vectors(mixes, [group]), [k], seed, [group]))
+    sizes = mixes.groupBy(group).agg(F.ceil(F.count("*") / ROWS_PER_PIECE).alias("pieces"))
+    groups = materialize(sizes.join(seeds.select(group, "settled").distinct(), group))
+    cut = spread_join(mixes, groups, [group], spread_by=key).withColumn("piece", F.pmod(F.xxhash64(key), "pieces"))
 
-    labelled = _labelled(cut, seeds, pieces, group)
-    moving = seeds.where("NOT settled").select(group).distinct()
-    finished = []
-    final_label = "cluster"
+    labelled = _labelled(cut, seeds, groups, group)
+    finished, moving = labelled.where("settled"), labelled.where("NOT settled")
     for _ in range(MAX_PASSES):
         if moving.isEmpty():
             break
-        marked = spread_join(labelled, moving.withColumn("moving", F.lit(True)), [group], "left", spread_by=key)
-        finished.append(marked.where("moving IS NULL").select(*columns, F.col(final_label).alias("cluster")))
-        rows = materialize(marked.where("moving").select(*columns, "piece", "cluster"))
-        labelled = _labelled(rows.withColumnRenamed("cluster", "previous"), cluster_means(rows, [group]), pieces, group)
-        # A group ends on the labels that this pass has checked: hardly any moved, or a cluster would be lost.
-        final_label = "previous"
-        unsettled = F.expr(f"avg(int(cluster != previous)) > {SETTLED_SHARE}")
-        intact = F.size(F.collect_set("cluster")) == F.size(F.collect_set("previous"))
-        moving = materialize(labelled.groupBy(group).agg((unsettled & intact).alias("go_on")).where("go_on").select(group))
-
-    result = labelled.select(*columns, F.col(final_label).alias("cluster"))
-    for part in finished:
-        result = result.unionByName(part)
-    return _renumbered(materialize(result) if finished else result, group, key)
-
-
-def _labelled(rows: DataFrame, centres: DataFrame, pieces: DataFrame, group: str) -> DataFrame:
+        checked = _lloyd_pass(moving, groups, group, key)
+        finished, moving = finished.unionByName(checked.where("settled")), checked.where("NOT settled")
+    return _renumbered(materialize(finished.unionByName(moving)), group, key)
+
+
+def _lloyd_pass(rows: DataFrame, groups: DataFrame, group: str, key: str) -> DataFrame:
+    """Relabel the rows by their clusters' means.
+
+    A group is `settled`, and keeps its labels, if hardly any would change or a cluster would be lost.
+    """
+    before = rows.drop("settled").withColumnRenamed("cluster", "previous")
+    after = _labelled(before, cluster_means(rows, [group]), groups, group)
+    is_steady = F.avg((F.col("cluster") != F.col("previous")).cast("int")) <= SETTLED_SHARE
+    loses_cluster = F.size(F.collect_set("cluster")) < F.size(F.collect_set("previous"))
+    states = after.groupBy(group).agg((is_steady | loses_cluster).alias("settled"))
+    label = F.when(F.col("settled"), F.col("previous")).otherwise(F.col("cluster"))
+    return materialize(spread_join(after, states, [group], spread_by=key).withColumn("cluster", label).drop("previous"))
+
+
+def _labelled(rows: DataFrame, centres: DataFrame, groups: DataFrame, group: str) -> DataFrame:
     """Add to the rows the nearest of their group's centres, as `cluster`."""
 
     def label(mixes: pa.Table, entries: pa.Table) -> pa.Table:
@@ -58,11 +59,11 @@ def _labelled(rows: DataFrame, centres: DataFrame, pieces: DataFrame, group: str
         nearest = nearest_column(model.squared_distances(MixMatrix.of(mixes)))
         return mixes.append_column("cluster", pa.array(np.array(model.clusters, np.int32)[nearest]))
 
-    copies = centres.join(pieces, group).selectExpr(
+    copies = centres.join(groups, group).selectExpr(
         f"{group} AS owner", "explode(sequence(0, pieces - 1)) AS piece", "cluster", "category", "weight"
     )
-    schema = rows.schema.toNullable().add("cluster", "integer")
-    return materialize(rows.groupBy(group, "piece").cogroup(copies.groupBy("owner", "piece")).applyInArrow(label, schema))
+    pieces = rows.groupBy(group, "piece").cogroup(copies.groupBy("owner", "piece"))
+    return materialize(pieces.applyInArrow(label, rows.schema.toNullable().add("cluster", "integer")))
 
 
 def _renumbered(labelled: DataFrame, group: str, key: str) -> DataFrame:

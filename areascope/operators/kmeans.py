@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from areascope.functions.values import constant
+from areascope.functions.values import constant_table
 from areascope.operators.mixes import VECTOR
 from areascope.operators.seeding import MAX_PASSES, distinct_vectors, seed_centres
 from areascope.operators.vectors import Centres, MixMatrix, nearest_column
@@ -34,11 +34,10 @@ def load_centres(table: DataFrame) -> Centres:
 
 def centres_table(spark: SparkSession, centres: Centres) -> DataFrame:
     """A model in the form that `load_centres` reads."""
-    rows = [dict(zip(("cluster_no", "category", "weight"), entry)) for entry in centres.entries()]
-    return spark.tvf.inline(constant(rows, "array<struct<cluster_no: int, category: string, weight: double>>"))
+    return constant_table(spark, centres.entries(), "cluster_no int, category string, weight double")
 
 
-def nearest_centre(centres: Centres, categories: Column | str = "categories", shares: Column | str = "shares") -> Column:
+def nearest_centre(centres: Centres) -> Column:
     """A struct of the `cluster` nearest to the row's mix and the `squared_distance`; null without centres."""
     result_type = "struct<cluster: int, squared_distance: double>"
     if not centres.clusters:
@@ -51,7 +50,7 @@ def nearest_centre(centres: Centres, categories: Column | str = "categories", sh
         columns = [np.array(centres.clusters, np.int32)[best], distances[np.arange(len(best)), best]]
         return pa.StructArray.from_arrays(columns, ["cluster", "squared_distance"])
 
-    return nearest(categories, shares)
+    return nearest(*VECTOR)
 
 
 def with_cluster(mixes: DataFrame, centres: Centres) -> DataFrame:
@@ -69,7 +68,10 @@ def fit_each(mixes: DataFrame, ks: Sequence[int], seed: int) -> dict[int, Centre
     """A model for each of `ks`. They share their passes over the data."""
     vectors = materialize(distinct_vectors(mixes))
     seeds = collect_bounded(seed_centres(vectors, ks, seed), MAX_MODEL_WEIGHTS, "weights in the models")
-    models = {k: Centres.from_entries((row.cluster, row.category, row.weight) for row in seeds if row.k == k) for k in ks}
+    models = {
+        k: Centres.from_entries((row.cluster, row.category, row.weight) for row in seeds if row.k == k) for k in ks
+    }
+    # Per unfinished model: the centres of the last pass and those to try next. A try that loses a cluster is dropped.
     moving = {row.k: (None, models[row.k]) for row in seeds if not row.settled}
     for _ in range(MAX_PASSES):
         if not moving:

@@ -30,9 +30,9 @@ def predict(rows: DataFrame, key: str, name: str, model: DataFrame) -> DataFrame
     """Add `predicted_category` to rows that are unique by `key`. It is null only if the model is empty."""
     known = spread_join(rows.select(key, F.explode(_words(name)).alias("word")), model, ["word"], spread_by=key)
     strongest = F.min(F.struct(-F.col("reliability"), "category"))["category"]
-    judged = rows.join(known.groupBy(key).agg(strongest.alias("predicted_category")), key, "left")
+    predicted = rows.join(known.groupBy(key).agg(strongest.alias("predicted_category")), key, "left")
     commonest = model.where(F.col("word") == _ANY_NAME).select(F.max("category")).scalar()
-    return judged.withColumn("predicted_category", F.coalesce("predicted_category", commonest))
+    return predicted.withColumn("predicted_category", F.coalesce("predicted_category", commonest))
 
 
 def _words(name: str) -> Column:

@@ -38,7 +38,7 @@ def nearest_mixes(
     """For each mix, exactly the `count` nearest others of its group: `rank_no`, `other_code`, `mix_distance`.
 
     Ties go to the lowest key. If given, only mixes whose `price` is within the searching mix's `budget` count.
-    A small group is searched in one task, and a larger one as `_search_large_groups` describes.
+    A small group is searched in one task, and a larger one block by block.
     `mixes` is read several times, so it should be materialised.
     """
     rows = _searchable(mixes, key, F.col(group).alias("group"), price=price, budget=budget)
@@ -71,7 +71,8 @@ def approximate_nearest_mixes(mixes: DataFrame, key: str, count: int, orderings:
 def _searchable(
     mixes: DataFrame, key: str, *extra: Column, price: Column | None = None, budget: Column | None = None
 ) -> DataFrame:
-    terms = {"price": price, "budget": budget}
+    """The mixes in the columns that `_search` reads. Without a price and budget, everything is affordable."""
+    terms = {"price": price, "budget": budget, "bound": F.lit(math.inf)}
     limits = [(F.lit(0.0) if term is None else term).alias(name) for name, term in terms.items()]
     return mixes.select(F.col(key).alias("id"), *VECTOR, *limits, *extra)
 
@@ -95,32 +96,39 @@ def _search_blocks(rows: DataFrame, block: list[str], count: int) -> DataFrame:
 def _search_large_groups(rows: DataFrame, count: int) -> DataFrame:
     """Matches that include every mix's nearest, for groups of several blocks.
 
-    Each mix first searches its own block, which bounds how far its nearest can be. It is then sent only to
-    the blocks whose bounding box comes within that bound and which hold something within its budget. Of many
-    equal mixes only the first few can be anyone's match, so the rest just take the answer of the last of those.
+    Of many equal mixes only the first few can be anyone's match. Only those are searched, and the rest take the
+    answer of the last of them.
     """
     alike = ["group", *VECTOR, "price", "budget"]
     kept = top_per_group(rows, alike, ["id"], count + 1, "copy_no")
     top = kept.withColumn("top", F.array_max(F.arrays_zip("shares", "categories")))
     placed = with_positions(top, ["group", "top.categories", "top.shares", "id"], "position")
-    members = placed.selectExpr(*alike, "id", f"position div {EXACT_BLOCK} AS block")
-    block = ["group", "block"]
+    members = placed.selectExpr(*alike, "id", "bound", f"position div {EXACT_BLOCK} AS block")
+    matches = materialize(_search_across_blocks(members, count))
+
+    stand_ins = placed.where(F.col("copy_no") > count).select(*alike, F.col("id").alias("stand_in"))
+    surplus = spread_join(rows, stand_ins, alike, spread_by="id").where("id > stand_in").select("id", "stand_in")
+    inherited = spread_join(surplus, matches.withColumnRenamed("id", "stand_in"), ["stand_in"], spread_by="id")
+    return matches.unionByName(inherited.drop("stand_in"))
+
+
+def _search_across_blocks(members: DataFrame, count: int) -> DataFrame:
+    """Search each mix's own block, and then only the others that could hold something better.
 
+    The first search bounds how far the mix's nearest can be. Another block can improve on that only if its
+    bounding box comes within the bound and it holds something within the mix's budget.
+    """
+    block = ["group", "block"]
     at_home = materialize(_search_blocks(members, block, count))
     bounds = at_home.groupBy("id").agg(F.when(F.count("*") == count, F.max("distance") + 2 / _TICKS).alias("bound"))
-    queries = members.join(bounds, "id", "left").fillna(math.inf, ["bound"])
+    queries = members.drop("bound").join(bounds, "id", "left").fillna(math.inf, ["bound"])
+
     boxes = materialize(_bounding_boxes(members))
     away = boxes.select(*block).join(boxes.withColumnRenamed("block", "target"), "group").where("block != target")
     routing = queries.groupBy(*block).cogroup(away.withColumnRenamed("group", "owner").groupBy("owner", "block"))
     visitors = routing.applyInArrow(_route, queries.schema.toNullable())
     meetings = costly_groups(visitors, *block).cogroup(costly_groups(members, *block))
-    found = meetings.applyInArrow(lambda guests, hosts: _search(guests, hosts, count), _MATCHES)
-    matches = materialize(at_home.unionByName(found))
-
-    stand_ins = placed.where(F.col("copy_no") > count).select(*alike, F.col("id").alias("stand_in"))
-    surplus = spread_join(rows, stand_ins, alike, spread_by="id").where("id > stand_in").select("id", "stand_in")
-    inherited = spread_join(surplus, matches.withColumnRenamed("id", "stand_in"), ["stand_in"], spread_by="id")
-    return matches.unionByName(inherited.drop("stand_in"))
+    return at_home.unionByName(meetings.applyInArrow(lambda guests, hosts: _search(guests, hosts, count), _MATCHES))
 
 
 def _bounding_boxes(members: DataFrame) -> DataFrame:
@@ -162,10 +170,10 @@ def _route(queries: pa.Table, boxes: pa.Table) -> pa.Table:
 
 
 def _search(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
-    """Each query's best `count` candidates, other than itself and within its budget."""
+    """Each query's best `count` candidates, other than itself and within its `budget` and distance `bound`."""
     candidates = candidates.sort_by("id")
-    both = [pa.chunked_array([*queries[name].chunks, *candidates[name].cast(queries[name].type).chunks]) for name in VECTOR]
-    asking, offered = np.split(MixMatrix(*both).dense(), [queries.num_rows])
+    both = pa.concat_tables([queries.select(VECTOR), candidates.select(VECTOR)], promote_options="permissive")
+    asking, offered = np.split(MixMatrix.of(both).dense(), [queries.num_rows])
     ids, others = queries["id"].to_numpy(), candidates["id"].to_numpy()
     budgets, prices = queries["budget"].to_numpy(), candidates["price"].to_numpy()
     lengths, count = (offered**2).sum(axis=1), min(count, len(others))
@@ -184,4 +192,4 @@ def _search(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     columns = best[rows, ranks] % len(others)
     distances = np.linalg.norm(asking[rows] - offered[columns], axis=1)
     matches = pa.table({"id": ids[rows], "other": others[columns], "distance": distances})
-    return matches.filter(distances <= queries["bound"].to_numpy()[rows]) if "bound" in queries.column_names else matches
+    return matches.filter(distances <= queries["bound"].to_numpy()[rows])

@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areascope.functions.values import constant
+from areascope.functions.values import constant, constant_table
 from areascope.operators.kmeans import MAX_MODEL_WEIGHTS
 from areascope.operators.mixes import mix_entries
 from areascope.runtime import collect_bounded
@@ -25,8 +25,8 @@ def fit_ridge(mixes: DataFrame, target: str, penalty: float = 1.0) -> DataFrame:
         ridge = LinearRegression(labelCol=target, regParam=penalty * deviation / count, standardization=False)
         model = ridge.fit(_with_features(mixes, categories).select("features", target))
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
-    rows = [{"category": name, "weight": weight} for name, weight in [(None, intercept), *zip(categories, weights)]]
-    return mixes.sparkSession.tvf.inline(constant(rows, "array<struct<category: string, weight: double>>"))
+    rows = [(None, intercept), *zip(categories, weights)]
+    return constant_table(mixes.sparkSession, rows, "category string, weight double")
 
 
 def prediction(model: DataFrame) -> Column:

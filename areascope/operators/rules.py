@@ -1,7 +1,6 @@
 """Ordered replacement rules, kept as data, that make names agree between sources."""
 
 import re
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ MAX_SHARED_RULES = 100_000
 # Up to this many become nested expressions, whose patterns are compiled once per task.
 MAX_INLINED_RULES = 64
 
-# Back references, named groups, flags and quoting would reach beyond a pattern that is joined to others.
+# Backreferences, named groups, flags and quoting would reach beyond a pattern that is joined to others.
 _NOT_COMBINABLE = re.compile(r"\\[1-9kQ]|\(\?(?!:)")
 _RULES_TYPE = "array<struct<rule_id: bigint, pattern: string, text: string, first_row: bigint, last_row: bigint>>"
 

@@ -24,7 +24,8 @@ def cluster_quality(labelled: DataFrame, labelling: str | None = None) -> DataFr
     which = F.col(labelling) if labelling else F.lit(0)
     rows = labelled.select(which.alias("labelling"), "cluster", *VECTOR)
     means = collect_bounded(cluster_means(rows, ["labelling"]), MAX_MODEL_WEIGHTS, "weights in the cluster means")
-    models = {key: _describe([row for row in means if row.labelling == key]) for key in {row.labelling for row in means}}
+    labellings = {row.labelling for row in means}
+    models = {key: _describe([row for row in means if row.labelling == key]) for key in labellings}
 
     @F.arrow_udf("struct<score: double, distance: double>")
     def measure(keys: pa.Array, clusters: pa.Array, categories: pa.Array, shares: pa.Array) -> pa.Array:

@@ -7,10 +7,10 @@ streams.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from areascope.functions.values import constant
+from areascope.functions.values import constant_table
 
 ROWS_PER_PIECE = 50_000
 # Bounds what is collected and broadcast: two numbers per key. Any other key holds under 1/10,000 of the rows.
@@ -43,7 +43,7 @@ def spread_join(
     hot = _hot_keys(left if history is None else history, keys, spread_by)
     if not hot:
         return left.join(right, list(keys), how)
-    hot_table = F.broadcast(left.sparkSession.tvf.inline(constant(hot, "array<struct<_key: bigint, _pieces: bigint>>")))
+    hot_table = F.broadcast(constant_table(left.sparkSession, hot, "_key bigint, _pieces bigint"))
 
     def with_pieces(side: DataFrame) -> DataFrame:
         return side.withColumn("_key", F.xxhash64(*keys)).join(hot_table, "_key", "left")
@@ -54,10 +54,10 @@ def spread_join(
     return cut.drop("_key", "_pieces").join(copied.drop("_key", "_pieces"), [*keys, "_piece"], how).drop("_piece")
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: str) -> list[dict]:
+def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: str) -> list[Row]:
     """The hashes of the keys that need several pieces, and how many."""
     # Unlike a random sample, a filter on a hash is pushed down below a deduplication's shuffle.
     counted = df.where(f"hash({spread_by}, 'estimate') % {_ESTIMATE_STEP} = 0").groupBy(F.xxhash64(*keys).alias("_key"))
     pieces = F.expr(f"least(ceil(count(*) * {_ESTIMATE_STEP} / {ROWS_PER_PIECE}), {MAX_PIECES}) AS _pieces")
     hottest = counted.agg(pieces).where("_pieces > 1").orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS)
-    return [row.asDict() for row in hottest.collect()]
+    return hottest.collect()

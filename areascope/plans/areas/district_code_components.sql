@@ -1,7 +1,8 @@
 -- The lowest code that each code reaches through shared districts, and the size of that region.
 -- uses: stored_pairs
 WITH RECURSIVE links AS (
-    SELECT DISTINCT a.postal_code AS src, b.postal_code AS dst FROM stored_pairs a JOIN stored_pairs b USING (city, district)
+    SELECT DISTINCT a.postal_code AS src, b.postal_code AS dst
+    FROM stored_pairs a JOIN stored_pairs b USING (city, district)
 ), reached AS (
     SELECT src AS postal_code, src AS origin FROM links GROUP BY src HAVING src = min(dst)
     UNION

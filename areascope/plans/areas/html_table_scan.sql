@@ -37,8 +37,8 @@ WITH RECURSIVE tokens AS (
     SELECT page_id, cell_no, free,
            [spot FOR spot IN taken IF spot.line >= line]
            || [{line: line + n // wide, col: free + n % wide} FOR n IN range(wide * high)]
-    FROM (SELECT c.*, p.taken,
-                 [col FOR col IN range(len(p.taken) + 1) IF NOT list_contains(p.taken, {line: c.line, col: col})][1] AS free
+    FROM (SELECT c.*, p.taken, [col FOR col IN range(len(p.taken) + 1)
+                                IF NOT list_contains(p.taken, {line: c.line, col: col})][1] AS free
           FROM placed p JOIN cells c ON c.page_id = p.page_id AND c.cell_no = p.cell_no + 1)
 ), grid AS (
     SELECT page_id, line + n // wide - 2 AS row_no, (start + n % wide)::INT AS col_no,

@@ -12,9 +12,8 @@ WITH RECURSIVE merged AS (
     GROUP BY ALL
 ), renamed AS (
     SELECT file_id, group_name, city, group_name AS district,
-           sign(total) * (abs(total) // cent + (2 * (abs(total) % cent) + abs(total) // cent % 2 > cent)::INT) / 100 AS rent,
-           0 AS step
-    FROM sums
+           sign(total) * (cents + (2 * (abs(total) % cent) + cents % 2 > cent)::INT) / 100 AS rent, 0 AS step
+    FROM (SELECT *, abs(total) // cent AS cents FROM sums)
     UNION ALL
     SELECT m.file_id, group_name, city, regexp_replace(district, find_regex, replacement, 'g'), rent, r.step
     FROM renamed m JOIN file_rules r ON r.file_id = m.file_id AND r.step = m.step + 1 AND applies_to = 'rent_after'

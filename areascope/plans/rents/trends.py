@@ -13,7 +13,7 @@ from areascope.sources.tables import Tables
 
 # A report is implausible if it is off its district's median by more than this factor, either way.
 OUTLIER_FACTOR = 2.0
-# With fewer reports than this, a district's median says too little to judge any of them.
+# With fewer reports than this, a district's median says too little about any of them.
 MIN_REPORTS = 5
 
 
@@ -22,8 +22,8 @@ def rent_outliers(spark: SparkSession, data_dir: str, *, factor: float = OUTLIER
 
     The other jobs count every finite rent, so this shows what is pulling their means.
     """
-    judged = judge_reports(Tables(spark, data_dir).read("rent_reports"), factor)
-    return judged.where("outlier").select("report_id", *DISTRICT, "rent", F.col("median").alias("district_median"))
+    marked = mark_outliers(Tables(spark, data_dir).read("rent_reports"), factor)
+    return marked.where("outlier").select("report_id", *DISTRICT, "rent", F.col("median").alias("district_median"))
 
 
 def district_rent_trends(spark: SparkSession, data_dir: str, *, factor: float = OUTLIER_FACTOR) -> DataFrame:
@@ -31,7 +31,7 @@ def district_rent_trends(spark: SparkSession, data_dir: str, *, factor: float =
 
     `yearly_change` is null if all the reports were made at the same moment.
     """
-    plausible = judge_reports(Tables(spark, data_dir).read("rent_reports"), factor).where("NOT outlier")
+    plausible = mark_outliers(Tables(spark, data_dir).read("rent_reports"), factor).where("NOT outlier")
     years = F.unix_micros("reported_at") / (365.25 * MICROSECONDS_PER_DAY)
     return plausible.groupBy(*DISTRICT).agg(
         F.count("*").alias("report_count"),
@@ -40,7 +40,7 @@ def district_rent_trends(spark: SparkSession, data_dir: str, *, factor: float =
     )
 
 
-def judge_reports(reports: DataFrame, factor: float) -> DataFrame:
+def mark_outliers(reports: DataFrame, factor: float) -> DataFrame:
     """Each countable report once, with its district's `median` and whether it is an `outlier`."""
     counted = materialize(finite_reports(reports, *DISTRICT).distinct())
     medians = group_medians(counted, DISTRICT, "rent", "report_id")

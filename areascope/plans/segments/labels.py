@@ -1,4 +1,7 @@
-"""Labelling areas with a saved segment model, and judging a labelling."""
+"""Labelling areas with a saved segment model, and measuring a labelling.
+
+Where a job takes a `model`, that is the `centres` table of a fit. The default is `saved_centroids`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 from areascope.operators import kmeans
 from areascope.operators.mixes import VECTOR, with_mix
 from areascope.operators.silhouette import cluster_quality
+from areascope.operators.vectors import Centres
 from areascope.plans.venues.features import load_mixes
 from areascope.plans.venues.searches import load_responses
 from areascope.runtime import materialize
@@ -14,10 +18,13 @@ from areascope.sources.responses import usable
 from areascope.sources.tables import Tables
 
 
-def kmeans_assign(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kmeans_assign(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: DataFrame | None = None
+) -> DataFrame:
     """Label every postal area with the nearest centre of the saved model, and write the labels."""
-    labels = load_labelled(Tables(spark, data_dir)).select("postal_code", "cluster", "squared_distance")
-    return Output(spark, output_dir).write("area_labels", labels)
+    tables = Tables(spark, data_dir)
+    labelled = kmeans.with_cluster(load_mixes(tables), load_model(tables, model))
+    return Output(spark, output_dir).write("area_labels", labelled.select("postal_code", "cluster", "squared_distance"))
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str, *, labels: DataFrame | None = None) -> DataFrame:
@@ -25,10 +32,10 @@ def cluster_silhouette(spark: SparkSession, data_dir: str, *, labels: DataFrame
     return cluster_quality(materialize(load_labelled(Tables(spark, data_dir), labels).select("cluster", *VECTOR)))
 
 
-def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_drift(spark: SparkSession, data_dir: str, *, model: DataFrame | None = None) -> DataFrame:
     """Count the areas that went from each cluster to each other between their first and latest search."""
     tables = Tables(spark, data_dir)
-    centres = kmeans.load_centres(tables.read("saved_centroids"))
+    centres = load_model(tables, model)
     search = F.struct("fetched_at", "response_id", "items")
     searches = usable(load_responses(tables, ["category"])).where(F.size("items") > 0)
     ends = searches.groupBy("postal_code").agg(F.min(search).alias("oldest"), F.max(search).alias("newest"))
@@ -41,6 +48,10 @@ def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.withColumn("fraction", F.col("area_count") / leavers)
 
 
+def load_model(tables: Tables, model: DataFrame | None = None) -> Centres:
+    return kmeans.load_centres(tables.read("saved_centroids") if model is None else model)
+
+
 def load_labelled(tables: Tables, labels: DataFrame | None = None, count_named: bool = False) -> DataFrame:
     return label_mixes(load_mixes(tables, count_named), tables, labels)
 
@@ -48,5 +59,5 @@ def load_labelled(tables: Tables, labels: DataFrame | None = None, count_named:
 def label_mixes(mixes: DataFrame, tables: Tables, labels: DataFrame | None) -> DataFrame:
     """The mixes with their `cluster`: from any table of `postal_code` and `cluster`, or else by the saved model."""
     if labels is None:
-        return kmeans.with_cluster(mixes, kmeans.load_centres(tables.read("saved_centroids")))
+        return kmeans.with_cluster(mixes, load_model(tables))
     return mixes.join(labels.select("postal_code", "cluster").dropna(), "postal_code")

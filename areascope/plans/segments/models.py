@@ -11,6 +11,7 @@ from areascope.operators.group_kmeans import cluster_each_group
 from areascope.operators.mixes import VECTOR, cluster_means
 from areascope.operators.silhouette import cluster_quality
 from areascope.plans.rents.reported import RENT_TOLERANCE, load_area_rents
+from areascope.plans.segments.labels import load_model
 from areascope.plans.venues.features import load_city_mixes, load_mixes
 from areascope.runtime import materialize, run_together
 from areascope.sinks.versioned import Output
@@ -31,14 +32,16 @@ def kmeans_fit(
     return saved.dropna().withColumnRenamed("cluster_no", "cluster").join(sizes, "cluster")
 
 
-def kmeans_refine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kmeans_refine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: DataFrame | None = None
+) -> DataFrame:
     """Refit the segments from the saved centres, so that cluster numbers keep their meaning between runs.
 
     Writes the new centres, and each area's label before and after.
     """
     tables = Tables(spark, data_dir)
     mixes = materialize(load_mixes(tables).select("postal_code", *VECTOR))
-    saved = kmeans.load_centres(tables.read("saved_centroids"))
+    saved = load_model(tables, model)
     last, final = kmeans.refine(mixes, saved)
     first = kmeans.with_cluster(mixes, saved).withColumnRenamed("cluster", "first_cluster")
     labels = first.select("postal_code", "first_cluster", kmeans.nearest_centre(last)["cluster"].alias("cluster"))
@@ -73,12 +76,12 @@ def kmeans_choose_k(
     output = Output(spark, output_dir)
     if best:
         output.write("centres", kmeans.centres_table(spark, models[best.k]))
-    verdicts = constant(
+    by_k = constant(
         {score.k: {**score.asDict(), "chosen": score is best} for score in scores},
         "map<string, struct<inertia: double, silhouette: double, chosen: boolean>>",
     )
-    judged = labelled.withColumn("verdict", verdicts[F.col("k").cast("string")])
-    return output.write("labels_by_k", judged.select("k", "postal_code", "cluster", "verdict.*"))
+    scored = labelled.withColumn("score", by_k[F.col("k").cast("string")])
+    return output.write("labels_by_k", scored.select("k", "postal_code", "cluster", "score.*"))
 
 
 def kmeans_per_city(

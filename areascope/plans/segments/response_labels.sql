@@ -8,7 +8,8 @@ WITH differences AS (
     FROM (SELECT DISTINCT response_id FROM response_shares) CROSS JOIN saved_centroids WHERE isfinite(weight)
 ), distances AS (
     SELECT response_id, cluster_no, sum(gap * gap) AS squared_distance
-    FROM (SELECT response_id, cluster_no, sum(amount) AS gap FROM differences GROUP BY response_id, cluster_no, category)
+    FROM (SELECT response_id, cluster_no, sum(amount) AS gap
+          FROM differences GROUP BY response_id, cluster_no, category)
     GROUP BY response_id, cluster_no
     QUALIFY squared_distance <= min(squared_distance) OVER (PARTITION BY response_id) + 1e-12
 )

@@ -4,7 +4,8 @@ WITH RECURSIVE rules AS (
     SELECT *, row_number() OVER (ORDER BY rule_id) AS step
     FROM rule_sequence WHERE applies_to = 'venue' AND file_id IS NULL AND find_regex IS NOT NULL
 ), rewritten AS (
-    SELECT text AS before, text AS after, 0 AS step FROM (SELECT venue AS text FROM venues UNION SELECT category FROM venues)
+    SELECT text AS before, text AS after, 0 AS step
+    FROM (SELECT venue AS text FROM venues UNION SELECT category FROM venues)
     UNION ALL
     SELECT before, regexp_replace(after, find_regex, replacement, 'g'), r.step
     FROM rewritten w JOIN rules r ON r.step = w.step + 1

@@ -29,10 +29,11 @@ def venue_catalog_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     deleted venue.
     """
     tables, catalogue = Tables(spark, data_dir), Output(spark, output_dir).table("venue_catalogue")
-    records = stored_records(tables.read("venues"))
+    incoming = change_records(tables.read("venue_changes"))
     if catalogue.exists():
-        records = catalogue.read(records.schema)
-    merged = newest_records(records.unionByName(change_records(tables.read("venue_changes"))))
+        merged = apply_records(catalogue.read(incoming.schema), incoming)
+    else:
+        merged = newest_records(stored_records(tables.read("venues")).unionByName(incoming))
     written = catalogue.write(merged, partition_by=["deleted"])
     return written.where(~F.col("deleted")).select("venue_id", *_VALUES, "updated_at")
 
@@ -69,6 +70,13 @@ def newest_records(records: DataFrame) -> DataFrame:
     return top_per_group(records, ["venue_id"], [F.desc_nulls_last("updated_at"), F.desc_nulls_first("change_id")])
 
 
+def apply_records(state: DataFrame, incoming: DataFrame) -> DataFrame:
+    """A state with one record per venue, after more records. Venues without a new one are passed through."""
+    changed = incoming.select("venue_id").distinct()
+    contested = state.join(changed, "venue_id", "left_semi").unionByName(incoming)
+    return state.join(changed, "venue_id", "left_anti").unionByName(newest_records(contested))
+
+
 class CategoryCounts:
     """The stored number of venues per area and category, for a fixed catalogue plus the changes applied so far.
 

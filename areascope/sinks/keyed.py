@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascope.sinks.versioned import VersionedTable
+from areascope.sinks.versioned import CHANGE_LABEL, VersionedTable
 
 
 class KeyedTable:
@@ -13,11 +13,12 @@ class KeyedTable:
 
     A change replaces all rows of the keys it mentions, so writing the same change twice is harmless. That is
     what lets a stream repeat a batch after a stop. After `max_changes` of them a full version is written.
+    The `schema` is needed only to read the table before anything has been written to it.
     """
 
-    def __init__(self, table: VersionedTable, schema: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(self, table: VersionedTable, keys: Sequence[str], schema: str | None = None, max_changes: int = 16):
         self._table = table
-        self._schema = f"{schema}, deleted boolean, change_no int"
+        self._schema = schema and f"{schema}, deleted boolean, change_no int"
         self._keys = list(keys)
         self._max_changes = max_changes
 
@@ -29,7 +30,7 @@ class KeyedTable:
             change = change.unionByName(markers, allowMissingColumns=True)
         change_no = len(self._live_versions())
         writer = change.withColumn("change_no", F.lit(change_no)).write
-        self._table.publish(writer.parquet, "change" if change_no else "full")
+        self._table.publish(writer.parquet, CHANGE_LABEL if change_no else None)
         if change_no >= self._max_changes:
             self._table.write(self.read().withColumns({"deleted": F.lit(False), "change_no": F.lit(0)}))
 
@@ -40,11 +41,11 @@ class KeyedTable:
     def _merged(self) -> DataFrame:
         spark, versions = self._table.spark, self._live_versions()
         if not versions:
-            return spark.createDataFrame([], self._schema).limit(0)
-        full = spark.read.schema(self._schema).parquet(versions[-1])
+            return spark.createDataFrame([], self._schema).limit(0) if self._schema else self._table.read()
+        full = (spark.read.schema(self._schema) if self._schema else spark.read).parquet(versions[-1])
         if len(versions) == 1:
             return full
-        changes = spark.read.schema(self._schema).parquet(*versions[:-1])
+        changes = spark.read.schema(full.schema).parquet(*versions[:-1])
         newest = changes.groupBy(*self._keys).agg(F.max("change_no").alias("change_no"))
         untouched = full.join(newest, self._keys, "left_anti")
         replaced = changes.join(newest, [*self._keys, "change_no"], "left_semi")
@@ -55,6 +56,6 @@ class KeyedTable:
         live = []
         for path in self._table.versions():
             live.append(path)
-            if path.endswith("-full"):
+            if not path.endswith(f"-{CHANGE_LABEL}"):
                 break
         return live

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from areascope.runtime import new_folder, run_together
 from areascope.sinks.filesystem import FileSystem
 
+# Ends the name of a version that holds only the rows changed since the one before.
+CHANGE_LABEL = "change"
+
 _MARKER = "_COMMITTED"
 _VERSION = re.compile(r"v([0-9]{9})-[0-9a-z-]+")
 
@@ -59,8 +62,10 @@ class VersionedTable:
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.current())
+        path = self.current()
+        if path.endswith(f"-{CHANGE_LABEL}"):
+            raise ValueError(f"The newest version of {self.folder} holds only changes. Read it as a KeyedTable.")
+        return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(path)
 
     def _names(self) -> list[str]:
         return sorted(filter(_VERSION.fullmatch, self._files.names_in(self.folder)), reverse=True)

@@ -36,7 +36,7 @@ def append_rows(
 
 def upsert_rows(rows: DataFrame, output: Output, name: str, keys: Sequence[str], every: str | None) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a keyed table, and return the table."""
-    table = KeyedTable(output.table(name), rows.schema.toNullable().toDDL(), keys)
+    table = KeyedTable(output.table(name), keys, rows.schema.toNullable().toDDL())
     on_updates(rows, output, name, table.upsert, every)
     return table.read()
 

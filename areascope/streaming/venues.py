@@ -7,6 +7,7 @@ from areascope.functions.values import utc_month
 from areascope.operators import kmeans
 from areascope.operators.mixes import with_mix
 from areascope.operators.spatial import locate, pairs_within
+from areascope.plans.segments.labels import load_model
 from areascope.plans.venues.catalogue import VENUE_POINT
 from areascope.plans.venues.proximity import load_area_points
 from areascope.sinks.versioned import Output
@@ -46,7 +47,7 @@ def stream_area_labels(
 ) -> DataFrame:
     """Keep each postal area's cluster current as responses arrive. Late and unusable ones replace nothing."""
     tables = Tables(spark, data_dir)
-    centres = kmeans.load_centres(tables.read("saved_centroids"))
+    centres = load_model(tables)
     arrivals = tables.spread("venue_responses", tables.stream("venue_responses", files_per_batch))
     search = F.struct("fetched_at", "response_id", "items")
     newest = usable(parse_responses(arrivals, ["category"])).groupBy("postal_code").agg(F.max(search).alias("search"))

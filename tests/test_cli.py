@@ -30,6 +30,13 @@ def test_one_job_takes_the_labels_of_another(spark, small_dir, tmp_path):
     assert_same(Output(spark, tmp_path).read("cluster_venue_counts"), defined(small_dir, "cluster_venue_counts"))
 
 
+def test_a_fitted_model_can_be_applied(spark, small_dir, tmp_path):
+    folders = ["--input", small_dir, "--output", str(tmp_path), "--show", "0"]
+    cli.main(["kmeans_fit", *folders, "--k", "2"])
+    cli.main(["kmeans_assign", *folders, "--model", str(tmp_path / "centres")])
+    assert set(rows(Output(spark, tmp_path).read("area_labels"), "cluster")) == {(0,), (1,)}
+
+
 def test_missing_inputs_are_reported_plainly(tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main(["location_study", "--input", str(tmp_path), "--output", str(tmp_path / "out")])

@@ -51,12 +51,12 @@ def test_saved_model_describes_the_fit(spark, medium_dir, tmp_path):
     assert_good_clustering(vectors, nearest, 4)
     assert {(row[0], row[3]) for row in result} == set(enumerate(np.bincount(nearest)))
     assert all(np.linalg.norm(vectors[nearest == i].mean(axis=0) - centre) < 0.01 for i, centre in enumerate(centres))
-    assert rows(Output(spark, tmp_path).read("centres"), "cluster_no", "category", "weight") == [row[:3] for row in result]
+    assert rows(Output(spark, tmp_path).read("centres")) == [row[:3] for row in result]
 
 
 def test_fewer_distinct_mixes_than_clusters(spark, tmp_path):
     data_dir = deliver(tmp_path, venue_responses=responses({1: ["a"], 2: ["a", "a"], 3: ["b"], 4: [None]}))
-    assert sorted(size for _, size in set(rows(models.kmeans_fit(spark, data_dir), "cluster", "area_count"))) == [1, 1, 2]
+    assert sorted(dict(rows(models.kmeans_fit(spark, data_dir), "cluster", "area_count")).values()) == [1, 1, 2]
     assert set(rows(models.kmeans_choose_k(spark, data_dir), "k", "chosen")) == {(2, True), (3, False)}
 
 
@@ -115,7 +115,8 @@ def test_every_city_has_its_own_model(spark, medium_dir, tmp_path):
 def test_groups_larger_than_a_task(spark, monkeypatch):
     monkeypatch.setattr(seeding, "SAMPLE_SIZE", 80)
     monkeypatch.setattr(group_kmeans, "ROWS_PER_PIECE", 100)
-    groups = {"large": random_areas(4, 700), "medium": random_areas(5, 200), "small": random_areas(6, 20), "one": [[None]]}
+    groups = {"large": random_areas(4, 700), "medium": random_areas(5, 200), "small": random_areas(6, 20)}
+    groups["uncategorised"] = [[None]]
     cities = [city for city, areas in groups.items() for _ in areas]
     table = mix_table(spark, [area for areas in groups.values() for area in areas], city=cities)
     result = rows(group_kmeans.cluster_each_group(table, "city", "code", 4, seed=0), "code", "city", "cluster")

@@ -4,7 +4,9 @@ import pytest
 
 from areascope import definitions
 from areascope.jobs import all_jobs
-from tests.support import assert_same, defined
+from areascope.operators import skew
+from tests.awkward import awkward_tables
+from tests.support import assert_same, defined, deliver
 
 JOBS = all_jobs()
 DEFINED = sorted(definitions.names() & JOBS.keys())
@@ -15,3 +17,16 @@ def test_job_matches_its_definition(spark, medium_dir, name):
     expected = defined(medium_dir, name)
     assert expected.num_rows > 0
     assert_same(JOBS[name](spark, medium_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory) -> str:
+    return deliver(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=0))
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_matches_its_definition_on_awkward_tables(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 20)
+    expected = defined(awkward_dir, name)
+    assert expected.num_rows > 0
+    assert_same(JOBS[name](spark, awkward_dir), expected)

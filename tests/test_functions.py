@@ -41,14 +41,15 @@ def test_mean_to_cents_is_exact(spark):
 
 def test_months_are_taken_in_utc(spark):
     times = [datetime(2024, 1, 31, 23, 59, 59, 999999, UTC), datetime(2024, 3, 1, tzinfo=UTC)]
-    table = spark.createDataFrame([(time,) for time in [*times, datetime(1969, 12, 31, 23, tzinfo=UTC)]], "at timestamp")
+    times.append(datetime(1969, 12, 31, 23, tzinfo=UTC))
+    table = spark.createDataFrame([(time,) for time in times], "at timestamp")
     months = rows(table.select(values.utc_month(F.col("at"))))
     assert months == [(date(1969, 12, 1),), (date(2024, 1, 1),), (date(2024, 3, 1),)]
 
 
 def test_distance_needs_two_valid_points(spark):
-    pairs = [(0.0, 179.999, 0.0, -179.999), (float("nan"), 0.0, 0.0, 0.0), (0.0, 0.0, 0.0, 181.0), (None, 0.0, 0.0, 0.0)]
-    table = spark.createDataFrame(pairs, "a double, b double, c double, d double")
+    invalid = [(float("nan"), 0.0, 0.0, 0.0), (0.0, 0.0, 0.0, 181.0), (None, 0.0, 0.0, 0.0)]
+    table = spark.createDataFrame([(0.0, 179.999, 0.0, -179.999), *invalid], "a double, b double, c double, d double")
     distances = [row[0] for row in table.select(geo.distance_m(*map(F.col, "abcd"))).collect()]
     assert distances == [pytest.approx(222.39, abs=0.01), None, None, None]
 

@@ -22,9 +22,9 @@ def test_merging_the_same_pages_again_changes_nothing(spark, small_dir, tmp_path
 
 
 def test_merging_the_same_files_again_changes_nothing(spark, medium_dir, tmp_path):
-    remaining = districts.district_codes_merge(spark, medium_dir, tmp_path).where("outcome != 'removed'").drop("outcome")
-    assert set(rows(districts.district_codes_merge(spark, medium_dir, tmp_path), "outcome")) == {("confirmed",), ("kept",)}
-    assert_same(Output(spark, tmp_path).read("district_list"), remaining)
+    first, second = (districts.district_codes_merge(spark, medium_dir, tmp_path) for _ in range(2))
+    assert set(rows(second, "outcome")) == {("confirmed",), ("kept",)}
+    assert_same(Output(spark, tmp_path).read("district_list"), first.where("outcome != 'removed'").drop("outcome"))
 
 
 def test_late_and_simultaneous_changes(spark, tmp_path):
@@ -34,9 +34,11 @@ def test_late_and_simultaneous_changes(spark, tmp_path):
     venues = [(key, "stored", 0.0, 0.0, "Bar", 1, at) for key, at in enumerate([day(5), day(5), None, day(5)])]
     early = [change(1, 0, "delete", 9), change(2, 1, "upsert", 5), change(4, 2, "upsert", 1), change(5, 9, "delete", 9)]
     late = [change(6, 0, "upsert", 8), change(3, 2, "upsert", 1), change(7, 9, "upsert", 8), change(8, 3, "Delete", 9)]
-    changes.venue_catalog_merge(spark, deliver(tmp_path / "in", venues=venues * 2, venue_changes=early), tmp_path / "out")
-    merged = changes.venue_catalog_merge(spark, deliver(tmp_path / "late", venue_changes=late), tmp_path / "out")
-    assert rows(merged, "venue_id", "venue", "category") == [(1, "stored", "Bar"), (2, "change 4", None), (3, "stored", "Bar")]
+    output = tmp_path / "out"
+    changes.venue_catalog_merge(spark, deliver(tmp_path / "early", venues=venues * 2, venue_changes=early), output)
+    merged = changes.venue_catalog_merge(spark, deliver(tmp_path / "late", venue_changes=late), output)
+    remaining = rows(merged, "venue_id", "venue", "category")
+    assert remaining == [(1, "stored", "Bar"), (2, "change 4", None), (3, "stored", "Bar")]
 
 
 def test_the_feed_in_shuffled_batches_and_then_once_more(spark, small_dir, tmp_path):

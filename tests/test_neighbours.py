@@ -25,7 +25,8 @@ def test_pruned_search_equals_all_pairs(spark, monkeypatch, count, priced):
     for code in codes:
         allowed = codes[(cities == cities[code]) & (codes != code) & ((rents <= rents[code] * 0.9) | (not priced))]
         nearest = sorted(allowed, key=lambda other: round(distances[code, other], 9))[:count]
-        expected += [(code, rank, other, pytest.approx(distances[code, other], abs=0, rel=1e-12)) for rank, other in enumerate(nearest, 1)]
+        for rank, other in enumerate(nearest, 1):
+            expected.append((code, rank, other, pytest.approx(distances[code, other], abs=0, rel=1e-12)))
     assert rows(neighbours.nearest_mixes(table, "code", "city", count, **terms)) == expected
 
 

@@ -33,14 +33,16 @@ def test_directory_files_follow_the_order(spark, medium_dir, tmp_path):
     total = multi_key_sort(spark, medium_dir, tmp_path).count()
     files = sorted(Path(Output(spark, tmp_path).table("district_directory").current()).glob("part-*"))
     assert len(files) > 1
-    assert [number for file in files for number in pq.read_table(file)["sort_no"].to_pylist()] == list(range(1, total + 1))
+    numbers = [number for file in files for number in pq.read_table(file)["sort_no"].to_pylist()]
+    assert numbers == list(range(1, total + 1))
 
 
 def test_medians_are_exact(spark):
     random = Random(2)
     groups = {size: [float(random.randint(-20, 20)) for _ in range(size)] for size in (1, 2, 3, 4, 500)}
     values = [(size, value) for size, group in groups.items() for value in group]
-    table = spark.createDataFrame([(number, *row) for number, row in enumerate(values)], "id int, key int, value double")
+    numbered = [(number, *row) for number, row in enumerate(values)]
+    table = spark.createDataFrame(numbered, "id int, key int, value double")
     expected = [(size, size, median(group)) for size, group in groups.items()]
     assert rows(ranking.group_medians(table, ["key"], "value", "id")) == expected
 

@@ -13,7 +13,8 @@ def csv_file(file_id: int, kind: str, text: str | None, name: str | None = None,
 
 
 def test_rent_lines(spark, tmp_path):
-    text = '﻿\r\nd,r\r\n"x,y",1.5\n\n"a ""b""", -2 \n c ,n/a\nd,\n,3\ne,"1,5"\nf\ng,1,2\n \nh,1.\n"' + "i" * 50_000 + '",7'
+    text = '\N{BYTE ORDER MARK}\r\nd,r\r\n"x,y",1.5\n\n"a ""b""", -2 \n c ,n/a\nd,\n,3\ne,"1,5"\nf\ng,1,2\n \nh,1.\n'
+    text += '"' + "i" * 50_000 + '",7'
     data_dir = deliver(tmp_path, csv_files=[csv_file(1, "rent", text)] * 2 + [csv_file(2, "rent", None)])
     assert [row[2:] for row in rows(files.rent_csv_scan(spark, data_dir))] == [
         ("x,y", 1.5, "ok"),
@@ -36,7 +37,7 @@ def test_bridge_lines(spark, tmp_path):
 
 
 def test_inferred_types(spark, tmp_path):
-    texts = ['﻿"a,b",f,t,\n1,2,3,\n -4 ,2.5,x,n/a\nshort', "only header", ""]
+    texts = ['\N{BYTE ORDER MARK}"a,b",f,t,\n1,2,3,\n -4 ,2.5,x,n/a\nshort', "only header", ""]
     data_dir = deliver(tmp_path, csv_files=[csv_file(number, "rent", text) for number, text in enumerate(texts)])
     assert rows(files.csv_schema_inference(spark, data_dir)) == [
         (0, 0, "a,b", "integer", 2, 0),
@@ -75,7 +76,8 @@ def test_rules_merge_before_the_mean_and_only_rename_after_it(spark, tmp_path):
     result = delivered.district_rents(spark, data_dir, tmp_path / "out")
     assert rows(result, "group_name", "district", "rent") == [("A", "E", 10.02), ("C", "E", 7.0), ("D", "D", None)]
     assert rows(Output(spark, tmp_path / "out").read("rejected_rent_lines")) == [(1, "north", 4, "bad_fields", "bad")]
-    assert rows(delivered.city_rent_chart(spark, data_dir, city="Town")) == [(1, "D", None), (2, "E", 10.02), (3, "E", 7.0)]
+    bars = delivered.city_rent_chart(spark, data_dir, city="Town")
+    assert rows(bars) == [(1, "D", None), (2, "E", 10.02), (3, "E", 7.0)]
     assert rows(delivered.city_rent_chart(spark, data_dir, city="town")) == []
 
 

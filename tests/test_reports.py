@@ -62,8 +62,9 @@ def test_markers_take_any_palette(spark, small_dir):
 
 
 def test_areas_equal_in_both_stand_together(spark):
-    areas = [("A", 10.0, 5), ("A", 10.0 + 1e-12, 5), ("A", 10.0 - 1e-12, 4), ("A", 9.0, 0), ("A", 11.0, 5), ("B", 99.0, 0)]
-    table = spark.createDataFrame([(code, *area) for code, area in enumerate(areas)], ["postal_code", "city", "rent", "venue_count"])
+    offers = [(10.0, 5), (10.0 + 1e-12, 5), (10.0 - 1e-12, 4), (9.0, 0), (11.0, 5)]
+    areas = [(code, "A", *offer) for code, offer in enumerate(offers)] + [(5, "B", 99.0, 0)]
+    table = spark.createDataFrame(areas, ["postal_code", "city", "rent", "venue_count"])
     assert rows(value.unbeaten(table), "postal_code") == [(0,), (1,), (3,), (5,)]
 
 

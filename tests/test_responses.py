@@ -57,12 +57,14 @@ def test_newest_usable_response_counts_even_if_empty(spark, tmp_path):
         searches.nearby_venues(spark, data_dir, tmp_path / "out", strict=True)
     assert not (tmp_path / "out").exists()
     assert rows(searches.nearby_venues(spark, data_dir, tmp_path / "out"), "postal_code", "category") == [(1, "new")]
-    assert rows(Output(spark, tmp_path / "out").read("rejected_responses"), "response_id", "reason") == [(3, "malformed")]
+    rejected = Output(spark, tmp_path / "out").read("rejected_responses")
+    assert rows(rejected, "response_id", "reason") == [(3, "malformed")]
 
 
 def test_request_plan(spark, tmp_path):
     areas = [(code, None, 1e-5, -170.25) for code in range(1, 5)] + [(5, None, float("nan"), 0.0)]
-    stored = [(1, 2, 0.0, 0.0, day(200), None), (2, 3, 0.0, 0.0, day(19.999), body()), (3, 4, 0.0, 0.0, day(20), body())]
+    asked = [(2, day(200), None), (3, day(19.999), body()), (4, day(20), body())]
+    stored = [(code, code, 0.0, 0.0, at, text) for code, at, text in asked]
     plan = searches.venue_request_plan(spark, deliver(tmp_path, postal_areas=areas, venue_responses=stored))
     request = "ll=0.000010,-170.250000&radius=500&limit=100"
     assert rows(plan) == [(1, "never", request), (2, "failed", request), (3, "stale", request)]

@@ -32,7 +32,7 @@ def test_empty_invalid_and_foreign_rules_do_nothing(spark):
     assert rewritten(spark, rules, "a") == ["a"]
 
 
-def test_back_references_keep_their_meaning(spark):
+def test_backreferences_keep_their_meaning(spark):
     assert rewritten(spark, book(spark, (None, "(x)", "y"), (None, r"(o)\1", "0")), "moon") == ["m0n"]
 
 
@@ -57,7 +57,7 @@ def test_too_many_shared_rules_fail_and_are_not_cut_off(spark, monkeypatch):
 
 
 def test_only_real_differences_count_as_changed(spark, tmp_path):
-    venues = [(1, "a", 0.0, 0.0, None, 1, None), (2, None, 0.0, 0.0, "1", 1, None), (3, None, None, None, None, None, None)]
+    venues = [(1, "a", 0.0, 0.0, None, 1, None), (2, None, 0.0, 0.0, "1", 1, None), (3, *[None] * 6)]
     swaps = [("a", "b"), ("b", "a"), ("1", "")]
     rules = [(number, "venue", None, old, new, None, None) for number, (old, new) in enumerate(swaps)]
     assert rows(canonicalize_names(spark, deliver(tmp_path, venues=venues * 2, name_rules=rules))) == [

@@ -20,7 +20,8 @@ def scatter(seed: int, count: int, spread_m: float, places=HARD_PLACES) -> np.nd
     """Points around each place, a few of them exactly on it."""
     random = np.random.default_rng(seed)
     latitude, longitude = np.radians(np.repeat(places, count, axis=0)).T
-    unit = np.column_stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
+    ring = np.cos(latitude)
+    unit = np.column_stack([ring * np.cos(longitude), ring * np.sin(longitude), np.sin(latitude)])
     x, y, z = (unit + random.normal(0, math.radians(spread_m / METRES_PER_DEGREE), unit.shape)).T
     around = np.degrees(np.column_stack([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)]))
     return random.permutation(np.vstack([around, places, places]))
@@ -29,7 +30,8 @@ def scatter(seed: int, count: int, spread_m: float, places=HARD_PLACES) -> np.nd
 def located(spark, points: np.ndarray, name: str):
     invalid = [(-1, math.nan, 0.0), (-2, 0.0, None), (-3, 90.1, 0.0), (-4, 0.0, math.inf)]
     listed = [(number, *point) for number, point in enumerate(points.tolist())]
-    return materialize(locate(spark.createDataFrame(listed + invalid, f"{name} bigint, latitude double, longitude double")))
+    table = spark.createDataFrame(listed + invalid, f"{name} bigint, latitude double, longitude double")
+    return materialize(locate(table))
 
 
 @pytest.mark.parametrize("radius_m", [1, 500, 3_000_000, 30_000_000])

@@ -32,7 +32,7 @@ def test_a_stopped_write_leaves_the_old_table(spark, tmp_path):
 
 def test_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path):
     versions = VersionedTable(spark, tmp_path)
-    table = KeyedTable(versions, "key int, value string", ["key"], max_changes=3)
+    table = KeyedTable(versions, ["key"], "key int, value string", max_changes=3)
     assert rows(table.read()) == []
     steps = [
         ([(1, "a"), (1, "b"), (2, "c"), (3, "d")], [], [(1, "a"), (1, "b"), (2, "c"), (3, "d")]),
@@ -46,6 +46,9 @@ def test_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path):
         table.upsert(spark.createDataFrame(upserts, "key int, value string"), keys)
         assert rows(table.read()) == expected
     assert [path.rsplit("-", 1)[1] for path in versions.versions()][:2] == ["change", "full"]
+    assert rows(KeyedTable(versions, ["key"]).read()) == expected
+    with pytest.raises(ValueError, match="holds only changes"):
+        versions.read()
 
 
 def test_geojson_puts_longitude_first(spark, tmp_path):
@@ -61,7 +64,7 @@ def test_geojson_puts_longitude_first(spark, tmp_path):
 def test_input_check_lists_every_problem(spark, tmp_path):
     tables = Tables(spark, deliver(tmp_path, postal_areas=pa.table({"postal_code": ["1"], "latitude": [0.0]})))
     tables.check("venues")
-    with pytest.raises(InputError, match="postal_code should be bigint but is string; .*city should be string but is missing"):
+    with pytest.raises(InputError, match="postal_code should be bigint but is string; .*city .* is missing"):
         tables.check("postal_areas")
     with pytest.raises(InputError, match="venues cannot be read"):
         Tables(spark, str(tmp_path / "nowhere")).check("venues")

@@ -36,7 +36,8 @@ def test_order_batches_repeats_and_restarts_do_not_matter(spark, small_dir, tmp_
 
 def test_unusable_responses_are_kept_once_with_their_reason(spark, tmp_path):
     arrivals = [(number, 1, 0.0, 0.0, day(0), text) for number, text in enumerate([None, "{", "{}", body(), body("a")])]
-    items = venues.stream_response_ingest(spark, deliver(tmp_path / "in", venue_responses=arrivals * 2), tmp_path / "out")
+    data_dir = deliver(tmp_path / "in", venue_responses=arrivals * 2)
+    items = venues.stream_response_ingest(spark, data_dir, tmp_path / "out")
     assert rows(items, "response_id", "category") == [(4, "a")]
     history = spark.read.parquet(str(tmp_path / "out" / "response_history"))
     assert rows(history, "response_id", "status") == [(0, "no_body"), (1, "malformed"), (2, "no_items"), (4, "usable")]

@@ -53,8 +53,8 @@ def location_study(
     _report_clusters(output, rainbow(k))
 
     # The summary has at most k rows.
-    clusters = F.broadcast(output.read("cluster_summary"))
-    return output.read("segments").join(clusters, "cluster", "left").select(
+    areas = output.read("segments").join(F.broadcast(output.read("cluster_summary")), "cluster", "left")
+    return areas.select(
         "postal_code",
         "city",
         "rent",
@@ -72,7 +72,7 @@ def _stage(output: Output, *, reads: Sequence[str] = (), depends_on: Sequence[ob
     """
     versions = [output.table(name).current().rsplit("/", 1)[1] for name in reads]
     label = hashlib.sha256(repr([*versions, *depends_on]).encode()).hexdigest()[:16]
-    return Output(output.spark, output.folder, label)
+    return output.labelled(label)
 
 
 def _locate_codes(tables: Tables, output: Output, city: str | None) -> None:

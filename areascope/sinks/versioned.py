@@ -8,6 +8,7 @@ deleted, which makes this as safe on object stores as on HDFS. A table has one w
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,10 +75,17 @@ class VersionedTable:
 class Output:
     """The folder that holds a job's tables. Without one, a new folder in the shared one is used."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, label: str = "full"):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else new_folder(spark)
-        self.label = label
+        self.label = "full"
+        self._schemas: dict[str, StructType] = {}
+
+    def labelled(self, label: str) -> "Output":
+        """The same folder, for writing versions under another label."""
+        other = copy(self)
+        other.label = label
+        return other
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -90,11 +98,13 @@ class Output:
         return all(next(self.table(name).versions(), "").endswith(f"-{self.label}") for name in names)
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self.table(name).read(self._schemas.get(name))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table and return it as read back."""
-        return self.table(name).write(df, partition_by)
+        written = self.table(name).write(df, partition_by)
+        self._schemas[name] = written.schema
+        return written
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace several independent tables at once and return them as read back."""

@@ -7,9 +7,11 @@ A stream processes what has arrived and returns. Given `every`, an interval such
 looking for new files until it is stopped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from areascope.sinks.keyed import KeyedTable
@@ -18,11 +20,11 @@ from areascope.sinks.versioned import Output
 FILES_PER_BATCH = 1000
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Used unless the session sets them. A query copies its settings when it starts.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def append_rows(
@@ -51,16 +53,23 @@ def on_updates(
 def _run(writer: DataStreamWriter, output: Output, name: str, every: str | None) -> None:
     writer = writer.option("checkpointLocation", output.path(f"checkpoints/{name}"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    settings = output.spark.conf
-    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-    for key in unset:
-        settings.set(key, _STATE_SETTINGS[key])
-    try:
+    with _state_in_rocksdb(output.spark):
         query = writer.start()
-    finally:
-        for key in unset:
-            settings.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves unset, just while a starting query copies them."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "4g",
-            # The tests run many short jobs, for which the JVM's optimising compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's time zone.

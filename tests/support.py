@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from areascope import definitions
@@ -89,6 +91,17 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert [(a, b) for a, b in zip(got, wanted) if not all(map(_close, a, b))][:3] == []
 
 
+def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Run `work` for the `name` of every selected test that uses this fixture, a few at a time.
+
+    Jobs on small inputs spend their time planning, on one core each.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def haversine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Metres from each of the first (latitude, longitude) points to each of the second."""
     a, b = np.radians(first)[:, None], np.radians(second)[None]

@@ -1,32 +1,42 @@
 """Every job that has an SQL definition returns what DuckDB makes of it."""
 
+from functools import partial
+
 import pytest
 
 from areascope import definitions
 from areascope.jobs import all_jobs
 from areascope.operators import skew
 from tests.awkward import awkward_tables
-from tests.support import assert_same, defined, deliver
+from tests.support import assert_same, defined, deliver, side_by_side
 
 JOBS = all_jobs()
-DEFINED = sorted(definitions.names() & JOBS.keys())
+
+pytestmark = pytest.mark.parametrize("name", sorted(definitions.names() & JOBS.keys()))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, medium_dir, name):
-    expected = defined(medium_dir, name)
+def compare(spark, data_dir: str, name: str) -> None:
+    expected = defined(data_dir, name)
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, medium_dir), expected)
+    assert_same(JOBS[name](spark, data_dir), expected)
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
-    return deliver(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=0))
+def on_stored_tables(request, spark, medium_dir):
+    yield from side_by_side(request, partial(compare, spark, medium_dir))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_on_awkward_tables(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 20)
-    expected = defined(awkward_dir, name)
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, tmp_path_factory):
+    data_dir = deliver(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "ROWS_PER_PIECE", 20)
+        yield from side_by_side(request, partial(compare, spark, data_dir))
+
+
+def test_on_the_stored_tables(on_stored_tables, name):
+    on_stored_tables[name].result()
+
+
+def test_on_awkward_tables_with_salted_joins(on_awkward_tables, name):
+    on_awkward_tables[name].result()

@@ -1,20 +1,28 @@
-"""A first delivery may be empty. Every job must run through it, and none may plan a join of all pairs."""
+"""A first delivery may be empty. Every job must run through it, and none may end in a join of all pairs."""
 
 import pytest
 
 from areascope.jobs import all_jobs
-from tests.support import deliver
+from tests.support import deliver, side_by_side
+
+JOBS = all_jobs()
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return deliver(tmp_path_factory.mktemp("empty"))
+def results(request, spark, tmp_path_factory):
+    empty_dir = deliver(tmp_path_factory.mktemp("empty"))
+
+    def run(name: str) -> tuple:
+        result = JOBS[name](spark, empty_dir)
+        return result, result.isEmpty()
+
+    yield from side_by_side(request, run)
 
 
-@pytest.mark.parametrize("job", all_jobs().values())
-def test_job_runs_on_empty_tables(spark, empty_dir, capsys, job):
-    result = job(spark, empty_dir)
+@pytest.mark.parametrize("name", JOBS)
+def test_job_runs_on_empty_tables(results, capsys, name):
+    result, is_empty = results[name].result()
+    assert is_empty != (name == "table_shape")
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
-    assert result.isEmpty() != (job.__name__ == "table_shape")

@@ -2,10 +2,12 @@
 
 A name is cut into segments. Two edits can spoil at most two of them, so names that are that close agree on
 everything outside some pair of segments. Each choice of a pair gives a signature, and signatures are joined.
+Where many names share one, as numbered districts do, the two segments left out are cut up in the same way.
 """
 
-from collections.abc import Sequence
-from itertools import combinations, product
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,11 @@ from areascope.functions.text import fold_case
 from areascope.functions.values import constant
 from areascope.operators.ranking import top_per_group
 from areascope.operators.skew import spread_join
+from areascope.runtime import materialize
 
 MAX_EDITS = 2
+# A signature that more candidates than this share is refined.
+MAX_SHARING = 32
 _SEGMENTS = 6
 
 
@@ -25,35 +30,57 @@ def closest_names(names: DataFrame, candidates: DataFrame, column: str, by: Sequ
     Names are compared trimmed and lower-cased. Ties go to the first candidate in code point order, and both
     columns are null if none is within two edits.
     """
-    names = names.withColumn("_folded", fold_case(F.col(column)))
-    known = candidates.withColumn("_known", fold_case(F.col(column)))
-    spellings = known.groupBy(*by, "_known").agg(F.min(column).alias("suggestion"))
-    probes = _signatures(names.select(*by, "_folded").distinct(), "_folded", growths=(-1, 0, 1))
-    index = _signatures(spellings, "_known", growths=(0,))
+    names = names.withColumn("_asked", fold_case(F.col(column)))
+    known = candidates.groupBy(*by, fold_case(F.col(column)).alias("_known")).agg(F.min(column).alias("suggestion"))
+    probes = names.selectExpr(*by, "_asked", "_asked AS _rest", "0L AS _signature").distinct()
+    index = known.selectExpr("*", "_known AS _rest", "0L AS _signature")
     close = (
-        spread_join(probes, index, [*by, "_signature"], spread_by="_folded")
-        .select(*by, "_folded", "suggestion", F.levenshtein("_folded", "_known", MAX_EDITS).alias("edits"))
+        reduce(lambda first, second: first.unionByName(second), _likely_pairs(probes, index, ["_signature", *by]))
+        .select(*by, "_asked", "suggestion", F.levenshtein("_asked", "_known", MAX_EDITS).alias("edits"))
         .where(F.col("edits") >= 0)
     )
-    best = top_per_group(close, [*by, "_folded"], ["edits", "suggestion"])
-    return names.join(best, [*by, "_folded"], "left").drop("_folded")
+    best = top_per_group(close, [*by, "_asked"], ["edits", "suggestion"])
+    return names.join(best, [*by, "_asked"], "left").drop("_asked")
 
 
-def _signatures(df: DataFrame, text: str, growths: Sequence[int]) -> DataFrame:
-    """One row per signature of `text`, allowing each left-out segment to have grown by one of `growths`."""
+def _likely_pairs(probes: DataFrame, index: DataFrame, keys: list[str]) -> Iterator[DataFrame]:
+    """The pairs that share a signature, for one level of refinement after another."""
+    while True:
+        probes, index = _signatures(probes, growths=(-1, 0, 1)), materialize(_signatures(index, growths=(0,)))
+        # Names that differ in no more than two letters are all close, so there is nothing left to rule out.
+        is_crowded = (F.count("*") > MAX_SHARING) & (F.max(F.length("_rest")) > MAX_EDITS)
+        crowded = index.groupBy(*keys).agg(is_crowded.alias("crowded")).where("crowded")
+        if crowded.isEmpty():
+            yield spread_join(probes.drop("_rest"), index, keys, spread_by="_asked")
+            return
+        yield spread_join(probes.drop("_rest"), index.join(crowded, keys, "left_anti"), keys, spread_by="_asked")
+        probes, index = (materialize(side.join(crowded, keys, "left_semi").distinct()) for side in (probes, index))
+
+
+def _signatures(df: DataFrame, growths: Sequence[int]) -> DataFrame:
+    """One row per way to leave two segments out of `_rest`, each of which may have grown by one of `growths`.
+
+    What is kept goes into the `_signature`, and what is left out is the new `_rest`.
+    """
     choices = [
         {"a": a, "b": b, "a_grew": a_grew, "b_grew": b_grew}
         for (a, b), a_grew, b_grew in product(combinations(range(_SEGMENTS), 2), growths, growths)
     ]
-    original_length = "(_length - c.a_grew - c.b_grew)"
+    choice = F.explode(constant(choices, "array<struct<a: int, b: int, a_grew: int, b_grew: int>>"))
 
     def start(segment: str) -> str:
-        return f"int({original_length} * bigint({segment}) div {_SEGMENTS})"
+        return f"int(_was * ({segment}) div {_SEGMENTS})"
 
-    before = f"left({text}, {start('c.a')})"
-    between = f"substr({text}, 1 + {start('c.a + 1')} + c.a_grew, {start('c.b')} - {start('c.a + 1')})"
-    after = f"right({text}, {original_length} - {start('c.b + 1')})"
-    signature = F.expr(f"xxhash64({original_length}, c.a, c.b, {before}, {between}, {after})")
-    choice = F.explode(constant(choices, "array<struct<a: int, b: int, a_grew: int, b_grew: int>>"))
-    chosen = df.withColumn("_length", F.length(text)).withColumn("c", choice)
-    return chosen.select(*df.columns, signature.alias("_signature"))
+    measured = df.withColumn("_length", F.length("_rest")).withColumn("c", choice)
+    cut = measured.selectExpr(
+        "*",
+        "bigint(_length - c.a_grew - c.b_grew) AS _was",
+        f"{start('c.a')} AS _a_start",
+        f"{start('c.b + 1')} + c.a_grew + c.b_grew AS _b_end",
+        f"least(greatest({start('c.a + 1')} + c.a_grew, _a_start), _b_end) AS _a_end",
+        f"_a_end + {start('c.b')} - {start('c.a + 1')} AS _b_start",
+    )
+    edges = pairwise(["0", "_a_start", "_a_end", "_b_start", "_b_end", "_length"])
+    before, a, between, b, after = (f"substr(_rest, {begin} + 1, {end} - {begin})" for begin, end in edges)
+    signature = F.expr(f"xxhash64(_signature, _was, c.a, c.b, {before}, {between}, {after})")
+    return cut.withColumns({"_signature": signature, "_rest": F.expr(f"concat({a}, {b})")}).select(*df.columns)

@@ -20,6 +20,9 @@ from areascope.runtime import costly_groups
 
 SAMPLE_SIZE = MAP_SIDE_RANKS
 STARTS = 10
+# A lone model of few mixes has many poor local optima, and each start costs next to nothing.
+FEW_MIXES = 300
+STARTS_FOR_FEW = 50
 MAX_PASSES = 300
 
 
@@ -53,7 +56,10 @@ def seed_centres(vectors: DataFrame, ks: Sequence[int], seed: int, by: Sequence[
         cutoff = 0 if settled else table["priority"][0].as_py()
         weights = table["weight"].to_numpy() * np.maximum(1, cutoff / table["importance"].to_numpy())
         matrix = MixMatrix.of(table)
-        centres = np.pad(_best_centres(matrix.dense(), weights, table["k"][0].as_py(), seed), ((0, 0), (1, 0)))
+        starts = STARTS_FOR_FEW if not by and table.num_rows <= FEW_MIXES else STARTS
+        best = _best_centres(matrix.dense(), weights, table["k"][0].as_py(), seed, starts)
+        # A first column without a category is always listed, so that a centre of all zeros is not lost.
+        centres = np.pad(best, ((0, 0), (1, 0)))
         clusters, columns = np.nonzero((centres != 0) | (np.arange(centres.shape[1]) == 0))
         return pa.table(
             {
@@ -71,7 +77,7 @@ def seed_centres(vectors: DataFrame, ks: Sequence[int], seed: int, by: Sequence[
     return groups.applyInArrow(fit, f"{key_schema}, cluster int, category string, weight double, settled boolean")
 
 
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int) -> np.ndarray:
     """The tightest of several k-means fits to a sample."""
     random = np.random.default_rng(seed)
     lengths = (points**2).sum(axis=1)[:, None]
@@ -106,5 +112,5 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) ->
             labels = relabelled
         return centres
 
-    fits = (settle(spread_out()) for _ in range(STARTS))
+    fits = (settle(spread_out()) for _ in range(starts))
     return min(fits, key=lambda centres: weights @ distances(centres).min(axis=1))

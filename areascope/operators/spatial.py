@@ -58,7 +58,7 @@ def pairs_within(
         return None if rows is None else rows.withColumn("_cell", cell(side))
 
     circles = with_covering_cells(centres, chord, side, "_cell").withColumnsRenamed(prefixed_axes("_centre_"))
-    keys = [*by, "_cell"]
+    keys = ["_cell", *by]
     if point_id is None:
         candidates = in_cells(points).join(circles, keys)
     else:

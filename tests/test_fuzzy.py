@@ -1,8 +1,9 @@
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from areascope.operators.fuzzy import closest_names
+from areascope.operators import fuzzy
 from areascope.operators.ranking import top_per_group
 from tests.support import assert_same
 
@@ -16,10 +17,13 @@ def mistyped(random: Random, name: str) -> str:
     return name
 
 
-def test_signatures_miss_no_close_name(spark):
+@pytest.mark.parametrize("max_sharing", [fuzzy.MAX_SHARING, 1])
+def test_signatures_miss_no_close_name(spark, monkeypatch, max_sharing):
+    monkeypatch.setattr(fuzzy, "MAX_SHARING", max_sharing)
     random = Random(4)
-    known = {"".join(random.choices(LETTERS, k=length)) for length in [*range(26), 400] for _ in range(5)}
-    asked = {mistyped(random, name) for name in sorted(known) for _ in range(12)}
+    known = {"".join(random.choices(LETTERS, k=length)) for length in [*range(26), 400] for _ in range(3)}
+    known |= {f"{stem}{random.randrange(10**5):05d}" for stem in ("District ", "Long " * 9) for _ in range(40)}
+    asked = {mistyped(random, name) for name in sorted(known) for _ in range(8)}
     candidates = spark.createDataFrame([(1, name) for name in known], "city int, name string")
     names = spark.createDataFrame([(1, name) for name in asked] + [(2, "abc")], "city int, name string")
 
@@ -27,4 +31,4 @@ def test_signatures_miss_no_close_name(spark):
     edits = F.levenshtein(F.lower(F.trim("name")), F.lower(F.trim("suggestion")))
     close = all_pairs.withColumn("edits", edits).where("edits <= 2")
     expected = names.join(top_per_group(close, ["city", "name"], ["edits", "suggestion"]), ["city", "name"], "left")
-    assert_same(closest_names(names, candidates, "name", ["city"]), expected)
+    assert_same(fuzzy.closest_names(names, candidates, "name", ["city"]), expected)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascope.operators.skew import spread_join
-from areascope.runtime import materialize
+from areascope.runtime import materialize, rebalanced
 
 EDGES_PER_CHUNK = 2_000_000
 
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, locality: str | None = None) -> DataF
         # An edge goes to the end with the greater hash. A new hash at each level shortens long chains evenly.
         level = F.lit(len(levels))
         owner = F.col(locality) if locality else F.greatest(F.xxhash64("src", level), F.xxhash64("dst", level))
-        placed = edges.select("src", "dst", owner.alias("owner")).hint("rebalance", "owner")
+        placed = rebalanced(edges.select("src", "dst", owner.alias("owner")), "owner")
         # Sorting keeps an owner's edges in one chunk, and makes a retried task cut the same chunks.
         ordered = placed.sortWithinPartitions("owner", "src", "dst").drop("owner")
         roots = ordered.mapInArrow(lambda batches: _local_roots(batches, chunk_size), "node bigint, root bigint")

@@ -50,10 +50,12 @@ def _likely_pairs(probes: DataFrame, index: DataFrame, keys: list[str]) -> Itera
         # Names that differ in no more than two letters are all close, so there is nothing left to rule out.
         is_crowded = (F.count("*") > MAX_SHARING) & (F.max(F.length("_rest")) > MAX_EDITS)
         crowded = index.groupBy(*keys).agg(is_crowded.alias("crowded")).where("crowded")
-        if crowded.isEmpty():
-            yield spread_join(probes.drop("_rest"), index, keys, spread_by="_asked")
+        is_last = crowded.isEmpty()
+        selective = index if is_last else index.join(crowded, keys, "left_anti")
+        # Spark's size estimates overlook how many signatures a name has, so neither side may be broadcast.
+        yield spread_join(probes.drop("_rest"), selective, keys, spread_by="_asked", strategy="merge")
+        if is_last:
             return
-        yield spread_join(probes.drop("_rest"), index.join(crowded, keys, "left_anti"), keys, spread_by="_asked")
         probes, index = (materialize(side.join(crowded, keys, "left_semi").distinct()) for side in (probes, index))
 
 

@@ -50,7 +50,7 @@ class RuleBook:
             rewritten = reduce(_replace, rules, text)
         if not rules or any(_NOT_COMBINABLE.search(rule["pattern"]) for rule in rules):
             return rewritten
-        # Text that no rule matches at the start cannot change, and one search shows that for most names.
+        # Text that no rule matches to begin with cannot change, and one search shows that for most names.
         return F.when(text.rlike("|".join(f"(?:{rule['pattern']})" for rule in rules)), rewritten).otherwise(text)
 
     def rewrite_lines(self, lines: DataFrame, column: str, applies_to: str, by_row: bool = False) -> DataFrame:

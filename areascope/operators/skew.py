@@ -28,21 +28,26 @@ def spread_join(
     *,
     spread_by: str,
     history: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Inner or left join in which each hot key of `left` is salted into pieces by the column `spread_by`.
 
     Only the `right` rows of hot keys are copied, once per piece, and without hot keys this is a plain join.
     They are looked for at once, in an extra pass over `left`, which should therefore be cheap to read. A stream
-    cannot be counted: give its earlier rows as `history`.
+    cannot be counted: give its earlier rows as `history`. `strategy` is a Spark join hint.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Copied rows would make a {how} join wrong.")
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if any(left_types[key] != right_types[key] for key in keys):
         raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides.")
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint(strategy) if strategy else side
+
     hot = _hot_keys(left if history is None else history, keys, spread_by)
     if not hot:
-        return left.join(right, list(keys), how)
+        return left.join(hinted(right), list(keys), how)
     hot_table = F.broadcast(constant_table(left.sparkSession, hot, "_key bigint, _pieces bigint"))
 
     def with_pieces(side: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def spread_join(
     pieces = F.coalesce("_pieces", F.lit(1))
     cut = with_pieces(left).withColumn("_piece", F.pmod(F.xxhash64(spread_by), pieces))
     copied = with_pieces(right).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return cut.drop("_key", "_pieces").join(copied.drop("_key", "_pieces"), [*keys, "_piece"], how).drop("_piece")
+    return cut.join(hinted(copied), [*keys, "_piece"], how).drop("_key", "_pieces", "_piece")
 
 
 def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: str) -> list[Row]:

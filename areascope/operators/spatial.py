@@ -28,9 +28,7 @@ _MARGIN_M = 1e-6
 def locate(df: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
     """The rows with a valid point, with its two coordinates replaced by `x`, `y` and `z`."""
     point = F.col(latitude), F.col(longitude)
-    # Known to be filled, which spares later joins a null check that would repeat the trigonometry.
-    position = {axis: F.coalesce(value, F.lit(0.0)) for axis, value in cartesian(*point).items()}
-    return df.where(is_valid_point(*point)).withColumns(position).drop(latitude, longitude)
+    return df.where(is_valid_point(*point)).withColumns(cartesian(*point)).drop(latitude, longitude)
 
 
 def pairs_within(
@@ -86,7 +84,8 @@ def share_out(per_position: DataFrame, places: DataFrame, key: str, how: str = "
 def cell(side: float, shift: float = 0.0) -> Column:
     """Key of the cube that holds the row's position, after moving it by `shift` along every axis."""
     terms = [f"floor(({axis} + {shift!r}D) * {1 / side!r}D) * {stride}L" for axis, stride in zip(AXES, _STRIDES)]
-    return F.expr(" + ".join(terms))
+    # Never null in fact. Saying so spares joins a null check that would repeat the trigonometry.
+    return F.expr(f"coalesce({' + '.join(terms)}, 0L)")
 
 
 def covering_side(reach: float) -> float:

@@ -11,6 +11,7 @@ from areascope.operators.mixes import VECTOR, with_mix
 from areascope.operators.silhouette import cluster_quality
 from areascope.operators.vectors import Centres
 from areascope.plans.venues.features import load_mixes
+from areascope.plans.venues.proximity import load_catalogue_mixes
 from areascope.plans.venues.searches import load_responses
 from areascope.runtime import materialize
 from areascope.sinks.versioned import Output
@@ -43,9 +44,16 @@ def segment_drift(spark: SparkSession, data_dir: str, *, model: DataFrame | None
     for end, label in (("oldest", "from_cluster"), ("newest", "to_cluster")):
         labelled = kmeans.with_cluster(with_mix(areas, F.col(f"{end}.items.category")), centres)
         areas = labelled.select(*areas.columns, F.col("cluster").alias(label))
-    moves = areas.groupBy("from_cluster", "to_cluster").agg(F.count("*").alias("area_count"))
-    leavers = F.sum("area_count").over(Window.partitionBy("from_cluster"))
-    return moves.withColumn("fraction", F.col("area_count") / leavers)
+    return _cross_table(areas, "from_cluster", "to_cluster")
+
+
+def source_agreement(spark: SparkSession, data_dir: str, *, model: DataFrame | None = None) -> DataFrame:
+    """Count areas by their cluster from stored searches and from the catalogue, to see if one can replace the other."""
+    tables = Tables(spark, data_dir)
+    cluster = kmeans.nearest_centre(load_model(tables, model))["cluster"]
+    searched = load_mixes(tables).select("postal_code", cluster.alias("search_cluster"))
+    listed = load_catalogue_mixes(tables).select("postal_code", cluster.alias("catalogue_cluster"))
+    return _cross_table(searched.join(listed, "postal_code"), "search_cluster", "catalogue_cluster").dropna()
 
 
 def load_model(tables: Tables, model: DataFrame | None = None) -> Centres:
@@ -61,3 +69,9 @@ def label_mixes(mixes: DataFrame, tables: Tables, labels: DataFrame | None) -> D
     if labels is None:
         return kmeans.with_cluster(mixes, load_model(tables))
     return mixes.join(labels.select("postal_code", "cluster").dropna(), "postal_code")
+
+
+def _cross_table(areas: DataFrame, first: str, second: str) -> DataFrame:
+    """The number of areas with each pair of labels, and their `fraction` of all with the same first label."""
+    counts = areas.groupBy(first, second).agg(F.count("*").alias("area_count"))
+    return counts.withColumn("fraction", F.col("area_count") / F.sum("area_count").over(Window.partitionBy(first)))

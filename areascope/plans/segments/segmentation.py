@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.operators import kmeans
-from areascope.operators.mixes import by_frequency, rank_columns, with_mix, with_top_categories
-from areascope.operators.spatial import POSITION, share_out
+from areascope.operators.mixes import by_frequency, rank_columns, with_top_categories
 from areascope.operators.vectors import Centres
 from areascope.plans.rents.delivered import load_profiles
 from areascope.plans.rents.reported import load_area_rents
 from areascope.plans.segments.models import SEED, SEGMENTS
 from areascope.plans.venues.features import TOP_RANKS, load_mixes
-from areascope.plans.venues.proximity import load_area_positions, load_nearest_venues
+from areascope.plans.venues.proximity import load_catalogue_mixes
 from areascope.runtime import materialize, run_together
 from areascope.sinks.versioned import Output
 from areascope.sources.responses import SEARCH_LIMIT, SEARCH_RADIUS_M
@@ -55,11 +54,7 @@ def catalog_area_segments(
     """Segment every registered area by its nearest catalogue venues, with no need for the search service."""
     tables = Tables(spark, data_dir)
     tables.check("postal_areas", "venues", "rent_reports", "district_codes")
-    nearest = load_nearest_venues(tables, radius_m, limit)
-    # At most `limit` items per position. Inside a struct, null categories are collected too.
-    listed = nearest.groupBy(*POSITION).agg(F.collect_list(F.struct("category")).alias("items"))
-    mixed = with_mix(listed, F.col("items.category")).drop("items")
-    mixes = materialize(share_out(mixed, load_area_positions(tables), "postal_code"))
+    mixes = materialize(load_catalogue_mixes(tables, radius_m, limit))
     centres = kmeans.fit(mixes, k, seed)
     areas = tables.read("postal_areas").join(load_area_rents(tables), "postal_code", "left")
     segmented = areas.join(kmeans.with_cluster(mixes, centres), "postal_code", "left").select(

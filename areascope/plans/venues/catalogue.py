@@ -1,6 +1,6 @@
 """Keeping the venue catalogue clean: spellings, double listings, chains and missing categories."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areascope.functions.text import fold_name
@@ -27,6 +27,18 @@ def canonicalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.select(*venues.columns, (F.struct(*texts) != F.col("old")).alias("changed"))
 
 
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List categories that differ from a commoner one only in case, spacing or Unicode form, as candidates for rules.
+
+    Categories are compared exactly everywhere else, so each such spelling splits a share of the venue mixes.
+    """
+    venues = load_venues(Tables(spark, data_dir), "category").dropna()
+    counts = venues.groupBy("category").agg(F.count("*").alias("venue_count"))
+    spellings = Window.partitionBy(F.collate(fold_name(F.col("category")), "UNICODE"))
+    preferred = F.first("category").over(spellings.orderBy(F.desc("venue_count"), "category"))
+    return counts.withColumn("preferred", preferred).where("category != preferred")
+
+
 def duplicate_venues(spark: SparkSession, data_dir: str, *, reach_m: float = 50) -> DataFrame:
     """Find entries that are one place under several ids, and so would inflate venue counts.
 

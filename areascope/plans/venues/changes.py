@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from areascope.operators.ranking import top_per_group
-from areascope.operators.spatial import locate, pairs_within
+from areascope.operators.spatial import POSITION, locate, pairs_per_position, share_out
 from areascope.plans.venues.catalogue import VENUE_POINT
-from areascope.plans.venues.proximity import load_area_points
+from areascope.plans.venues.proximity import load_area_positions
 from areascope.runtime import materialize, run_together
 from areascope.sinks.versioned import Output, VersionedTable
 from areascope.sources.responses import SEARCH_RADIUS_M
@@ -46,7 +46,7 @@ def category_counts_refresh(
     The first run in a folder counts the whole catalogue. From then on only changed venues meet the areas.
     """
     tables, stored = Tables(spark, data_dir), Output(spark, output_dir).table("category_counts")
-    counts = CategoryCounts(stored, load_area_points(tables), tables.read("venues"), radius_m)
+    counts = CategoryCounts(stored, load_area_positions(tables), tables.read("venues"), radius_m)
     if not stored.exists():
         counts.count_catalogue()
     before = counts.read().withColumnRenamed("venue_count", "count_before")
@@ -118,8 +118,9 @@ class CategoryCounts:
     def _count(self, venues: DataFrame) -> DataFrame:
         """Per area and category, the sum of the nearby venues' `sign`, where that is not 0."""
         points = locate(venues.dropna(subset="category"), *VENUE_POINT)
-        pairs = pairs_within(self._areas, points, self._radius_m, point_id="venue_id")
-        return pairs.groupBy(*_COUNTED).agg(F.sum("sign").alias("venue_count")).where("venue_count != 0")
+        pairs = pairs_per_position(self._areas, points, self._radius_m, point_id="venue_id")
+        sums = pairs.groupBy(*POSITION, "category").agg(F.sum("sign").alias("venue_count")).where("venue_count != 0")
+        return share_out(sums, self._areas, "postal_code")
 
     def _part(self, name: str, schema: StructType | str) -> DataFrame:
         return self._table.spark.read.schema(schema).parquet(f"{self._table.current()}/{name}")

@@ -37,6 +37,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def rebalanced(df: DataFrame, key: str) -> DataFrame:
+    """Shuffle by `key`, letting adaptive execution split large partitions and merge small ones where it is on."""
+    is_adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return df.hint("rebalance", key) if is_adaptive else df.repartition(key)
+
+
 def costly_groups(df: DataFrame, *keys: str) -> GroupedData:
     """Group rows that are small in bytes but large in work, in partitions that Spark will not merge by size."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,6 +28,20 @@ _STATE_SETTINGS = {
 _SETTINGS_LOCK = Lock()
 
 
+def first_arrivals(rows: DataFrame, *keys: str) -> DataFrame:
+    """The stream without rows whose keys have been seen before.
+
+    Spark sends all rows of a key to one task before it compares any. So each task first drops the repeats among
+    the rows it reads together, and a flood of copies never reaches the shuffle.
+    """
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(without_repeats, rows.schema.toNullable()).dropDuplicates(list(keys))
+
+
 def append_rows(
     rows: DataFrame, output: Output, name: str, every: str | None, partition_by: Sequence[str] = ()
 ) -> DataFrame:

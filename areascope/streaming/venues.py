@@ -13,7 +13,7 @@ from areascope.plans.venues.proximity import load_area_points
 from areascope.sinks.versioned import Output
 from areascope.sources.responses import SEARCH_RADIUS_M, parse_responses, usable
 from areascope.sources.tables import Tables
-from areascope.streaming.runner import FILES_PER_BATCH, append_rows, upsert_rows
+from areascope.streaming.runner import FILES_PER_BATCH, append_rows, first_arrivals, upsert_rows
 
 
 def stream_response_ingest(
@@ -29,7 +29,7 @@ def stream_response_ingest(
     The table has a folder per `status`: the items are under 'usable', and each unusable response has one row
     under its reason. Both are thus committed together.
     """
-    arrivals = Tables(spark, data_dir).stream("venue_responses", files_per_batch).dropDuplicates(["response_id"])
+    arrivals = first_arrivals(Tables(spark, data_dir).stream("venue_responses", files_per_batch), "response_id")
     items = parse_responses(arrivals).select("*", F.posexplode_outer("items").alias("item_no", "item"))
     rows = items.where("item_no IS NOT NULL OR status != 'usable'").select(
         "response_id", "item_no", "postal_code", "fetched_at", "item.*", "status"
@@ -86,8 +86,9 @@ def stream_nearby_changes(
         point_id="change_id",
         history=upserts(tables.read("venue_changes")),
     )
-    facts = nearby.selectExpr(*keys, "stack(2, 'change', change_id, 'venue', venue_id) AS (kind, id)").dropDuplicates()
-    monthly = facts.groupBy(*keys).agg(
+    facts = nearby.selectExpr(*keys, "stack(2, 'change', change_id, 'venue', venue_id) AS (kind, id)")
+    months = first_arrivals(facts, *facts.columns).groupBy(*keys)
+    monthly = months.agg(
         F.count_if(F.col("kind") == "change").alias("change_count"),
         F.count_if(F.col("kind") == "venue").alias("venue_count"),
     )

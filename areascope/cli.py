@@ -20,6 +20,7 @@ _TABLE_OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job. If it writes no tables of its own, its result is written under its name."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, data_dir, output_dir, shown = (options.pop(name) for name in ("job", "input", "output", "show"))

@@ -13,6 +13,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
+    """The jobs in name order."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

@@ -68,8 +68,8 @@ def with_chains(points: DataFrame, point_id: str, reach_m: float, name: str, by:
     # Witnesses can miss a link of a crowded cube, which matters only if no other path connects the two.
     crowded = cubes.where("NOT summary.complete")
     if not crowded.isEmpty():
-        apart = _unconnected(_nearby_cubes(crowded, cubes, by, reach_m), components)
-        undecided = materialize(_undecided(apart, side, reach_m))
+        apart = materialize(_unconnected(_nearby_cubes(crowded, cubes, by, reach_m), components))
+        undecided = _undecided(apart, side, reach_m)
         if not undecided.isEmpty():
             nodes = undecided.select(F.explode(F.array("src", "dst")).alias("node"))
             involved = cubes.join(nodes, "node", "left_semi").select(*keys, "node")

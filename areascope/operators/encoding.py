@@ -23,6 +23,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Vocabulary":
+        """The vocabulary of a `category` column."""
         names = collect_bounded(rows.select("category").dropna().distinct(), MAX_COLUMNS, "categories for a wide table")
         return cls(sorted(row.category for row in names))
 

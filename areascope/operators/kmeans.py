@@ -6,11 +6,11 @@ cluster, Spark adds up the sums, and only the new centres come back.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.functions.values import constant_table
@@ -103,8 +103,16 @@ def refine(mixes: DataFrame, start: Centres, max_passes: int = MAX_PASSES) -> tu
     return previous or start, current
 
 
-@dataclass(frozen=True)
-class _Step:
+class _Sum(NamedTuple):
+    """One category's total over the mixes of a centre. Without a category: their number, and how many are new."""
+
+    centre: int
+    category: str | None
+    total: float
+    moved: float
+
+
+class _Step(NamedTuple):
     """What labelling all mixes with one set of centres has shown."""
 
     means: Centres
@@ -123,37 +131,38 @@ def _lloyd_pass(vectors: DataFrame, models: dict[int, tuple[Centres | None, Cent
                 labels = nearest_column(current.squared_distances(matrix))
                 moved = labels != (nearest_column(previous.squared_distances(matrix)) if previous else -1)
                 count, width = len(current.clusters), len(matrix.categories)
-                # The row without a category carries the cluster's size and its number of newcomers.
                 totals = np.column_stack([np.bincount(labels, weights, count), matrix.totals(labels, weights, count)])
                 newcomers = np.pad(np.bincount(labels, weights * moved, count)[:, None], ((0, 0), (0, width)))
                 rows, columns = np.indices(totals.shape).reshape(2, -1)
                 yield pa.record_batch(
                     {
                         "model": np.full(len(rows), key),
-                        "row": rows,
+                        "centre": rows,
                         "category": pa.array([None, *matrix.categories], pa.string()).take(columns),
                         "total": totals.ravel(),
                         "moved": newcomers.ravel(),
                     }
                 )
 
-    partial = vectors.mapInArrow(partial_sums, "model bigint, row bigint, category string, total double, moved double")
-    sums = partial.groupBy("model", "row", "category").agg(F.sum("total").alias("total"), F.sum("moved").alias("moved"))
-    rows = collect_bounded(sums, MAX_MODEL_WEIGHTS, "weights in the models")
-    return {key: _step(current, [row for row in rows if row.model == key]) for key, (_, current) in models.items()}
+    schema = "model bigint, centre bigint, category string, total double, moved double"
+    sums = vectors.mapInArrow(partial_sums, schema).groupBy("model", "centre", "category").sum("total", "moved")
+    per_model = {key: [] for key in models}
+    for key, *entry in collect_bounded(sums, MAX_MODEL_WEIGHTS, "weights in the models"):
+        per_model[key].append(_Sum(*entry))
+    return {key: _step(current, per_model[key]) for key, (_, current) in models.items()}
 
 
-def _step(current: Centres, sums: list[Row]) -> _Step:
+def _step(current: Centres, sums: list[_Sum]) -> _Step:
     if not sums:
         return _Step(current, shift=0.0, moved_share=0.0, emptied=True)
-    totals = Centres.from_entries((row.row, row.category, row.total) for row in sums)
-    sizes = np.array([[row.total] for row in sorted(row for row in sums if row.category is None)])
+    totals = Centres.from_entries((entry.centre, entry.category, entry.total) for entry in sums)
+    sizes = np.array([[entry.total] for entry in sorted(entry for entry in sums if entry.category is None)])
     categories = sorted({*current.categories, *totals.categories})
     before = current.over(categories)
     after = np.divide(totals.over(categories), sizes, out=before.copy(), where=sizes > 0)
     return _Step(
         Centres(current.clusters, categories, after),
         shift=np.linalg.norm(after - before, axis=1).max(),
-        moved_share=sum(row.moved for row in sums) / sizes.sum(),
+        moved_share=sum(entry.moved for entry in sums) / sizes.sum(),
         emptied=not sizes.all(),
     )

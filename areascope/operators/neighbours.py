@@ -21,7 +21,7 @@ EXACT_BLOCK = 2048
 # A group up to this size is not worth cutting into blocks.
 MAX_WHOLE_GROUP = 2 * EXACT_BLOCK
 APPROXIMATE_BLOCK = 768
-ORDERINGS = 6
+MIN_ORDERINGS = 6
 
 # Distances are ranked in whole ticks, that is, to nine decimals.
 _TICKS = 1e9
@@ -50,19 +50,20 @@ def nearest_mixes(
     return _ranked(in_small.unionByName(_search_large_groups(marked.where("large"), count)), key, count)
 
 
-def approximate_nearest_mixes(mixes: DataFrame, key: str, count: int, orderings: int = ORDERINGS) -> DataFrame:
+def approximate_nearest_mixes(mixes: DataFrame, key: str, count: int, min_orderings: int = MIN_ORDERINGS) -> DataFrame:
     """For each mix, `count` others that are nearly its nearest, with their true distances.
 
     Mixes are sorted by their leading categories, several times over and each time with the categories weighted
-    differently, so that neighbours parted by one order meet in another. The work is linear in the number of
-    mixes, and blocks are of equal size however alike the mixes are. More `orderings` raise the recall.
+    differently, so that neighbours parted by one order meet in another. Blocks are of equal size however alike
+    the mixes are. More blocks part more neighbours, so the number of orderings grows with their logarithm.
     """
     rows = materialize(_searchable(mixes, key))
     total = rows.count()
     blocks = math.ceil(total / max(APPROXIMATE_BLOCK, 4 * count))
-    copies = rows.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings if blocks > 1 else 1))))
+    orderings = max(min_orderings, blocks.bit_length()) if blocks > 1 else 1
+    copies = rows.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
     keyed = copies.select("id", "ordering", _leading_categories().alias("lead"), F.xxhash64(*VECTOR).alias("vector"))
-    placed = with_positions(keyed, ["ordering", "lead", "vector", "id"], "position")
+    placed = with_positions(materialize(keyed), ["ordering", "lead", "vector", "id"], "position")
     members = placed.selectExpr("id", f"(position - 1) * {blocks} div {max(total, 1)} AS block").join(rows, "id")
     matches = _search_blocks(members, ["block"], count).repartition("id")
     return _ranked(matches.groupBy("id", "other").agg(F.min("distance").alias("distance")), key, count)

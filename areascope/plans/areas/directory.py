@@ -57,6 +57,7 @@ def load_page_tables(tables: Tables, position: int = PLACES_TABLE) -> DataFrame:
 
 
 def load_coordinates(tables: Tables, rules: RuleBook, city: str | None = None) -> DataFrame:
+    """What `postal_coordinates` writes, without writing it."""
     return newest_coordinates(place_records(load_page_tables(tables), rules), city)
 
 
@@ -107,6 +108,7 @@ def newest_coordinates(places: DataFrame, city: str | None = None) -> DataFrame:
 
 
 def rejected_places(places: DataFrame) -> DataFrame:
+    """The pages and records that could not be used, with where they stand and why."""
     rejected = places.where(F.col("reason").isNotNull())
     return rejected.select("page_id", "url", "record_no", "reason", "place_text", "code_text")
 

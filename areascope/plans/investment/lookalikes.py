@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areascope.operators.neighbours import ORDERINGS, approximate_nearest_mixes, nearest_mixes
+from areascope.operators.neighbours import MIN_ORDERINGS, approximate_nearest_mixes, nearest_mixes
 from areascope.operators.skew import spread_join
 from areascope.plans.rents.reported import RENT_TOLERANCE, load_area_rents
 from areascope.plans.venues.features import load_city_mixes, load_mixes
@@ -17,10 +17,13 @@ def similar_areas(spark: SparkSession, data_dir: str, *, count: int = 5) -> Data
 
 
 def approx_similar_areas(
-    spark: SparkSession, data_dir: str, *, count: int = 5, orderings: int = ORDERINGS
+    spark: SparkSession, data_dir: str, *, count: int = 5, min_orderings: int = MIN_ORDERINGS
 ) -> DataFrame:
-    """For each area, find `count` areas in any city with nearly the most similar mix, in linear time."""
-    return approximate_nearest_mixes(load_mixes(Tables(spark, data_dir)), "postal_code", count, orderings)
+    """For each area, find `count` areas in any city with nearly the most similar mix, in near-linear time.
+
+    Raising `min_orderings` finds more of the true nearest, at a proportional cost.
+    """
+    return approximate_nearest_mixes(load_mixes(Tables(spark, data_dir)), "postal_code", count, min_orderings)
 
 
 def cheaper_lookalike(spark: SparkSession, data_dir: str, *, max_rent_ratio: float = 0.9) -> DataFrame:

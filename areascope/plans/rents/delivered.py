@@ -62,11 +62,13 @@ def city_rent_chart(spark: SparkSession, data_dir: str, *, city: str = CHART_CIT
 
 
 def load_pair_rents(tables: Tables, rules: RuleBook) -> DataFrame:
+    """What `postal_district_rents` writes, without writing it."""
     files = newest_editions(tables.read("csv_files"))
     return pair_rents(aligned_pairs(bridge_lines(files), rules), mean_district_rents(rent_lines(files), rules))
 
 
 def load_profiles(tables: Tables, city: str | None = None) -> DataFrame:
+    """What `area_rent_profile` writes, without writing it."""
     rules = RuleBook(tables.read("name_rules"))
     return area_profiles(load_coordinates(tables, rules, city), load_pair_rents(tables, rules))
 

@@ -96,4 +96,5 @@ def listed_rents(district_codes: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def area_means(listed: DataFrame) -> DataFrame:
+    """Per code: its number of `listed_rents` rows and their mean rent."""
     return listed.groupBy("postal_code").agg(F.count("*").alias("district_rows"), F.avg("rent").alias("rent"))

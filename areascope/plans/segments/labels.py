@@ -57,10 +57,12 @@ def source_agreement(spark: SparkSession, data_dir: str, *, model: DataFrame | N
 
 
 def load_model(tables: Tables, model: DataFrame | None = None) -> Centres:
+    """The centres of the given model, or else of the saved one."""
     return kmeans.load_centres(tables.read("saved_centroids") if model is None else model)
 
 
 def load_labelled(tables: Tables, labels: DataFrame | None = None, count_named: bool = False) -> DataFrame:
+    """The areas' current mixes, labelled by `label_mixes`."""
     return label_mixes(load_mixes(tables, count_named), tables, labels)
 
 

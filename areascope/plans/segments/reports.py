@@ -64,6 +64,7 @@ def cluster_distinctive_categories(
 
 
 def mean_rents(labels: DataFrame, pair_rents: DataFrame) -> DataFrame:
+    """Per cluster: the number of its codes' district rows that have a rent, and their mean."""
     codes = pair_rents.groupBy("postal_code").agg(F.sum("rent").alias("total"), F.count("rent").alias("rows"))
     return (
         codes.join(labels.select("postal_code", "cluster"), "postal_code")
@@ -73,10 +74,12 @@ def mean_rents(labels: DataFrame, pair_rents: DataFrame) -> DataFrame:
 
 
 def venue_counts(labelled: DataFrame) -> DataFrame:
+    """Per cluster: its numbers of areas and of named venues."""
     return labelled.groupBy("cluster").agg(F.count("*").alias("area_count"), F.sum("named_count").alias("venue_count"))
 
 
 def members(labelled: DataFrame) -> DataFrame:
+    """The columns of a member list."""
     return labelled.select("postal_code", "cluster", *rank_columns(TOP_RANKS))
 
 
@@ -105,6 +108,7 @@ def leading_categories(counts: DataFrame, name: str) -> DataFrame:
 
 
 def summaries(labelled: DataFrame, pair_rents: DataFrame) -> DataFrame:
+    """One line per cluster, from labelled mixes and the rents of district rows."""
     return (
         venue_counts(labelled)
         .join(mean_rents(labelled, pair_rents), "cluster", "left")

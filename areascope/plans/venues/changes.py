@@ -56,10 +56,12 @@ def category_counts_refresh(
 
 
 def stored_records(venues: DataFrame) -> DataFrame:
+    """Catalogue rows as records, which have no `change_id`."""
     return venues.selectExpr("venue_id", *_VALUES, "updated_at", "bigint(NULL) AS change_id", "false AS deleted")
 
 
 def change_records(changes: DataFrame) -> DataFrame:
+    """Upserts and deletes as records. Changes of any other kind are ignored."""
     return changes.where(F.col("change_kind").isin("upsert", "delete")).selectExpr(
         "venue_id", *_VALUES, "changed_at AS updated_at", "change_id", "change_kind = 'delete' AS deleted"
     )

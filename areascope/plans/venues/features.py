@@ -32,8 +32,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns a check of each written row: its `width`, its number of `ones` and where its 1 stands.
     """
-    venues = venue_rows(current_responses(load_responses(Tables(spark, data_dir), ["category"])))
-    venues = materialize(venues.select("postal_code", "item_no", "category"))
+    tables = Tables(spark, data_dir)
+    responses = current_responses(load_responses(tables, ["category"]))
+    venues = venue_rows(materialize(tables.spread("venue_responses", responses)))
     vocabulary = Vocabulary.of(venues)
     written = Output(spark, output_dir).write_all(
         venue_indicators=vocabulary.indicators(venues, "postal_code", "item_no"),

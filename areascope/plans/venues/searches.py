@@ -116,4 +116,5 @@ def merge_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def venue_estimates(sketches: DataFrame) -> DataFrame:
+    """The number of different venues that each summary stands for."""
     return sketches.select("city", "sightings", F.hll_sketch_estimate("sketch").alias("venue_estimate"))

@@ -63,6 +63,7 @@ class VersionedTable:
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current version of the table."""
         path = self.current()
         if path.endswith(f"-{CHANGE_LABEL}"):
             raise ValueError(f"The newest version of {self.folder} holds only changes. Read it as a KeyedTable.")
@@ -98,6 +99,7 @@ class Output:
         return all(next(self.table(name).versions(), "").endswith(f"-{self.label}") for name in names)
 
     def read(self, name: str) -> DataFrame:
+        """The current version of the table."""
         return self.table(name).read(self._schemas.get(name))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

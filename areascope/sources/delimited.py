@@ -73,6 +73,7 @@ def bridge_lines(files: DataFrame) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The lines that passed every check."""
     return lines.where(F.col("status") == "ok")
 
 

@@ -58,7 +58,7 @@ class Tables:
         return self.read(name).select(key, *columns).where(f"{key} IS NOT NULL").distinct()
 
     def spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out a table's rows before parsing them, if it has too few splits to keep the cores busy."""
+        """Share out a table's rows before costly work on them, if it has too few splits to keep the cores busy."""
         cores = self.spark.sparkContext.defaultParallelism
         return rows if 2 * self.read(name).rdd.getNumPartitions() > cores else rows.repartition(cores)
 

@@ -1,3 +1,6 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,6 +42,8 @@ def test_unusable_responses_are_kept_once_with_their_reason(spark, tmp_path):
     data_dir = deliver(tmp_path / "in", venue_responses=arrivals * 2)
     items = venues.stream_response_ingest(spark, data_dir, tmp_path / "out")
     assert rows(items, "response_id", "category") == [(4, "a")]
+    assert any((tmp_path / "out").glob("checkpoints/*/state/**/*.changelog")), "state should be kept in RocksDB"
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     history = spark.read.parquet(str(tmp_path / "out" / "response_history"))
     assert rows(history, "response_id", "status") == [(0, "no_body"), (1, "malformed"), (2, "no_items"), (4, "usable")]
 
@@ -65,3 +70,23 @@ def test_editions_replace_each_other_even_across_a_failed_write(spark, tmp_path,
     assert arrive(5, "bridge", 2, None) == []
     rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_file_lines" / "*"))
     assert rows(rejected, "file_id", "row_no", "reason") == [(1, 3, "bad_fields")]
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    data_dir = deliver(tmp_path / "in", rent_reports=[(1, "Town", "A", 10.0, day(0))])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(rents.stream_monthly_rents, spark, data_dir, tmp_path / "out", every="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            # Written elsewhere first, so that the stream never sees half a file.
+            deliver(tmp_path / "next", rent_reports=[(1, "Town", "A", 10.0, day(0)), (2, "Town", "A", 20.0, day(1))])
+            (arrival,) = (tmp_path / "next" / "rent_reports.parquet").iterdir()
+            arrival.rename(tmp_path / "in" / "rent_reports.parquet" / "later.parquet")
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows(running.result(), "report_count", "mean_rent") == [(2, 15.0)]

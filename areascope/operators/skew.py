@@ -27,14 +27,16 @@ def spread_join(
     how: str = "inner",
     *,
     spread_by: str,
+    size: str | None = None,
     history: DataFrame | None = None,
     strategy: str | None = None,
 ) -> DataFrame:
     """Inner or left join in which each hot key of `left` is salted into pieces by the column `spread_by`.
 
     Only the `right` rows of hot keys are copied, once per piece, and without hot keys this is a plain join.
-    They are looked for at once, in an extra pass over `left`, which should therefore be cheap to read. A stream
-    cannot be counted: give its earlier rows as `history`. `strategy` is a Spark join hint.
+    They are looked for at once: in the column `size` of `right`, if that holds each key's number of left rows,
+    or else in an extra pass over `left`. That side should therefore be cheap to read. A stream cannot be
+    counted: give its earlier rows as `history`. `strategy` is a Spark join hint.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Copied rows would make a {how} join wrong.")
@@ -45,7 +47,10 @@ def spread_join(
     def hinted(side: DataFrame) -> DataFrame:
         return side.hint(strategy) if strategy else side
 
-    hot = _hot_keys(left if history is None else history, keys, spread_by)
+    if size:
+        hot = _hottest(right.select(F.xxhash64(*keys).alias("_key"), F.col(size).alias("_rows")))
+    else:
+        hot = _hot_keys(left if history is None else history, keys, spread_by)
     if not hot:
         return left.join(hinted(right), list(keys), how)
     hot_table = F.broadcast(constant_table(left.sparkSession, hot, "_key bigint, _pieces bigint"))
@@ -63,6 +68,9 @@ def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: str) -> list[Row]:
     """The hashes of the keys that need several pieces, and how many."""
     # Unlike a random sample, a filter on a hash is pushed down below a deduplication's shuffle.
     counted = df.where(f"hash({spread_by}, 'estimate') % {_ESTIMATE_STEP} = 0").groupBy(F.xxhash64(*keys).alias("_key"))
-    pieces = F.expr(f"least(ceil(count(*) * {_ESTIMATE_STEP} / {ROWS_PER_PIECE}), {MAX_PIECES}) AS _pieces")
-    hottest = counted.agg(pieces).where("_pieces > 1").orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS)
-    return hottest.collect()
+    return _hottest(counted.agg((F.count("*") * _ESTIMATE_STEP).alias("_rows")))
+
+
+def _hottest(sizes: DataFrame) -> list[Row]:
+    pieces = sizes.selectExpr("_key", f"least(ceil(_rows / {ROWS_PER_PIECE}), {MAX_PIECES}) AS _pieces")
+    return pieces.where("_pieces > 1").orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS).collect()

@@ -1,6 +1,7 @@
 """How jobs keep intermediate results, and what they may bring back from the cluster."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +10,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -32,9 +36,26 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder and cut its lineage. The result outlives any executor."""
+    """Compute `df` once into the shared folder and cut its lineage. The result outlives any executor.
+
+    The shuffle files that led to it are freed at once, where Spark would wait for a garbage collection.
+    """
+    settings = df.sparkSession.conf
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # A plan takes the setting over when it is made, so the session's own value can be put back before it runs.
+    with _SETTINGS_LOCK:
+        before = settings.get(_FREE_SHUFFLES)
+        settings.set(_FREE_SHUFFLES, "true")
+        try:
+            self_cleaning = df.select("*")
+        finally:
+            settings.set(_FREE_SHUFFLES, before)
+    return self_cleaning.checkpoint()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def rebalanced(df: DataFrame, key: str) -> DataFrame:
@@ -45,8 +66,7 @@ def rebalanced(df: DataFrame, key: str) -> DataFrame:
 
 def costly_groups(df: DataFrame, *keys: str) -> GroupedData:
     """Group rows that are small in bytes but large in work, in partitions that Spark will not merge by size."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, *keys).groupBy(*keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys).groupBy(*keys)
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -98,7 +98,7 @@ def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object])
     """
     names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(work, name) for name in names}
+    yield {name: pool.submit(work, name) for name in dict.fromkeys(names)}
     pool.shutdown(cancel_futures=True)
 
 

@@ -62,7 +62,7 @@ class Classifier:
     @classmethod
     def fit(cls, rows: DataFrame, label: Column, max_examples: int) -> "Classifier":
         """Fit `features` to a `label` from 0 to 1, on at most `max_examples` distinct rows, drawn by hash."""
-        examples = rows.groupBy("features").agg(F.max(label))
+        examples = rows.groupBy("features").agg(F.round(F.avg(label), 9))
         sample = examples.orderBy(F.xxhash64("features")).limit(max_examples).collect()
         weights = np.zeros(FEATURE_BUCKETS)
         if sample:

@@ -1,73 +1,99 @@
 """A k-means model of its own for every group, for any number of groups of any size.
 
-The models grow with the data, so they stay in a DataFrame. A small group is settled by seeding alone. A large
-one is cut into pieces, each of which meets a copy of the group's centres in every pass.
+The models grow with the data, so each group's fit stays in a DataFrame. It goes through the stages of any other
+fit. A group is cut into bounded pieces, which are scanned side by side and merged after each pass. A group of
+one piece has nothing to wait for, and so makes the same passes in one go.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areascope.operators.kmeans import SETTLED_SHARE
-from areascope.operators.mixes import VECTOR, cluster_means
-from areascope.operators.seeding import MAX_PASSES, distinct_vectors, seed_centres
+from areascope.operators.lloyd import Stage, Vectors
+from areascope.operators.mixes import VECTOR
+from areascope.operators.seeding import distinct_vectors, first_stage
 from areascope.operators.skew import spread_join
-from areascope.operators.vectors import Centres, MixMatrix, nearest_column
-from areascope.runtime import materialize
+from areascope.operators.vectors import nearest_column
+from areascope.runtime import costly_groups, materialize
 
-ROWS_PER_PIECE = 20_000
+VECTORS_PER_PIECE = 20_000
 
 
 def cluster_each_group(mixes: DataFrame, group: str, key: str, k: int, seed: int) -> DataFrame:
     """The group, key and vector of every mix with its `cluster`, numbered from 0 by lowest key within the group."""
-    mixes = materialize(mixes.select(group, key, *VECTOR))
-    seeds = materialize(seed_centres(distinct_vectors(mixes, [group]), [k], seed, [group]))
-    sizes = mixes.groupBy(group).agg(F.ceil(F.count("*") / ROWS_PER_PIECE).alias("pieces"))
-    groups = materialize(sizes.join(seeds.select(group, "settled").distinct(), group))
-    cut = spread_join(mixes, groups, [group], spread_by=key).withColumn("piece", F.pmod(F.xxhash64(key), "pieces"))
-
-    labelled = _labelled(cut, seeds, groups, group)
-    finished, moving = labelled.where("settled"), labelled.where("NOT settled")
-    for _ in range(MAX_PASSES):
-        if moving.isEmpty():
-            break
-        checked = _lloyd_pass(moving, groups, group, key)
-        finished, moving = finished.unionByName(checked.where("settled")), checked.where("NOT settled")
-    return _renumbered(materialize(finished.unionByName(moving)), group, key)
-
-
-def _lloyd_pass(rows: DataFrame, groups: DataFrame, group: str, key: str) -> DataFrame:
-    """Relabel the rows by their clusters' means.
-
-    A group is `settled`, and keeps its labels, if hardly any would change or a cluster would be lost.
-    """
-    before = rows.drop("settled").withColumnRenamed("cluster", "previous")
-    after = _labelled(before, cluster_means(rows, [group]), groups, group)
-    is_steady = F.avg((F.col("cluster") != F.col("previous")).cast("int")) <= SETTLED_SHARE
-    loses_cluster = F.size(F.collect_set("cluster")) < F.size(F.collect_set("previous"))
-    states = after.groupBy(group).agg((is_steady | loses_cluster).alias("settled"))
-    label = F.when(F.col("settled"), F.col("previous")).otherwise(F.col("cluster"))
-    return materialize(spread_join(after, states, [group], spread_by=key).withColumn("cluster", label).drop("previous"))
-
-
-def _labelled(rows: DataFrame, centres: DataFrame, groups: DataFrame, group: str) -> DataFrame:
-    """Add to the rows the nearest of their group's centres, as `cluster`."""
-
-    def label(mixes: pa.Table, entries: pa.Table) -> pa.Table:
-        model = Centres.from_entries(zip(*(entries[name].to_pylist() for name in ("cluster", "category", "weight"))))
-        nearest = nearest_column(model.squared_distances(MixMatrix.of(mixes)))
-        return mixes.append_column("cluster", pa.array(np.array(model.clusters, np.int32)[nearest]))
-
-    copies = centres.join(groups, group).selectExpr(
-        f"{group} AS owner", "explode(sequence(0, pieces - 1)) AS piece", "cluster", "category", "weight"
-    )
-    pieces = rows.groupBy(group, "piece").cogroup(copies.groupBy("owner", "piece"))
-    return materialize(pieces.applyInArrow(label, rows.schema.toNullable().add("cluster", "integer")))
+    mixes, start = materialize(mixes.select(group, key, *VECTOR)), first_stage([k], seed)
+    vectors = materialize(distinct_vectors(mixes, [group]))
+    sizes = vectors.groupBy(group).agg(F.count("*").alias("size"))
+    large = materialize(sizes.withColumn("pieces", F.ceil(F.col("size") / VECTORS_PER_PIECE)).where("pieces > 1"))
+    cut = spread_join(vectors, large, [group], "left", spread_by="hash", size="size")
+    cut = cut.select(*vectors.columns, F.pmod("hash", "pieces").alias("piece"))
+    labelled_schema = cut.schema.toNullable().add("cluster", "integer")
+
+    whole = costly_groups(cut.where("piece IS NULL"), group)
+    labelled = whole.applyInArrow(lambda table: _finish(table, start), labelled_schema)
+    if not large.isEmpty():
+        pieces = materialize(cut.where("piece IS NOT NULL"))
+        fits = _fit_in_passes(pieces, large.withColumn("stage", F.lit(cloudpickle.dumps(start))), group)
+        meetings = _meet(pieces, fits, group)
+        labelled = labelled.union(meetings.applyInArrow(lambda table, fit: _finish(table, _stage(fit)), labelled_schema))
+    labelled = spread_join(mixes, materialize(labelled), [group, *VECTOR], spread_by=key, size="weight")
+    return _renumbered(materialize(labelled), group, key)
+
+
+def _finish(table: pa.Table, stage: Stage) -> pa.Table:
+    """Make the passes that are left over just these vectors, and add each one's nearest centre as `cluster`."""
+    vectors = Vectors.of(table)
+    while stage.models is None:
+        stage = stage.advance(stage.scan(vectors))
+    (model,) = stage.models.values()
+    return table.append_column("cluster", [nearest_column(model.squared_distances(vectors.matrix)).astype(np.int32)])
+
+
+def _fit_in_passes(pieces: DataFrame, fits: DataFrame, group: str) -> DataFrame:
+    """Advance the `stage` of each group in `fits` until it has its model."""
+
+    def scan(table: pa.Table, fit: pa.Table) -> pa.Table:
+        return fit.append_column("summary", [[cloudpickle.dumps(_stage(fit).scan(Vectors.of(table)))]])
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = []
+        for batch in batches:
+            stage = _stage(batch)
+            merged = [stage.merge_all([*merged, *map(cloudpickle.loads, batch["summary"].to_pylist())])]
+        stage = stage.advance(*merged)
+        columns = {group: batch["owner"][:1], "pieces": batch["pieces"][:1]}
+        yield pa.record_batch(columns | {"stage": [cloudpickle.dumps(stage)], "done": [stage.models is not None]})
+
+    group_type, finished = dict(fits.dtypes)[group], []
+    while not fits.isEmpty():
+        scanned = _meet(pieces, fits, group).applyInArrow(
+            scan, f"owner {group_type}, share bigint, pieces bigint, stage binary, summary binary"
+        )
+        advanced = costly_groups(scanned, "owner")
+        fits = materialize(advanced.applyInArrow(advance, f"{group} {group_type}, pieces bigint, stage binary, done boolean"))
+        finished.append(fits.where("done"))
+        fits = fits.where("NOT done")
+    return reduce(DataFrame.union, finished)
+
+
+def _meet(pieces: DataFrame, fits: DataFrame, group: str):
+    """Each piece of the groups in `fits`, grouped together with a copy of its group's row there."""
+    copies = fits.selectExpr(f"{group} AS owner", "explode(sequence(0, pieces - 1)) AS share", "pieces", "stage")
+    wanted = pieces.join(copies.select("owner", "share").toDF(group, "piece"), [group, "piece"], "left_semi")
+    return costly_groups(wanted.select(*pieces.columns), group, "piece").cogroup(costly_groups(copies, "owner", "share"))
+
+
+def _stage(fit: pa.Table | pa.RecordBatch) -> Stage:
+    return cloudpickle.loads(fit["stage"][0].as_py())
 
 
 def _renumbered(labelled: DataFrame, group: str, key: str) -> DataFrame:
-    lowest = labelled.groupBy(group, "cluster").agg(F.min(key).alias("lowest"))
+    lowest = labelled.groupBy(group, "cluster").agg(F.min(key).alias("lowest"), F.count("*").alias("size"))
     numbers = lowest.withColumn("number", F.row_number().over(Window.partitionBy(group).orderBy("lowest")) - 1)
-    joined = spread_join(labelled, numbers, [group, "cluster"], spread_by=key)
+    joined = spread_join(labelled, materialize(numbers), [group, "cluster"], spread_by=key, size="size")
     return joined.select(group, key, *VECTOR, F.col("number").alias("cluster"))

@@ -1,29 +1,31 @@
 """Euclidean k-means over venue mixes: fitting, refitting, labelling, and the model as a table.
 
 MLlib's DataFrame API cannot start from given centres, tries one start only, and labels differently under
-another partitioning. So Lloyd's algorithm runs here as a Spark job per pass: tasks sum their mixes per
-cluster, Spark adds up the sums, and only the new centres come back.
+another partitioning. So a fit runs here as a Spark job per pass over all mixes, first to draw its starts
+(`seeding`) and then to improve them (`lloyd`). Only summaries of the size of a model come back.
 """
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.functions.values import constant_table
+from areascope.operators.lloyd import MAX_PASSES, Improving, Run, Stage, Vectors
 from areascope.operators.mixes import VECTOR
-from areascope.operators.seeding import MAX_PASSES, distinct_vectors, seed_centres
+from areascope.operators.seeding import distinct_vectors, first_stage
 from areascope.operators.vectors import Centres, MixMatrix, nearest_column
 from areascope.runtime import collect_bounded, materialize
 
 # A model has a weight per cluster and category, whatever the number of areas, and is sent to every task.
 MAX_MODEL_WEIGHTS = 2_000_000
-# A fit ends once a pass relabels at most this share of the mixes and moves no centre farther than this.
-SETTLED_SHARE = 0.005
-SETTLED_SHIFT = 0.005
+# No more of the tasks' summaries than this are collected. More are first merged by other tasks, as many at a time.
+SUMMARIES_AT_ONCE = 32
 
 
 def load_centres(table: DataFrame) -> Centres:
@@ -66,23 +68,13 @@ def fit(mixes: DataFrame, k: int, seed: int) -> Centres:
 
 def fit_each(mixes: DataFrame, ks: Sequence[int], seed: int) -> dict[int, Centres]:
     """A model for each of `ks`. They share their passes over the data."""
-    vectors = materialize(distinct_vectors(mixes))
-    seeds = collect_bounded(seed_centres(vectors, ks, seed), MAX_MODEL_WEIGHTS, "weights in the models")
-    models = {
-        k: Centres.from_entries((row.cluster, row.category, row.weight) for row in seeds if row.k == k) for k in ks
-    }
-    # Per unfinished model: the centres of the last pass and those to try next. A try that loses a cluster is dropped.
-    moving = {row.k: (None, models[row.k]) for row in seeds if not row.settled}
-    for _ in range(MAX_PASSES):
-        if not moving:
-            break
-        for k, step in _lloyd_pass(vectors, moving).items():
-            _, current = moving.pop(k)
-            if not step.emptied:
-                models[k] = current
-                if step.moved_share > SETTLED_SHARE or step.shift > SETTLED_SHIFT:
-                    moving[k] = current, step.means
-    return models
+    stage, passes = first_stage(ks, seed), _Passes(mixes)
+    while stage.models is None:
+        summary = passes.summarise(stage)
+        if summary is None:
+            return dict.fromkeys(ks, Centres.from_entries([]))
+        stage = stage.advance(summary)
+    return {k: stage.models[k] for k in ks}
 
 
 def refine(mixes: DataFrame, start: Centres, max_passes: int = MAX_PASSES) -> tuple[Centres, Centres]:
@@ -91,78 +83,39 @@ def refine(mixes: DataFrame, start: Centres, max_passes: int = MAX_PASSES) -> tu
     Returns the centres that gave the last labels, and the means under those labels. They differ only if
     `max_passes` ran out first.
     """
-    if not start.clusters:
-        return start, start
-    vectors = materialize(distinct_vectors(mixes))
-    previous, current = None, start
-    for _ in range(max_passes):
-        step = _lloyd_pass(vectors, {0: (previous, current)})[0]
-        previous, current = current, step.means
-        if step.moved_share == 0:
+    passes, previous, current = _Passes(mixes), None, start
+    for _ in range(max_passes if start.clusters else 0):
+        summary = passes.summarise(Improving([Run(len(start.clusters), current, previous)], {}))
+        if summary is None:
+            break
+        previous, current = current, summary[0].means(current)
+        if not summary[0].moved:
             break
     return previous or start, current
 
 
-class _Sum(NamedTuple):
-    """One category's total over the mixes of a centre. Without a category: their number, and how many are new."""
-
-    centre: int
-    category: str | None
-    total: float
-    moved: float
-
-
-class _Step(NamedTuple):
-    """What labelling all mixes with one set of centres has shown."""
-
-    means: Centres
-    shift: float
-    moved_share: float
-    emptied: bool
-
-
-def _lloyd_pass(vectors: DataFrame, models: dict[int, tuple[Centres | None, Centres]]) -> dict[int, _Step]:
-    """One pass for several models, each given as its previous and its current centres."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix, weights = MixMatrix.of(batch), batch["weight"].to_numpy()
-            for key, (previous, current) in models.items():
-                labels = nearest_column(current.squared_distances(matrix))
-                moved = labels != (nearest_column(previous.squared_distances(matrix)) if previous else -1)
-                count, width = len(current.clusters), len(matrix.categories)
-                totals = np.column_stack([np.bincount(labels, weights, count), matrix.totals(labels, weights, count)])
-                newcomers = np.pad(np.bincount(labels, weights * moved, count)[:, None], ((0, 0), (0, width)))
-                rows, columns = np.indices(totals.shape).reshape(2, -1)
-                yield pa.record_batch(
-                    {
-                        "model": np.full(len(rows), key),
-                        "centre": rows,
-                        "category": pa.array([None, *matrix.categories], pa.string()).take(columns),
-                        "total": totals.ravel(),
-                        "moved": newcomers.ravel(),
-                    }
-                )
-
-    schema = "model bigint, centre bigint, category string, total double, moved double"
-    sums = vectors.mapInArrow(partial_sums, schema).groupBy("model", "centre", "category").sum("total", "moved")
-    per_model = {key: [] for key in models}
-    for key, *entry in collect_bounded(sums, MAX_MODEL_WEIGHTS, "weights in the models"):
-        per_model[key].append(_Sum(*entry))
-    return {key: _step(current, per_model[key]) for key, (_, current) in models.items()}
-
-
-def _step(current: Centres, sums: list[_Sum]) -> _Step:
-    if not sums:
-        return _Step(current, shift=0.0, moved_share=0.0, emptied=True)
-    totals = Centres.from_entries((entry.centre, entry.category, entry.total) for entry in sums)
-    sizes = np.array([[entry.total] for entry in sorted(entry for entry in sums if entry.category is None)])
-    categories = sorted({*current.categories, *totals.categories})
-    before = current.over(categories)
-    after = np.divide(totals.over(categories), sizes, out=before.copy(), where=sizes > 0)
-    return _Step(
-        Centres(current.clusters, categories, after),
-        shift=np.linalg.norm(after - before, axis=1).max(),
-        moved_share=sum(entry.moved for entry in sums) / sizes.sum(),
-        emptied=not sizes.all(),
-    )
+class _Passes:
+    """Passes over the distinct mixes, each as one Spark job."""
+
+    def __init__(self, mixes: DataFrame):
+        self._vectors = materialize(distinct_vectors(mixes))
+        self._partitions = self._vectors.rdd.getNumPartitions()
+
+    def summarise(self, stage: Stage) -> Any:
+        """The stage's summary of all mixes; None if there are none."""
+
+        def as_row(summaries: Iterable) -> Iterator[pa.RecordBatch]:
+            if (merged := stage.merge_all(summaries)) is not None:
+                yield pa.record_batch({"summary": [cloudpickle.dumps(merged)]})
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return as_row(stage.scan(Vectors.of(batch)) for batch in batches)
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return as_row(cloudpickle.loads(summary) for batch in batches for summary in batch["summary"].to_pylist())
+
+        summaries, count = self._vectors.mapInArrow(scan, "summary binary"), self._partitions
+        while count > SUMMARIES_AT_ONCE:
+            count = math.ceil(count / SUMMARIES_AT_ONCE)
+            summaries = summaries.repartition(count).mapInArrow(merge, "summary binary")
+        return stage.merge_all(cloudpickle.loads(row.summary) for row in summaries.collect())

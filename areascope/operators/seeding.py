@@ -1,84 +1,94 @@
-"""Starting centres for k-means, chosen from a bounded weighted sample of each group.
+"""Starting centres for k-means from all the vectors, by k-means|| (Bahmani et al., 2012).
 
-The quality of k-means depends on trying several starts, and a start tried on all rows costs many passes. Here
-the starts compete on a sample, and only the winner is improved on all rows. The sample is drawn by hashing
-the vectors, so the result does not depend on how the rows are ordered or partitioned.
+Each round draws candidates in proportion to their squared distance from those drawn before, so a small but distant
+group is found however large the rest is. One more pass moves each candidate to the mean of the vectors nearest to
+it and weighs it by their number. The starts are clusterings of these weighted means.
+
+Draws hang on a hash of the vector, so they do not depend on how the rows are ordered or partitioned.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascope.operators.lloyd import MAX_PASSES, Improving, Run, Stage, Sums, Vectors
 from areascope.operators.mixes import VECTOR
-from areascope.operators.ranking import MAP_SIDE_RANKS, top_per_group
-from areascope.operators.vectors import TIE, MixMatrix, nearest_column
-from areascope.runtime import costly_groups
+from areascope.operators.vectors import TIE, Centres, nearest_column
 
-SAMPLE_SIZE = MAP_SIDE_RANKS
-STARTS = 10
-# A lone model of few mixes has many poor local optima, and each start costs next to nothing.
-FEW_MIXES = 300
-STARTS_FOR_FEW = 50
-MAX_PASSES = 300
+ROUNDS = 3
+DRAWS_PER_CLUSTER = 12
+# Of this many clusterings of the candidates, the best different ones start on all vectors.
+TRIALS = 24
+STARTS = 8
 
 
 def distinct_vectors(mixes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each vector of a group once, with its number of copies as `weight`."""
-    return mixes.groupBy(*by, *VECTOR).agg(F.count("*").alias("weight"))
-
-
-def seed_centres(vectors: DataFrame, ks: Sequence[int], seed: int, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and `k`: centres as rows of `cluster`, `category` and `weight`, from `distinct_vectors`.
+    """Each vector of a group once, with its number of copies as `weight` and its `hash`."""
+    return mixes.groupBy(*by, *VECTOR).agg(F.count("*").alias("weight")).withColumn("hash", F.xxhash64(*VECTOR))
 
-    A group with fewer than k vectors gets one centre for each. `settled` is true where the sample held the
-    whole group, so that the centres are final.
 
-    Sampling is by priority (Duffield, Lund and Thorup, 2007). Long vectors are favoured, because a few far
-    outliers can deserve a cluster of their own.
-    """
+def first_stage(ks: Sequence[int], seed: int) -> Stage:
+    """The beginning of a fit of one model for each of `ks`."""
     if min(ks) < 1:
         raise ValueError("k must be at least 1.")
-    size = max(SAMPLE_SIZE, 4 * max(ks))
-    uniform = (F.shiftrightunsigned(F.xxhash64(*VECTOR, F.lit(seed)), 11) + 1) / 2**53
-    importance = F.expr("weight * aggregate(shares, 1D, (total, share) -> total + share * share)")
-    ranked = vectors.withColumn("importance", importance).withColumn("priority", F.col("importance") / uniform)
-    order = [F.desc("priority")]
-    sample = top_per_group(ranked, by, order, size) if by else ranked.orderBy(*order).limit(size)
-    keys = [*by, "k"]
-
-    def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by("priority")
-        settled = table.num_rows < size
-        cutoff = 0 if settled else table["priority"][0].as_py()
-        weights = table["weight"].to_numpy() * np.maximum(1, cutoff / table["importance"].to_numpy())
-        matrix = MixMatrix.of(table)
-        starts = STARTS_FOR_FEW if not by and table.num_rows <= FEW_MIXES else STARTS
-        best = _best_centres(matrix.dense(), weights, table["k"][0].as_py(), seed, starts)
-        # A first column without a category is always listed, so that a centre of all zeros is not lost.
-        centres = np.pad(best, ((0, 0), (1, 0)))
-        clusters, columns = np.nonzero((centres != 0) | (np.arange(centres.shape[1]) == 0))
-        return pa.table(
-            {
-                **{key: pa.repeat(table[key][0], len(clusters)) for key in keys},
-                "cluster": clusters.astype(np.int32),
-                "category": pa.array([None, *matrix.categories], pa.string()).take(columns),
-                "weight": centres[clusters, columns],
-                "settled": np.full(len(clusters), settled),
-            }
-        )
-
-    tasks = sample.withColumn("k", F.explode(F.lit(list(ks))))
-    groups = costly_groups(tasks, *keys) if by or len(ks) > 1 else tasks.groupBy(*keys)
-    key_schema = tasks.select(*keys).schema.toNullable().toDDL()
-    return groups.applyInArrow(fit, f"{key_schema}, cluster int, category string, weight double, settled boolean")
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int) -> np.ndarray:
-    """The tightest of several k-means fits to a sample."""
+    return _Drawing(sorted(set(ks)), seed, [], ROUNDS)
+
+
+@dataclass(frozen=True)
+class _Drawing(Stage):
+    ks: list[int]
+    seed: int
+    drawn: list[list[tuple[str, float]]]
+    rounds_left: int
+
+    def scan(self, vectors: Vectors) -> list[tuple]:
+        gaps = Centres.from_vectors(self.drawn).squared_distances(vectors.matrix).min(axis=1) if self.drawn else 1
+        scramble = np.random.default_rng([self.seed, self.rounds_left]).integers(2**64, dtype=np.uint64) | 1
+        uniform = ((vectors.hashes.view(np.uint64) * scramble >> 12) + 0.5) / 2**52
+        # The highest ratios of weight to an exponential variate are a weighted sample (Efraimidis and Spirakis, 2006).
+        return vectors.highest(vectors.weights * gaps * (gaps > TIE) / -np.log(uniform), self._draws)
+
+    def merge(self, first: list[tuple], second: list[tuple]) -> list[tuple]:
+        return sorted(first + second)[-self._draws :]
+
+    def advance(self, summary: list[tuple]) -> Stage:
+        drawn = self.drawn + [entries for _, _, entries in summary]
+        if self.rounds_left > 1:
+            return replace(self, drawn=drawn, rounds_left=self.rounds_left - 1)
+        return _Weighing(self.ks, self.seed, Centres.from_vectors(drawn))
+
+    @property
+    def _draws(self) -> int:
+        return DRAWS_PER_CLUSTER * max(self.ks)
+
+
+@dataclass(frozen=True)
+class _Weighing(Stage):
+    ks: list[int]
+    seed: int
+    candidates: Centres
+
+    def scan(self, vectors: Vectors) -> Sums:
+        return Sums.of(vectors, self.candidates)
+
+    def advance(self, summary: Sums) -> Stage:
+        means, filled = summary.means(self.candidates), summary.sizes > 0
+        # Rounding removes what the order of summation has left in the last digits.
+        points, weights = means.weights[filled].round(10), summary.sizes[filled]
+        runs = [
+            Run(k, Centres(list(range(len(start))), means.categories, start))
+            for k in self.ks
+            for start in _starts(points, weights, k, self.seed)
+        ]
+        return Improving(runs, {})
+
+
+def _starts(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[np.ndarray]:
+    """The centres of the tightest different clusterings of weighted points: k, or one per point if those are fewer."""
     random = np.random.default_rng(seed)
     lengths = (points**2).sum(axis=1)[:, None]
 
@@ -99,18 +109,16 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int, st
         return points[chosen]
 
     def settle(centres: np.ndarray) -> np.ndarray:
-        labels = nearest_column(distances(centres))
+        labels = None
         for _ in range(MAX_PASSES):
-            members = (labels == np.arange(len(centres))[:, None]) * weights
-            means = members @ points / members.sum(axis=1, keepdims=True)
-            relabelled = nearest_column(distances(means))
-            if not np.bincount(relabelled, minlength=len(centres)).all():
-                break
-            centres = means
-            if np.array_equal(labels, relabelled):
+            before, labels = labels, nearest_column(distances(centres))
+            if np.array_equal(before, labels):
                 break
-            labels = relabelled
+            members = (labels == np.arange(len(centres))[:, None]) * weights
+            sizes = members.sum(axis=1, keepdims=True)
+            np.divide(members @ points, sizes, out=centres, where=sizes > 0)
         return centres
 
-    fits = (settle(spread_out()) for _ in range(starts))
-    return min(fits, key=lambda centres: weights @ distances(centres).min(axis=1))
+    fits = [settle(spread_out()) for _ in range(TRIALS)]
+    by_inertia = {round(weights @ distances(centres).min(axis=1) / weights.sum(), 10): centres for centres in fits}
+    return [by_inertia[inertia] for inertia in sorted(by_inertia)[:STARTS]]

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 # Squared distances that differ by no more than this are equal, and the lowest cluster number wins.
 TIE = 1e-12
+# Where at least one share in this many is filled, a dense matrix product is the faster way to the same result.
+_DENSE_FROM = 32
 
 
 class MixMatrix:
@@ -22,15 +24,28 @@ class MixMatrix:
         self.rows = np.repeat(np.arange(self.height), pc.list_value_length(categories).to_numpy())
         self.columns = pc.index_in(names, vocabulary).to_numpy()
         self.values = pc.list_flatten(shares).to_numpy()
+        self._dense = None
 
     @classmethod
     def of(cls, table: pa.Table | pa.RecordBatch) -> "MixMatrix":
         return cls(table["categories"], table["shares"])
 
     def dense(self) -> np.ndarray:
-        matrix = np.zeros((self.height, len(self.categories)))
-        matrix[self.rows, self.columns] = self.values
-        return matrix
+        if self._dense is None:
+            self._dense = np.zeros((self.height, len(self.categories)))
+            self._dense[self.rows, self.columns] = self.values
+        return self._dense
+
+    def entries(self, row: int) -> list[tuple[str, float]]:
+        """One mix as (category, share)."""
+        held = slice(*np.searchsorted(self.rows, [row, row + 1]))
+        return [(self.categories[column], share) for column, share in zip(self.columns[held], self.values[held].tolist())]
+
+    def products(self, others: np.ndarray) -> np.ndarray:
+        """The dot product of each mix with each row of `others`."""
+        if self.height * len(self.categories) <= _DENSE_FROM * len(self.values):
+            return self.dense() @ others.T
+        return np.column_stack([self.row_sums(self.values * other[self.columns]) for other in others])
 
     def row_sums(self, entries: np.ndarray) -> np.ndarray:
         """Sum per mix of one number per stored share."""
@@ -64,6 +79,11 @@ class Centres:
                 weights[row[cluster], column[category]] = weight
         return cls(clusters, categories, np.where(np.isfinite(weights), weights, 0))
 
+    @classmethod
+    def from_vectors(cls, vectors: Iterable[Sequence[tuple[str, float]]]) -> "Centres":
+        """One centre, numbered from 0, for each list of (category, weight)."""
+        return cls.from_entries((number, *entry) for number, own in enumerate(vectors) for entry in [(None, 0.0), *own])
+
     def entries(self) -> list[tuple[int, str | None, float]]:
         """Every coordinate as (cluster, category, weight), zeros included."""
         if not self.categories:
@@ -81,9 +101,8 @@ class Centres:
 
     def squared_distances(self, mixes: MixMatrix) -> np.ndarray:
         """One row per mix and one column per centre, summed over the categories of both."""
-        products = [mixes.row_sums(mixes.values * centre[mixes.columns]) for centre in self.over(mixes.categories)]
         lengths = mixes.row_sums(mixes.values**2)[:, None] + (self.weights**2).sum(axis=1)
-        return np.maximum(lengths - 2 * np.column_stack(products), 0)
+        return np.maximum(lengths - 2 * mixes.products(self.over(mixes.categories)), 0)
 
 
 def nearest_column(squared_distances: np.ndarray) -> np.ndarray:

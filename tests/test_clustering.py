@@ -2,7 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from areascope.operators import group_kmeans, kmeans, seeding
+from areascope.operators import group_kmeans, kmeans
+from areascope.operators.lloyd import Improving, Run, Vectors
+from areascope.operators.seeding import distinct_vectors
+from areascope.operators.vectors import Centres
 from areascope.plans.segments import labels, models, segmentation
 from areascope.sinks.versioned import Output
 from tests.mixes import (
@@ -33,16 +36,38 @@ def test_assignment_counts_all_categories_and_breaks_ties_by_number(spark, tmp_p
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_fit_beyond_the_sample_is_good_and_ignores_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(seeding, "SAMPLE_SIZE", 150)
+def test_a_fit_is_good_and_ignores_partitioning(spark, monkeypatch):
     areas = random_areas(3, 1000) + [["c0"]] * 500
     table = mix_table(spark, areas)
-    fits = [kmeans.fit(rearranged, 5, seed=0) for rearranged in (table, table.repartition(7))]
+    fits = [kmeans.fit(table.coalesce(1), 5, seed=0)]
+    monkeypatch.setattr(kmeans, "SUMMARIES_AT_ONCE", 2)
+    fits.append(kmeans.fit(table.repartition(7), 5, seed=0))
     first, second = ([label for _, label in rows(kmeans.with_cluster(table, fit), "code", "cluster")] for fit in fits)
     assert first == second
     assert_good_clustering(vectors_of(areas), first, 5)
 
 
+@pytest.mark.parametrize("data_seed", range(3))
+def test_a_dozen_distant_areas_among_twenty_thousand_get_their_own_cluster(spark, data_seed):
+    random = np.random.default_rng(data_seed)
+    areas = [[f"main{area % 4}"] * 48 + [f"other{n}" for n in random.integers(100, size=2)] for area in range(20_000)]
+    areas += [[f"rare{n}" for n in random.integers(8, size=50)] for _ in range(12)]
+    table = mix_table(spark, areas, city=["Town"] * len(areas)).checkpoint()
+    for labelled in (
+        kmeans.with_cluster(table, kmeans.fit(table, 5, seed=0)),
+        group_kmeans.cluster_each_group(table, "city", "code", 5, seed=0),
+    ):
+        assert rows(labelled.groupBy("cluster").count(), "count") == [(12,), *[(5000,)] * 4]
+
+
+def test_an_emptied_cluster_is_seeded_again(spark):
+    vectors = Vectors.of(distinct_vectors(mix_table(spark, [["a"], ["a"], ["b"], ["b"], ["c"]])).toArrow())
+    stage = Improving([Run(3, Centres.from_vectors([[("a", 1.0)], [("b", 1.0)], [("nowhere", 9.0)]]))], {})
+    while stage.models is None:
+        stage = stage.advance(stage.scan(vectors))
+    assert stage.models[3].over(["a", "b", "c"]).tolist() == np.eye(3).tolist()
+
+
 def test_saved_model_describes_the_fit(spark, medium_dir, tmp_path):
     _, vectors = share_vectors(medium_dir)
     result = rows(models.kmeans_fit(spark, medium_dir, tmp_path, k=4, seed=7))
@@ -112,9 +137,7 @@ def test_every_city_has_its_own_model(spark, medium_dir, tmp_path):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_groups_larger_than_a_task(spark, monkeypatch):
-    monkeypatch.setattr(seeding, "SAMPLE_SIZE", 80)
-    monkeypatch.setattr(group_kmeans, "ROWS_PER_PIECE", 100)
+def test_groups_get_the_same_labels_in_one_piece_or_many(spark, monkeypatch):
     groups = {"large": random_areas(4, 700), "medium": random_areas(5, 200), "small": random_areas(6, 20)}
     groups["uncategorised"] = [[None]]
     cities = [city for city, areas in groups.items() for _ in areas]
@@ -124,6 +147,8 @@ def test_groups_larger_than_a_task(spark, monkeypatch):
     for city in ("large", "medium", "small"):
         assert_good_clustering(vectors_of(groups[city]), [row[2] for row in result if row[1] == city], 4, slack=1.1)
     assert result[-1][2] == 0
+    monkeypatch.setattr(group_kmeans, "VECTORS_PER_PIECE", 100)
+    assert rows(group_kmeans.cluster_each_group(table, "city", "code", 4, seed=0), "code", "city", "cluster") == result
 
 
 def test_rent_weighs_as_much_as_all_shares(spark, medium_dir, tmp_path):

@@ -5,7 +5,6 @@ compressor may refer back to. Whole texts are encoded, piece by piece, so that a
 in place of the dictionary.
 """
 
-from collections import defaultdict
 from functools import partial
 
 import pyarrow as pa
@@ -14,14 +13,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascope.functions.values import constant
 from areascope.llm.columns import packed_row, unpacked
 from areascope.llm.texts import map_texts
 from areascope.operators.ranking import top_per_group
 from areascope.runtime import collect_bounded
 
 UNDETERMINED = "und"
-# Bounds what is collected and broadcast: 500 languages with the default sample.
-MAX_EXCERPTS = 200_000
+# Bounds what is collected and broadcast: about 130 kB for each language, with the default sample.
+MAX_LANGUAGES = 1000
 PIECE_BYTES = 2048
 COMPRESSION_LEVEL = 5
 
@@ -37,15 +37,17 @@ def fit_dictionaries(labelled: DataFrame, excerpts_per_language: int = 400, exce
     comes first, and so wins ties. An empty table gives no dictionaries.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = dict(collect_bounded(usable.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
     middle = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(1))
-    excerpts = usable.select("lang", F.substring("text", middle, excerpt_chars).alias("excerpt"))
-    drawn = excerpts.distinct().withColumn("draw", F.xxhash64("excerpt"))
-    sample = top_per_group(drawn, ["lang"], ["draw"], excerpts_per_language).select("draw", "lang", "excerpt")
-    texts = defaultdict(list)
-    for _, language, excerpt in sorted(collect_bounded(sample, MAX_EXCERPTS, "training excerpts")):
-        texts[language].append(_normalised(excerpt))
-    sizes = dict(labelled.where(F.col("lang").isin(list(texts))).groupBy("lang").count().collect())
-    return {language: b"".join(texts[language]) for language in sorted(texts, key=lambda name: (-sizes[name], name))}
+    excerpt = F.substring("text", middle, excerpt_chars)
+    excerpts = usable.select(F.xxhash64("text").alias("draw"), "lang", excerpt.alias("excerpt"))
+    # A coarse draw comes first, so that what is shuffled does not grow with the corpus. It leaves room for copies.
+    size = constant(sizes, "map<string, bigint>")[F.col("lang")]
+    drawn = excerpts.where(F.pmod("draw", size) < 20 * excerpts_per_language).distinct()
+    samples = {language: [] for language in sorted(sizes, key=lambda language: (-sizes[language], language))}
+    for _, language, text in sorted(top_per_group(drawn, ["lang"], ["draw"], excerpts_per_language).collect()):
+        samples[language].append(_normalised(text))
+    return {language: b"".join(texts) for language, texts in samples.items()}
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.01) -> DataFrame:

@@ -13,17 +13,18 @@ from areascope.sources.tables import Tables
 
 # A report is implausible if it is off its district's median by more than this factor, either way.
 OUTLIER_FACTOR = 2.0
-# With fewer reports than this, a district's median says too little about any of them.
-MIN_REPORTS = 5
 
 
 def rent_outliers(spark: SparkSession, data_dir: str, *, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """List the reports that are far off their district's exact median, such as zeros and slipped digits.
 
-    The other jobs count every finite rent, so this shows what is pulling their means.
+    The other jobs count every finite rent, so this shows what is pulling their means. The median of a district
+    with few `district_reports` says little, and one that is not above 0 marks nothing.
     """
     marked = mark_outliers(Tables(spark, data_dir).read("rent_reports"), factor)
-    return marked.where("outlier").select("report_id", *DISTRICT, "rent", F.col("median").alias("district_median"))
+    return marked.where("outlier").selectExpr(
+        "report_id", *DISTRICT, "rent", "median AS district_median", "size AS district_reports"
+    )
 
 
 def district_rent_trends(spark: SparkSession, data_dir: str, *, factor: float = OUTLIER_FACTOR) -> DataFrame:
@@ -41,9 +42,9 @@ def district_rent_trends(spark: SparkSession, data_dir: str, *, factor: float =
 
 
 def mark_outliers(reports: DataFrame, factor: float) -> DataFrame:
-    """Each countable report once, with its district's `median` and whether it is an `outlier`."""
+    """Each countable report once, with its district's `size` and `median` and whether it is an `outlier`."""
     counted = materialize(finite_reports(reports, *DISTRICT).distinct())
-    medians = group_medians(counted, DISTRICT, "rent", "report_id")
+    medians = materialize(group_medians(counted, DISTRICT, "rent", "report_id"))
     in_range = F.col("rent").between(F.col("median") / factor, F.col("median") * factor)
-    outlier = (F.col("size") >= MIN_REPORTS) & (F.col("median") > 0) & ~in_range
-    return spread_join(counted, medians, DISTRICT, spread_by="report_id").withColumn("outlier", outlier).drop("size")
+    outlier = (F.col("median") > 0) & ~in_range
+    return spread_join(counted, medians, DISTRICT, spread_by="report_id", size="size").withColumn("outlier", outlier)

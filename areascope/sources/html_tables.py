@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from areascope.functions.values import once
 
-# Browsers never let a cell span more columns than this.
-_MAX_COLSPAN = 1000
+# A table has to fit in a row. One whose spans would make it larger than this is an error, and is never cut.
+MAX_TABLE_CELLS = 20_000_000
 # Control codes are left alone, because they occur inside garbled letters.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f\x85]+")
 _MARKUP_AND_TEXT = re.compile(
@@ -79,6 +79,9 @@ def table_grid(html: str | None, position: int) -> list[list[str | None]] | None
     rows = _table_rows(html or "", position)
     if not rows:
         return None
+    width = sum(_spans(attributes)[0] for attributes, _ in rows[0])
+    if width * len(rows) > MAX_TABLE_CELLS:
+        raise ValueError(f"A table of {len(rows):,} rows and {width:,} columns is too large.")
     grid: list[dict[int, str | None]] = [{} for _ in rows]
     for row_no, cells in enumerate(rows):
         column = 0
@@ -88,10 +91,10 @@ def table_grid(html: str | None, position: int) -> list[list[str | None]] | None
             text = _WHITE_SPACE.sub(" ", "".join(map(unescape, parts))).strip(" ") or None
             wide, high = _spans(attributes) if attributes else (1, 1)
             for covered in grid[row_no : row_no + high]:
-                for col_no in range(column, column + wide):
+                for col_no in range(column, min(column + wide, width)):
                     covered.setdefault(col_no, text)
             column += wide
-    return [[row.get(col_no) for col_no in range(len(grid[0]))] for row in grid]
+    return [[row.get(col_no) for col_no in range(width)] for row in grid]
 
 
 def _table_rows(html: str, position: int) -> list[list[tuple[str, list[str]]]]:
@@ -123,4 +126,4 @@ def _spans(attributes: str) -> tuple[int, int]:
     """A cell's colspan and rowspan; 1 where they are absent or not a positive number."""
     values = {name.lower(): _SPAN.match(value) for name, value in reversed(_ATTRIBUTE.findall(attributes))}
     wide, high = (int(digits[1]) if (digits := values.get(name)) else 1 for name in ("colspan", "rowspan"))
-    return min(wide, _MAX_COLSPAN), high
+    return wide, high

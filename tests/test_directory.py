@@ -89,3 +89,10 @@ def test_newest_accepted_record_wins_and_the_rest_have_reasons(spark, tmp_path):
     ]
     directory.postal_coordinates(spark, data_dir, tmp_path / "out", city="Mühl")
     assert rows(Output(spark, tmp_path / "out").read("postal_coordinates"), "postal_code") == [(8,)]
+
+
+def test_spans_have_no_limit_but_the_header_bounds_the_rows():
+    page = "<table><tr><th colspan=1200>a<th>b<tr><td>c<td colspan=999999999>d<td>e</table>"
+    assert table_grid(page, 0) == [["a"] * 1200 + ["b"], ["c"] + ["d"] * 1200]
+    with pytest.raises(ValueError, match="too large"):
+        table_grid("<table><tr><th colspan=999999999>a</table>", 0)

@@ -25,6 +25,19 @@ _ITEM_FIELDS = {
     "category": ("categories: array<struct<name: string>>", "get(item.venue.categories, 0).name"),
 }
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+# Any JSON value fits a string. Only a path tells whether what looks like a group is an object or a quoted text.
+_ITEMS_BY_LEVEL = """transform(
+    transform(
+        if(get_json_object(get(untyped.parts, 0), '$.response.groups[0].items') IS NULL, NULL, from_json(
+            get(from_json(get(untyped.parts, 0), 'response struct<groups: array<string>>').response.groups, 0),
+            'items array<string>').items),
+        item -> from_json(item, 'venue struct<id: string, name: string, location: string, categories: string>').venue),
+    found -> struct(struct(
+        found.id AS id,
+        found.name AS name,
+        try_cast(from_json(found.location, 'lat string, lng string') AS struct<lat: double, lng: double>) AS location,
+        transform(from_json(found.categories, 'array<string>'), entry -> from_json(entry, 'name string')) AS categories
+    ) AS venue))"""
 
 
 def parse_responses(responses: DataFrame, fields: Sequence[str] = VENUE_FIELDS) -> DataFrame:
@@ -34,8 +47,8 @@ def parse_responses(responses: DataFrame, fields: Sequence[str] = VENUE_FIELDS)
 
     Spark's JSON readers stop at the end of the first value and ignore what follows. Each body is therefore
     read as the first element of an array whose second is a seal: it is well-formed only if the seal comes
-    out next. A body that does not fit the declared schema is read again as a variant, where a value of the
-    wrong type becomes null without taking the other items with it.
+    out next. A body that does not fit the declared schema is read again one level at a time, so that a value
+    of the wrong type becomes null without taking anything else with it. Its status never depends on `fields`.
     """
     venue_type = ", ".join(dict.fromkeys(_ITEM_FIELDS[field][0] for field in fields))
     items_type = f"array<struct<venue: struct<{venue_type}>>>"
@@ -44,24 +57,26 @@ def parse_responses(responses: DataFrame, fields: Sequence[str] = VENUE_FIELDS)
 
     sealed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"seal":'), "seal", F.lit("}]}"))
     typed = F.from_json(sealed, f"parts array<{part_type}>, misfit string", _STRICT_JSON)
-    loose = F.when(F.col("typed.misfit").isNotNull(), F.try_parse_json(sealed))
-    parts = F.when(F.col("typed.misfit").isNull(), F.col("typed.parts")).otherwise(
-        F.try_variant_get(loose, "$.parts", f"array<{part_type}>")
-    )
+    untyped = F.from_json(sealed, "parts array<string>, misfit string", _STRICT_JSON)
     stamped = responses.withColumns({"seal": F.xxhash64("body"), "blank": F.coalesce("body", F.lit("")) == ""})
-    parsed = stamped.withColumn("typed", once(typed)).withColumn("parts", once(parts))
+    parsed = stamped.withColumn("typed", once(typed))
+    parsed = parsed.withColumn("untyped", once(F.when(F.col("typed.misfit").isNotNull(), untyped)))
+
+    def reading(source: str, last_part: str, items: str) -> str:
+        item = ", ".join(f"{_ITEM_FIELDS[field][1]} AS {field}" for field in fields)
+        intact = f"{source}.misfit IS NULL AND size({source}.parts) = 2 AND {last_part}.seal <=> seal"
+        return f"struct({intact} AS intact, transform({items}, item -> struct({item})) AS items)"
 
-    items = "get(get(parts, 0).response.groups, 0).items"
-    intact = (F.size("parts") == 2) & F.get("parts", 1)["seal"].eqNullSafe(F.col("seal"))
+    in_one_go = reading("typed", "get(typed.parts, 1)", "get(get(typed.parts, 0).response.groups, 0).items")
+    by_level = reading("untyped", "from_json(get(untyped.parts, 1), 'seal bigint')", _ITEMS_BY_LEVEL)
+    read = parsed.withColumn("read", once(F.expr(f"if(typed.misfit IS NULL, {in_one_go}, {by_level})")))
     status = (
         F.when(F.col("blank"), "no_body")
-        .when(~intact, "malformed")
-        .when(F.expr(items).isNull(), "no_items")
+        .when(~F.col("read.intact"), "malformed")
+        .when(F.col("read.items").isNull(), "no_items")
         .otherwise("usable")
     )
-    item = ", ".join(f"{_ITEM_FIELDS[field][1]} AS {field}" for field in fields)
-    flat = F.when(F.col("status") == "usable", F.expr(f"transform({items}, item -> struct({item}))"))
-    return parsed.withColumn("status", status).select(*kept, "status", flat.alias("items"))
+    return read.select(*kept, status.alias("status"), F.when(status == "usable", F.col("read.items")).alias("items"))
 
 
 def usable(parsed: DataFrame) -> DataFrame:

@@ -44,6 +44,20 @@ def test_an_odd_item_keeps_its_row_and_spares_the_others(spark, tmp_path):
     ]
 
 
+def test_all_jobs_agree_on_bodies_with_several_oddities(spark, tmp_path):
+    items = [
+        '{"venue":{"name":"a","location":{"lat":"x","lng":1}},"k":1,"k":2}',
+        '{"venue":{"name":"b","name":"c","location":[],"categories":[{"name":"A","name":"B"},5]}}',
+        '{"venue":{"location":{"lat":1e400,"lng":0.%s},"categories":{}}}' % ("1" * 60),
+    ]
+    stored = [(code, code, 0.0, 0.0, day(0), WITH_ITEMS % item) for code, item in enumerate(items)]
+    stored.append((3, 3, 0.0, 0.0, day(0), r'{"response":{"groups":["{\"items\":[1]}"]}}'))
+    data_dir = deliver(tmp_path, venue_responses=stored)
+    venues = rows(searches.nearby_venues(spark, data_dir), "postal_code", "venue", "venue_longitude", "category")
+    assert venues == [(0, "a", 1.0, None), (1, "c", None, "B"), (2, None, 1 / 9, None)]
+    assert rows(features.area_top_venues(spark, data_dir, ranks=1, pad=False)) == [(0, None), (1, "B"), (2, None)]
+
+
 def test_newest_usable_response_counts_even_if_empty(spark, tmp_path):
     stored = [
         (1, 1, 0.0, 0.0, day(1), body("old")),

@@ -1,11 +1,12 @@
 from datetime import UTC, date, datetime
-from decimal import ROUND_HALF_EVEN, Decimal
+from fractions import Fraction
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from areascope.functions import colors, geo, text, values
+from areascope.operators.decimals import means_to_cents
 from tests.support import rows
 
 
@@ -30,13 +31,16 @@ def test_mean_to_cents_is_exact(spark):
     random = Random(1)
     groups = [["10.00", "10.05"], ["20.34", "19.65"], ["1.015"], ["-0.125"], ["2.675", None], ["0.005000000000000001"]]
     groups += [[f"{random.uniform(-5, 30):.2f}" for _ in range(random.randint(1, 6))] for _ in range(200)]
+    groups += [["10.0250000000000000001"], ["100000000000000", "-100000000000000", "10"]]
+    groups += [["9" * 60, "-" + "9" * 59 + "8"], ["-0.025" + "0" * 40 + "1"], ["-0.0001"]]
+    groups += [["0.02" + "9" * 70, "0.02" + "0" * 69 + last] for last in "12"]
     amounts = [(number, amount) for number, group in enumerate(groups) for amount in group]
     table = spark.createDataFrame([*amounts, (-1, None), (-2, "1" + "0" * 30)], "number int, amount string")
     expected = {-1: None, -2: 1e30}
     for number, group in enumerate(groups):
-        known = [Decimal(amount) for amount in group if amount]
-        expected[number] = float((sum(known) / len(known)).quantize(Decimal("0.01"), ROUND_HALF_EVEN))
-    assert dict(rows(table.groupBy("number").agg(values.mean_to_cents(F.col("amount"))))) == expected
+        known = [Fraction(amount) for amount in group if amount]
+        expected[number] = float(round(sum(known) / len(known), 2))
+    assert dict(rows(means_to_cents(table, ["number"], "amount"))) == expected
 
 
 def test_months_are_taken_in_utc(spark):

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from areascope.operators.lloyd import Stage, Vectors
 from areascope.operators.mixes import VECTOR
@@ -32,15 +33,15 @@ def cluster_each_group(mixes: DataFrame, group: str, key: str, k: int, seed: int
     large = materialize(sizes.withColumn("pieces", F.ceil(F.col("size") / VECTORS_PER_PIECE)).where("pieces > 1"))
     cut = spread_join(vectors, large, [group], "left", spread_by="hash", size="size")
     cut = cut.select(*vectors.columns, F.pmod("hash", "pieces").alias("piece"))
-    labelled_schema = cut.schema.toNullable().add("cluster", "integer")
+    schema = cut.schema.toNullable().add("cluster", "integer")
 
     whole = costly_groups(cut.where("piece IS NULL"), group)
-    labelled = whole.applyInArrow(lambda table: _finish(table, start), labelled_schema)
+    labelled = whole.applyInArrow(lambda table: _finish(table, start), schema)
     if not large.isEmpty():
         pieces = materialize(cut.where("piece IS NOT NULL"))
         fits = _fit_in_passes(pieces, large.withColumn("stage", F.lit(cloudpickle.dumps(start))), group)
         meetings = _meet(pieces, fits, group)
-        labelled = labelled.union(meetings.applyInArrow(lambda table, fit: _finish(table, _stage(fit)), labelled_schema))
+        labelled = labelled.union(meetings.applyInArrow(lambda table, fit: _finish(table, _stage(fit)), schema))
     labelled = spread_join(mixes, materialize(labelled), [group, *VECTOR], spread_by=key, size="weight")
     return _renumbered(materialize(labelled), group, key)
 
@@ -69,23 +70,23 @@ def _fit_in_passes(pieces: DataFrame, fits: DataFrame, group: str) -> DataFrame:
         columns = {group: batch["owner"][:1], "pieces": batch["pieces"][:1]}
         yield pa.record_batch(columns | {"stage": [cloudpickle.dumps(stage)], "done": [stage.models is not None]})
 
-    group_type, finished = dict(fits.dtypes)[group], []
+    kind, finished = dict(fits.dtypes)[group], []
+    scanned_schema = f"owner {kind}, share bigint, pieces bigint, stage binary, summary binary"
+    advanced_schema = f"{group} {kind}, pieces bigint, stage binary, done boolean"
     while not fits.isEmpty():
-        scanned = _meet(pieces, fits, group).applyInArrow(
-            scan, f"owner {group_type}, share bigint, pieces bigint, stage binary, summary binary"
-        )
-        advanced = costly_groups(scanned, "owner")
-        fits = materialize(advanced.applyInArrow(advance, f"{group} {group_type}, pieces bigint, stage binary, done boolean"))
+        scanned = _meet(pieces, fits, group).applyInArrow(scan, scanned_schema)
+        fits = materialize(costly_groups(scanned, "owner").applyInArrow(advance, advanced_schema))
         finished.append(fits.where("done"))
         fits = fits.where("NOT done")
     return reduce(DataFrame.union, finished)
 
 
-def _meet(pieces: DataFrame, fits: DataFrame, group: str):
+def _meet(pieces: DataFrame, fits: DataFrame, group: str) -> PandasCogroupedOps:
     """Each piece of the groups in `fits`, grouped together with a copy of its group's row there."""
     copies = fits.selectExpr(f"{group} AS owner", "explode(sequence(0, pieces - 1)) AS share", "pieces", "stage")
     wanted = pieces.join(copies.select("owner", "share").toDF(group, "piece"), [group, "piece"], "left_semi")
-    return costly_groups(wanted.select(*pieces.columns), group, "piece").cogroup(costly_groups(copies, "owner", "share"))
+    by_piece = costly_groups(wanted.select(*pieces.columns), group, "piece")
+    return by_piece.cogroup(costly_groups(copies, "owner", "share"))
 
 
 def _stage(fit: pa.Table | pa.RecordBatch) -> Stage:

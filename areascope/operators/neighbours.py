@@ -15,11 +15,13 @@ from areascope.operators.mixes import VECTOR
 from areascope.operators.ranking import top_per_group, with_positions
 from areascope.operators.skew import spread_join
 from areascope.operators.vectors import Centres, MixMatrix
-from areascope.runtime import costly_groups, materialize
+from areascope.runtime import costly_groups, materialize, shuffle_partitions
 
 EXACT_BLOCK = 2048
 # A group up to this size is not worth cutting into blocks.
 MAX_WHOLE_GROUP = 2 * EXACT_BLOCK
+# A block deals with this many others at a time, so no step holds more of a group, however large that is.
+BLOCKS_PER_SLAB = 16
 APPROXIMATE_BLOCK = 768
 MIN_ORDERINGS = 6
 
@@ -125,10 +127,23 @@ def _search_across_blocks(members: DataFrame, count: int) -> DataFrame:
     queries = members.drop("bound").join(bounds, "id", "left").fillna(math.inf, ["bound"])
 
     boxes = materialize(_bounding_boxes(members))
-    away = boxes.select(*block).join(boxes.withColumnRenamed("block", "target"), "group").where("block != target")
-    routing = queries.groupBy(*block).cogroup(away.withColumnRenamed("group", "owner").groupBy("owner", "block"))
-    visitors = routing.applyInArrow(_route, queries.schema.toNullable())
-    meetings = costly_groups(visitors, *block).cogroup(costly_groups(members, *block))
+    extents = boxes.groupBy("group").agg(F.min("block").alias("first"), F.max("block").alias("last"))
+    extents = materialize(extents.withColumn("size", (F.col("last") - F.col("first") + 1) * EXACT_BLOCK))
+
+    def for_each_slab(rows: DataFrame) -> DataFrame:
+        slabs = F.expr(f"explode(sequence(first div {BLOCKS_PER_SLAB}, last div {BLOCKS_PER_SLAB}))")
+        return spread_join(rows, extents, ["group"], spread_by="block", size="size").withColumn("slab", slabs)
+
+    # Each block's queries meet the boxes of one slab at a time, and each block the visitors from one slab.
+    sources = f"sequence(greatest(slab * {BLOCKS_PER_SLAB}, first), least((slab + 1) * {BLOCKS_PER_SLAB} - 1, last))"
+    away = for_each_slab(boxes).repartition(shuffle_partitions(members.sparkSession), *block, "slab").selectExpr(
+        "group AS owner", f"explode({sources}) AS source", "block AS target", "price", "categories", "limits"
+    )
+    away = away.where("source != target").withColumn("targets", F.expr(f"target div {BLOCKS_PER_SLAB}"))
+    asking = for_each_slab(queries).selectExpr(*queries.columns, "slab", f"block div {BLOCKS_PER_SLAB} AS origin")
+    routing = costly_groups(asking, *block, "slab").cogroup(costly_groups(away, "owner", "source", "targets"))
+    visitors = routing.applyInArrow(_route, asking.schema.toNullable())
+    meetings = costly_groups(visitors, *block, "origin").cogroup(costly_groups(for_each_slab(members), *block, "slab"))
     return at_home.unionByName(meetings.applyInArrow(lambda guests, hosts: _search(guests, hosts, count), _MATCHES))
 
 
@@ -173,24 +188,22 @@ def _route(queries: pa.Table, boxes: pa.Table) -> pa.Table:
 def _search(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     """Each query's best `count` candidates, other than itself and within its `budget` and distance `bound`."""
     candidates = candidates.sort_by("id")
-    both = pa.concat_tables([queries.select(VECTOR), candidates.select(VECTOR)], promote_options="permissive")
-    asking, offered = np.split(MixMatrix.of(both).dense(), [queries.num_rows])
-    ids, others = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    budgets, prices = queries["budget"].to_numpy(), candidates["price"].to_numpy()
-    lengths, count = (offered**2).sum(axis=1), min(count, len(others))
-
-    best = np.empty((len(ids), count), np.int64)
-    for start in range(0, len(ids), _QUERIES_AT_ONCE):
-        part = slice(start, start + _QUERIES_AT_ONCE)
-        squared = (asking[part] ** 2).sum(axis=1)[:, None] - 2 * (asking[part] @ offered.T) + lengths
+    offered, others, prices = MixMatrix.of(candidates), candidates["id"].to_numpy(), candidates["price"].to_numpy()
+    hosts, count = Centres(others.tolist(), offered.categories, offered.dense()), min(count, len(others))
+    matches = [pa.table({"id": others[:0], "other": others[:0], "distance": np.empty(0)})]
+    for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
+        part = queries[start : start + _QUERIES_AT_ONCE]
+        asking, ids = MixMatrix.of(part), part["id"].to_numpy()
+        squared = hosts.squared_distances(asking)
         squared[squared < _NOISE] = 0
         # Distance and position in one integer, so that a partial sort also breaks ties by id.
         order = np.rint(np.sqrt(squared) * _TICKS).astype(np.int64) * len(others) + np.arange(len(others))
-        order[(ids[part, None] == others) | (prices > budgets[part, None])] = _NO_MATCH
-        best[part] = np.partition(order, count - 1, axis=1)[:, :count]
-
-    rows, ranks = np.nonzero(best != _NO_MATCH)
-    columns = best[rows, ranks] % len(others)
-    distances = np.linalg.norm(asking[rows] - offered[columns], axis=1)
-    matches = pa.table({"id": ids[rows], "other": others[columns], "distance": distances})
-    return matches.filter(distances <= queries["bound"].to_numpy()[rows])
+        order[(ids[:, None] == others) | (prices > part["budget"].to_numpy()[:, None])] = _NO_MATCH
+        best = np.partition(order, count - 1, axis=1)[:, :count]
+
+        rows, ranks = np.nonzero(best != _NO_MATCH)
+        columns, names = best[rows, ranks] % len(others), sorted({*asking.categories, *offered.categories})
+        distances = np.linalg.norm(asking.over(names, rows) - offered.over(names, columns), axis=1)
+        pairs = pa.table({"id": ids[rows], "other": others[columns], "distance": distances})
+        matches.append(pairs.filter(distances <= part["bound"].to_numpy()[rows]))
+    return pa.concat_tables(matches)

@@ -39,7 +39,11 @@ class MixMatrix:
     def entries(self, row: int) -> list[tuple[str, float]]:
         """One mix as (category, share)."""
         held = slice(*np.searchsorted(self.rows, [row, row + 1]))
-        return [(self.categories[column], share) for column, share in zip(self.columns[held], self.values[held].tolist())]
+        return list(zip((self.categories[column] for column in self.columns[held]), self.values[held].tolist()))
+
+    def over(self, categories: Sequence[str], rows: np.ndarray) -> np.ndarray:
+        """Some of the mixes as a dense matrix with other columns."""
+        return _with_columns(self.dense()[rows], self.categories, categories)
 
     def products(self, others: np.ndarray) -> np.ndarray:
         """The dot product of each mix with each row of `others`."""
@@ -96,8 +100,7 @@ class Centres:
 
     def over(self, categories: Sequence[str]) -> np.ndarray:
         """The weights for other columns; 0 for a category that the centres do not know."""
-        column = _positions(self.categories)
-        return np.pad(self.weights, ((0, 0), (0, 1)))[:, [column.get(category, -1) for category in categories]]
+        return _with_columns(self.weights, self.categories, categories)
 
     def squared_distances(self, mixes: MixMatrix) -> np.ndarray:
         """One row per mix and one column per centre, summed over the categories of both."""
@@ -110,5 +113,10 @@ def nearest_column(squared_distances: np.ndarray) -> np.ndarray:
     return (squared_distances <= squared_distances.min(axis=1, keepdims=True) + TIE).argmax(axis=1)
 
 
+def _with_columns(matrix: np.ndarray, present: Sequence[str], wanted: Sequence[str]) -> np.ndarray:
+    column, padded = _positions(present), np.column_stack([matrix, np.zeros(len(matrix))])
+    return padded[:, [column.get(category, -1) for category in wanted]]
+
+
 def _positions(values: Sequence) -> dict:
     return {value: position for position, value in enumerate(values)}

@@ -9,11 +9,24 @@ from tests.mixes import mix_table, random_areas, share_vectors, squared_distance
 from tests.support import deliver, responses, rows
 
 
+def refusing_more_than(limit: int, step):
+    def checked(first, second, count=None):
+        result = step(first, second) if count is None else step(first, second, count)
+        if max(first.num_rows, second.num_rows, result.num_rows / (count or 1)) > limit:
+            raise MemoryError
+        return result
+
+    return checked if step.__name__ == "_search" else lambda first, second: checked(first, second)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize(("count", "priced"), [(5, False), (1, True)])
-def test_pruned_search_equals_all_pairs(spark, monkeypatch, count, priced):
+def test_pruned_search_equals_all_pairs_in_bounded_steps(spark, monkeypatch, count, priced):
     monkeypatch.setattr(neighbours, "EXACT_BLOCK", 16)
     monkeypatch.setattr(neighbours, "MAX_WHOLE_GROUP", 32)
+    monkeypatch.setattr(neighbours, "BLOCKS_PER_SLAB", 3)
+    for step in ("_route", "_search"):
+        monkeypatch.setattr(neighbours, step, refusing_more_than(3 * 16, getattr(neighbours, step)))
     areas = random_areas(1, 250) + [["c0", "c1"]] * 120 + [[None]] * 8 + random_areas(2, 22)
     codes = np.arange(len(areas))
     cities, rents = np.digitize(codes, [378, 396, 399]), codes % 7 * 1.0

@@ -4,16 +4,19 @@ A stored venue and a change are both turned into a *record*, and a venue's newes
 venues keep a record too. So the feed can be applied in any batches, in any order and any number of times.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from areascope.functions.values import constant_table
 from areascope.operators.ranking import top_per_group
 from areascope.operators.spatial import POSITION, locate, pairs_per_position, share_out
 from areascope.plans.venues.catalogue import VENUE_POINT
 from areascope.plans.venues.proximity import load_area_positions
-from areascope.runtime import materialize, run_together
-from areascope.sinks.versioned import Output, VersionedTable
+from areascope.runtime import materialize
+from areascope.sinks.keyed import KeyedTable
+from areascope.sinks.versioned import Output
 from areascope.sources.responses import SEARCH_RADIUS_M
 from areascope.sources.tables import Tables
 
@@ -43,14 +46,14 @@ def category_counts_refresh(
 ) -> DataFrame:
     """Update the stored category counts per postal area after catalogue changes, and show before and after.
 
-    The first run in a folder counts the whole catalogue. From then on only changed venues meet the areas.
+    `count_before` is over the catalogue alone, and `count_after` includes all changes that the folder has seen.
+    The whole catalogue is counted in the first run, and again if it, the areas or the radius have changed.
+    Otherwise only changed venues meet the areas, and only the areas that they touch are written.
     """
-    tables, stored = Tables(spark, data_dir), Output(spark, output_dir).table("category_counts")
-    counts = CategoryCounts(stored, load_area_positions(tables), tables.read("venues"), radius_m)
-    if not stored.exists():
-        counts.count_catalogue()
-    before = counts.read().withColumnRenamed("venue_count", "count_before")
+    tables = Tables(spark, data_dir)
+    counts = CategoryCounts(Output(spark, output_dir), load_area_positions(tables), tables.read("venues"), radius_m)
     counts.apply(tables.read("venue_changes"))
+    before = counts.initial().withColumnRenamed("venue_count", "count_before")
     after = counts.read().withColumnRenamed("venue_count", "count_after")
     return before.join(after, _COUNTED, "full").fillna(0, ["count_before", "count_after"])
 
@@ -80,42 +83,60 @@ def apply_records(state: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 class CategoryCounts:
-    """The stored number of venues per area and category, for a fixed catalogue plus the changes applied so far.
+    """The stored number of venues per area and category, for a catalogue plus the changes applied so far.
 
-    Each version holds the counts together with the records of all changed venues, so the two cannot drift
-    apart, and a change that was applied before makes no difference.
+    One keyed table holds three kinds of entry, so that a single commit covers them all: each 'area' with its
+    counts, each changed 'venue' with its newest change, and the 'basis', a hash of what the counts rest on.
     """
 
-    def __init__(self, table: VersionedTable, areas: DataFrame, venues: DataFrame, radius_m: float):
-        self._table, self._areas, self._radius_m = table, areas, radius_m
+    def __init__(self, output: Output, areas: DataFrame, venues: DataFrame, radius_m: float):
+        self._areas, self._radius_m = areas, radius_m
         self._catalogue = stored_records(venues).drop("venue", "postal_code")
+        self._basis = _content_hash(radius_m, areas, self._catalogue)
+        self._output = output.labelled(f"{self._basis:x}")
+        record = self._catalogue.schema.simpleString()
+        schema = f"kind string, id bigint, category string, venue_count bigint, change {record}"
+        self._table = KeyedTable(output.table("category_counts"), ["kind", "id"], schema)
+
+    def initial(self) -> DataFrame:
+        """The counts of the catalogue without any changes, which are written once for each basis."""
+        if not self._output.holds("initial_category_counts"):
+            listed = self._catalogue.select("venue_id", "category", *VENUE_POINT).distinct()
+            self._output.write("initial_category_counts", self._count(listed.withColumn("sign", F.lit(1))))
+        return self._output.read("initial_category_counts")
 
     def read(self) -> DataFrame:
         """`postal_code`, `category` and a `venue_count` above 0."""
-        return self._part("counts", "postal_code bigint, category string, venue_count bigint")
-
-    def count_catalogue(self) -> None:
-        """Start over from the catalogue without any changes."""
-        listed = self._catalogue.select("venue_id", "category", *VENUE_POINT).distinct()
-        self._publish(self._count(listed.withColumn("sign", F.lit(1))), self._catalogue.limit(0))
+        return self._entries("area").selectExpr("id AS postal_code", "category", "venue_count")
 
     def apply(self, changes: DataFrame) -> None:
         """Take the changed venues out of their old counts and put them into their new ones."""
         incoming = change_records(changes).select(*self._catalogue.columns)
-        changed = incoming.select("venue_id").distinct()
-        applied = self._part("changed_venues", self._catalogue.schema)
-        old = materialize(newest_records(self._catalogue.unionByName(applied).join(changed, "venue_id", "left_semi")))
-        new = materialize(newest_records(old.unionByName(incoming)))
+        applied = self._entries("venue").select("change.*")
+        if not self._entries("basis").where(F.col("id") == self._basis).isEmpty():
+            entries, touched = self._refreshed(self.read(), applied, incoming)
+            self._table.upsert(entries, withdrawn=touched.selectExpr("'area' AS kind", "postal_code AS id"))
+            return
+        entries, touched = self._refreshed(self.initial(), applied.limit(0), applied.unionByName(incoming))
+        untouched = _area_entries(self.initial().join(touched, "postal_code", "left_anti"))
+        basis = constant_table(self._output.spark, [("basis", self._basis)], "kind string, id bigint")
+        self._table.replace(_together(entries, untouched, basis))
+
+    def _refreshed(self, counts: DataFrame, applied: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The new entries of the venues whose newest change is a new one and of their areas, and those areas' codes."""
+        contested = applied.join(incoming, "venue_id", "left_semi").unionByName(incoming)
+        news = materialize(newest_records(contested).join(applied, ["venue_id", "change_id"], "left_anti"))
+        old = materialize(newest_records(self._catalogue.unionByName(applied).join(news, "venue_id", "left_semi")))
+        new = materialize(newest_records(old.unionByName(news)))
         moves = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
         differences = materialize(self._count(moves.where(~F.col("deleted"))))
 
-        counts, touched = self.read(), differences.select("postal_code").distinct()
+        touched = differences.select("postal_code").distinct()
         summed = counts.join(touched, "postal_code", "left_semi").unionByName(differences).groupBy(*_COUNTED)
         redone = summed.agg(F.sum("venue_count").alias("venue_count")).where("venue_count > 0")
-        self._publish(
-            counts.join(touched, "postal_code", "left_anti").unionByName(redone),
-            applied.join(changed, "venue_id", "left_anti").unionByName(new),
-        )
+        record = F.struct(*self._catalogue.columns).alias("change")
+        venues = news.select(F.lit("venue").alias("kind"), F.col("venue_id").alias("id"), record)
+        return _together(_area_entries(redone), venues), touched
 
     def _count(self, venues: DataFrame) -> DataFrame:
         """Per area and category, the sum of the nearby venues' `sign`, where that is not 0."""
@@ -124,15 +145,20 @@ class CategoryCounts:
         sums = pairs.groupBy(*POSITION, "category").agg(F.sum("sign").alias("venue_count")).where("venue_count != 0")
         return share_out(sums, self._areas, "postal_code")
 
-    def _part(self, name: str, schema: StructType | str) -> DataFrame:
-        return self._table.spark.read.schema(schema).parquet(f"{self._table.current()}/{name}")
+    def _entries(self, kind: str) -> DataFrame:
+        return self._table.read().where(F.col("kind") == kind)
+
+
+def _area_entries(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr("'area' AS kind", "postal_code AS id", "category", "venue_count")
+
+
+def _together(*entries: DataFrame) -> DataFrame:
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), entries)
 
-    def _publish(self, counts: DataFrame, changed_venues: DataFrame) -> None:
-        def write(folder: str) -> None:
-            run_together(
-                self._table.spark,
-                lambda: counts.write.parquet(f"{folder}/counts"),
-                lambda: changed_venues.write.parquet(f"{folder}/changed_venues"),
-            )
 
-        self._table.publish(write)
+def _content_hash(setting: float, *tables: DataFrame) -> int:
+    """A hash of a setting and of the tables' rows, whatever their order or their files."""
+    hashes = reduce(DataFrame.union, (table.select(F.xxhash64("*").alias("hash")) for table in tables))
+    total = F.sum(F.col("hash").cast("decimal(28, 0)"))
+    return hashes.agg(F.shiftrightunsigned(F.xxhash64(total, F.lit(float(setting))), 1)).first()[0]

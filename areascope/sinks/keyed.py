@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areascope.runtime import rebalanced
 from areascope.sinks.versioned import CHANGE_LABEL, VersionedTable
 
+BUCKETS = 4096
+
 
 class KeyedTable:
     """A table stored as one full version and the changes since, which are merged when it is read.
@@ -29,15 +32,22 @@ class KeyedTable:
             markers = withdrawn.select(*self._keys, F.lit(True).alias("deleted"))
             change = change.unionByName(markers, allowMissingColumns=True)
         change_no = len(self._live_versions())
-        writer = change.withColumn("change_no", F.lit(change_no)).write
+        writer = self._laid_out(change.withColumn("change_no", F.lit(change_no))).write
         self._table.publish(writer.parquet, CHANGE_LABEL if change_no else None)
         if change_no >= self._max_changes:
-            self._table.write(self.read().withColumns({"deleted": F.lit(False), "change_no": F.lit(0)}))
+            self.replace(self.read())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._table.write(self._laid_out(rows.withColumns({"deleted": F.lit(False), "change_no": F.lit(0)})))
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         return self._merged().where(~F.col("deleted")).drop("deleted", "change_no")
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _merged(self) -> DataFrame:
         spark, versions = self._table.spark, self._live_versions()
         if not versions:
@@ -59,3 +69,19 @@ class KeyedTable:
             if not path.endswith(f"-{CHANGE_LABEL}"):
                 break
         return live
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table whose files are sorted into hash buckets of one column, so that reading a few skips the rest."""
+
+    def __init__(self, table: VersionedTable, keys: Sequence[str], schema: str, bucket_by: str):
+        super().__init__(table, keys, f"{schema}, bucket int")
+        self._bucket = F.pmod(F.hash(bucket_by), F.lit(BUCKETS))
+
+    def read_buckets_of(self, wanted: DataFrame) -> DataFrame:
+        """The current rows in the buckets that the rows of `wanted` fall into."""
+        buckets = [bucket for (bucket,) in wanted.select(self._bucket).distinct().collect()]
+        return self.read().where(F.col("bucket").isin(buckets)).drop("bucket")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rebalanced(rows.withColumn("bucket", self._bucket), "bucket").sortWithinPartitions("bucket")

@@ -4,7 +4,7 @@ from areascope.plans.areas import directory, districts
 from areascope.plans.venues import changes
 from areascope.sinks.versioned import Output
 from areascope.sources.tables import SCHEMAS
-from tests.support import assert_same, day, defined, deliver, rows, stored
+from tests.support import METRES_PER_DEGREE, assert_same, day, defined, deliver, rows, stored
 
 
 def test_register_outcomes(spark):
@@ -45,13 +45,28 @@ def test_the_feed_in_shuffled_batches_and_then_once_more(spark, small_dir, tmp_p
     feed = stored(small_dir, "venue_changes")
     halves = np.array_split(np.random.default_rng(0).permutation(feed.num_rows), 2)
     fixed = {name: stored(small_dir, name) for name in ("venues", "postal_areas")}
-    counted = ("postal_code", "category", "count_after")
-    recount = [row for row in rows(defined(small_dir, "category_counts_refresh"), *counted) if row[2]]
     for number, batch in enumerate([*map(feed.take, halves), feed]):
         data_dir = deliver(tmp_path / f"batch{number}", venue_changes=batch, **fixed)
         catalogue = changes.venue_catalog_merge(spark, data_dir, tmp_path / "out")
         counts = changes.category_counts_refresh(spark, data_dir, tmp_path / "out")
         if number:
             assert_same(catalogue, defined(small_dir, "venue_catalog_merge"))
-            assert rows(counts.where("count_after > 0"), *counted) == recount
-    assert counts.where("count_before != count_after OR count_after = 0").isEmpty()
+            assert_same(counts, defined(small_dir, "category_counts_refresh"))
+
+
+def test_a_refresh_writes_only_what_it_touches_and_follows_the_radius(spark, tmp_path):
+    areas = [(1, "Town", 0.0, 0.0), (2, "Town", 1.0, 0.0)]
+    venues = [(1, "a", 0.0, 0.0, "cafe", 1, day(0)), (2, "b", 1 + 300 / METRES_PER_DEGREE, 0.0, "gym", 2, day(0))]
+    to_bar = [(1, 1, "upsert", "a", 0.0, 0.0, "bar", 1, day(1))]
+
+    def refresh(name: str, feed: list, **settings) -> tuple[list, list]:
+        data_dir = deliver(tmp_path / name, postal_areas=areas, venues=venues, venue_changes=feed)
+        result = rows(changes.category_counts_refresh(spark, data_dir, tmp_path / "out", **settings))
+        written = spark.read.parquet(Output(spark, tmp_path / "out").table("category_counts").current())
+        return result, sorted(set(rows(written, "kind", "id")))
+
+    assert refresh("start", [])[0] == [(1, "cafe", 1, 1), (2, "gym", 1, 1)]
+    expected = [(1, "bar", 0, 1), (1, "cafe", 1, 0), (2, "gym", 1, 1)]
+    assert refresh("change", to_bar) == (expected, [("area", 1), ("venue", 1)])
+    assert refresh("again", to_bar) == (expected, [])
+    assert refresh("narrower", [], radius_m=100)[0] == expected[:2]

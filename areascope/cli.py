@@ -16,6 +16,7 @@ from areascope.sources.tables import InputError
 _TABLE_OPTIONS = {
     "labels": "path of a table with postal_code and cluster (default: by saved_centroids)",
     "model": "path of a fit's centres (default: saved_centroids)",
+    "themes": "path of a table with theme and term (default: themes for English category names)",
 }
 
 

@@ -53,15 +53,16 @@ def rank_columns(ranks: int) -> list[str]:
     return [f"venue_{ordinal(rank)}" for rank in range(1, ranks + 1)]
 
 
-def with_top_categories(mixes: DataFrame, ranks: int, pad: bool = True) -> DataFrame:
+def with_top_categories(mixes: DataFrame, ranks: int, pad: bool = True, pad_from: DataFrame | None = None) -> DataFrame:
     """Add each mix's commonest categories, one column per rank.
 
     With `pad`, categories that only other mixes have fill up a short list. They all tie at zero, so the first
-    `ranks` names of the vocabulary are enough for any mix. Finding those reads `mixes` once more.
+    `ranks` names of the vocabulary are enough for any mix. Finding those reads `pad_from`, or `mixes` once more.
     """
     names = by_frequency()["category"]
     if pad:
-        vocabulary = mixes.select(F.explode("categories").alias("category")).distinct()
+        source = mixes if pad_from is None else pad_from
+        vocabulary = source.select(F.explode("categories").alias("category")).distinct()
         padding = [row.category for row in vocabulary.orderBy("category").limit(ranks).collect()]
         names = F.array_union(names, constant(padding, "array<string>"))
     columns = [f"get(_ranked, {index}) AS {name}" for index, name in enumerate(rank_columns(ranks))]

@@ -25,6 +25,8 @@ from areascope.sources.tables import Tables
 PALETTE = tuple(rainbow(SEGMENTS))
 MARKER_RADIUS = 5
 MARKER_OPACITY = 0.7
+TILES_ACROSS = 3
+MAX_ZOOM = 15
 
 
 def cluster_marker_layer(
@@ -51,12 +53,16 @@ def segment_zones(
     return with_group_size(zones.select("postal_code", "cluster", "zone_code"), "zone_code", "postal_code", "zone_size")
 
 
-def city_map_views(spark: SparkSession, data_dir: str, *, tiles_across: int = 3, max_zoom: int = 15) -> DataFrame:
-    """Give each city the point and zoom at which a map `tiles_across` wide opens with all its areas in view.
+def city_map_views(
+    spark: SparkSession, data_dir: str, *, tiles_across: int = TILES_ACROSS, max_zoom: int = MAX_ZOOM
+) -> DataFrame:
+    """Give each city the point and zoom at which a map `tiles_across` wide opens with all its areas in view."""
+    return map_views(load_area_positions(Tables(spark, data_dir), "city"), tiles_across, max_zoom)
+
 
-    The middle is taken in three dimensions, so it is right for a city astride the 180th meridian too.
-    """
-    areas = load_area_positions(Tables(spark, data_dir), "city").dropna()
+def map_views(areas: DataFrame, tiles_across: int = TILES_ACROSS, max_zoom: int = MAX_ZOOM) -> DataFrame:
+    """The opening view of each city of the areas. Its middle is right astride the 180th meridian too."""
+    areas = areas.select("postal_code", "city", *POSITION).dropna()
     x, y, z = map(F.sum, AXES)
     middle = F.degrees(F.atan2(z, F.hypot(x, y))).alias("north"), F.degrees(F.atan2(y, x)).alias("east")
     middles = materialize(locate(areas).groupBy("city").agg(*middle))

@@ -35,12 +35,17 @@ def cluster_venue_counts(spark: SparkSession, data_dir: str, *, labels: DataFram
 
 
 def cluster_members(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, labels: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    labels: DataFrame | None = None,
+    ranks: int = TOP_RANKS,
 ) -> DataFrame:
-    """Write each cluster's areas with their top ten categories, in one folder per cluster."""
+    """Write each cluster's areas with their commonest categories, in one folder per cluster."""
     tables = Tables(spark, data_dir)
-    ranked = with_top_categories(materialize(load_mixes(tables)), TOP_RANKS)
-    listed = members(label_mixes(ranked, tables, labels))
+    ranked = with_top_categories(materialize(load_mixes(tables)), ranks)
+    listed = members(label_mixes(ranked, tables, labels), ranks)
     return Output(spark, output_dir).write("cluster_members", listed, partition_by=["cluster"])
 
 
@@ -78,9 +83,9 @@ def venue_counts(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("cluster").agg(F.count("*").alias("area_count"), F.sum("named_count").alias("venue_count"))
 
 
-def members(labelled: DataFrame) -> DataFrame:
+def members(labelled: DataFrame, ranks: int) -> DataFrame:
     """The columns of a member list."""
-    return labelled.select("postal_code", "cluster", *rank_columns(TOP_RANKS))
+    return labelled.select("postal_code", "cluster", *rank_columns(ranks))
 
 
 def category_counts(labelled: DataFrame) -> DataFrame:

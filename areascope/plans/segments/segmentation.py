@@ -25,6 +25,7 @@ def area_segments(
     city: str | None = None,
     k: int = SEGMENTS,
     seed: int = SEED,
+    ranks: int = TOP_RANKS,
 ) -> DataFrame:
     """From raw deliveries, cluster the areas by venue mix and write each one's rent, cluster and top categories.
 
@@ -36,7 +37,7 @@ def area_segments(
     )
     centres = fit_to_profiles(profiles, mixes, k, seed)
     written = Output(spark, output_dir).write_all(
-        segments=segments(profiles, mixes, centres), centres=kmeans.centres_table(spark, centres)
+        segments=segments(profiles, mixes, centres, ranks), centres=kmeans.centres_table(spark, centres)
     )
     return written["segments"].drop("city")
 
@@ -76,7 +77,8 @@ def fit_to_profiles(profiles: DataFrame, mixes: DataFrame, k: int, seed: int) ->
     return kmeans.fit(mixes.join(profiles, "postal_code", "left_semi"), k, seed)
 
 
-def segments(profiles: DataFrame, mixes: DataFrame, centres: Centres) -> DataFrame:
-    """Every profile with its `cluster` and its ten commonest categories, or nulls if it has no venues."""
-    described = kmeans.with_cluster(with_top_categories(mixes, TOP_RANKS), centres)
-    return profiles.join(described.select("postal_code", "cluster", *rank_columns(TOP_RANKS)), "postal_code", "left")
+def segments(profiles: DataFrame, mixes: DataFrame, centres: Centres, ranks: int = TOP_RANKS) -> DataFrame:
+    """Every profile with its `cluster` and its commonest categories, or nulls if it has no venues."""
+    profiled = mixes.join(profiles, "postal_code", "left_semi")
+    described = kmeans.with_cluster(with_top_categories(profiled, ranks, pad_from=mixes), centres)
+    return profiles.join(described.select("postal_code", "cluster", *rank_columns(ranks)), "postal_code", "left")

@@ -1,43 +1,53 @@
 """Readable names for clusters."""
 
+import csv
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areascope.functions.values import constant
 from areascope.operators.ranking import top_per_group
 from areascope.operators.rules import RuleBook
 from areascope.plans.rents.delivered import load_pair_rents
 from areascope.plans.segments.labels import load_labelled
 from areascope.plans.segments.reports import MIN_AREAS, category_counts, leading_categories, mean_rents, with_lift
-from areascope.runtime import materialize, run_together
+from areascope.runtime import collect_bounded, materialize, run_together
 from areascope.sources.tables import Tables
 
-# Words that give away a category's theme. The first theme with a word in the category's name wins.
-THEME_WORDS = {
-    "motoring": "car petrol garage motel parking",
-    "transport": "stop station metro tram bus rail taxi ferry bike airport",
-    "cafés and dining": "restaurant café cafe coffee tea pizzeria diner steakhouse noodle snack cream crêperie food",
-    "nightlife": "bar pub nightclub club beer brewery karaoke lounge",
-    "tourism and culture": "hotel hostel museum gallery theatre concert cinema library square fountain gift viewpoint",
-    "everyday shopping": "supermarket market bakery butcher grocery pharmacy drugstore bank post kiosk laundry florist",
-    "specialist shops": "shop store boutique bookshop jeweller tailor outfitter centre",
-    "parks and sport": "park garden playground trail lake campsite sport gym pool court rink climbing yoga",
-}
+# The themes for English category names. Any table of `theme` and `term` can take their place.
+DEFAULT_THEMES = Path(__file__).with_name("themes.csv")
+MAX_TERMS = 100_000
 MIXED_THEME = "mixed"
 # A cluster's rent is average if it is within this fraction of the mean over all clusters.
 AVERAGE_RENT_BAND = 0.03
 
 
-def cluster_descriptions(spark: SparkSession, data_dir: str, *, labels: DataFrame | None = None) -> DataFrame:
+def cluster_descriptions(
+    spark: SparkSession, data_dir: str, *, labels: DataFrame | None = None, themes: DataFrame | None = None
+) -> DataFrame:
     """Give each cluster a theme, such as transport or nightlife, a rent level and a one-line description.
 
     The theme is the one that the cluster has most in excess of other places, since cafés are common everywhere.
     """
     tables = Tables(spark, data_dir)
-    labelled = materialize(load_labelled(tables, labels))
+    pair_rents = load_pair_rents(tables, RuleBook(tables.read("name_rules")))
+    return descriptions(materialize(load_labelled(tables, labels)), pair_rents, theme_terms(themes))
+
+
+def theme_terms(themes: DataFrame | None = None) -> list[tuple[str, str]]:
+    """Pairs of a theme and a word or phrase that gives it away: those of a table in name order, or the default ones."""
+    if themes is not None:
+        return sorted(map(tuple, collect_bounded(themes.select("theme", "term").dropna(), MAX_TERMS, "theme terms")))
+    return [(row["theme"], row["term"]) for row in csv.DictReader(DEFAULT_THEMES.read_text("utf-8").splitlines())]
+
+
+def descriptions(labelled: DataFrame, pair_rents: DataFrame, terms: list[tuple[str, str]]) -> DataFrame:
+    """One line per cluster, from labelled mixes, the rents of district rows and `theme_terms`."""
     counts, rents = run_together(
-        spark,
-        lambda: materialize(category_counts(labelled).withColumn("theme", theme_of(F.col("category")))),
-        lambda: materialize(mean_rents(labelled, load_pair_rents(tables, RuleBook(tables.read("name_rules"))))),
+        labelled.sparkSession,
+        lambda: materialize(category_counts(labelled).withColumn("theme", theme_of(F.col("category"), terms))),
+        lambda: materialize(mean_rents(labelled, pair_rents)),
     )
     described = (
         labelled.groupBy("cluster")
@@ -60,11 +70,19 @@ def cluster_descriptions(spark: SparkSession, data_dir: str, *, labels: DataFram
     )
 
 
-def theme_of(category: Column) -> Column:
-    """The category's theme, by whole words in any case, singular or plural."""
-    patterns = {theme: rf"(?iU)\b({'|'.join(words.split())})s?\b" for theme, words in THEME_WORDS.items()}
-    matches = [F.when(category.rlike(pattern), theme) for theme, pattern in patterns.items()]
-    return F.coalesce(*matches, F.lit(MIXED_THEME))
+def theme_of(category: Column, terms: list[tuple[str, str]]) -> Column:
+    """The theme of the term with most words, then the first, that stands in the category. Case and plural s aside."""
+    ranked = sorted(terms, key=lambda entry: -len(entry[1].split()))
+    listed = constant([[theme, " ".join(term.lower().split())] for theme, term in ranked], "array<array<string>>")
+
+    def matching(name: Column) -> Column:
+        def stands_in_name(entry: Column) -> Column:
+            return name.contains(F.format_string(" %s ", entry[1])) | name.contains(F.format_string(" %ss ", entry[1]))
+
+        return F.get(F.filter(listed, lambda entry: name.contains(entry[1]) & stands_in_name(entry)), 0)[0]
+
+    spaced = F.regexp_replace(F.lower(category), r"(?U)^\W*|\W+|$", " ")
+    return F.coalesce(F.transform(F.array(spaced), matching)[0], F.lit(MIXED_THEME))
 
 
 def _leading_themes(counts: DataFrame) -> DataFrame:

@@ -47,6 +47,26 @@ def test_a_theme_is_what_a_cluster_has_in_excess(spark, town, labels):
     ]
 
 
+def test_the_longest_term_decides_a_theme(spark):
+    expected = {
+        "Police Station": "public services",
+        "Metro Stations": "transport",
+        "Juice  Bar": "cafés and dining",
+        "Golf-Club": "parks and sport",
+        "CAFÉ": "cafés and dining",
+        "Barber": "mixed",
+    }
+    categories = spark.createDataFrame([(name,) for name in expected], "category string")
+    assert dict(rows(categories.select("*", themes.theme_of(categories.category, themes.theme_terms())))) == expected
+
+
+def test_themes_are_taken_from_a_table(spark, town, labels):
+    terms = [("waiting", "Stop"), ("drinking", "wine bar"), ("drinking", "nightclub")]
+    own = spark.createDataFrame(terms, "theme string, term string")
+    described = themes.cluster_descriptions(spark, town, labels=labels, themes=own)
+    assert rows(described, "cluster", "theme") == [(0, "waiting"), (6, "drinking"), (9, "mixed")]
+
+
 def test_a_rerun_leaves_no_stale_members(spark, town, labels, tmp_path):
     table = Output(spark, tmp_path / "out").table("cluster_members")
     reports.cluster_members(spark, town, tmp_path / "out", labels=labels)
@@ -106,10 +126,11 @@ def test_a_map_view_across_the_180th_meridian(spark, tmp_path):
 def test_outliers_do_not_bend_the_trend(spark, tmp_path):
     rising = [(year, "Town", "A", 10.0 + year, day(365.25 * year)) for year in range(4)]
     slips = [(4, "Town", "A", 0.0, day(0)), (5, "Town", "A", 115.0, day(900))]
-    too_few = [(6, "Town", "B", 1.0, day(0)), (7, "Town", "B", 99.0, day(0))]
-    data_dir = deliver(tmp_path, rent_reports=(rising + slips + too_few) * 2)
-    assert rows(trends.rent_outliers(spark, data_dir), "report_id", "district_median") == [(4, 11.5), (5, 11.5)]
+    only_two = [(6, "Town", "B", 1.0, day(0)), (7, "Town", "B", 99.0, day(0))]
+    data_dir = deliver(tmp_path, rent_reports=(rising + slips + only_two) * 2)
+    outliers = rows(trends.rent_outliers(spark, data_dir), "report_id", "district_median", "district_reports")
+    assert outliers == [(4, 11.5, 6), (5, 11.5, 6), (6, 50.0, 2)]
     assert rows(trends.district_rent_trends(spark, data_dir)) == [
         ("Town", "A", 4, 11.5, pytest.approx(1.0)),
-        ("Town", "B", 2, 50.0, None),
+        ("Town", "B", 1, 99.0, None),
     ]

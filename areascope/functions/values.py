@@ -42,23 +42,6 @@ def utc_month(timestamp: Column) -> Column:
     return F.trunc(F.date_from_unix_date(days.cast("int")), "month")
 
 
-def mean_to_cents(amount: Column) -> Column:
-    """Aggregate decimal text to its mean, rounded half to even to two places.
-
-    The quotient and remainder are taken in decimals of 18 places, so a tie is a true tie and the order of
-    the rows plays no part. Amounts so large that a double holds no cents are averaged as doubles.
-    """
-    approximate = amount.try_cast("double")
-    holds_cents = F.abs(approximate) < 1e14
-    total = F.sum(F.when(holds_cents, amount.try_cast("decimal(38,18)")))
-    cent = F.nullif(F.count(amount), F.lit(0)).cast("decimal(12,0)") * F.expr("0.01BD")
-    half_cent = cent * F.expr("0.5BD")
-    cents, rest = F.call_function("div", F.abs(total), cent), F.abs(total) % cent
-    upward = (rest > half_cent) | ((rest == half_cent) & (cents % 2 == 1))
-    exact = (cents + upward.cast("int")) * F.signum(total).cast("int") / 100
-    return F.when(F.bool_and(holds_cents), exact).otherwise(F.avg(approximate))
-
-
 def holdout_role(is_labelled: Column, key: Column) -> Column:
     """'unknown' for an unlabelled row; otherwise 'test' for every fifth key and 'train' for the rest."""
     return F.when(is_labelled, F.when(key % 5 == 0, "test").otherwise("train")).otherwise("unknown")

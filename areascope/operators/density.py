@@ -32,8 +32,9 @@ def density_clusters(points: DataFrame, point_id: str, reach_m: float, min_point
     and takes the lowest such cluster. The rest are 'noise', with a null cluster.
     """
     cubed = points.select(point_id, *AXES, _cube(_clique_side(reach_m)).alias("cube"))
-    full = cubed.groupBy("cube").agg((F.count("*") >= min_points).alias("core")).where("core")
-    marked = materialize(spread_join(cubed, full, ["cube"], "left", spread_by=point_id).drop("cube"))
+    full = materialize(cubed.groupBy("cube").count().withColumn("core", F.col("count") >= min_points).where("core"))
+    marked = spread_join(cubed, full, ["cube"], "left", spread_by=point_id, size="count")
+    marked = materialize(marked.drop("cube", "count"))
 
     def neighbours(centres: DataFrame, others: DataFrame) -> GroupedData:
         others = others.withColumnRenamed(point_id, "other")

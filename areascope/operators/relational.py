@@ -37,8 +37,8 @@ def require_unique(df: DataFrame, key: str) -> DataFrame:
 def with_group_size(df: DataFrame, group: str, key: str, name: str) -> DataFrame:
     """Add the number of rows in each row's group. Unlike a window, this spreads a large group over many tasks."""
     df = materialize(df)
-    sizes = df.groupBy(group).agg(F.count("*").alias(name))
-    return spread_join(df, sizes, [group], spread_by=key).select(*df.columns, name)
+    sizes = materialize(df.groupBy(group).agg(F.count("*").alias(name)))
+    return spread_join(df, sizes, [group], spread_by=key, size=name).select(*df.columns, name)
 
 
 def column_fill(df: DataFrame) -> DataFrame:

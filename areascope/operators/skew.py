@@ -1,18 +1,18 @@
 """An equi-join that stays balanced when one key holds a large part of the rows.
 
 Adaptive execution splits a partition only when its input is large in bytes. That misses joins whose cost lies
-in the number of matches, and it does nothing when one side was just aggregated by the key, or in stateful
-streams.
+in the number of matches, and it does nothing when one side was just aggregated by the key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascope.functions.values import constant_table
 
 ROWS_PER_PIECE = 50_000
+PAIRS_PER_PIECE = 5_000_000
 # Bounds what is collected and broadcast: two numbers per key. Any other key holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 4096
@@ -28,15 +28,15 @@ def spread_join(
     *,
     spread_by: str,
     size: str | None = None,
-    history: DataFrame | None = None,
+    many: bool = False,
     strategy: str | None = None,
 ) -> DataFrame:
     """Inner or left join in which each hot key of `left` is salted into pieces by the column `spread_by`.
 
     Only the `right` rows of hot keys are copied, once per piece, and without hot keys this is a plain join.
     They are looked for at once: in the column `size` of `right`, if that holds each key's number of left rows,
-    or else in an extra pass over `left`. That side should therefore be cheap to read. A stream cannot be
-    counted: give its earlier rows as `history`. `strategy` is a Spark join hint.
+    or else in an extra pass over `left`. That side should therefore be cheap to read. If a key can have `many`
+    right rows, that pass counts those too, and the pieces follow the pairs. `strategy` is a Spark join hint.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Copied rows would make a {how} join wrong.")
@@ -48,9 +48,11 @@ def spread_join(
         return side.hint(strategy) if strategy else side
 
     if size:
-        hot = _hottest(right.select(F.xxhash64(*keys).alias("_key"), F.col(size).alias("_rows")))
+        loads = right.select(F.xxhash64(*keys).alias("_key"), (F.col(size) / ROWS_PER_PIECE).alias("_load"))
     else:
-        hot = _hot_keys(left if history is None else history, keys, spread_by)
+        loads = _estimated_loads(left, right if many else None, keys, spread_by)
+    split = loads.where("_load > 1").selectExpr("_key", f"least(ceil(_load), {MAX_PIECES}) AS _pieces")
+    hot = split.orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS).collect()
     if not hot:
         return left.join(hinted(right), list(keys), how)
     hot_table = F.broadcast(constant_table(left.sparkSession, hot, "_key bigint, _pieces bigint"))
@@ -64,13 +66,17 @@ def spread_join(
     return cut.join(hinted(copied), [*keys, "_piece"], how).drop("_key", "_pieces", "_piece")
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], spread_by: str) -> list[Row]:
-    """The hashes of the keys that need several pieces, and how many."""
-    # Unlike a random sample, a filter on a hash is pushed down below a deduplication's shuffle.
-    counted = df.where(f"hash({spread_by}, 'estimate') % {_ESTIMATE_STEP} = 0").groupBy(F.xxhash64(*keys).alias("_key"))
-    return _hottest(counted.agg((F.count("*") * _ESTIMATE_STEP).alias("_rows")))
+def _estimated_loads(left: DataFrame, right: DataFrame | None, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Per hash of a key, about how many pieces its rows or its pairs fill."""
 
+    def sample(side: DataFrame, row: str, is_left: bool) -> DataFrame:
+        # Unlike a random sample, a filter on a hash is pushed down below a deduplication's shuffle.
+        drawn = side.where(f"hash({row}, 'estimate') % {_ESTIMATE_STEP} = 0")
+        return drawn.select(F.xxhash64(*keys).alias("_key"), F.lit(is_left).alias("_left"))
 
-def _hottest(sizes: DataFrame) -> list[Row]:
-    pieces = sizes.selectExpr("_key", f"least(ceil(_rows / {ROWS_PER_PIECE}), {MAX_PIECES}) AS _pieces")
-    return pieces.where("_pieces > 1").orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS).collect()
+    samples = sample(left, spread_by, True)
+    if right is not None:
+        samples = samples.union(sample(right, "*", False))
+    rows, matches = (F.count_if(side) * float(_ESTIMATE_STEP) for side in (F.col("_left"), ~F.col("_left")))
+    load = F.greatest(rows / ROWS_PER_PIECE, rows * matches / PAIRS_PER_PIECE)
+    return samples.groupBy("_key").agg(load.alias("_load"))

@@ -39,28 +39,25 @@ def pairs_within(
     point_id: str | None,
     by: Sequence[str] = (),
     min_cell_m: float = MIN_CELL_M,
-    history: DataFrame | None = None,
 ) -> DataFrame:
     """Every pair of a located centre and point that agree on `by` and are at most `radius_m` apart.
 
     The result has the other columns of both sides and `distance_m`. Each point goes to one cell and each
     centre to at most eight, so the larger table should be `points`. Crowded cells are split by `point_id`,
-    which may be None if the points cannot crowd. If `points` is a stream, `history` gives its earlier rows.
+    which may be None if the points cannot crowd. A cell is crowded by its points times its centres.
     """
     if not radius_m >= 0:
         raise ValueError("The radius must be zero or more.")
     chord = chord_m(radius_m)
     side = max(covering_side(chord), min_cell_m)
 
-    def in_cells(rows: DataFrame | None) -> DataFrame | None:
-        return None if rows is None else rows.withColumn("_cell", cell(side))
-
+    in_cells = points.withColumn("_cell", cell(side))
     circles = with_covering_cells(centres, chord, side, "_cell").withColumnsRenamed(prefixed_axes("_centre_"))
     keys = ["_cell", *by]
     if point_id is None:
-        candidates = in_cells(points).join(circles, keys)
+        candidates = in_cells.join(circles, keys)
     else:
-        candidates = spread_join(in_cells(points), circles, keys, spread_by=point_id, history=in_cells(history))
+        candidates = spread_join(in_cells, circles, keys, spread_by=point_id, many=True)
     squared = squared_chord("", "_centre_")
     pairs = candidates.where(squared <= chord**2).withColumn("distance_m", arc_m(squared))
     return pairs.drop("_cell", *AXES, *prefixed_axes("_centre_").values())

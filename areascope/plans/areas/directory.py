@@ -52,7 +52,7 @@ def area_register_merge(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def load_page_tables(tables: Tables, position: int = PLACES_TABLE) -> DataFrame:
     """Each stored page once, with one of its tables."""
-    pages = tables.read_once("postal_pages", "page_id", "url", "fetched_at", "html")
+    pages = top_per_group(tables.read("postal_pages").where("page_id IS NOT NULL"), ["page_id"], ["fetched_at"])
     return with_table(tables.spread("postal_pages", pages), position)
 
 

@@ -8,7 +8,7 @@ from areascope.operators.ranking import with_positions
 from areascope.operators.skew import spread_join
 from areascope.runtime import materialize
 from areascope.sinks.versioned import Output
-from areascope.sources.delimited import accepted_lines, bridge_lines, newest_editions
+from areascope.sources.delimited import accepted_lines, bridge_lines, data_lines, newest_editions
 from areascope.sources.tables import Tables
 
 DISTRICT = ["city", "district"]
@@ -34,7 +34,7 @@ def district_codes_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     merged = output.table("district_list")
     stored = merged.read() if merged.exists() else tables.read("district_codes")
-    delivered = accepted_lines(bridge_lines(newest_editions(tables.read("csv_files"))))
+    delivered = accepted_lines(bridge_lines(data_lines(newest_editions(tables.read("csv_files")))))
     changes = output.write("border_changes", border_changes(stored, delivered))
     merged.write(changes.where(F.col("outcome") != "removed").select(*_PAIR))
     return changes

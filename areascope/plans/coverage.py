@@ -8,10 +8,9 @@ from areascope.operators.rules import RuleBook, is_usable_pattern
 from areascope.operators.skew import spread_join
 from areascope.plans.areas.directory import load_coordinates
 from areascope.plans.areas.districts import DISTRICT
-from areascope.plans.rents.delivered import aligned_pairs, mean_district_rents
+from areascope.plans.rents.delivered import load_lines, pairs_and_rents
 from areascope.plans.venues.searches import load_responses
-from areascope.runtime import materialize
-from areascope.sources.delimited import bridge_lines, newest_editions, rent_lines
+from areascope.sources.delimited import newest_editions
 from areascope.sources.responses import current_responses
 from areascope.sources.tables import Tables
 
@@ -26,9 +25,9 @@ def study_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     'no_venues'), or else 'segmented'.
     """
     tables = Tables(spark, data_dir)
-    rules, files = RuleBook(tables.read("name_rules")), newest_editions(tables.read("csv_files"))
-    pairs = materialize(aligned_pairs(bridge_lines(files), rules))
-    known = mean_district_rents(rent_lines(files), rules).select(*DISTRICT, F.lit(True).alias("matched")).distinct()
+    rules = RuleBook(tables.read("name_rules"))
+    pairs, rents = pairs_and_rents(load_lines(tables), rules)
+    known = rents.select(*DISTRICT, F.lit(True).alias("matched")).distinct()
     listed = (
         spread_join(pairs, known, DISTRICT, "left", spread_by="postal_code")
         .groupBy("postal_code")

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areascope.functions.values import mean_to_cents
+from areascope.operators.decimals import means_to_cents
 from areascope.operators.ranking import with_positions
 from areascope.operators.relational import require_unique
 from areascope.operators.rules import RuleBook
+from areascope.operators.skew import spread_join
 from areascope.plans.areas.directory import load_coordinates
 from areascope.plans.areas.districts import DISTRICT
+from areascope.runtime import materialize, run_together
 from areascope.sinks.versioned import Output
 from areascope.sources.delimited import (
     FILE_SERIES,
     accepted_lines,
     bridge_lines,
+    data_lines,
     newest_editions,
     rejected_lines,
     rent_lines,
@@ -26,7 +29,7 @@ CHART_CITY = "Velmünd"
 def district_rents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the rent of each district, after fixing names and averaging merged districts, and the bad lines."""
     tables = Tables(spark, data_dir)
-    lines = rent_lines(newest_editions(tables.read("csv_files")))
+    lines = materialize(rent_lines(load_lines(tables)))
     rents = mean_district_rents(lines, RuleBook(tables.read("name_rules")))
     written = Output(spark, output_dir).write_all(
         district_rents=rents.drop(*FILE_SERIES), rejected_rent_lines=rejected_lines(lines)
@@ -37,13 +40,16 @@ def district_rents(spark: SparkSession, data_dir: str, output_dir: str | None =
 def postal_district_rents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each delivered pair of district and postal code with the district's rent, and the bad lines."""
     tables = Tables(spark, data_dir)
-    files = newest_editions(tables.read("csv_files"))
-    written = Output(spark, output_dir).write_all(
-        postal_district_rents=load_pair_rents(tables, RuleBook(tables.read("name_rules"))),
-        rejected_rent_lines=rejected_lines(rent_lines(files)),
-        rejected_bridge_lines=rejected_lines(bridge_lines(files)),
+    lines, rules = run_together(
+        spark, lambda: materialize(load_lines(tables)), lambda: RuleBook(tables.read("name_rules"))
+    )
+    output = Output(spark, output_dir)
+    priced, _ = run_together(
+        spark,
+        lambda: output.write("postal_district_rents", pair_rents(*pairs_and_rents(lines, rules))),
+        lambda: write_rejected_lines(lines, output),
     )
-    return written["postal_district_rents"]
+    return priced
 
 
 def area_rent_profile(
@@ -56,21 +62,44 @@ def area_rent_profile(
 def city_rent_chart(spark: SparkSession, data_dir: str, *, city: str = CHART_CITY) -> DataFrame:
     """Give one city's district rents in name order, numbered as the bars of a chart."""
     tables = Tables(spark, data_dir)
-    lines = rent_lines(newest_editions(tables.read("csv_files")).where(F.col("city") == city))
+    lines = rent_lines(load_lines(tables).where(F.col("city") == city))
     rents = mean_district_rents(lines, RuleBook(tables.read("name_rules")))
     return with_positions(rents, ["district", "file_id", "group_name"], "bar_no").select("bar_no", "district", "rent")
 
 
+def load_lines(tables: Tables) -> DataFrame:
+    """The data lines of each file's newest edition."""
+    return data_lines(newest_editions(tables.read("csv_files")))
+
+
 def load_pair_rents(tables: Tables, rules: RuleBook) -> DataFrame:
     """What `postal_district_rents` writes, without writing it."""
-    files = newest_editions(tables.read("csv_files"))
-    return pair_rents(aligned_pairs(bridge_lines(files), rules), mean_district_rents(rent_lines(files), rules))
+    return pair_rents(*pairs_and_rents(load_lines(tables), rules))
 
 
 def load_profiles(tables: Tables, city: str | None = None) -> DataFrame:
     """What `area_rent_profile` writes, without writing it."""
     rules = RuleBook(tables.read("name_rules"))
-    return area_profiles(load_coordinates(tables, rules, city), load_pair_rents(tables, rules))
+    coordinates, pairs = run_together(
+        tables.spark, lambda: materialize(load_coordinates(tables, rules, city)), lambda: load_pair_rents(tables, rules)
+    )
+    return area_profiles(coordinates, pairs)
+
+
+def pairs_and_rents(lines: DataFrame, rules: RuleBook) -> list[DataFrame]:
+    """The `aligned_pairs` and the `mean_district_rents` of data lines, computed once and side by side."""
+    return run_together(
+        lines.sparkSession,
+        lambda: materialize(aligned_pairs(bridge_lines(lines), rules)),
+        lambda: materialize(mean_district_rents(rent_lines(lines), rules)),
+    )
+
+
+def write_rejected_lines(lines: DataFrame, output: Output) -> None:
+    """Write the data lines of both kinds of file that cannot be used."""
+    output.write_all(
+        rejected_rent_lines=rejected_lines(rent_lines(lines)), rejected_bridge_lines=rejected_lines(bridge_lines(lines))
+    )
 
 
 def mean_district_rents(lines: DataFrame, rules: RuleBook) -> DataFrame:
@@ -79,7 +108,7 @@ def mean_district_rents(lines: DataFrame, rules: RuleBook) -> DataFrame:
     Rules before the mean decide which lines are averaged together; rules after it only rename.
     """
     grouped = rules.rewrite_lines(accepted_lines(lines), "district", "rent_before")
-    means = grouped.groupBy(*FILE_SERIES, "file_id", *DISTRICT).agg(mean_to_cents(F.col("rent")).alias("rent"))
+    means = means_to_cents(grouped, [*FILE_SERIES, "file_id", *DISTRICT], "rent")
     renamed = rules.rewrite_lines(means.withColumn("group_name", F.col("district")), "district", "rent_after")
     return renamed.select(*FILE_SERIES, "file_id", "group_name", *DISTRICT, "rent")
 
@@ -87,12 +116,13 @@ def mean_district_rents(lines: DataFrame, rules: RuleBook) -> DataFrame:
 def aligned_pairs(lines: DataFrame, rules: RuleBook) -> DataFrame:
     """The accepted district-to-code lines, with districts named as the rent files name them."""
     aligned = rules.rewrite_lines(accepted_lines(lines), "district", "bridge", by_row=True)
-    return aligned.select(*FILE_SERIES, *DISTRICT, "postal_code")
+    return aligned.select(*FILE_SERIES, *DISTRICT, "postal_code", F.xxhash64("file_id", "row_no").alias("line_id"))
 
 
 def pair_rents(pairs: DataFrame, rents: DataFrame) -> DataFrame:
     """Each pair with its district's rent. Repeated pairs stay, and pairs of unlisted districts go."""
-    joined = pairs.select(*DISTRICT, "postal_code").join(rents.select(*DISTRICT, "rent"), DISTRICT)
+    sides = pairs.select(*DISTRICT, "postal_code", "line_id"), rents.select(*DISTRICT, "rent", "file_id", "group_name")
+    joined = spread_join(*sides, DISTRICT, spread_by="line_id", many=True)
     return joined.select("postal_code", *DISTRICT, "rent")
 
 

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areascope.sources.delimited import bridge_lines, infer_columns, read_csv_folder, rent_lines
+from areascope.operators.ranking import top_per_group
+from areascope.sources.delimited import bridge_lines, data_lines, infer_columns, read_csv_folder, rent_lines
 from areascope.sources.tables import Tables
 
 
 def rent_csv_scan(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
     """Parse every rent file into typed rows, marking bad lines. `csv_dir` reads loose files instead."""
-    lines = rent_lines(_files(spark, data_dir, csv_dir, "rent"))
+    lines = rent_lines(data_lines(_files(spark, data_dir, csv_dir, "rent")))
     return lines.select("file_id", "row_no", "district", F.col("rent").cast("double"), "status")
 
 
 def bridge_csv_scan(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
     """Parse every district-to-code file into numbered rows, marking bad lines. `csv_dir` reads loose files."""
-    lines = bridge_lines(_files(spark, data_dir, csv_dir, "bridge"))
+    lines = bridge_lines(data_lines(_files(spark, data_dir, csv_dir, "bridge")))
     return lines.select("file_id", "row_no", "district", "postal_code", "status")
 
 
@@ -26,4 +27,4 @@ def csv_schema_inference(spark: SparkSession, data_dir: str, *, csv_dir: str | N
 
 def _files(spark: SparkSession, data_dir: str, csv_dir: str | None, file_kind: str) -> DataFrame:
     files = read_csv_folder(spark, csv_dir, file_kind) if csv_dir else Tables(spark, data_dir).read("csv_files")
-    return files.select("file_id", "file_kind", "csv_text").distinct()
+    return top_per_group(files.select("file_id", "file_kind", "csv_text"), ["file_id", "file_kind"], ["file_id"])

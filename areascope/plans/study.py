@@ -14,6 +14,7 @@ from areascope.plans.areas import directory
 from areascope.plans.rents import delivered
 from areascope.plans.segments import maps, reports, segmentation
 from areascope.plans.segments.models import SEED, SEGMENTS
+from areascope.plans.segments.themes import descriptions, theme_terms
 from areascope.plans.venues import features, searches
 from areascope.runtime import materialize, run_together
 from areascope.sinks.geojson import write_points
@@ -32,6 +33,8 @@ def location_study(
     city: str | None = None,
     k: int = SEGMENTS,
     seed: int = SEED,
+    ranks: int = features.TOP_RANKS,
+    themes: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole study, from stored pages, CSV files and venue responses to segments, reports and a map layer.
 
@@ -48,9 +51,9 @@ def location_study(
         partial(_gather_venues, tables, output),
     )
     _profile_areas(output)
-    _fit_centres(output, k, seed)
-    _segment_areas(output)
-    _report_clusters(output, rainbow(k))
+    run_together(spark, partial(_fit_centres, output, k, seed), partial(_frame_maps, output))
+    _segment_areas(output, ranks)
+    _report_clusters(output, rainbow(k), ranks, theme_terms(themes))
 
     # The summary has at most k rows.
     areas = output.read("segments").join(F.broadcast(output.read("cluster_summary")), "cluster", "left")
@@ -91,16 +94,14 @@ def _price_districts(tables: Tables, output: Output) -> None:
     stage = _stage(output, depends_on=[tables.fingerprint("csv_files", "name_rules")])
     if stage.holds("district_rents", "postal_district_rents", "rejected_rent_lines", "rejected_bridge_lines"):
         return
-    rules = RuleBook(tables.read("name_rules"))
-    files = delimited.newest_editions(tables.read("csv_files"))
-    rent_lines, bridge_lines = delimited.rent_lines(files), delimited.bridge_lines(files)
-    rents = delivered.mean_district_rents(rent_lines, rules).drop(*delimited.FILE_SERIES)
-    stage.write_all(
-        district_rents=rents,
-        postal_district_rents=delivered.pair_rents(delivered.aligned_pairs(bridge_lines, rules), rents),
-        rejected_rent_lines=delimited.rejected_lines(rent_lines),
-        rejected_bridge_lines=delimited.rejected_lines(bridge_lines),
-    )
+    lines, rules = materialize(delivered.load_lines(tables)), RuleBook(tables.read("name_rules"))
+
+    def write_rents() -> None:
+        pairs, rents = delivered.pairs_and_rents(lines, rules)
+        priced = delivered.pair_rents(pairs, rents)
+        stage.write_all(district_rents=rents.drop(*delimited.FILE_SERIES), postal_district_rents=priced)
+
+    run_together(output.spark, write_rents, partial(delivered.write_rejected_lines, lines, stage))
 
 
 def _gather_venues(tables: Tables, output: Output) -> None:
@@ -130,18 +131,25 @@ def _fit_centres(output: Output, k: int, seed: int) -> None:
         stage.write("centres", kmeans.centres_table(output.spark, centres))
 
 
-def _segment_areas(output: Output) -> None:
+def _frame_maps(output: Output) -> None:
+    stage = _stage(output, reads=["area_rent_profile"])
+    if not stage.holds("map_views"):
+        stage.write("map_views", maps.map_views(stage.read("area_rent_profile")))
+
+
+def _segment_areas(output: Output, ranks: int) -> None:
     sources = ["area_rent_profile", "area_mixes", "centres"]
-    stage = _stage(output, reads=sources)
+    stage = _stage(output, reads=sources, depends_on=[ranks])
     if not stage.holds("segments"):
         profiles, mixes, centres = map(stage.read, sources)
-        stage.write("segments", segmentation.segments(profiles, mixes, kmeans.load_centres(centres)))
+        stage.write("segments", segmentation.segments(profiles, mixes, kmeans.load_centres(centres), ranks))
 
 
-def _report_clusters(output: Output, palette: Sequence[str]) -> None:
+def _report_clusters(output: Output, palette: Sequence[str], ranks: int, terms: list[tuple[str, str]]) -> None:
     sources = ["segments", "area_mixes", "postal_district_rents"]
-    stage = _stage(output, reads=sources)
-    if stage.holds("cluster_mean_rent", "cluster_venue_counts", "cluster_summary", "cluster_members", "markers"):
+    stage = _stage(output, reads=sources, depends_on=terms)
+    reported = "mean_rent", "venue_counts", "summary", "descriptions", "members"
+    if stage.holds(*(f"cluster_{name}" for name in reported), "markers"):
         return
     segments, mixes, pair_rents = map(stage.read, sources)
     clustered = segments.dropna(subset="cluster")
@@ -151,6 +159,7 @@ def _report_clusters(output: Output, palette: Sequence[str]) -> None:
         lambda: stage.write("cluster_mean_rent", reports.mean_rents(clustered, pair_rents)),
         lambda: stage.write("cluster_venue_counts", reports.venue_counts(labelled).drop("area_count")),
         lambda: stage.write("cluster_summary", reports.summaries(labelled, pair_rents)),
-        lambda: stage.write("cluster_members", reports.members(clustered), partition_by=["cluster"]),
+        lambda: stage.write("cluster_descriptions", descriptions(labelled, pair_rents, terms)),
+        lambda: stage.write("cluster_members", reports.members(clustered, ranks), partition_by=["cluster"]),
         lambda: write_points(maps.markers(segments, palette), stage.table("markers")),
     )

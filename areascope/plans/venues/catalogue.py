@@ -47,8 +47,8 @@ def duplicate_venues(spark: SparkSession, data_dir: str, *, reach_m: float = 50)
     """
     venues = load_venues(Tables(spark, data_dir), "venue", *VENUE_POINT)
     named = locate(venues.where(F.trim("venue") != "").withColumn("venue", fold_name(F.col("venue"))), *VENUE_POINT)
-    shared = named.groupBy("venue").count().where("count > 1").select("venue")
-    suspects = materialize(spread_join(named, shared, ["venue"], spread_by="venue_id"))
+    shared = materialize(named.groupBy("venue").count().where("count > 1"))
+    suspects = materialize(spread_join(named, shared, ["venue"], spread_by="venue_id", size="count").drop("count"))
     places = with_chains(suspects, "venue_id", reach_m, "place_id", by=["venue"]).select("venue_id", "place_id")
     counted = with_group_size(places, "place_id", "venue_id", "listing_count").where("listing_count > 1")
     return venues.join(counted, "venue_id", "left").select(

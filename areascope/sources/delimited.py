@@ -52,12 +52,19 @@ def newest_editions(files: DataFrame) -> DataFrame:
     return top_per_group(files, FILE_SERIES, [F.desc("issued_at"), F.desc("file_id")])
 
 
-def rent_lines(files: DataFrame) -> DataFrame:
-    """The data lines of rent files, with `district`, `rent` and `status`.
+def data_lines(files: DataFrame) -> DataFrame:
+    """The files with `csv_text` replaced by one row per `line` after the header, with its `row_no` and `fields`."""
+    kept = [column for column in files.columns if column != "csv_text"]
+    split = _split_lines(files, _lines(F.col("csv_text")), kept).where(F.col("line_no") > 0)
+    return split.select(*kept, (F.col("line_no") - 1).cast("bigint").alias("row_no"), "line", "fields")
+
+
+def rent_lines(lines: DataFrame) -> DataFrame:
+    """The `data_lines` of rent files, with `district`, `rent` and `status`.
 
     `rent` stays text, so that it can be averaged without binary rounding.
     """
-    lines = _records(files.where(F.col("file_kind") == "rent"), RENT_FIELDS)
+    lines = _records(lines.where(F.col("file_kind") == "rent"), RENT_FIELDS)
     text = F.trim("rent")
     rent = if_matches(text, PLAIN_DECIMAL)
     return lines.withColumns(
@@ -65,9 +72,9 @@ def rent_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def bridge_lines(files: DataFrame) -> DataFrame:
-    """The data lines of district-to-code files, with `district`, `postal_code` and `status`."""
-    lines = _records(files.where(F.col("file_kind") == "bridge"), BRIDGE_FIELDS)
+def bridge_lines(lines: DataFrame) -> DataFrame:
+    """The `data_lines` of district-to-code files, with `district`, `postal_code` and `status`."""
+    lines = _records(lines.where(F.col("file_kind") == "bridge"), BRIDGE_FIELDS)
     code = to_postal_code(F.trim("postal_code"))
     return lines.withColumns({"postal_code": code, "status": _status(code.isNull(), "bad_code")})
 
@@ -77,10 +84,10 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") == "ok")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, *kept: str) -> DataFrame:
     """The lines that could not be used, with where they stand and why."""
     return lines.where(F.col("status") != "ok").select(
-        "file_id", "file_name", "row_no", F.col("status").alias("reason"), "line"
+        "file_id", "file_name", "row_no", F.col("status").alias("reason"), "line", *kept
     )
 
 
@@ -107,18 +114,11 @@ def infer_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def _records(files: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """One row per data line. The named fields are null if empty, or if the line has too few or too many."""
-    kept = [column for column in files.columns if column != "csv_text"]
-    split = _split_lines(files, _lines(F.col("csv_text")), kept).where(F.col("line_no") > 0)
+def _records(lines: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """The lines with their fields by name. These are null if empty, or if the line has too few or too many."""
     complete = F.size("fields") == len(names)
-    return split.select(
-        *kept,
-        (F.col("line_no") - 1).cast("bigint").alias("row_no"),
-        "line",
-        complete.alias("complete"),
-        *[F.when(complete, F.nullif(F.get("fields", i), F.lit(""))).alias(name) for i, name in enumerate(names)],
-    )
+    named = {name: F.when(complete, F.nullif(F.get("fields", i), F.lit(""))) for i, name in enumerate(names)}
+    return lines.withColumns({"complete": complete, **named}).drop("fields")
 
 
 def _split_lines(files: DataFrame, lines: Column, kept: list[str]) -> DataFrame:

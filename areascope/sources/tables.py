@@ -38,6 +38,15 @@ class InputError(ValueError):
     """An input table is missing or does not have the declared columns."""
 
 
+def stream_files(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int) -> DataFrame:
+    """The Parquet file, or the folder of them, with this name in `folder` as a stream, oldest first."""
+    # Spark streams a plain path only if it is a folder; a pattern may match a single file as well.
+    pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder)) + f"/{{{name}}}"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default a file is skipped if it is a week older than the newest one seen.
+    return reader.option("maxFileAge", "36500d").parquet(pattern)
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder in which each table is a Parquet file, or a folder of them, called `<name>.parquet`."""
@@ -68,11 +77,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table's files as a stream, oldest first."""
-        # Spark streams a plain path only if it is a folder; a pattern may match a single file as well.
-        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder)) + f"/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        # By default a file is skipped if it is a week older than the newest one seen.
-        return reader.option("maxFileAge", "36500d").parquet(pattern)
+        return stream_files(self.spark, self.folder, f"{name}.parquet", SCHEMAS[name], files_per_batch)
 
     def fingerprint(self, *names: str) -> str:
         """A hash of the names, sizes and modification times of the tables' files. No content is read."""

@@ -7,7 +7,7 @@ A stream processes what has arrived and returns. Given `every`, an interval such
 looking for new files until it is stopped.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -15,11 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from areascope.runtime import materialize
 from areascope.sinks.keyed import KeyedTable
 from areascope.sinks.versioned import Output
 
 FILES_PER_BATCH = 1000
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -47,33 +50,68 @@ def append_rows(
 ) -> DataFrame:
     """Append the stream to a Parquet table exactly once, and return the table."""
     writer = rows.writeStream.format("parquet").option("path", output.path(name)).partitionBy(*partition_by)
-    _run(writer, output, name, every)
+    _run({name: writer}, output, every)
     return output.spark.read.schema(rows.schema).parquet(output.path(name)).select(*rows.columns)
 
 
-def upsert_rows(rows: DataFrame, output: Output, name: str, keys: Sequence[str], every: str | None) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a keyed table, and return the table."""
+def append_batches(
+    rows: DataFrame, transform: Transform, output: Output, name: str, schema: str, every: str | None
+) -> DataFrame:
+    """Append `transform` of each batch to a table exactly once, and return the table: all its complete versions.
+
+    A batch can be counted, as a stream cannot, so a join in `transform` can split the keys that are hot just now.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        labelled = output.labelled(f"batch{batch_id}")
+        if labelled.holds(name):
+            # Reading the batch is what advances the stream's state.
+            batch.count()
+        else:
+            labelled.write(name, transform(materialize(batch)))
+
+    _run({name: rows.writeStream.foreachBatch(append)}, output, every)
+    return output.spark.read.schema(schema).parquet(*output.table(name).versions())
+
+
+def upsert_rows(
+    rows: DataFrame, output: Output, name: str, keys: Sequence[str], every: str | None, **feeders: DataStreamWriter
+) -> DataFrame:
+    """Upsert the changed rows of a streaming aggregate into a keyed table, and return the table.
+
+    `feeders` are streams that write what this one reads. They run first, or alongside if it keeps running.
+    """
     table = KeyedTable(output.table(name), keys, rows.schema.toNullable().toDDL())
-    on_updates(rows, output, name, table.upsert, every)
+    _run(feeders | {name: each_batch(rows, table.upsert)}, output, every)
     return table.read()
 
 
-def on_updates(
+def on_batches(
     rows: DataFrame, output: Output, name: str, apply: Callable[[DataFrame], None], every: str | None
 ) -> None:
-    """Hand each batch of an aggregate's changed rows to `apply`, which may get the same batch again after a stop."""
-    _run(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), output, name, every)
+    """Run `each_batch` with a checkpoint under this name."""
+    _run({name: each_batch(rows, apply)}, output, every)
+
+
+def each_batch(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """Hand each batch of new or changed rows to `apply`, which may get the same batch again after a stop."""
+    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
 
 
-def _run(writer: DataStreamWriter, output: Output, name: str, every: str | None) -> None:
-    writer = writer.option("checkpointLocation", output.path(f"checkpoints/{name}"))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_in_rocksdb(output.spark):
-        query = writer.start()
+def _run(writers: Mapping[str, DataStreamWriter], output: Output, every: str | None) -> None:
+    trigger, queries = {"processingTime": every} if every else {"availableNow": True}, []
     try:
-        query.awaitTermination()
+        for name, writer in writers.items():
+            writer = writer.option("checkpointLocation", output.path(f"checkpoints/{name}")).trigger(**trigger)
+            with _state_in_rocksdb(output.spark):
+                queries.append(writer.start())
+            if not every:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 @contextmanager

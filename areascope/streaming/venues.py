@@ -10,10 +10,11 @@ from areascope.operators.spatial import locate, pairs_within
 from areascope.plans.segments.labels import load_model
 from areascope.plans.venues.catalogue import VENUE_POINT
 from areascope.plans.venues.proximity import load_area_points
+from areascope.runtime import materialize
 from areascope.sinks.versioned import Output
 from areascope.sources.responses import SEARCH_RADIUS_M, parse_responses, usable
-from areascope.sources.tables import Tables
-from areascope.streaming.runner import FILES_PER_BATCH, append_rows, first_arrivals, upsert_rows
+from areascope.sources.tables import Tables, stream_files
+from areascope.streaming.runner import FILES_PER_BATCH, append_rows, each_batch, first_arrivals, upsert_rows
 
 
 def stream_response_ingest(
@@ -69,27 +70,27 @@ def stream_nearby_changes(
 ) -> DataFrame:
     """Track each month's upserts, and the different venues behind them, around every postal area.
 
-    A stream cannot count distinct values directly. So each upsert yields two facts, one naming the change and
-    one the venue; repeated facts are dropped, and what is left is counted by kind.
+    One stream joins each batch with the areas, splitting the places that are crowded in that batch, and appends
+    the pairs to a table. A second one counts them. It cannot count distinct values directly, so each pair yields
+    two facts, one naming the change and one the venue; repeated facts are dropped, including those of a batch
+    that was written twice, and what is left is counted by kind.
     """
-    tables, keys = Tables(spark, data_dir), ["postal_code", "month_start"]
+    tables, output, keys = Tables(spark, data_dir), Output(spark, output_dir), ["postal_code", "month_start"]
+    areas, folder = materialize(load_area_points(tables)), output.path("nearby_changes")
 
-    def upserts(changes: DataFrame) -> DataFrame:
+    def append_pairs(changes: DataFrame) -> None:
         month = utc_month(F.col("changed_at")).alias("month_start")
-        dated = changes.where(F.col("change_kind") == "upsert").select("change_id", "venue_id", month, *VENUE_POINT)
-        return locate(dated, *VENUE_POINT)
+        upserts = changes.where(F.col("change_kind") == "upsert").select("change_id", "venue_id", month, *VENUE_POINT)
+        nearby = pairs_within(areas, locate(upserts, *VENUE_POINT), radius_m, point_id="change_id")
+        nearby.select(*keys, "change_id", "venue_id").write.mode("append").parquet(folder)
 
-    nearby = pairs_within(
-        load_area_points(tables),
-        upserts(tables.stream("venue_changes", files_per_batch)),
-        radius_m,
-        point_id="change_id",
-        history=upserts(tables.read("venue_changes")),
-    )
-    facts = nearby.selectExpr(*keys, "stack(2, 'change', change_id, 'venue', venue_id) AS (kind, id)")
+    pairing = each_batch(tables.stream("venue_changes", files_per_batch), append_pairs)
+    schema = "postal_code bigint, month_start date, change_id bigint, venue_id bigint"
+    pairs = stream_files(spark, output.folder, "nearby_changes", schema, FILES_PER_BATCH)
+    facts = pairs.selectExpr(*keys, "stack(2, 'change', change_id, 'venue', venue_id) AS (kind, id)")
     months = first_arrivals(facts, *facts.columns).groupBy(*keys)
     monthly = months.agg(
         F.count_if(F.col("kind") == "change").alias("change_count"),
         F.count_if(F.col("kind") == "venue").alias("venue_count"),
     )
-    return upsert_rows(monthly, Output(spark, output_dir), "monthly_changes", keys, every)
+    return upsert_rows(monthly, output, "monthly_changes", keys, every, nearby_changes=pairing)

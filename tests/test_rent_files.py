@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from areascope.plans.rents import delivered, files
 from areascope.sinks.versioned import Output
@@ -92,3 +93,13 @@ def test_two_coordinate_rows_for_a_code_are_an_error(spark):
     pairs = spark.createDataFrame([(1, "A", 1.0)], ["postal_code", "district", "rent"])
     with pytest.raises(PySparkException, match="More than one row has the postal_code 1"):
         delivered.area_profiles(coordinates, pairs).collect()
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_hot_district_is_shared_among_tasks(spark):
+    district = "'Town' AS city", "'Centre' AS district"
+    pairs = spark.range(1_000_000).selectExpr(*district, "id AS postal_code", "id AS line_id")
+    rents = spark.range(3).selectExpr(*district, "10D AS rent", "id AS file_id", "'Centre' AS group_name")
+    priced = delivered.pair_rents(pairs, rents)
+    per_task = [count for _, count in priced.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3_000_000 and max(per_task) < 0.5 * sum(per_task)

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from areascope.operators import density, skew
 from areascope.operators.nearest import nearest_site
@@ -101,3 +102,13 @@ def test_chains_keep_to_their_kind(spark, monkeypatch):
     table = located(spark, points, "point").selectExpr("*", "point % 2 AS kind")
     chains = density.with_chains(table, "point", 50, "chain", by=["kind"])
     assert dict(rows(chains, "point", "chain")) == lowest_connected(range(len(points)), links)
+
+
+def test_a_cell_with_thousands_of_centres_is_shared_among_tasks(spark):
+    def crowd(count: int, name: str):
+        spots = spark.range(count).selectExpr(f"id AS {name}", "48 + id % 97 * 1e-6 AS latitude", "11D AS longitude")
+        return materialize(locate(spots))
+
+    pairs = pairs_within(crowd(3000, "centre"), crowd(40_000, "point"), 500, point_id="point")
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 * 40_000 and max(per_task) < 0.5 * sum(per_task)

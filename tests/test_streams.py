@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from areascope.sinks.keyed import KeyedTable
+from areascope.sinks.versioned import Output
+from areascope.sources.delimited import FILE_SERIES
 from areascope.streaming import rents, venues
 from tests.support import assert_same, body, day, defined, deliver, rows, stored
 
@@ -19,6 +21,11 @@ STREAMS = {
 }
 
 
+def current_rejects(spark, folder) -> list[tuple]:
+    table = KeyedTable(Output(spark, folder).table("rejected_file_lines"), FILE_SERIES)
+    return rows(table.read(), "file_id", "row_no", "reason")
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_order_batches_repeats_and_restarts_do_not_matter(spark, small_dir, tmp_path, job):
     streamed, *fixed = STREAMS[job]
@@ -29,9 +36,10 @@ def test_order_batches_repeats_and_restarts_do_not_matter(spark, small_dir, tmp_
     job(spark, data_dir, output, files_per_batch=1)
 
     # As if the stream had stopped after writing its last batch but before recording that.
-    (commits,) = output.glob("checkpoints/*/commits")
-    (commits / "1").unlink()
-    (commits / ".1.crc").unlink()
+    for commits in output.glob("checkpoints/*/commits"):
+        last = max(commits.glob("[0-9]*"))
+        last.unlink()
+        (commits / f".{last.name}.crc").unlink()
     for arrival in (third, first):
         deliver(tmp_path / "in", **{streamed: arrival})
     assert_same(job(spark, data_dir, output), defined(small_dir, job.__name__))
@@ -59,7 +67,7 @@ def test_editions_replace_each_other_even_across_a_failed_write(spark, tmp_path,
     upsert = KeyedTable.upsert
 
     def fail_on_file_rows(table, new, withdrawn=None):
-        if "file_kind" in new.columns:
+        if "line_id" in new.columns:
             raise OSError("storage is gone")
         upsert(table, new, withdrawn)
 
@@ -67,9 +75,24 @@ def test_editions_replace_each_other_even_across_a_failed_write(spark, tmp_path,
         patch.setattr(KeyedTable, "upsert", fail_on_file_rows)
         arrive(3, "rent", 3, "d,r\nA,12")
     assert arrive(4, "rent", 2, "d,r\nA,99\nB,99") == [(1, "A", 12.0)]
+    assert current_rejects(spark, tmp_path / "out") == [(1, 3, "bad_fields")]
     assert arrive(5, "bridge", 2, None) == []
-    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_file_lines" / "*"))
-    assert rows(rejected, "file_id", "row_no", "reason") == [(1, 3, "bad_fields")]
+    assert current_rejects(spark, tmp_path / "out") == []
+
+
+@pytest.mark.parametrize(("order", "files_per_batch"), [((0, 1, 2), 1), ((1, 0, 2), 1), ((0, 1, 2), 3)])
+def test_rejects_and_codes_in_two_cities_ignore_the_batching(spark, tmp_path, order, files_per_batch):
+    deliveries = [
+        [(1, "rent", "r", "Elsewhere", day(1), "d,r\nbad\nA,1"), (2, "bridge", "b", "Town", day(1), "d,c\nA,1")],
+        [(3, "rent", "r", "Town", day(2), "d,r\nA,10\nB,much")],
+        [(4, "rent", "s", "Port", day(1), "d,r\nC,20"), (5, "bridge", "c", "Port", day(1), "d,c\nC,1")],
+    ]
+    for number in order:
+        data_dir = deliver(tmp_path / "in", csv_files=deliveries[number])
+    current = rents.stream_rent_files(spark, data_dir, tmp_path / "out", files_per_batch=files_per_batch)
+    assert rows(current) == [(1, "A//C", 15.0)]
+    assert current_rejects(spark, tmp_path / "out") == [(3, 1, "bad_rent")]
+    assert not any((tmp_path / "out").glob("checkpoints/*/state"))
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):

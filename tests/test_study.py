@@ -14,6 +14,7 @@ from tests.support import assert_same, defined, deliver, responses, rows, stored
 
 COLORS = {0: "#ff0000", 1: "#8000ff", 2: "#00b5eb", 3: "#80ffb4", 4: "#ffb360", None: "#808080"}
 FROM_LABELS = {"segments", "cluster_mean_rent", "cluster_venue_counts", "cluster_summary", "cluster_members", "markers"}
+FROM_LABELS.add("cluster_descriptions")
 
 
 def test_all_outputs_agree_with_the_inputs_and_each_other(spark, medium_dir, tmp_path):
@@ -47,6 +48,8 @@ def test_all_outputs_agree_with_the_inputs_and_each_other(spark, medium_dir, tmp
     files = Path(output.table("markers").current()).glob("part-*")
     markers = [json.loads(line)["properties"] for file in files for line in file.read_text().splitlines()]
     assert {marker["postal_code"]: marker["cluster"] for marker in markers} == labels
+    assert rows(output.read("cluster_descriptions"), "cluster", "mean_rent") == [row[:2] for row in expected]
+    assert rows(output.read("map_views"), "city", "area_count") == rows(result.groupBy("city").count())
 
 
 def test_a_rerun_writes_only_what_is_missing_or_outdated(spark, small_dir, tmp_path, monkeypatch):
@@ -68,6 +71,8 @@ def test_a_rerun_writes_only_what_is_missing_or_outdated(spark, small_dir, tmp_p
     assert tables_written() == set()
     assert tables_written(k=2) == FROM_LABELS | {"centres"}
     assert rows(Output(spark, output).read("cluster_summary"), "cluster") == [(0,), (1,)]
+    assert tables_written(k=2, ranks=2) == FROM_LABELS
+    assert Output(spark, output).read("cluster_members").columns == ["postal_code", "venue_1st", "venue_2nd", "cluster"]
     deliver(tmp_path / "in", venue_responses=responses({10**9: ["Bar"]}))
     assert tables_written(k=2) == FROM_LABELS | {"centres", "nearby_venues", "area_mixes", "rejected_responses"}
 

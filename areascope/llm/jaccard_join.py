@@ -16,11 +16,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areascope.functions.values import constant
-from areascope.llm.columns import packed_row
+from areascope.llm.columns import WORD, packed_row
 from areascope.llm.parity_sketches import BANDS, SKETCH, Similarity, sketch_texts, spanning_links
 from areascope.llm.texts import map_texts
 from areascope.operators.components import connected_components
@@ -74,6 +74,9 @@ def _search(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[Data
 
     sets, copies = _distinct_sets(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
     members = materialize(_neighbourhoods(sets, similarity))
+    # The corpus is shuffled only here. Both rounds of comparisons read the few texts that have a neighbour.
+    texts = texts.where(F.col("text").rlike(WORD)).join(members, "doc_id", "left_semi")
+    texts = materialize(texts.distinct())
     components = _components(copies.union(_links(texts, _overlapping_blocks(members), similarity)))
     unsettled = materialize(_unsettled_block_pairs(members.where("blocks > 1"), components))
     if not unsettled.isEmpty():
@@ -103,7 +106,8 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     members = bands.select("doc_id", F.explode(F.array_distinct(needed)).alias("hub")).distinct()
     weights = sets.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
     members = materialize(members.join(weights, "doc_id"))
-    sizes = members.groupBy("hub").agg(F.count("*").alias("members"), _blocks_for(F.col("weight")).alias("blocks"))
+    blocks = F.ceil(F.sum("weight") / BYTES_PER_BLOCK)
+    sizes = members.groupBy("hub").agg(F.count("*").alias("members"), blocks.alias("blocks"))
     return _with_hubs(members, sizes.where("members > 1"))
 
 
@@ -135,10 +139,6 @@ def _unsettled_block_pairs(members: DataFrame, components: DataFrame) -> DataFra
     return paired.select("doc_id", "group", tile.alias("tile"))
 
 
-def _blocks_for(weight: Column) -> Column:
-    return F.ceil(F.sum(weight) / BYTES_PER_BLOCK)
-
-
 def _with_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
     return spread_join(members, materialize(hubs), ["hub"], spread_by="doc_id", size="members")
 
@@ -151,8 +151,8 @@ def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFr
         ends = np.array(list(spanning_links(held, tile["group"].to_numpy(), similarity)), np.int64).reshape(-1, 2)
         return pa.table({"src": ids[ends[:, 0]], "dst": ids[ends[:, 1]]})
 
-    placed = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(tiles, "doc_id").distinct()
-    return costly_groups(placed, "tile").applyInArrow(search_tile, "src bigint, dst bigint")
+    placed = costly_groups(texts.join(tiles, "doc_id"), "tile")
+    return materialize(placed.applyInArrow(search_tile, "src bigint, dst bigint"))
 
 
 def _components(links: DataFrame) -> DataFrame:

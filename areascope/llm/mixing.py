@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascope.functions.values import constant
-from areascope.llm.columns import fixed_size_key, packed_row
+from areascope.llm.columns import WORD, fixed_size_key, packed_row
 from areascope.operators.ranking import with_positions
 from areascope.operators.skew import spread_join
 from areascope.runtime import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
 # A source's rate takes under 100 bytes. With more sources than this, documents are shuffled to their rates.
 MAX_BROADCAST_SOURCES = 200_000
 _UNIFORM_BITS = 53

@@ -68,7 +68,8 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFra
         rows = (materialize(searched) if number else searched).withColumn("text", F.col("row.text"))
         search = partial(_ShardSearch, docs.sparkSession.sparkContext.broadcast(block), window)
         rows = rows.withColumn("found", map_texts(search, f"n_words bigint, matches {_MATCHES}", SHARD_BYTES))
-        searched = rows.select("row", "found.n_words", F.sort_array(F.concat("matches", "found.matches")).alias("matches"))
+        matches = F.sort_array(F.concat("matches", "found.matches"))
+        searched = rows.select("row", "found.n_words", matches.alias("matches"))
     return searched
 
 

@@ -74,7 +74,7 @@ def _search(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[Data
 
     sets, copies = _distinct_sets(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
     members = materialize(_neighbourhoods(sets, similarity))
-    # The corpus is shuffled only here. Both rounds of comparisons read the few texts that have a neighbour.
+    # The corpus is shuffled only here. Both searches below read the few texts that have a neighbour.
     texts = texts.where(F.col("text").rlike(WORD)).join(members, "doc_id", "left_semi")
     texts = materialize(texts.distinct())
     components = _components(copies.union(_links(texts, _overlapping_blocks(members), similarity)))
@@ -94,14 +94,15 @@ def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each `hub`, and the number of `blocks` that they fill. Any two similar sets have a hub in common."""
+    """The members of each `hub`, and the number of `blocks` that they fill. Any two similar sets share a hub."""
     postings = sets.select("doc_id", F.explode("keys").alias("key"))
     counted = postings.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("hub"))
     shared = materialize(counted.where("holders > 1"))
     held = spread_join(postings, shared, ["key"], spread_by="doc_id", size="holders")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "key", "hub")))["hub"]
-    bands = held.groupBy("doc_id", F.pmod("key", F.lit(BANDS)).cast("int").alias("band")).agg(rarest_first.alias("hubs"))
-    spare = constant([similarity.spare_keys(band) for band in range(BANDS)], "array<bigint>")[F.col("band")]
+    band = F.pmod("key", F.lit(BANDS)).cast("int").alias("band")
+    bands = held.groupBy("doc_id", band).agg(rarest_first.alias("hubs"))
+    spare = constant(list(map(similarity.spare_keys, range(BANDS))), "array<bigint>")[F.col("band")]
     needed = F.slice("hubs", 1, F.greatest(F.size("hubs") - spare, F.lit(0)).cast("int"))
     members = bands.select("doc_id", F.explode(F.array_distinct(needed)).alias("hub")).distinct()
     weights = sets.groupBy("doc_id").agg(F.sum("weight").alias("weight"))

@@ -29,7 +29,9 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
 
-def fit_dictionaries(labelled: DataFrame, excerpts_per_language: int = 400, excerpt_chars: int = 320) -> dict[str, bytes]:
+def fit_dictionaries(
+    labelled: DataFrame, excerpts_per_language: int = 400, excerpt_chars: int = 320
+) -> dict[str, bytes]:
     """A dictionary for each `lang`, from a sample of at most `excerpts_per_language` of its texts.
 
     The sample is drawn by a hash of the text, and an excerpt is the middle of a text. Rows with a null language,

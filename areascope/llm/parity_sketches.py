@@ -126,9 +126,9 @@ class _ShingleSets:
         self._bounds = bounds_of(self._sizes)
         self._held = np.zeros(self._shingles.max() + 1, bool)
         bits = 64 * (_BITS_PER_SHINGLE * len(self._shingles) // len(texts) // 64 + 1)
-        cells = owners_of(self._sizes) * bits + (_mixed(self._shingles.view(np.uint64)) % np.uint64(bits)).view(np.int64)
+        cells = (_mixed(self._shingles.view(np.uint64)) % np.uint64(bits)).view(np.int64)
         parities = np.zeros(len(texts) * bits, np.uint8)
-        np.add.at(parities, cells, np.uint8(1))
+        np.add.at(parities, owners_of(self._sizes) * bits + cells, np.uint8(1))
         self._sketches = np.packbits(parities & 1).view(np.uint64).reshape(len(texts), -1)
 
     def similar_to(self, text: int, others: np.ndarray) -> np.ndarray:

@@ -49,8 +49,11 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.6, max_exampl
             classifier.probability(candidate["features"]).alias("probability"),
         )
 
+    def is_listed(span: Column) -> Column:
+        return span["is_base"] | (span["probability"] >= min_probability)
+
     valid = F.filter("candidates", lambda candidate: candidate["votes"][LABELERS.index("validity")] >= 0)
-    spans = F.filter(F.transform(valid, classified), lambda span: span["is_base"] | (span["probability"] >= min_probability))
+    spans = F.filter(F.transform(valid, classified), is_listed)
     return PersonalData(scanned.select("doc_id", spans.alias("spans")), dict(zip(LABELERS, labels.reliabilities)))
 
 

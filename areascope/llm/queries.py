@@ -128,7 +128,8 @@ def _span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
 
 
 def _count(array: Column | str) -> Column:

@@ -25,9 +25,11 @@ class Detector:
     min_length: int = 0
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 # What these find is always reported.
 BASE_DETECTORS = (
-    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Detector("assign", _ASSIGNMENT, group=2, min_length=12),
     Detector("access", r"AKIA[A-Z0-9]{14,}"),
     Detector("hex", r"[0-9a-f]{16,}"),
 )
@@ -86,7 +88,8 @@ def ownership(candidates: DataFrame) -> DataFrame:
     by_repository = candidates.groupBy("digest", "owner", "repository").agg(F.count("*").alias("finds"))
     finds = F.sum("finds").alias("finds")
     by_owner = by_repository.groupBy("digest", "owner").agg(finds, F.count("*").alias("repositories"))
-    return by_owner.groupBy("digest").agg(finds, F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    holders = F.count("*").alias("owners"), F.sum("repositories").alias("repositories")
+    return by_owner.groupBy("digest").agg(finds, *holders)
 
 
 def _candidates(detector: Detector) -> Column:

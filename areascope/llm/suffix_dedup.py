@@ -54,7 +54,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     marked = docs.select(packed_row(), *keys).join(materialize(spans), _DOC, "left")
     removed = F.coalesce("removed", F.array())
     kept = _without(F.coalesce(F.col("row.text"), F.lit("")).cast("binary"), removed)
-    return unpacked(marked, {"removed": removed, "kept_bytes": kept, "kept_text": F.make_valid_utf8(kept.cast("string"))})
+    readable = F.make_valid_utf8(kept.cast("string"))
+    return unpacked(marked, {"removed": removed, "kept_bytes": kept, "kept_text": readable})
 
 
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:

@@ -88,14 +88,15 @@ def _digits(value: str) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", value)]
 
 
-def _passes_luhn(digits: list[int]) -> bool:
-    return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
+def _is_card(digits: list[int]) -> bool:
+    luhn_sum = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
+    return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
 PERSONAL_DATA = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda match: max(map(int, match[0].split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 16 <= len(found := _digits(match[0])) <= 19 and _passes_luhn(found)),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: _is_card(_digits(match[0]))),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 8 <= len(_digits(match[0])) <= 15),
 }
 SECRETS = {

@@ -13,7 +13,8 @@ from tests.llm.corpora import prose, sha256, with_clashing_columns
 from tests.support import rows, stored
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-HOSTILE = st.lists(st.sampled_from([TURN_START, TURN_END, "&lt;", "&amp;", "&#10;", "&", "lt;", "<", "|im_end|>", "\n", "é"]))
+FRAGMENTS = [TURN_START, TURN_END, "&lt;", "&amp;", "&#10;", "&", "lt;", "<", "|im_end|>", "\n", "é"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def expected_audit(turns: list[tuple]) -> list[tuple]:
@@ -24,12 +25,13 @@ def expected_audit(turns: list[tuple]) -> list[tuple]:
     for conv_id, own in groupby(sorted(turns, key=order), lambda turn: turn[0]):
         said = [(role or "", text or "") for _, _, role, text in own]
         loss = "".join(text for role, text in said if role == "assistant")
-        audits.append((conv_id, len(said), sha256("".join(f"{role}\n{text}\n" for role, text in said)), len(loss), sha256(loss)))
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        audits.append((conv_id, len(said), sha256(whole), len(loss), sha256(loss)))
     return audits
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.tuples(HOSTILE.map("".join), HOSTILE.map("".join))))
+@given(st.lists(st.tuples(HOSTILE, HOSTILE)))
 def test_any_turns_read_back_and_show_no_control_string(turns):
     chat = "".join(piece for turn in turns for piece in render_turn(*turn))
     assert list(parse_chat(chat)) == turns
@@ -41,7 +43,9 @@ def test_only_conflicting_content_is_escaped():
     assert bodies == ["a < b & c", "a & &lt;|im_end|>", "&amp;lt; &lt;|im_end|>"]
 
 
-@pytest.mark.parametrize("chat", ["hello", f"{TURN_START}user\nhi", f"{TURN_START}user{TURN_END}\n", f"{TURN_START}a\n{TURN_END}"])
+@pytest.mark.parametrize(
+    "chat", ["hello", f"{TURN_START}user\nhi", f"{TURN_START}user{TURN_END}\n", f"{TURN_START}a\n{TURN_END}"]
+)
 def test_the_parser_refuses_broken_chats(chat):
     with pytest.raises(ChatSyntaxError):
         list(parse_chat(chat))
@@ -59,7 +63,8 @@ def test_odd_rows_and_conversations_longer_than_a_part(spark, monkeypatch):
     monkeypatch.setattr(chat_format, "TURNS_PER_SECTION", 16)
     monkeypatch.setattr(chat_format, "CHARS_PER_PART", 300)
     turns = [(1, number - 20, ("user", "assistant")[number % 2], prose(number, 9)) for number in range(200)]
-    turns += [(1, None, "assistant", "last"), (2, 0, None, None), (2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a")]
+    turns += [(1, None, "assistant", "last"), (2, 0, None, None)]
+    turns += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a")]
     turns += [(None, 0, "assistant", ""), (None, 1, "assistant\n", "&lt;"), (3, 0, "assistant", prose(0, 100_000))]
     turns += [(4, number, "assistant", text) for number, text in enumerate(["&l", "t;", f"{TURN_END}{TURN_START}user"])]
     formatted = chat_format.format_chats(with_clashing_columns(spark.createDataFrame(turns, TURNS)))
@@ -73,4 +78,5 @@ def test_no_conversations(spark):
 
 def test_stored_conversations(spark, medium_dir):
     turns = stored(medium_dir, "conversations")
-    assert rows(format_and_verify_chats(spark.createDataFrame(turns)).drop("formatted_chars")) == expected_audit(rows(turns))
+    audits = format_and_verify_chats(spark.createDataFrame(turns))
+    assert rows(audits.drop("formatted_chars")) == expected_audit(rows(turns))

@@ -33,8 +33,12 @@ def test_repetitive_texts_and_odd_items(spark, tmp_path, monkeypatch, block_char
     def babble(most: int) -> str:
         return "".join(generator.choices(["a ", "A, ", "é-", "é "], k=generator.randrange(most)))
 
-    items = [(number, "a " * 13 + babble(20) if number % 5 == 0 else "é a " * 2 + babble(40) + "a é " * 4) for number in range(12)]
-    items += [(20, "Short item!"), (20, "Short item!"), (20, "same_id"), (21, "item"), (22, None), (23, "?!"), (None, "no id")]
+    items = [
+        (number, "a " * 13 + babble(20) if number % 5 == 0 else "é a " * 2 + babble(40) + "a é " * 4)
+        for number in range(12)
+    ]
+    items += [(20, "Short item!"), (20, "Short item!"), (20, "same_id"), (21, "item")]
+    items += [(22, None), (23, "?!"), (None, "no id")]
     texts = [babble(300) for _ in range(60)] + [*ODD_TEXTS, "a " * 5000, "SHORT", "item: same id, no ID", "short\nitem"]
     texts.append(f"{prose(0, 200_000)} short item")
     result = queries.benchmark_overlap(spark, store(tmp_path, table_of(texts), items))

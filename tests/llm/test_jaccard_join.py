@@ -66,7 +66,8 @@ def test_very_long_texts_are_compared_whole(spark):
 
 def test_one_row_of_each_group_stays(spark):
     first, second = prose(1, 200), prose(2, 200)
-    docs = [(7, first), (3, edited(first, 0, 1)), (5, second), (5, second), (8, None), (9, ""), (None, first), (None, first)]
+    docs = [(7, first), (3, edited(first, 0, 1)), (5, second), (5, second), (8, None), (9, "")]
+    docs += [(None, first)] * 2
     ids, texts = zip(*docs)
     kept = jaccard_join.drop_near_duplicates(corpus(spark, texts, doc_id=ids))
     assert rows(kept, "doc_id", "text") == [docs[number] for number in (1, 2, 4, 5, 6, 7)]
@@ -74,7 +75,8 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_rows_that_share_an_id_are_one_document(spark):
     first, second = prose(1, 30), prose(2, 40)
-    groups = jaccard_join.similar_groups(corpus(spark, [first, first, second, second, first], doc_id=[1, 2, 2, 3, None]))
+    docs = corpus(spark, [first, first, second, second, first], doc_id=[1, 2, 2, 3, None])
+    groups = jaccard_join.similar_groups(docs)
     assert rows(groups) == [(1, 26, 1), (2, 26, 1), (2, 36, 1), (3, 36, 1), (None, 26, None)]
 
 

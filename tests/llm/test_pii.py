@@ -45,7 +45,8 @@ def test_the_classifier_adds_supported_spans_and_leaves_lookalikes(spark):
         ("born on ", "12.03.1984", "birth_date"),
         ("lives at ", "12 Quorin Street", "address"),
     ]
-    lookalikes = ["the Apache License", "order 123 456 7890", "on 2020-01-05", "4111 1111 1111 1112", "GB00 WEST 1234 5698 7654 32"]
+    lookalikes = ["the Apache License", "order 123 456 7890", "on 2020-01-05"]
+    lookalikes += ["4111 1111 1111 1112", "GB00 WEST 1234 5698 7654 32"]
     lookalikes += [f"and {prose(number, 2).title()}" for number in range(200)]
     planted = [f"{cue}{value}" for cue, value, _ in personal] * 3 + lookalikes
     texts = [f"{prose(number, 20)} {text} {prose(-number, 20)}" for number, text in enumerate(planted)]
@@ -57,7 +58,8 @@ def test_the_classifier_adds_supported_spans_and_leaves_lookalikes(spark):
 def test_reliabilities_and_classifier_are_learned_without_true_labels(spark):
     generator, reliabilities = np.random.default_rng(0), np.array([0.95, 0.8, 0.7, 0.55])
     truth = generator.choice([-1, 1], 6000)
-    votes = truth[:, None] * np.where(generator.random((6000, 4)) < reliabilities, 1, -1) * (generator.random((6000, 4)) < 0.7)
+    votes = truth[:, None] * np.where(generator.random((6000, 4)) < reliabilities, 1, -1)
+    votes *= generator.random((6000, 4)) < 0.7
     hints = 2 * generator.integers(20, size=6000) + (truth > 0)
     table = spark.createDataFrame(zip(votes.tolist(), hints.tolist()), "votes array<int>, hint int")
     table = table.withColumn("features", hashed_features([F.col("hint")]))

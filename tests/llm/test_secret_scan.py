@@ -24,7 +24,8 @@ def listed(docs, **settings):
 
 def test_base_spans_in_tangled_and_very_long_text(spark, tmp_path):
     generator = random.Random(0)
-    pieces = ["token", "API_KEY", "apikey", "Passwd", "ſecret", "=", ":", " ", '"', "AKIA", "A1B2C3D", "0123abcd", "f", "😀"]
+    pieces = ["token", "API_KEY", "apikey", "Passwd", "ſecret", "=", ":", " ", '"']
+    pieces += ["AKIA", "A1B2C3D", "0123abcd", "f", "😀"]
     texts = ["".join(generator.choices(pieces, k=generator.randrange(60))) for _ in range(500)]
     texts += [*ODD_TEXTS, "token=token: abcdefghijklmnop", "a" * 300_000, "aB3" * 100_000, "eyJ-" * 50_000]
     texts.append("0123456789abcdef " * 5000)

@@ -3,15 +3,15 @@
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areascope.functions.text import literal_replacement
 from areascope.functions.values import constant, once
 from areascope.runtime import collect_bounded
 
-# Every row passes through all the shared rules, so they are part of the plan and their number is checked.
-MAX_SHARED_RULES = 100_000
+# Every row passes through all the shared rules and all those of its file, so the number of each is checked.
+MAX_RULES = 100_000
 # Up to this many become nested expressions, whose patterns are compiled once per task.
 MAX_INLINED_RULES = 64
 
@@ -38,7 +38,7 @@ class RuleBook:
             return acting.select("applies_to", "file_id", rule.alias("rule"))
 
         shared = valid(name_rules.where(F.col("file_id").isNull()))
-        self._shared = collect_bounded(shared, MAX_SHARED_RULES, "rules without a file")
+        self._shared = collect_bounded(shared, MAX_RULES, "rules without a file")
         self._per_file = valid(name_rules.where(F.col("file_id").isNotNull()))
 
     def rewrite(self, text: Column, applies_to: str) -> Column:
@@ -72,7 +72,10 @@ class RuleBook:
             in_turn = F.aggregate(own, self.rewrite(F.col(column), applies_to), step)
             rewritten = F.when(F.get(own, 0)["rule_id"] < shared[-1]["rule_id"], rewritten).otherwise(in_turn)
 
-        of_sort = self._per_file.where(F.col("applies_to") == applies_to)
+        own_count = F.count("*").over(Window.partitionBy("file_id"))
+        failure = F.raise_error(F.concat(F.lit(f"There are more than {MAX_RULES:,} rules for the file "), "file_id"))
+        of_sort = self._per_file.where(F.col("applies_to") == applies_to).withColumn("_count", own_count)
+        of_sort = of_sort.where(F.when(F.col("_count") <= MAX_RULES, True).otherwise(failure))
         per_file = of_sort.groupBy("file_id").agg(F.sort_array(F.collect_list("rule")).alias("_own"))
         # Fresh from a shuffle of its own, this side lets adaptive execution split the lines of a very long file.
         joined = lines.join(per_file.hint("rebalance"), "file_id", "left")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from areascope.operators import rules as rules_module
@@ -51,7 +52,7 @@ def test_ranges_include_both_ends_and_feed_later_rules(spark):
 
 
 def test_too_many_shared_rules_fail_and_are_not_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(rules_module, "MAX_SHARED_RULES", 1)
+    monkeypatch.setattr(rules_module, "MAX_RULES", 1)
     with pytest.raises(ValueError, match="more than 1 rules"):
         book(spark, (None, "a", "b"), (None, "b", "c"))
 
@@ -81,3 +82,11 @@ def test_audit_names_each_way_in_which_a_rule_lapses(spark, tmp_path):
     listed = [(number, *rule) for number, rule in enumerate(cases.values())]
     audit = name_rule_audit(spark, deliver(tmp_path, csv_files=editions, name_rules=listed))
     assert rows(audit, "rule_id", "status") == list(enumerate(cases))
+
+
+def test_too_many_rules_for_one_file_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(rules_module, "MAX_RULES", 2)
+    listed = spark.createDataFrame([(n, "bridge", 7, "a", "b", None, None) for n in range(3)], SCHEMAS["name_rules"])
+    lines = spark.createDataFrame([(7, "a")], "file_id bigint, district string")
+    with pytest.raises(PySparkException, match="more than 2 rules for the file 7"):
+        RuleBook(listed).rewrite_lines(lines, "district", "bridge").collect()

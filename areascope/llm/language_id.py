@@ -22,7 +22,7 @@ from areascope.runtime import collect_bounded
 UNDETERMINED = "und"
 # Bounds what is collected and broadcast: about 130 kB for each language, with the default sample.
 MAX_LANGUAGES = 1000
-PIECE_BYTES = 2048
+PIECE_BYTES = 256
 COMPRESSION_LEVEL = 5
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
@@ -55,8 +55,8 @@ def fit_dictionaries(
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """`docs` with the language `lang_pred` whose dictionary encodes the text in the fewest bytes.
 
-    The `score`, from 0 to 1, is the margin: the share of bytes saved against the next best encoding, with another
-    dictionary or none. Under `min_margin` the text is `rejected`, though it keeps its best guess.
+    The `score`, from 0 to 1, is the margin: the share of bytes saved against the next best dictionary, or against
+    none if there is only one. Under `min_margin` the text is `rejected`, though it keeps its best guess.
 
     A text that is null or has no letter is `und` with score 0 and is rejected, as is every text if there are no
     dictionaries. Only the text is read, so ids may be null or repeated. Other columns pass through, unless they
@@ -79,7 +79,8 @@ class _Classifier:
     def __init__(self, dictionaries: Broadcast):
         self._languages = list(dictionaries.value)
         self._compressors = [_compressor(content) for content in dictionaries.value.values()]
-        self._unaided = _compressor(b"")
+        if len(self._languages) == 1:
+            self._compressors.append(_compressor(b""))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._classify(text) for text in texts.to_pylist()], _PREDICTION)
@@ -89,8 +90,8 @@ class _Classifier:
             return UNDETERMINED, 0.0
         data = _normalised(text)
         pieces = [data[start : start + PIECE_BYTES] for start in range(0, len(data), PIECE_BYTES)]
-        sizes = [sum(map(len, map(encoder.compress, pieces))) for encoder in (*self._compressors, self._unaided)]
-        best = sizes.index(min(sizes[:-1]))
+        sizes = [sum(map(len, map(encoder.compress, pieces))) for encoder in self._compressors]
+        best = sizes.index(min(sizes[: len(self._languages)]))
         smallest = sizes.pop(best)
         return self._languages[best], max(1 - smallest / min(sizes), 0.0)
 

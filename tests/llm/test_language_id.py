@@ -35,6 +35,13 @@ def test_unclear_texts_are_rejected(spark, dictionaries):
     assert rows(keep_identified(docs, dictionaries)) == [(0, texts[0], "aa", "web")]
 
 
+def test_short_texts_in_a_known_language_are_kept(spark, dictionaries):
+    languages = [*SYLLABLES] * 50
+    docs = corpus(spark, [prose(-number, 15, language) for number, language in enumerate(languages, 1)])
+    judged = rows(identify_language(docs, dictionaries), "doc_id", "lang_pred", "rejected")
+    assert judged == [(number, language, False) for number, language in enumerate(languages)]
+
+
 def test_the_whole_of_a_long_text_counts(spark, dictionaries):
     text = f"{prose(0, 20_000, 'aa')} {prose(0, 150_000, 'bb')}"
     assert rows(identify_language(corpus(spark, [text]), dictionaries), "lang_pred", "rejected") == [("bb", False)]

@@ -1,6 +1,7 @@
 """Turning texts into token ids with a tokenizer of the `tokenizers` library."""
 
 import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -11,10 +12,10 @@ from tokenizers import Tokenizer
 from areascope.llm.arrays import bounds_of
 from areascope.llm.words import Words
 
-# A worker forgets the words that it has encoded when they take more than this.
+# A worker forgets half the words that it has encoded when they take more than this.
 CACHE_BYTES = 48 << 20
 # Every kind of ASCII white space, between the things that tokenizers treat specially.
-_PROBE = " It's 12  o'clock,\tÉmile\n\n \u0301said .\r\n( ok\v)\f'll New York "
+_PROBE = " It's 12  o'clock,\tÉmile\n\n \u0301said .\r\n( ok\v)\f'll New York. McCOY's, A.B. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,30 +29,38 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids of whole texts, without added special tokens, each followed by `end_id`.
 
-    If the tokenizer cuts at white space and drops it, each distinct word is encoded only once.
+    Some tokenizers ignore case, drop white space and cut off punctuation. If a probe shows this one to be such,
+    texts are taken apart in that way first, and each distinct word is encoded only once.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int):
         self._tokenizer, self._end_id = Tokenizer.from_file(tokenizer_path), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = self._encode([_PROBE]).values == self._encode(_PROBE.split()).values
-        self._forget()
+        self._words, self._word_ids = pa.array([], pa.large_string()), self._encode([])
+        probes = [_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
+        self.by_word = self._encode(probes) == _by_parts(pa.array(probes), self._encode_punctuated)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self.by_word:
-            words = Words.of(texts)
-            pieces = self._encode_words(words.vocabulary).take(words.codes)
-            bounds = pieces.offsets.to_numpy()[words.bounds]
-        else:
-            pieces = self._encode(texts.to_pylist())
-            bounds = pieces.offsets.to_numpy()
-        ended = np.insert(pieces.values.to_numpy(), bounds[1:], self._end_id)
+        ids = _by_parts(texts, self._encode_punctuated) if self.by_word else self._encode(texts.to_pylist())
+        bounds = ids.offsets.to_numpy()
+        ended = np.insert(ids.values.to_numpy(), bounds[1:], self._end_id)
         return pa.ListArray.from_arrays(bounds + np.arange(len(bounds), dtype=np.int32), ended)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+    def _encode_punctuated(self, words: pa.Array) -> pa.ListArray:
+        stems = pc.ascii_rtrim(words, ".,")
+        marks = pc.utf8_slice_codeunits(words, -1)
+        is_plain = pc.utf8_is_alpha(stems)
+        has_mark = pc.equal(pc.binary_length(words), pc.add(pc.binary_length(stems), 1))
+        can_part = pc.and_(has_mark, pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
+        parted = pc.if_else(can_part, pc.binary_join_element_wise(stems, marks, pa.scalar(" ", words.type)), words)
+        return _by_parts(pc.if_else(is_plain, pc.ascii_lower(parted), parted), self._encode_cached)
+
+    def _encode_cached(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > CACHE_BYTES:
-            self._forget()
+            # The words that came first are mostly the common ones.
+            half = len(self._words) // 2
+            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
         # Probing the few words at hand with the many known ones keeps the hash table small.
         wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         slots = np.full(len(words), -1)
@@ -67,5 +76,9 @@ class TextEncoder:
         bounds = bounds_of(np.fromiter(map(len, encoded), np.int64)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, np.fromiter(chain.from_iterable(encoded), np.int32))
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_string()), self._encode([])
+
+def _by_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of texts, put together from those of their distinct parts between white space."""
+    words = Words.of(texts)
+    parts = encode(words.vocabulary).take(words.codes)
+    return pa.ListArray.from_arrays(parts.offsets.to_numpy()[words.bounds], parts.values)

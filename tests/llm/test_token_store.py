@@ -1,7 +1,9 @@
+import random
 import struct
 import zlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pyarrow.orc as orc
 import pytest
 from pyspark.errors import AnalysisException
@@ -36,6 +38,14 @@ def test_round_trip_in_order_of_id(spark, tmp_path, monkeypatch, name):
     assert [row for file in files for row in orc.read_table(file)["ids"].to_pylist()] == ids
 
 
+def test_taking_texts_apart_changes_no_id():
+    generator = random.Random(0)
+    pieces = [*".,.,!'  \n\x85\xa0\u0301\u0307", *"aIsSTÉΣİß7中", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
+    texts = ["".join(generator.choices(pieces, k=generator.randrange(12))) for _ in range(20_000)]
+    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER), 2)
+    assert encoder(pa.array(texts)).to_pylist() == encoded(WORD_TOKENIZER, texts, 2)
+
+
 def test_words_are_cached_only_where_white_space_is_dropped():
     assert [TextEncoder(tokenizer_file(name), 2).by_word for name in (WORD_TOKENIZER, BYTE_TOKENIZER)] == [True, False]
 
@@ -56,7 +66,8 @@ def test_row_indexes_and_bloom_filters_spare_reading(spark, tmp_path):
     def rows_scanned(doc_id: int) -> int:
         lookup = spark.read.orc(str(tmp_path / "tokens")).where(f"doc_id = {doc_id}")
         lookup.collect()
-        return lookup._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     # An odd id lies within a row group's range, so only the Bloom filter can rule it out.
     assert (rows_scanned(10_000), rows_scanned(10_001)) == (1000, 0)

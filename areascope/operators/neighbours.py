@@ -125,26 +125,34 @@ def _search_across_blocks(members: DataFrame, count: int) -> DataFrame:
     at_home = materialize(_search_blocks(members, block, count))
     bounds = at_home.groupBy("id").agg(F.when(F.count("*") == count, F.max("distance") + 2 / _TICKS).alias("bound"))
     queries = members.drop("bound").join(bounds, "id", "left").fillna(math.inf, ["bound"])
+    return at_home.unionByName(_search_other_blocks(queries, members, count))
 
+
+def _search_other_blocks(queries: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """A block's queries meet the boxes of one slab at a time, and its members the visitors from one slab."""
+    block, width = ["group", "block"], BLOCKS_PER_SLAB
     boxes = materialize(_bounding_boxes(members))
-    extents = boxes.groupBy("group").agg(F.min("block").alias("first"), F.max("block").alias("last"))
-    extents = materialize(extents.withColumn("size", (F.col("last") - F.col("first") + 1) * EXACT_BLOCK))
+    ends = F.min("block").alias("first"), F.max("block").alias("last")
+    extents = materialize(boxes.groupBy("group").agg(*ends, (F.count("*") * EXACT_BLOCK).alias("size")))
 
     def for_each_slab(rows: DataFrame) -> DataFrame:
-        slabs = F.expr(f"explode(sequence(first div {BLOCKS_PER_SLAB}, last div {BLOCKS_PER_SLAB}))")
-        return spread_join(rows, extents, ["group"], spread_by="block", size="size").withColumn("slab", slabs)
-
-    # Each block's queries meet the boxes of one slab at a time, and each block the visitors from one slab.
-    sources = f"sequence(greatest(slab * {BLOCKS_PER_SLAB}, first), least((slab + 1) * {BLOCKS_PER_SLAB} - 1, last))"
-    away = for_each_slab(boxes).repartition(shuffle_partitions(members.sparkSession), *block, "slab").selectExpr(
-        "group AS owner", f"explode({sources}) AS source", "block AS target", "price", "categories", "limits"
+        placed = spread_join(rows, extents, ["group"], spread_by="block", size="size")
+        slabs = F.expr(f"explode(sequence(first div {width}, last div {width}))")
+        return placed.withColumn("own_slab", F.expr(f"block div {width}")).withColumn("slab", slabs)
+
+    blocks_of_slab = f"sequence(greatest(slab * {width}, first), least((slab + 1) * {width} - 1, last))"
+    offered = (
+        for_each_slab(boxes)
+        .repartition(shuffle_partitions(boxes.sparkSession), *block, "slab")
+        .withColumnsRenamed({"group": "owner", "block": "target"})
+        .withColumn("source", F.explode(F.expr(blocks_of_slab)))
+        .where("source != target")
     )
-    away = away.where("source != target").withColumn("targets", F.expr(f"target div {BLOCKS_PER_SLAB}"))
-    asking = for_each_slab(queries).selectExpr(*queries.columns, "slab", f"block div {BLOCKS_PER_SLAB} AS origin")
-    routing = costly_groups(asking, *block, "slab").cogroup(costly_groups(away, "owner", "source", "targets"))
-    visitors = routing.applyInArrow(_route, asking.schema.toNullable())
-    meetings = costly_groups(visitors, *block, "origin").cogroup(costly_groups(for_each_slab(members), *block, "slab"))
-    return at_home.unionByName(meetings.applyInArrow(lambda guests, hosts: _search(guests, hosts, count), _MATCHES))
+    asking = for_each_slab(queries).select(*queries.columns, "own_slab", "slab")
+    routing = costly_groups(asking, *block, "slab").cogroup(costly_groups(offered, "owner", "source", "own_slab"))
+    visitors = costly_groups(routing.applyInArrow(_route, asking.schema.toNullable()), *block, "own_slab")
+    meetings = visitors.cogroup(costly_groups(for_each_slab(members), *block, "slab"))
+    return meetings.applyInArrow(lambda guests, hosts: _search(guests, hosts, count), _MATCHES)
 
 
 def _bounding_boxes(members: DataFrame) -> DataFrame:

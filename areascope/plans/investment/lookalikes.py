@@ -11,25 +11,36 @@ from areascope.runtime import materialize
 from areascope.sources.tables import Tables
 
 
-def similar_areas(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+def similar_areas(
+    spark: SparkSession, data_dir: str, *, count: int = 5, area_mixes: DataFrame | None = None
+) -> DataFrame:
     """For each area, find exactly the `count` areas of its city with the most similar venue mix."""
-    return nearest_mixes(materialize(load_city_mixes(Tables(spark, data_dir))), "postal_code", "city", count)
+    mixes = load_city_mixes(Tables(spark, data_dir), stored=area_mixes)
+    return nearest_mixes(materialize(mixes), "postal_code", "city", count)
 
 
 def approx_similar_areas(
-    spark: SparkSession, data_dir: str, *, count: int = 5, min_orderings: int = MIN_ORDERINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 5,
+    min_orderings: int = MIN_ORDERINGS,
+    area_mixes: DataFrame | None = None,
 ) -> DataFrame:
     """For each area, find `count` areas in any city with nearly the most similar mix, in near-linear time.
 
     Raising `min_orderings` finds more of the true nearest, at a proportional cost.
     """
-    return approximate_nearest_mixes(load_mixes(Tables(spark, data_dir)), "postal_code", count, min_orderings)
+    mixes = load_mixes(Tables(spark, data_dir), stored=area_mixes)
+    return approximate_nearest_mixes(mixes, "postal_code", count, min_orderings)
 
 
-def cheaper_lookalike(spark: SparkSession, data_dir: str, *, max_rent_ratio: float = 0.9) -> DataFrame:
+def cheaper_lookalike(
+    spark: SparkSession, data_dir: str, *, max_rent_ratio: float = 0.9, area_mixes: DataFrame | None = None
+) -> DataFrame:
     """For each area, find the most similar one in its city whose rent is at most `max_rent_ratio` of its own."""
     tables = Tables(spark, data_dir)
-    areas = materialize(load_city_mixes(tables).join(load_area_rents(tables), "postal_code"))
+    areas = materialize(load_city_mixes(tables, stored=area_mixes).join(load_area_rents(tables), "postal_code"))
     budget = F.col("rent") * max_rent_ratio + RENT_TOLERANCE
     matches = materialize(nearest_mixes(areas, "postal_code", "city", 1, price=F.col("rent"), budget=budget))
     rents = areas.select("postal_code", "rent")

@@ -22,10 +22,16 @@ SEED = 0
 
 
 def kmeans_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = SEGMENTS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = SEGMENTS,
+    seed: int = SEED,
+    area_mixes: DataFrame | None = None,
 ) -> DataFrame:
     """Fit and save a model of the areas' venue mixes. Returns its weights with each cluster's number of areas."""
-    mixes = materialize(load_mixes(Tables(spark, data_dir)).select(*VECTOR))
+    mixes = materialize(load_mixes(Tables(spark, data_dir), stored=area_mixes).select(*VECTOR))
     centres = kmeans.fit(mixes, k, seed)
     saved = Output(spark, output_dir).write("centres", kmeans.centres_table(spark, centres))
     sizes = kmeans.with_cluster(mixes, centres).groupBy("cluster").agg(F.count("*").alias("area_count"))
@@ -33,14 +39,19 @@ def kmeans_fit(
 
 
 def kmeans_refine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: DataFrame | None = None,
+    area_mixes: DataFrame | None = None,
 ) -> DataFrame:
     """Refit the segments from the saved centres, so that cluster numbers keep their meaning between runs.
 
     Writes the new centres, and each area's label before and after.
     """
     tables = Tables(spark, data_dir)
-    mixes = materialize(load_mixes(tables).select("postal_code", *VECTOR))
+    mixes = materialize(load_mixes(tables, stored=area_mixes).select("postal_code", *VECTOR))
     saved = load_model(tables, model)
     last, final = kmeans.refine(mixes, saved)
     first = kmeans.with_cluster(mixes, saved).withColumnRenamed("cluster", "first_cluster")
@@ -57,12 +68,13 @@ def kmeans_choose_k(
     min_k: int = 2,
     max_k: int = 8,
     seed: int = SEED,
+    area_mixes: DataFrame | None = None,
 ) -> DataFrame:
     """Fit a segmentation for each number of clusters and save the one with the highest mean silhouette.
 
     Writes every area's label under every k, with that k's inertia and silhouette and whether it was `chosen`.
     """
-    mixes = materialize(load_mixes(Tables(spark, data_dir)).select("postal_code", *VECTOR))
+    mixes = materialize(load_mixes(Tables(spark, data_dir), stored=area_mixes).select("postal_code", *VECTOR))
     fitted = kmeans.fit_each(mixes, range(min_k, max_k + 1), seed)
     models = {k: centres for k, centres in fitted.items() if len(centres.clusters) == k}
     labels = [F.struct(F.lit(k), kmeans.nearest_centre(centres)["cluster"]) for k, centres in models.items()]
@@ -85,13 +97,20 @@ def kmeans_choose_k(
 
 
 def kmeans_per_city(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = SEGMENTS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = SEGMENTS,
+    seed: int = SEED,
+    area_mixes: DataFrame | None = None,
 ) -> DataFrame:
     """Segment every city with a model of its own, and write all the cities' centres to one table.
 
     That table lists only weights above 0, and one row without a category for each centre.
     """
-    labelled = cluster_each_group(load_city_mixes(Tables(spark, data_dir)), "city", "postal_code", k, seed)
+    mixes = load_city_mixes(Tables(spark, data_dir), stored=area_mixes)
+    labelled = cluster_each_group(mixes, "city", "postal_code", k, seed)
     centres = cluster_means(labelled, ["city"]).selectExpr(
         "city", "cluster AS cluster_no", "category", "weight", "size AS area_count"
     )
@@ -100,14 +119,21 @@ def kmeans_per_city(
 
 
 def kmeans_rent_and_venues(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = SEGMENTS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = SEGMENTS,
+    seed: int = SEED,
+    area_mixes: DataFrame | None = None,
 ) -> DataFrame:
     """Segment areas by rent and venue mix together, with rent scaled to vary as much as all shares combined.
 
     The saved centres have the feature 'rent' and one 'share:<category>' per category, beside the multiplier.
     """
     tables = Tables(spark, data_dir)
-    areas = materialize(load_mixes(tables).select("postal_code", *VECTOR).join(load_area_rents(tables), "postal_code"))
+    mixes = load_mixes(tables, stored=area_mixes).select("postal_code", *VECTOR)
+    areas = materialize(mixes.join(load_area_rents(tables), "postal_code"))
     (mean, deviation, spread), (share_variance,) = run_together(
         spark,
         areas.agg(F.avg("rent"), F.stddev_pop("rent"), F.max("rent") - F.min("rent")).first,

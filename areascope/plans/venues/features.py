@@ -68,15 +68,21 @@ def category_share_matrix(spark: SparkSession, data_dir: str, output_dir: str |
     return described.select("category", "column_no", "column_name", "area_count", "mean_share")
 
 
-def load_mixes(tables: Tables, count_named: bool = False) -> DataFrame:
-    """The mix of every code that has venues. `count_named` parses their names too, for `named_count`."""
+def load_mixes(tables: Tables, count_named: bool = False, stored: DataFrame | None = None) -> DataFrame:
+    """The mix of every code that has venues. `count_named` parses their names too, for `named_count`.
+
+    A study's `area_mixes` can be given as `stored`, which spares parsing the responses again.
+    """
+    if stored is not None:
+        return stored
     fields = ["category", "venue"] if count_named else ["category"]
     return mixes_of_responses(current_responses(load_responses(tables, fields)))
 
 
-def load_city_mixes(tables: Tables) -> DataFrame:
+def load_city_mixes(tables: Tables, stored: DataFrame | None = None) -> DataFrame:
     """The mixes of the codes that the register gives a `city`."""
-    return load_mixes(tables).join(tables.read("postal_areas").select("postal_code", "city").dropna(), "postal_code")
+    cities = tables.read("postal_areas").select("postal_code", "city").dropna()
+    return load_mixes(tables, stored=stored).join(cities, "postal_code")
 
 
 def mixes_of_responses(responses: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 
 from areascope.plans import study
-from areascope.plans.segments import segmentation
+from areascope.plans.investment import lookalikes
+from areascope.plans.segments import models, segmentation
 from areascope.sinks.versioned import Output
 from areascope.sources.tables import InputError
 from tests.mixes import assert_good_clustering, share_vectors
@@ -77,6 +78,14 @@ def test_a_rerun_writes_only_what_is_missing_or_outdated(spark, small_dir, tmp_p
     assert tables_written(k=2) == FROM_LABELS | {"centres", "nearby_venues", "area_mixes", "rejected_responses"}
 
 
+def test_later_jobs_can_start_from_the_written_mixes(spark, small_dir, tmp_path):
+    study.location_study(spark, small_dir, tmp_path / "out")
+    mixes = Output(spark, tmp_path / "out").read("area_mixes")
+    without_responses = deliver(tmp_path / "in", postal_areas=stored(small_dir, "postal_areas"))
+    for job in (models.kmeans_fit, lookalikes.similar_areas):
+        assert_same(job(spark, without_responses, area_mixes=mixes), job(spark, small_dir))
+
+
 def test_one_city(spark, small_dir):
     profiles = rows(defined(small_dir, "area_rent_profile"), "postal_code", "city")
     city = profiles[0][1]

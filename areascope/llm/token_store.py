@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from areascope.functions.values import constant_table
 from areascope.llm.arrays import bounds_of, slices_up_to
@@ -53,9 +54,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     order = F.asc_nulls_last("doc_id"), "tie"
     shards = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
-    # A worker keeps a broadcast value from task to task, and with it the words that the encoder has seen.
-    encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_path, end_id))
-    encoded = shards.mapInArrow(partial(_encode_shard, encoder=encoder), _TOKENS)
+    shared = spark.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_path)})
+    encoded = shards.mapInArrow(partial(_encode_shard, shared=shared, end_id=end_id), _TOKENS)
     encoded.write.options(**ORC_OPTIONS).orc(f"{folder}/tokens")
 
     sizes = _rows(spark, folder).groupBy("shard").agg(F.count("*"), F.sum("n_tokens"))
@@ -90,11 +90,14 @@ def _rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_TOKENS).orc(f"{folder}/tokens")
 
 
-def _encode_shard(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[pa.RecordBatch]:
+def _encode_shard(batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
+    # A worker keeps a broadcast value from task to task, and with it the words that its encoder has seen.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(shared.value["tokenizer"], end_id)
     shard, written = TaskContext.get().partitionId(), 0
     for batch in batches:
         for chunk in slices_up_to(pc.binary_length(batch["text"]).to_numpy(), _CHUNK_BYTES):
-            ids = encoder.value(batch["text"][chunk])
+            ids = shared.value["encoder"](batch["text"][chunk])
             bounds = written + ids.offsets.to_numpy().astype(np.int64)
             columns = {"doc_id": batch["doc_id"][chunk], "shard": np.full(len(ids), shard, np.int32)}
             yield pa.record_batch(columns | {"offset": bounds[:-1], "n_tokens": np.diff(bounds), "ids": ids})

@@ -33,8 +33,8 @@ class TextEncoder:
     texts are taken apart in that way first, and each distinct word is encoded only once.
     """
 
-    def __init__(self, tokenizer_path: str, end_id: int):
-        self._tokenizer, self._end_id = Tokenizer.from_file(tokenizer_path), end_id
+    def __init__(self, tokenizer: Tokenizer, end_id: int):
+        self._tokenizer, self._end_id = tokenizer, end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._word_ids = pa.array([], pa.large_string()), self._encode([])

@@ -1,3 +1,6 @@
+import os
+import subprocess
+import sys
 from collections import Counter
 from itertools import accumulate
 
@@ -49,3 +52,11 @@ def test_a_second_run_redoes_nothing(spark, finished):
 
 def test_no_documents(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, store(tmp_path, table_of([])))) == []
+
+
+def test_the_command_runs_where_workers_cannot_import_the_library(spark, finished, tmp_path):
+    data_dir, _, result = finished
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, corpus_pipeline.__file__, data_dir, str(tmp_path / "out")]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
+    assert rows(Output(spark, tmp_path / "out").read("token_index")) == result

@@ -18,8 +18,12 @@ from tests.support import rows, stored
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
+def tokenizer_named(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def encoded(name: str, texts: list, end_id: int) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer = tokenizer_named(name)
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
 
 
@@ -42,12 +46,13 @@ def test_taking_texts_apart_changes_no_id():
     generator = random.Random(0)
     pieces = [*".,.,!'  \n\x85\xa0\u0301\u0307", *"aIsSTÉΣİß7中", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
     texts = ["".join(generator.choices(pieces, k=generator.randrange(12))) for _ in range(20_000)]
-    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER), 2)
+    encoder = TextEncoder(tokenizer_named(WORD_TOKENIZER), 2)
     assert encoder(pa.array(texts)).to_pylist() == encoded(WORD_TOKENIZER, texts, 2)
 
 
 def test_words_are_cached_only_where_white_space_is_dropped():
-    assert [TextEncoder(tokenizer_file(name), 2).by_word for name in (WORD_TOKENIZER, BYTE_TOKENIZER)] == [True, False]
+    assert TextEncoder(tokenizer_named(WORD_TOKENIZER), 2).by_word
+    assert not TextEncoder(tokenizer_named(BYTE_TOKENIZER), 2).by_word
 
 
 def test_repeated_and_null_ids_are_all_written(spark, tmp_path):

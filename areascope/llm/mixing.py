@@ -51,22 +51,21 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     follows its source; a source without any word is left out. An empty table gives an empty mix.
     """
     rates = source_rates(_sizes(docs), mixture)
-    rated = _with_rates(docs.select(packed_row(), *_keys()), rates)
-    return rated.select("row", F.explode(_copies(F.lit(True)))).select("row.*")
+    return _emitted(_with_rates(docs.select(packed_row(), *_keys()), rates)).select("row.*")
 
 
 def mix_ledger(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """What `mix_sources` does with each row of `docs`, including the rows that it does not take.
 
+    It is counted from the emitted rows, which here carry a size in place of their text.
     The columns are `doc_id`, `size`, its source's `source_size` and `target`, the words `taken`, the number of
     `copies` that they come in, and the source's `rate`.
     """
     sizes = _sizes(docs)
-    rated = _with_rates(sizes, source_rates(sizes, mixture)).withColumn("emitted", _copies(F.col("size")))
-    taken = F.aggregate("emitted", F.lit(0).cast("bigint"), lambda total, size: total + size)
-    return rated.select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"), F.size("emitted").alias("copies"), "rate"
-    )
+    rated = _with_rates(sizes, source_rates(sizes, mixture))
+    mixed = _emitted(rated).groupBy("row_id").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
+    ledger = rated.join(mixed, "row_id", "left").fillna(0, ["taken", "copies"])
+    return ledger.select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
 
 
 def source_rates(sizes: DataFrame, mixture: Mixture) -> DataFrame:
@@ -86,7 +85,8 @@ def _keys() -> list[Column]:
 
 def _sizes(docs: DataFrame) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    return materialize(docs.select("doc_id", "source", *_keys(), size.alias("size")))
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    return materialize(docs.select(row_id, "doc_id", "source", *_keys(), size.alias("size")))
 
 
 def _with_weights(sources: DataFrame, weights: Sequence[float] | Mapping[str, float]) -> DataFrame:
@@ -133,6 +133,6 @@ def _copy_count(seed: Column) -> Column:
     return F.floor("rate").cast("int") + (coin < F.col("rate") % 1).cast("int")
 
 
-def _copies(value: Column) -> Column:
-    """An array with one `value` for each time that the mix takes the row."""
-    return F.array_repeat(value, _copy_count(F.col("seed")))
+def _emitted(rated: DataFrame) -> DataFrame:
+    """Each row once for every time that the mix takes it."""
+    return rated.withColumn("copy", F.explode(F.array_repeat(F.lit(True), _copy_count(F.col("seed"))))).drop("copy")

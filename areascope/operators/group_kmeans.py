@@ -59,13 +59,14 @@ def _fit_in_passes(pieces: DataFrame, fits: DataFrame, group: str) -> DataFrame:
     """Advance the `stage` of each group in `fits` until it has its model."""
 
     def scan(table: pa.Table, fit: pa.Table) -> pa.Table:
-        return fit.append_column("summary", [[cloudpickle.dumps(_stage(fit).scan(Vectors.of(table)))]])
+        stage = _stage(fit)
+        return fit.append_column("summary", [[stage.pack(stage.scan(Vectors.of(table)))]])
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged = []
         for batch in batches:
             stage = _stage(batch)
-            merged = [stage.merge_all([*merged, *map(cloudpickle.loads, batch["summary"].to_pylist())])]
+            merged = [stage.merge_all([*merged, *map(stage.unpack, batch["summary"].to_pylist())])]
         stage = stage.advance(*merged)
         columns = {group: batch["owner"][:1], "pieces": batch["pieces"][:1]}
         yield pa.record_batch(columns | {"stage": [cloudpickle.dumps(stage)], "done": [stage.models is not None]})

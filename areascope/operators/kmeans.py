@@ -11,7 +11,6 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,16 +105,16 @@ class _Passes:
 
         def as_row(summaries: Iterable) -> Iterator[pa.RecordBatch]:
             if (merged := stage.merge_all(summaries)) is not None:
-                yield pa.record_batch({"summary": [cloudpickle.dumps(merged)]})
+                yield pa.record_batch({"summary": [stage.pack(merged)]})
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return as_row(stage.scan(Vectors.of(batch)) for batch in batches)
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return as_row(cloudpickle.loads(summary) for batch in batches for summary in batch["summary"].to_pylist())
+            return as_row(stage.unpack(summary) for batch in batches for summary in batch["summary"].to_pylist())
 
         summaries, count = self._vectors.mapInArrow(scan, "summary binary"), self._partitions
         while count > SUMMARIES_AT_ONCE:
             count = math.ceil(count / SUMMARIES_AT_ONCE)
             summaries = summaries.repartition(count).mapInArrow(merge, "summary binary")
-        return stage.merge_all(cloudpickle.loads(row.summary) for row in summaries.collect())
+        return stage.merge_all(stage.unpack(row.summary) for row in summaries.collect())

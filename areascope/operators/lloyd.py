@@ -4,8 +4,9 @@ A fit is a chain of stages. Each `scan`s batches of vectors into small summaries
 `advance`s to the next stage on the summary of all vectors. The last stage has `models`.
 """
 
+import pickle
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import reduce
 from itertools import groupby
 from typing import Any, NamedTuple
@@ -47,7 +48,7 @@ class Stage:
         raise NotImplementedError
 
     def merge(self, first: Any, second: Any) -> Any:
-        return first + second
+        raise NotImplementedError
 
     def advance(self, summary: Any) -> "Stage":
         raise NotImplementedError
@@ -57,6 +58,13 @@ class Stage:
         summaries = iter(summaries)
         return reduce(self.merge, summaries, next(summaries, None))
 
+    def pack(self, summary: Any) -> bytes:
+        """A summary as bytes that can be read without this library's classes."""
+        return pickle.dumps(summary)
+
+    def unpack(self, packed: bytes) -> Any:
+        return pickle.loads(packed)
+
 
 class Fitted(Stage):
     """The end of a fit: a model for each k."""
@@ -104,6 +112,19 @@ class Sums:
         return Centres(current.clusters, names, weights)
 
 
+class Summing(Stage):
+    """A pass whose summary is a list of `Sums`."""
+
+    def merge(self, first: list[Sums], second: list[Sums]) -> list[Sums]:
+        return [a + b for a, b in zip(first, second)]
+
+    def pack(self, summary: list[Sums]) -> bytes:
+        return pickle.dumps(list(map(astuple, summary)))
+
+    def unpack(self, packed: bytes) -> list[Sums]:
+        return [Sums(Centres(*totals), *others) for totals, *others in pickle.loads(packed)]
+
+
 @dataclass(frozen=True)
 class Run:
     """One start on its way: the centres to try next, and those of the pass before."""
@@ -114,7 +135,7 @@ class Run:
 
 
 @dataclass(frozen=True)
-class Improving(Stage):
+class Improving(Summing):
     """Several starts compete on all vectors. After each pass the tighter half of each k goes on."""
 
     runs: list[Run]
@@ -124,9 +145,6 @@ class Improving(Stage):
     def scan(self, vectors: Vectors) -> list[Sums]:
         return [Sums.of(vectors, run.current, run.previous) for run in self.runs]
 
-    def merge(self, first: list[Sums], second: list[Sums]) -> list[Sums]:
-        return [a + b for a, b in zip(first, second)]
-
     def advance(self, summary: list[Sums]) -> Stage:
         runs, finished = [], dict(self.finished)
         for k, outcomes in groupby(zip(self.runs, summary), lambda outcome: outcome[0].k):

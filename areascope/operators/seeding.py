@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areascope.operators.lloyd import MAX_PASSES, Improving, Run, Stage, Sums, Vectors
+from areascope.operators.lloyd import MAX_PASSES, Improving, Run, Stage, Summing, Sums, Vectors
 from areascope.operators.mixes import VECTOR
 from areascope.operators.vectors import TIE, Centres, nearest_column
 
@@ -67,18 +67,19 @@ class _Drawing(Stage):
 
 
 @dataclass(frozen=True)
-class _Weighing(Stage):
+class _Weighing(Summing):
     ks: list[int]
     seed: int
     candidates: Centres
 
-    def scan(self, vectors: Vectors) -> Sums:
-        return Sums.of(vectors, self.candidates)
+    def scan(self, vectors: Vectors) -> list[Sums]:
+        return [Sums.of(vectors, self.candidates)]
 
-    def advance(self, summary: Sums) -> Stage:
-        means, filled = summary.means(self.candidates), summary.sizes > 0
+    def advance(self, summary: list[Sums]) -> Stage:
+        (sums,) = summary
+        means, filled = sums.means(self.candidates), sums.sizes > 0
         # Rounding removes what the order of summation has left in the last digits.
-        points, weights = means.weights[filled].round(10), summary.sizes[filled]
+        points, weights = means.weights[filled].round(10), sums.sizes[filled]
         runs = [
             Run(k, Centres(list(range(len(start))), means.categories, start))
             for k in self.ks

@@ -95,21 +95,33 @@ def test_rejects_and_codes_in_two_cities_ignore_the_batching(spark, tmp_path, or
     assert not any((tmp_path / "out").glob("checkpoints/*/state"))
 
 
-def test_a_running_stream_picks_up_new_files(spark, tmp_path):
-    data_dir = deliver(tmp_path / "in", rent_reports=[(1, "Town", "A", 10.0, day(0))])
+@pytest.mark.parametrize(
+    ("job", "queries", "row", "expected"),
+    [
+        (rents.stream_monthly_rents, 1, lambda n: (n, "Town", "A", 10.0 * n, day(n)), (2, 15.0)),
+        (venues.stream_nearby_changes, 2, lambda n: (n, 7, "upsert", "a", 0.0, 0.0, "bar", 1, day(n)), (2, 1)),
+    ],
+)
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, job, queries, row, expected):
+    streamed = STREAMS[job][0]
+    data_dir = deliver(tmp_path / "in", postal_areas=[(1, "Town", 0.0, 0.0)], **{streamed: [row(1)]})
+
+    def catch_up() -> None:
+        for query in spark.streams.active * 3:
+            query.processAllAvailable()
+
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(rents.stream_monthly_rents, spark, data_dir, tmp_path / "out", every="1 second")
-        while not spark.streams.active and not running.done():
+        running = pool.submit(job, spark, data_dir, tmp_path / "out", every="1 second")
+        while len(spark.streams.active) < queries and not running.done():
             time.sleep(0.1)
-        (query,) = spark.streams.active
         try:
-            query.processAllAvailable()
+            catch_up()
             # Written elsewhere first, so that the stream never sees half a file.
-            deliver(tmp_path / "next", rent_reports=[(1, "Town", "A", 10.0, day(0)), (2, "Town", "A", 20.0, day(1))])
-            (arrival,) = (tmp_path / "next" / "rent_reports.parquet").iterdir()
-            arrival.rename(tmp_path / "in" / "rent_reports.parquet" / "later.parquet")
-            for _ in range(2):
-                query.processAllAvailable()
+            deliver(tmp_path / "next", **{streamed: [row(1), row(2)]})
+            (arrival,) = (tmp_path / "next" / f"{streamed}.parquet").iterdir()
+            arrival.rename(tmp_path / "in" / f"{streamed}.parquet" / "later.parquet")
+            catch_up()
         finally:
-            query.stop()
-        assert rows(running.result(), "report_count", "mean_rent") == [(2, 15.0)]
+            for query in spark.streams.active:
+                query.stop()
+        assert [result[-2:] for result in rows(running.result())] == [expected]

@@ -4,6 +4,9 @@ Each job takes any table of `postal_code` and `cluster` as `labels`. Without one
 areas.
 """
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from areascope.operators.rules import RuleBook
 from areascope.plans.rents.delivered import load_pair_rents
 from areascope.plans.segments.labels import label_mixes, load_labelled
 from areascope.plans.venues.features import TOP_RANKS, load_mixes
-from areascope.runtime import materialize
+from areascope.runtime import materialize, run_together
 from areascope.sinks.versioned import Output
 from areascope.sources.tables import Tables
 
@@ -22,6 +25,14 @@ TYPICAL_CATEGORIES = 3
 MIN_AREAS = 2
 
 
+class ClusterFigures(NamedTuple):
+    """What the written reports have in common: `venue_counts`, `mean_rents` and `category_counts`."""
+
+    sizes: DataFrame
+    rents: DataFrame
+    counts: DataFrame
+
+
 def cluster_mean_rent(spark: SparkSession, data_dir: str, *, labels: DataFrame | None = None) -> DataFrame:
     """Report each cluster's mean rent over district rows, so that a code in three districts counts three times."""
     tables = Tables(spark, data_dir)
@@ -51,9 +62,7 @@ def cluster_members(
 
 def cluster_summary(spark: SparkSession, data_dir: str, *, labels: DataFrame | None = None) -> DataFrame:
     """Summarise each cluster for investors: size, mean rent, venue count, typical categories and an outlier mark."""
-    tables = Tables(spark, data_dir)
-    labelled = materialize(load_labelled(tables, labels, count_named=True))
-    return summaries(labelled, load_pair_rents(tables, RuleBook(tables.read("name_rules"))))
+    return summaries(load_figures(Tables(spark, data_dir), labels))
 
 
 def cluster_distinctive_categories(
@@ -68,6 +77,22 @@ def cluster_distinctive_categories(
     return top.select("cluster", "rank_no", "category", "venue_count", "lift")
 
 
+def load_figures(tables: Tables, labels: DataFrame | None) -> ClusterFigures:
+    """The figures of the given labels, or else of those by the saved model."""
+    labelled, pair_rents = run_together(
+        tables.spark,
+        lambda: materialize(load_labelled(tables, labels, count_named=True)),
+        lambda: load_pair_rents(tables, RuleBook(tables.read("name_rules"))),
+    )
+    return cluster_figures(labelled, pair_rents)
+
+
+def cluster_figures(labelled: DataFrame, pair_rents: DataFrame) -> ClusterFigures:
+    """The figures of labelled mixes and the rents of district rows, computed once and side by side."""
+    parts = venue_counts(labelled), mean_rents(labelled, pair_rents), category_counts(labelled)
+    return ClusterFigures(*run_together(labelled.sparkSession, *(partial(materialize, part) for part in parts)))
+
+
 def mean_rents(labels: DataFrame, pair_rents: DataFrame) -> DataFrame:
     """Per cluster: the number of its codes' district rows that have a rent, and their mean."""
     codes = pair_rents.groupBy("postal_code").agg(F.sum("rent").alias("total"), F.count("rent").alias("rows"))
@@ -112,12 +137,11 @@ def leading_categories(counts: DataFrame, name: str) -> DataFrame:
     return top.groupBy("cluster").agg(F.expr("listagg(category, ', ') WITHIN GROUP (ORDER BY rank_no)").alias(name))
 
 
-def summaries(labelled: DataFrame, pair_rents: DataFrame) -> DataFrame:
-    """One line per cluster, from labelled mixes and the rents of district rows."""
+def summaries(figures: ClusterFigures) -> DataFrame:
+    """One line per cluster."""
     return (
-        venue_counts(labelled)
-        .join(mean_rents(labelled, pair_rents), "cluster", "left")
-        .join(leading_categories(category_counts(labelled), "typical_categories"), "cluster", "left")
+        figures.sizes.join(figures.rents, "cluster", "left")
+        .join(leading_categories(figures.counts, "typical_categories"), "cluster", "left")
         .withColumn("outlier", F.col("area_count") < MIN_AREAS)
         .select("cluster", "area_count", "mean_rent", "venue_count", "typical_categories", "outlier")
     )

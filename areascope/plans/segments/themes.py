@@ -6,13 +6,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areascope.functions.values import constant
+from areascope.functions.values import constant, once
 from areascope.operators.ranking import top_per_group
-from areascope.operators.rules import RuleBook
-from areascope.plans.rents.delivered import load_pair_rents
-from areascope.plans.segments.labels import load_labelled
-from areascope.plans.segments.reports import MIN_AREAS, category_counts, leading_categories, mean_rents, with_lift
-from areascope.runtime import collect_bounded, materialize, run_together
+from areascope.plans.segments.reports import MIN_AREAS, ClusterFigures, leading_categories, load_figures, with_lift
+from areascope.runtime import collect_bounded
 from areascope.sources.tables import Tables
 
 # The themes for English category names. Any table of `theme` and `term` can take their place.
@@ -30,9 +27,7 @@ def cluster_descriptions(
 
     The theme is the one that the cluster has most in excess of other places, since cafés are common everywhere.
     """
-    tables = Tables(spark, data_dir)
-    pair_rents = load_pair_rents(tables, RuleBook(tables.read("name_rules")))
-    return descriptions(materialize(load_labelled(tables, labels)), pair_rents, theme_terms(themes))
+    return descriptions(load_figures(Tables(spark, data_dir), labels), theme_terms(themes))
 
 
 def theme_terms(themes: DataFrame | None = None) -> list[tuple[str, str]]:
@@ -42,18 +37,12 @@ def theme_terms(themes: DataFrame | None = None) -> list[tuple[str, str]]:
     return [(row["theme"], row["term"]) for row in csv.DictReader(DEFAULT_THEMES.read_text("utf-8").splitlines())]
 
 
-def descriptions(labelled: DataFrame, pair_rents: DataFrame, terms: list[tuple[str, str]]) -> DataFrame:
-    """One line per cluster, from labelled mixes, the rents of district rows and `theme_terms`."""
-    counts, rents = run_together(
-        labelled.sparkSession,
-        lambda: materialize(category_counts(labelled).withColumn("theme", theme_of(F.col("category"), terms))),
-        lambda: materialize(mean_rents(labelled, pair_rents)),
-    )
+def descriptions(figures: ClusterFigures, terms: list[tuple[str, str]]) -> DataFrame:
+    """One line per cluster, with its theme by the `theme_terms`."""
+    counts = figures.counts.withColumn("theme", once(theme_of(F.col("category"), terms)))
     described = (
-        labelled.groupBy("cluster")
-        .agg(F.count("*").alias("area_count"))
-        .join(_leading_themes(counts), "cluster", "left")
-        .join(_rent_levels(rents), "cluster", "left")
+        figures.sizes.join(_leading_themes(counts), "cluster", "left")
+        .join(_rent_levels(figures.rents), "cluster", "left")
         .fillna({"theme": MIXED_THEME, "rent_level": "unknown"})
     )
     description = F.concat_ws(

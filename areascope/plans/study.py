@@ -154,12 +154,20 @@ def _report_clusters(output: Output, palette: Sequence[str], ranks: int, terms:
     segments, mixes, pair_rents = map(stage.read, sources)
     clustered = segments.dropna(subset="cluster")
     labelled = mixes.join(clustered.select("postal_code", "cluster"), "postal_code")
+
+    def write_reports() -> None:
+        # These are no larger than the model. In one partition each, the reports on them need no shuffle.
+        figures = reports.ClusterFigures(*(part.coalesce(1) for part in reports.cluster_figures(labelled, pair_rents)))
+        stage.write_all(
+            cluster_mean_rent=figures.rents,
+            cluster_venue_counts=figures.sizes.drop("area_count"),
+            cluster_summary=reports.summaries(figures),
+            cluster_descriptions=descriptions(figures, terms),
+        )
+
     run_together(
         output.spark,
-        lambda: stage.write("cluster_mean_rent", reports.mean_rents(clustered, pair_rents)),
-        lambda: stage.write("cluster_venue_counts", reports.venue_counts(labelled).drop("area_count")),
-        lambda: stage.write("cluster_summary", reports.summaries(labelled, pair_rents)),
-        lambda: stage.write("cluster_descriptions", descriptions(labelled, pair_rents, terms)),
+        write_reports,
         lambda: stage.write("cluster_members", reports.members(clustered, ranks), partition_by=["cluster"]),
         lambda: write_points(maps.markers(segments, palette), stage.table("markers")),
     )

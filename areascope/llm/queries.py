@@ -19,7 +19,7 @@ from areascope.llm.pii import find_personal_data
 from areascope.llm.pii_labelers import BASE_KINDS
 from areascope.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from areascope.llm.suffix_dedup import remove_repeats
-from areascope.llm.token_store import ids_crc32, read_tokens, write_tokens
+from areascope.llm.token_store import checksum_tokens, write_tokens
 from areascope.llm.tokenizing import tokenizer_file
 from areascope.runtime import new_folder
 from areascope.sources.tables import Tables
@@ -111,8 +111,7 @@ def write_and_verify_tokens(docs: DataFrame, output_dir: str | None = None) -> D
     """Write a token store, by default into the shared folder, and return `start`, size and checksum as read back."""
     folder = output_dir or new_folder(docs.sparkSession)
     write_tokens(docs, folder, tokenizer_file(TOKENIZER), END_ID)
-    stored = read_tokens(docs.sparkSession, folder)
-    return stored.select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    return checksum_tokens(docs.sparkSession, folder)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ has it is complete.
 
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import accumulate, pairwise
 
@@ -17,14 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from areascope.functions.values import constant_table
 from areascope.llm.arrays import bounds_of, slices_up_to
 from areascope.llm.tokenizing import TextEncoder
-from areascope.runtime import collect_bounded
+from areascope.runtime import collect_bounded, materialize
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -39,6 +40,7 @@ ORC_OPTIONS = {
 MAX_SHARDS = 2_000_000
 
 _CHUNK_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, n_docs bigint, n_tokens bigint, shard_start bigint"
 
@@ -56,7 +58,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int)
     shards = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
     shared = spark.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_path)})
     encoded = shards.mapInArrow(partial(_encode_shard, shared=shared, end_id=end_id), _TOKENS)
-    encoded.write.options(**ORC_OPTIONS).orc(f"{folder}/tokens")
+    with _small_arrow_batches(spark):
+        encoded.write.options(**ORC_OPTIONS).orc(f"{folder}/tokens")
 
     sizes = _rows(spark, folder).groupBy("shard").agg(F.count("*"), F.sum("n_tokens"))
     sizes = sorted(collect_bounded(sizes, MAX_SHARDS, "shards"))
@@ -74,8 +77,8 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None
     return placed.selectExpr("doc_id", "shard_start + offset AS start", "n_tokens", "ids")
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The CRC-32 of an array of ids, taken as little-endian unsigned 32-bit integers."""
+def checksum_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a whole store now, giving for `ids` their `ids_crc32` as little-endian unsigned 32-bit integers."""
 
     @F.arrow_udf("bigint")
     def checksums(rows: pa.Array) -> pa.Array:
@@ -83,7 +86,21 @@ def ids_crc32(ids: Column | str) -> Column:
         bounds = bounds_of(pc.list_value_length(rows).to_numpy()).tolist()
         return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(bounds)], pa.int64())
 
-    return checksums(ids)
+    with _small_arrow_batches(spark):
+        return materialize(read_tokens(spark, folder).withColumn("ids_crc32", checksums("ids")).drop("ids"))
+
+
+@contextmanager
+def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Lower Spark's batch size of 64 MB unless the session sets one. A task holds a batch several times off-heap."""
+    is_unset = spark.conf.get(_BATCH_BYTES, None) is None
+    if is_unset:
+        spark.conf.set(_BATCH_BYTES, _CHUNK_BYTES * 3 // 4)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_BATCH_BYTES)
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +119,4 @@ def _encode_shard(batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id:
             columns = {"doc_id": batch["doc_id"][chunk], "shard": np.full(len(ids), shard, np.int32)}
             yield pa.record_batch(columns | {"offset": bounds[:-1], "n_tokens": np.diff(bounds), "ids": ids})
             written = bounds[-1]
+    pa.default_memory_pool().release_unused()

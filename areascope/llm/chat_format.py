@@ -23,6 +23,7 @@ _FORMATTED = pa.schema(
         "conv_id": pa.int64(),
         "section": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "text": pa.string(),
         "loss_mask": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
@@ -44,7 +45,8 @@ def format_chats(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
 
     Each turn is parsed back and compared with its source, and escaped further until the two are identical. The
     `loss_mask` lists the (`start`, `end`) in code points of each text that a trained role speaks. A very long
-    conversation takes several rows of whole turns, in order of `section` (null last) and `part`.
+    conversation takes several rows of whole turns, in order of `section` (null last) and `part`; a row that
+    `is_whole` is sure to be its conversation's only one.
 
     Turns go by number with null last, then by role and text, so ties have one order and repeated rows are
     repeated turns. A null role or text is empty. Rows with a null `conv_id` form one conversation. Other columns
@@ -53,8 +55,11 @@ def format_chats(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
     content = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     section = F.floor(F.col("turn") / TURNS_PER_SECTION).alias("section")
     rows = turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), section, "turn", *content)
-    order = "conv_id", "section", "turn", "role", "text"
-    sections = rows.repartition("conv_id", "section").sortWithinPartitions(*order).drop("turn")
+    placed = rows.withColumn("place", F.xxhash64("conv_id", "section")).repartition("place")
+    # Each other section tells section 0 that the conversation goes on.
+    others = rows.where("NOT section <=> 0").selectExpr("xxhash64(conv_id, 0L) AS place", "true AS goes_on").distinct()
+    marked = placed.join(others, "place", "left").withColumn("alone", F.expr("section <=> 0 AND goes_on IS NULL"))
+    sections = marked.sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     return sections.mapInArrow(partial(_format, trained_roles=set(trained_roles)), from_arrow_schema(_FORMATTED))
 
 
@@ -63,18 +68,19 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
 
     `n_turns` and `turns_sha256` cover each turn's role and text, each followed by a line break. `loss_chars` and
     `loss_sha256` cover the unescaped text under the mask, and `formatted_chars` the whole output. A digest is
-    sequential by nature, so the parts of a conversation stream through one task, one part at a time.
+    sequential by nature, so the parts of a long conversation stream through one task. Whole ones are not shuffled.
     """
-    parts = formatted.select(*_FORMATTED.names).repartition("conv_id")
+    formatted = formatted.select(*_FORMATTED.names)
+    parts = formatted.where("NOT is_whole").repartition("conv_id")
     parts = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return parts.mapInArrow(_audit, from_arrow_schema(_AUDIT))
+    return formatted.where("is_whole").union(parts).mapInArrow(_audit, from_arrow_schema(_AUDIT))
 
 
 def _format(batches: Iterator[pa.RecordBatch], trained_roles: set[str]) -> Iterator[pa.RecordBatch]:
     parts = (
-        (*section, number, *part)
-        for section, turns in groupby(_rows(batches), itemgetter("conv_id", "section"))
-        for number, part in enumerate(_parts(turns, trained_roles))
+        (conv_id, section, number, alone and number == 0 and len(text) < CHARS_PER_PART, text, mask)
+        for (conv_id, section, alone), turns in groupby(_rows(batches), itemgetter("conv_id", "section", "alone"))
+        for number, (text, mask) in enumerate(_parts(turns, trained_roles))
     )
     return _batches(parts, _FORMATTED)
 

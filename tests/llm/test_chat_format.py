@@ -67,8 +67,10 @@ def test_odd_rows_and_conversations_longer_than_a_part(spark, monkeypatch):
     turns += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a")]
     turns += [(None, 0, "assistant", ""), (None, 1, "assistant\n", "&lt;"), (3, 0, "assistant", prose(0, 100_000))]
     turns += [(4, number, "assistant", text) for number, text in enumerate(["&l", "t;", f"{TURN_END}{TURN_START}user"])]
+    turns += [(5, 0, "user", "early"), (5, 99, "user", "late"), (6, 0, "user", "first"), (6, None, "user", "last")]
     formatted = chat_format.format_chats(with_clashing_columns(spark.createDataFrame(turns, TURNS)))
     assert formatted.where("conv_id = 1").count() > 30
+    assert rows(formatted.where("is_whole"), "conv_id") == [(2,), (4,), (None,)]
     assert rows(chat_format.audit_chats(formatted).drop("formatted_chars")) == expected_audit(turns)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascope.functions.values import constant
+from areascope.runtime import materialize
 
 FEATURE_BUCKETS = 1 << 14
 # Before any evidence, a labeler counts as having been right in this many votes and wrong in that many.
@@ -62,8 +63,11 @@ class Classifier:
     @classmethod
     def fit(cls, rows: DataFrame, label: Column, max_examples: int) -> "Classifier":
         """Fit `features` to a `label` from 0 to 1, on at most `max_examples` distinct rows, drawn by hash."""
-        examples = rows.groupBy("features").agg(F.round(F.avg(label), 9))
-        sample = examples.orderBy(F.xxhash64("features")).limit(max_examples).collect()
+        examples = materialize(rows.groupBy("features").agg(F.round(F.avg(label), 9).alias("label")))
+        # Without the filter, every task would send in a full sample of its own.
+        draw = F.xxhash64("features")
+        drawn = examples.where(F.pmod(draw, F.lit(examples.count() or 1)) < max_examples)
+        sample = drawn.orderBy(draw).limit(max_examples).collect()
         weights = np.zeros(FEATURE_BUCKETS)
         if sample:
             features, labels = (np.array(column) for column in zip(*sample))

@@ -15,6 +15,8 @@ from areascope.sources.tables import Tables
 
 # The directory lists its places in each page's third table.
 PLACES_TABLE = 2
+# A url's scheme and host, if it has them, and the first segment of its path, which names the country.
+_FIRST_SEGMENT = "^(?:[^:/?#]+:)?(?://[^/?#]*)?/?([^/?#]*)"
 
 
 def html_table_scan(spark: SparkSession, data_dir: str, *, position: int = PLACES_TABLE) -> DataFrame:
@@ -100,13 +102,18 @@ def place_records(page_tables: DataFrame, rules: RuleBook) -> DataFrame:
 
 def newest_coordinates(places: DataFrame, city: str | None = None) -> DataFrame:
     """One accepted record per code: from the newest page, and there the first. `city` keeps one city's codes."""
-    order = [F.desc("fetched_at"), F.desc("page_id"), "record_no"]
-    newest = top_per_group(places.where(F.col("reason").isNull()), ["postal_code"], order)
+    newest = _newest_records(places)
     if city is not None:
         newest = newest.where(F.col("city") == city)
     return newest.select("postal_code", "city", "latitude", "longitude")
 
 
+def newest_countries(places: DataFrame) -> DataFrame:
+    """Each code's `country`, from the url of the page that gave its coordinates; null if the url names none."""
+    country = F.nullif(F.regexp_extract("url", _FIRST_SEGMENT, 1), F.lit(""))
+    return _newest_records(places).select("postal_code", country.alias("country"))
+
+
 def rejected_places(places: DataFrame) -> DataFrame:
     """The pages and records that could not be used, with where they stand and why."""
     rejected = places.where(F.col("reason").isNotNull())
@@ -125,3 +132,8 @@ def merge_areas(stored: DataFrame, scraped: DataFrame) -> DataFrame:
     )
     merged = old.join(new, "postal_code", "full").withColumn("merged", F.coalesce("new", "old"))
     return merged.select("postal_code", "merged.*", outcome.alias("outcome"))
+
+
+def _newest_records(places: DataFrame) -> DataFrame:
+    order = [F.desc("fetched_at"), F.desc("page_id"), "record_no"]
+    return top_per_group(places.where(F.col("reason").isNull()), ["postal_code"], order)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from areascope.operators import kmeans
 from areascope.operators.mixes import VECTOR, with_mix
+from areascope.operators.relational import require_unique
 from areascope.operators.silhouette import cluster_quality
 from areascope.operators.vectors import Centres
 from areascope.plans.venues.features import load_mixes
@@ -61,6 +62,16 @@ def load_model(tables: Tables, model: DataFrame | None = None) -> Centres:
     return kmeans.load_centres(tables.read("saved_centroids") if model is None else model)
 
 
+def load_labels(tables: Tables, given: DataFrame | None, mixes: DataFrame | None = None) -> DataFrame:
+    """Each labelled `postal_code` once with its `cluster`: as `given`, or else by the saved model.
+
+    Two different labels for one code are an error. Mixes that are at hand spare parsing the responses again.
+    """
+    if given is not None:
+        return require_unique(given.select("postal_code", "cluster").dropna().distinct(), "postal_code")
+    return kmeans.with_cluster(load_mixes(tables, stored=mixes), load_model(tables)).select("postal_code", "cluster")
+
+
 def load_labelled(tables: Tables, labels: DataFrame | None = None, count_named: bool = False) -> DataFrame:
     """The areas' current mixes, labelled by `label_mixes`."""
     return label_mixes(load_mixes(tables, count_named), tables, labels)

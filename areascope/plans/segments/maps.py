@@ -13,7 +13,7 @@ from areascope.operators.relational import with_group_size
 from areascope.operators.skew import spread_join
 from areascope.operators.spatial import AXES, POSITION, locate
 from areascope.plans.rents.delivered import load_profiles
-from areascope.plans.segments.labels import load_labelled
+from areascope.plans.segments.labels import load_labels
 from areascope.plans.segments.models import SEGMENTS
 from areascope.plans.venues.proximity import load_area_points, load_area_positions
 from areascope.runtime import materialize
@@ -39,7 +39,7 @@ def cluster_marker_layer(
 ) -> DataFrame:
     """Export one map marker per profiled area, labelled and coloured by cluster, as GeoJSON features."""
     tables = Tables(spark, data_dir)
-    areas = load_profiles(tables).join(_labels(tables, labels), "postal_code", "left")
+    areas = load_profiles(tables).join(load_labels(tables, labels), "postal_code", "left")
     return write_points(markers(areas, palette), Output(spark, output_dir).table("markers"))
 
 
@@ -48,7 +48,7 @@ def segment_zones(
 ) -> DataFrame:
     """Merge areas of one cluster whose search circles touch into zones, each named after its lowest code."""
     tables = Tables(spark, data_dir)
-    areas = materialize(load_area_points(tables).join(_labels(tables, labels), "postal_code"))
+    areas = materialize(load_area_points(tables).join(load_labels(tables, labels), "postal_code"))
     zones = with_chains(areas, "postal_code", reach_m, "zone_code", by=["cluster"])
     return with_group_size(zones.select("postal_code", "cluster", "zone_code"), "zone_code", "postal_code", "zone_size")
 
@@ -79,8 +79,8 @@ def map_views(areas: DataFrame, tiles_across: int = TILES_ACROSS, max_zoom: int
     )
 
 
-def markers(areas: DataFrame, palette: Sequence[str]) -> DataFrame:
-    """Position, label and style of each area's marker. The colour serves for both stroke and fill."""
+def markers(areas: DataFrame, palette: Sequence[str], *kept: str) -> DataFrame:
+    """Position, label and style of each area's marker, and the `kept` columns. Stroke and fill share the colour."""
     return areas.select(
         "postal_code",
         "longitude",
@@ -90,8 +90,5 @@ def markers(areas: DataFrame, palette: Sequence[str]) -> DataFrame:
         cluster_color(F.col("cluster"), palette).alias("color"),
         F.lit(MARKER_RADIUS).alias("radius"),
         F.lit(MARKER_OPACITY).alias("fill_opacity"),
+        *kept,
     )
-
-
-def _labels(tables: Tables, given: DataFrame | None) -> DataFrame:
-    return (load_labelled(tables) if given is None else given.dropna(subset="cluster")).select("postal_code", "cluster")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.functions.values import constant_table
-from areascope.operators.lloyd import MAX_PASSES, Improving, Run, Stage, Vectors
+from areascope.operators.lloyd import MAX_PASSES, Improving, Run, Stage
 from areascope.operators.mixes import VECTOR
 from areascope.operators.seeding import distinct_vectors, first_stage
 from areascope.operators.vectors import Centres, MixMatrix, nearest_column
@@ -67,7 +67,7 @@ def fit(mixes: DataFrame, k: int, seed: int) -> Centres:
 
 def fit_each(mixes: DataFrame, ks: Sequence[int], seed: int) -> dict[int, Centres]:
     """A model for each of `ks`. They share their passes over the data."""
-    stage, passes = first_stage(ks, seed), _Passes(mixes)
+    stage, passes = first_stage(ks, seed), Passes(distinct_vectors(mixes))
     while stage.models is None:
         summary = passes.summarise(stage)
         if summary is None:
@@ -82,7 +82,7 @@ def refine(mixes: DataFrame, start: Centres, max_passes: int = MAX_PASSES) -> tu
     Returns the centres that gave the last labels, and the means under those labels. They differ only if
     `max_passes` ran out first.
     """
-    passes, previous, current = _Passes(mixes), None, start
+    passes, previous, current = Passes(distinct_vectors(mixes)), None, start
     for _ in range(max_passes if start.clusters else 0):
         summary = passes.summarise(Improving([Run(len(start.clusters), current, previous)], {}))
         if summary is None:
@@ -93,11 +93,11 @@ def refine(mixes: DataFrame, start: Centres, max_passes: int = MAX_PASSES) -> tu
     return previous or start, current
 
 
-class _Passes:
-    """Passes over the distinct mixes, each as one Spark job."""
+class Passes:
+    """Passes over a table of mixes, each as one Spark job."""
 
-    def __init__(self, mixes: DataFrame):
-        self._vectors = materialize(distinct_vectors(mixes))
+    def __init__(self, vectors: DataFrame):
+        self._vectors = materialize(vectors)
         self._partitions = self._vectors.rdd.getNumPartitions()
 
     def summarise(self, stage: Stage) -> Any:
@@ -108,7 +108,7 @@ class _Passes:
                 yield pa.record_batch({"summary": [stage.pack(merged)]})
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return as_row(stage.scan(Vectors.of(batch)) for batch in batches)
+            return as_row(stage.scan(stage.read(batch)) for batch in batches)
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return as_row(stage.unpack(summary) for batch in batches for summary in batch["summary"].to_pylist())

@@ -44,6 +44,10 @@ class Stage:
 
     models: dict[int, Centres] | None = None
 
+    def read(self, batch: pa.RecordBatch) -> Any:
+        """A batch of rows in the form that `scan` takes."""
+        return Vectors.of(batch)
+
     def scan(self, vectors: Vectors) -> Any:
         raise NotImplementedError
 

@@ -1,6 +1,7 @@
 """What a task needs to compute with a batch of mixes: a sparse matrix, and a set of cluster centres."""
 
 from collections.abc import Iterable, Sequence
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,12 @@ class MixMatrix:
     def of(cls, table: pa.Table | pa.RecordBatch) -> "MixMatrix":
         return cls(table["categories"], table["shares"])
 
+    def with_values(self, values: np.ndarray) -> "MixMatrix":
+        """Mixes with other shares in the same places."""
+        other = copy(self)
+        other.values, other._dense = values, None
+        return other
+
     def dense(self) -> np.ndarray:
         if self._dense is None:
             self._dense = np.zeros((self.height, len(self.categories)))

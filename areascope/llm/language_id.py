@@ -39,14 +39,15 @@ def fit_dictionaries(
     comes first, and so wins ties. An empty table gives no dictionaries.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(collect_bounded(usable.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    counted = usable.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    languages = sorted(collect_bounded(counted, MAX_LANGUAGES, "languages"), key=lambda row: (-row.rows, row.lang))
     middle = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(1))
     excerpt = F.substring("text", middle, excerpt_chars)
     excerpts = usable.select(F.xxhash64("text").alias("draw"), "lang", excerpt.alias("excerpt"))
-    # A coarse draw comes first, so that what is shuffled does not grow with the corpus. It leaves room for copies.
-    size = constant(sizes, "map<string, bigint>")[F.col("lang")]
+    # A coarse and generous draw comes first, so that what is shuffled does not grow with the corpus.
+    size = constant({row.lang: row.texts for row in languages}, "map<string, bigint>")[F.col("lang")]
     drawn = excerpts.where(F.pmod("draw", size) < 20 * excerpts_per_language).distinct()
-    samples = {language: [] for language in sorted(sizes, key=lambda language: (-sizes[language], language))}
+    samples = {row.lang: [] for row in languages}
     for _, language, text in sorted(top_per_group(drawn, ["lang"], ["draw"], excerpts_per_language).collect()):
         samples[language].append(_normalised(text))
     return {language: b"".join(texts) for language, texts in samples.items()}

@@ -27,6 +27,12 @@ def test_the_sample_is_bounded_and_ignores_partitioning(spark, dictionaries):
     assert all(100 < len(content.decode()) <= 3 * 52 for content in small.values())
 
 
+def test_a_language_that_is_mostly_copies_keeps_its_sample(spark):
+    docs = corpus(spark, TEXTS[:3], lang=["aa"] * 3)
+    copied = docs.selectExpr("*", "explode(sequence(1, 3000)) AS copy")
+    assert fit_dictionaries(copied, excerpts_per_language=3) == fit_dictionaries(docs, excerpts_per_language=3)
+
+
 def test_unclear_texts_are_rejected(spark, dictionaries):
     texts = [prose("new", 40, "bb").upper(), "Совсем другой язык без образца", None, "", "12 + 34 …", "😀"]
     docs = corpus(spark, texts)

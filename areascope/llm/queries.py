@@ -54,7 +54,7 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a digest of what remains."""
+    """How much of each document lies in repeats of 400 bytes or more, which spans these are, and what remains."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_bytes=400).select(
@@ -63,6 +63,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         n_removed.alias("n_removed"),
         _count("removed").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "kept_text",
+        "removed",
     )
 
 

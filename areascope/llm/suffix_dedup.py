@@ -44,12 +44,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     this or another text. All occurrences go. `removed` lists the maximal runs as (`start`, `end`), end exclusive.
     A run may split a character, whose remains read U+FFFD in `kept_text`.
 
-    A null text counts as empty, and shorter texts stay whole. Repeated rows are copies of each other. Ids may be
-    null or shared. Other columns pass through, unless they have a result's name; an empty table stays empty.
+    A null text counts as empty, and shorter texts stay whole. A very long text is searched whole and must fit in
+    a task. Repeated rows are copies of each other. Ids may be null or shared. Other columns pass through, unless
+    they have a result's name; an empty table stays empty.
     """
     if min_bytes < 1:
         raise ValueError("A repeat is at least one byte long.")
-    keys = F.coalesce(F.col("doc_id"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash")
+    keys = F.coalesce(F.col("doc_id"), F.xxhash64("text")).alias("id"), F.xxhash64("text").alias("text_hash")
     spans = _merged(_repeated_spans(docs.select(*keys, "text"), min_bytes))
     marked = docs.select(packed_row(), *keys).join(materialize(spans), _DOC, "left")
     removed = F.coalesce("removed", F.array())

@@ -84,7 +84,12 @@ def test_repeats_of_four_hundred_bytes(spark, tmp_path):
         "la " * 500,
     ]
     result = queries.repeated_passages(spark, store(tmp_path, table_of(texts)))
-    assert rows(result) == brute_force.repeated_passages(list(enumerate(texts)), 400)
+    assert rows(result.drop("kept_text", "removed")) == brute_force.repeated_passages(list(enumerate(texts)), 400)
+    for doc_id, kept_text, removed in rows(result, "doc_id", "kept_text", "removed"):
+        data = bytearray((texts[doc_id] or "").encode())
+        for span in reversed(removed):
+            del data[span["start"] : span["end"]]
+        assert kept_text == data.decode(errors="replace")
 
 
 def test_repeated_rows_and_shared_or_null_ids(spark):
@@ -96,4 +101,5 @@ def test_repeated_rows_and_shared_or_null_ids(spark):
 
 def test_stored_documents(spark, small_dir):
     docs = rows(stored(small_dir, "documents"), "doc_id", "text")
-    assert rows(queries.repeated_passages(spark, small_dir)) == brute_force.repeated_passages(docs, 400)
+    result = queries.repeated_passages(spark, small_dir).drop("kept_text", "removed")
+    assert rows(result) == brute_force.repeated_passages(docs, 400)

@@ -16,6 +16,7 @@ PAIRS_PER_PIECE = 5_000_000
 # Bounds what is collected and broadcast: two numbers per key. Any other key holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 4096
+MAX_BROADCAST_BYTES = 64 << 20
 # Key sizes are estimated from one row in this many. The estimate affects the balance, never the result.
 _ESTIMATE_STEP = 64
 
@@ -66,6 +67,17 @@ def spread_join(
     return cut.join(hinted(copied), [*keys, "_piece"], how).drop("_key", "_pieces", "_piece")
 
 
+def lookup_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, spread_by: str, size: str | None = None
+) -> DataFrame:
+    """Join with a materialized table: by broadcast if it measures small enough, and else as `spread_join` does."""
+    # As JSON, with its field names, a row is about as large as in a hash table.
+    measured = right.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if measured <= MAX_BROADCAST_BYTES:
+        return left.join(F.broadcast(right), list(keys), how)
+    return spread_join(left, right, keys, how, spread_by=spread_by, size=size)
+
+
 def _estimated_loads(left: DataFrame, right: DataFrame | None, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Per hash of a key, about how many pieces its rows or its pairs fill."""
 

@@ -53,6 +53,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return self_cleaning.checkpoint()
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """As `materialize`, but as Parquet: for a large result whose readers each need only some of its columns."""
+    path = new_folder(df.sparkSession)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,6 +19,19 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder))]
 
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
+    def sizes_in(self, folder: str) -> dict[str, int]:
+        """The bytes of each file in the folder, by name."""
+        files = (status for status in self._hadoop.listStatus(self._path(folder)) if status.isFile())
+        return {status.getPath().getName(): status.getLen() for status in files}
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file another path, failing if that is taken."""
+        if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Cannot rename {path} to {new_path}.")
+
     def create_empty(self, path: str) -> None:
         """Create an empty file, failing if there is one already."""
         self._hadoop.create(self._path(path), False).close()

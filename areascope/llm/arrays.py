@@ -22,6 +22,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def covered_by(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """For each integer below `size`, whether it lies in any of the ranges."""
+    opened = np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1)
+    return np.cumsum(opened[:size]) > 0
+
+
 def opens_run(*columns: np.ndarray) -> np.ndarray:
     """True for the first row, and for each row that differs from the one before in any column."""
     opens = np.ones(len(columns[0]), bool)

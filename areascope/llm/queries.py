@@ -1,7 +1,7 @@
 """Each corpus operator applied to the stored tables, with a compact result that can be compared between runs.
 
-A folder holds `documents` (doc_id, text, lang, source), `benchmark` (item_id, text) and `conversations`
-(conv_id, turn, role, text), each as `<name>.parquet`.
+A folder holds `documents` (doc_id, text, lang, source), `benchmark` (item_id, text), `conversations`
+(conv_id, turn, role, text) and `pages` (page_id, url, html), each as `<name>.parquet`.
 """
 
 from collections.abc import Sequence
@@ -15,17 +15,21 @@ from areascope.llm.host_quality import judge_by_host
 from areascope.llm.jaccard_join import similar_groups
 from areascope.llm.language_id import fit_dictionaries, identify_language
 from areascope.llm.mixing import Mixture, mix_ledger
+from areascope.llm.periodic_runs import find_runs
 from areascope.llm.pii import find_personal_data
 from areascope.llm.pii_labelers import BASE_KINDS
 from areascope.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from areascope.llm.suffix_dedup import remove_repeats
+from areascope.llm.token_alignment import align_tokens, score_links
 from areascope.llm.token_store import checksum_tokens, write_tokens
 from areascope.llm.tokenizing import tokenizer_file
+from areascope.llm.warc import read_warc, write_warc
 from areascope.runtime import new_folder
 from areascope.sources.tables import Tables
 
 MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_repeats=2)
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +108,49 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs.drop("lang"), fit_dictionaries(docs.where("NOT held_out"))).drop("text")
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC files, and return each page's record as read back from them."""
+    folder = output_dir or new_folder(spark)
+    write_warc(Tables(spark, data_dir).read_as_stored("pages"), folder)
+    return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the `ALIGNED_TOKENIZERS` line up in each document, and how usual its links are in the corpus."""
+    paths = map(tokenizer_file, ALIGNED_TOKENIZERS)
+    aligned = align_tokens(_documents(spark, data_dir), *paths, outputs=["groups", "id_pairs"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def looping_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periodic runs of each document (`report_runs`)."""
+    return report_runs(_documents(spark, data_dir))
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of all runs and the collapsed text."""
+
+    def rank(run: Column) -> Column:
+        return F.struct((-run["length"]).alias("shortness"), run.alias("run"))
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = find_runs(docs.select("doc_id", "text"), min_words=12)
+    return found.withColumn("longest", F.array_min(F.transform("runs", rank))["run"]).select(
+        "doc_id",
+        _count("runs").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
 def format_and_verify_chats(turns: DataFrame) -> DataFrame:
     """Format conversations, and return what each reads back as."""
     return audit_chats(format_chats(turns))

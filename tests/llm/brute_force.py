@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations, groupby
+from operator import eq, itemgetter
 
 from tests.llm.corpora import sha256
 from tests.support import lowest_connected
@@ -84,6 +85,29 @@ def benchmark_overlap(docs: Rows, items: Rows, width: int = 13) -> list[tuple]:
     return results
 
 
+def periodic_runs(items: Sequence, min_length: int) -> list[tuple[int, int, int]]:
+    """(start, length, period) by start and then period. Every period is tried, the smallest first."""
+    periods = {}
+    for period in range(1, len(items) // 2 + 1):
+        start = 0
+        for repeats, streak in groupby(map(eq, items, items[period:])):
+            size = len(list(streak))
+            if repeats and size + period >= max(min_length, 2 * period):
+                periods.setdefault((start, size + period), period)
+            start += size
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=itemgetter(0, 2))
+
+
+def run_report(found: list[str]) -> tuple:
+    runs = periodic_runs(found, 12)
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    longest = min(runs, key=lambda run: (-run[1], run[0], run[2]), default=None)
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    kept = " ".join(word for place, word in enumerate(found) if place not in dropped)
+    described = (*longest, 1000 * longest[1] // longest[2]) if runs else (None,) * 4
+    return len(runs), *described, sha256(listed), sha256(kept), len(found), len(dropped)
+
+
 def _digits(value: str) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", value)]
 

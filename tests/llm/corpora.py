@@ -57,7 +57,7 @@ def with_clashing_columns(df: DataFrame) -> DataFrame:
     names = (
         "row id key _key _piece _pieces _rank host size rate seed target weight source_key doc_hash text_hash start "
         "end component group tile tie shard ids found guess section part candidates spans secrets owner Matches "
-        "n_words Removed Score rejected"
+        "n_words Removed Score rejected Runs row_id links groups page payload first original content position"
     )
     return df.select("*", *(F.lit("extra").alias(name) for name in [*names.split(), "a.b"]))
 

@@ -7,10 +7,13 @@ from areascope.llm.host_quality import judge_by_host
 from areascope.llm.jaccard_join import drop_near_duplicates, similar_groups
 from areascope.llm.language_id import fit_dictionaries, identify_language, keep_identified
 from areascope.llm.mixing import mix_ledger, mix_sources
+from areascope.llm.periodic_runs import find_runs
 from areascope.llm.pii import find_personal_data
-from areascope.llm.queries import write_and_verify_tokens
+from areascope.llm.queries import ALIGNED_TOKENIZERS, write_and_verify_tokens
 from areascope.llm.secret_scan import scan_secrets
 from areascope.llm.suffix_dedup import remove_repeats
+from areascope.llm.token_alignment import align_tokens, score_links
+from areascope.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import corpus, prose, with_clashing_columns
 from tests.support import side_by_side
 
@@ -27,9 +30,11 @@ REPORTS = {
     "similar_groups": similar_groups,
     "mix_ledger": mix_ledger,
     "write_tokens": write_and_verify_tokens,
+    "score_links": lambda docs: score_links(align_tokens(docs, *map(tokenizer_file, ALIGNED_TOKENIZERS))),
 }
 ANNOTATIONS = {
     "remove_repeats": remove_repeats,
+    "find_runs": find_runs,
     "find_contamination": lambda docs: find_contamination(docs, benchmark(docs)),
     "identify_language": lambda docs: identify_language(docs, fit_dictionaries(docs)),
 }

@@ -12,7 +12,7 @@ from tests.support import assert_same, stored
 @pytest.mark.parametrize("name", sorted(definitions.names() & vars(queries).keys()))
 def test_on_the_stored_tables(spark, medium_dir, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "pages"):
             connection.register(table, stored(medium_dir, table))
         expected = pa.table(connection.sql(definitions.statement(name)))
     assert_same(getattr(queries, name)(spark, medium_dir), expected)

@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large part of the rows.
+"""Equi-joins that stay balanced when one key holds a large part of the rows.
 
 Adaptive execution splits a partition only when its input is large in bytes. That misses joins whose cost lies
 in the number of matches, and it does nothing when one side was just aggregated by the key.
@@ -6,7 +6,7 @@ in the number of matches, and it does nothing when one side was just aggregated
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascope.functions.values import constant_table
@@ -38,33 +38,37 @@ def spread_join(
     They are looked for at once: in the column `size` of `right`, if that holds each key's number of left rows,
     or else in an extra pass over `left`. That side should therefore be cheap to read. If a key can have `many`
     right rows, that pass counts those too, and the pieces follow the pairs. `strategy` is a Spark join hint.
+
+    A plain lookup in a table that Spark will broadcast shuffles nothing, so it needs neither the pass nor the salt.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Copied rows would make a {how} join wrong.")
-    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
-    if any(left_types[key] != right_types[key] for key in keys):
-        raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides.")
-
-    def hinted(side: DataFrame) -> DataFrame:
-        return side.hint(strategy) if strategy else side
-
+    _check_types(left, right, keys)
+    if not (size or many or strategy) and will_be_broadcast(right):
+        return left.join(right, list(keys), how)
     if size:
         loads = right.select(F.xxhash64(*keys).alias("_key"), (F.col(size) / ROWS_PER_PIECE).alias("_load"))
     else:
-        loads = _estimated_loads(left, right if many else None, keys, spread_by)
-    split = loads.where("_load > 1").selectExpr("_key", f"least(ceil(_load), {MAX_PIECES}) AS _pieces")
-    hot = split.orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS).collect()
+        loads = _loads(_sample(left, spread_by), _sample(right, "*") if many else None, keys, _ESTIMATE_STEP)
+    hot = _hot_keys(loads).collect()
     if not hot:
-        return left.join(hinted(right), list(keys), how)
-    hot_table = F.broadcast(constant_table(left.sparkSession, hot, "_key bigint, _pieces bigint"))
+        return left.join(right.hint(strategy) if strategy else right, list(keys), how)
+    hot_table = constant_table(left.sparkSession, hot, "_key bigint, _pieces bigint")
+    return _salted_join(left, right, keys, how, spread_by, hot_table, strategy)
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*keys)).join(hot_table, "_key", "left")
 
-    pieces = F.coalesce("_pieces", F.lit(1))
-    cut = with_pieces(left).withColumn("_piece", F.pmod(F.xxhash64(spread_by), pieces))
-    copied = with_pieces(right).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return cut.join(hinted(copied), [*keys, "_piece"], how).drop("_key", "_pieces", "_piece")
+def counted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: str) -> DataFrame:
+    """An inner `spread_join` of many rows with many, for sides that are stored or come from a shuffle.
+
+    It starts no job and samples nothing. Its own plan counts the keys of both sides exactly, and Spark serves
+    those counts from the shuffles that the join reads anyway.
+    """
+    _check_types(left, right, keys)
+    if will_be_broadcast(right):
+        return left.join(right, list(keys))
+    # The join would add these checks to one use of each side, which could then not share a shuffle with the other.
+    left, right = (side.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)) for side in (left, right))
+    return _salted_join(left, right, keys, "inner", spread_by, _hot_keys(_loads(left, right, keys)))
 
 
 def lookup_join(
@@ -78,17 +82,56 @@ def lookup_join(
     return spread_join(left, right, keys, how, spread_by=spread_by, size=size)
 
 
-def _estimated_loads(left: DataFrame, right: DataFrame | None, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Per hash of a key, about how many pieces its rows or its pairs fill."""
+def will_be_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's own estimate of the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    session, plan = df.sparkSession._jsparkSession.sessionState(), df._jdf.queryExecution().optimizedPlan()
+    return session.planner().JoinSelection().canBroadcastBySize(plan, session.conf())
+
+
+def _check_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if any(left_types[key] != right_types[key] for key in keys):
+        raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides.")
+
+
+def _sample(side: DataFrame, row: str) -> DataFrame:
+    # Unlike a random sample, a filter on a hash is pushed down below a deduplication's shuffle.
+    return side.where(f"hash({row}, 'estimate') % {_ESTIMATE_STEP} = 0")
 
-    def sample(side: DataFrame, row: str, is_left: bool) -> DataFrame:
-        # Unlike a random sample, a filter on a hash is pushed down below a deduplication's shuffle.
-        drawn = side.where(f"hash({row}, 'estimate') % {_ESTIMATE_STEP} = 0")
-        return drawn.select(F.xxhash64(*keys).alias("_key"), F.lit(is_left).alias("_left"))
 
-    samples = sample(left, spread_by, True)
-    if right is not None:
-        samples = samples.union(sample(right, "*", False))
-    rows, matches = (F.count_if(side) * float(_ESTIMATE_STEP) for side in (F.col("_left"), ~F.col("_left")))
-    load = F.greatest(rows / ROWS_PER_PIECE, rows * matches / PAIRS_PER_PIECE)
-    return samples.groupBy("_key").agg(load.alias("_load"))
+def _loads(left: DataFrame, right: DataFrame | None, keys: Sequence[str], weight: int = 1) -> DataFrame:
+    """Per hash of a key, how many pieces its rows or its pairs fill, if each row stands for `weight` rows."""
+
+    def marked(side: DataFrame, is_left: bool) -> DataFrame:
+        return side.select(F.xxhash64(*keys).alias("_key"), F.lit(is_left).alias("_left"))
+
+    def counted(side: Column) -> Column:
+        return F.count_if(side) * float(weight)
+
+    both = marked(left, True) if right is None else marked(left, True).union(marked(right, False))
+    rows, matches = counted(F.col("_left")), counted(~F.col("_left"))
+    return both.groupBy("_key").agg(F.greatest(rows / ROWS_PER_PIECE, rows * matches / PAIRS_PER_PIECE).alias("_load"))
+
+
+def _hot_keys(loads: DataFrame) -> DataFrame:
+    split = loads.where("_load > 1").selectExpr("_key", f"least(ceil(_load), {MAX_PIECES}) AS _pieces")
+    return split.orderBy(F.desc("_pieces"), "_key").limit(MAX_HOT_KEYS)
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: str,
+    hot_keys: DataFrame,
+    strategy: str | None = None,
+) -> DataFrame:
+    def with_pieces(side: DataFrame) -> DataFrame:
+        return side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key", "left")
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    cut = with_pieces(left).withColumn("_piece", F.pmod(F.xxhash64(spread_by), pieces))
+    copied = with_pieces(right).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    joined = cut.join(copied.hint(strategy) if strategy else copied, [*keys, "_piece"], how)
+    return joined.drop("_key", "_pieces", "_piece")

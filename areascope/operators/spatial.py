@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascope.functions.geo import arc_m, cartesian, chord_m, is_valid_point
-from areascope.operators.skew import spread_join
+from areascope.operators.skew import counted_join, spread_join
 
 POSITION = ("latitude", "longitude")
 AXES = ("x", "y", "z")
@@ -57,7 +57,7 @@ def pairs_within(
     if point_id is None:
         candidates = in_cells.join(circles, keys)
     else:
-        candidates = spread_join(in_cells, circles, keys, spread_by=point_id, many=True)
+        candidates = counted_join(in_cells, circles, keys, spread_by=point_id)
     squared = squared_chord("", "_centre_")
     pairs = candidates.where(squared <= chord**2).withColumn("distance_m", arc_m(squared))
     return pairs.drop("_cell", *AXES, *prefixed_axes("_centre_").values())

@@ -54,7 +54,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_columns(df: DataFrame) -> DataFrame:
-    """As `materialize`, but as Parquet: for a large result whose readers each need only some of its columns."""
+    """As `materialize`, but as Parquet, so that readers skip the columns they do not need and know its true size.
+
+    A checkpoint keeps the size that was estimated for its plan, which in a loop of joins grows beyond all bounds.
+    """
     path = new_folder(df.sparkSession)
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

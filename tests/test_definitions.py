@@ -31,6 +31,7 @@ def on_awkward_tables(request, spark, tmp_path_factory):
     data_dir = deliver(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=0))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "ROWS_PER_PIECE", 20)
+        patch.setattr(skew, "will_be_broadcast", lambda df: False)
         yield from side_by_side(request, partial(compare, spark, data_dir))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from areascope.operators import density, skew
 from areascope.operators.nearest import nearest_site
 from areascope.operators.spatial import locate, pairs_within
+from areascope.plans.venues.proximity import radius_join
 from areascope.runtime import materialize
 from tests.support import METRES_PER_DEGREE, haversine, lowest_connected, rows
 
@@ -112,3 +113,14 @@ def test_a_cell_with_thousands_of_centres_is_shared_among_tasks(spark):
     pairs = pairs_within(crowd(3000, "centre"), crowd(40_000, "point"), 500, point_id="point")
     per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 3000 * 40_000 and max(per_task) < 0.5 * sum(per_task)
+
+
+def test_cells_are_counted_from_the_shuffle_that_the_join_reads_anyway(spark, small_dir, capsys):
+    tracker = spark.sparkContext.statusTracker()
+    jobs_before = set(tracker.getJobIdsForGroup())
+    pairs = radius_join(spark, small_dir)
+    assert set(tracker.getJobIdsForGroup()) <= jobs_before
+    pairs.collect()
+    pairs.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "venue_id" in line]) == 1

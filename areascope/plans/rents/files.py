@@ -1,30 +1,64 @@
-"""Line-by-line views of the delivered CSV files, for checking a delivery before it is used."""
+"""CSV files line by line, for checking a delivery before it is used, and as typed tables.
+
+The files are those of the `csv_files` table, or else the file or the folder of files that `csv_dir` names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.operators.ranking import top_per_group
-from areascope.sources.delimited import bridge_lines, data_lines, infer_columns, read_csv_folder, rent_lines
+from areascope.runtime import run_together
+from areascope.sinks.typed_tables import TypedTables
+from areascope.sinks.versioned import Output
+from areascope.sources.delimited import (
+    after_header,
+    all_lines,
+    bridge_lines,
+    infer_columns,
+    misfit_lines,
+    read_csv_lines,
+    rent_lines,
+    with_widths,
+)
 from areascope.sources.tables import Tables
 
 
 def rent_csv_scan(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
     """Parse every rent file into typed rows, marking bad lines. `csv_dir` reads loose files instead."""
-    lines = rent_lines(data_lines(_files(spark, data_dir, csv_dir, "rent")))
+    lines = rent_lines(after_header(_lines(spark, data_dir, csv_dir, "rent")))
     return lines.select("file_id", "row_no", "district", F.col("rent").cast("double"), "status")
 
 
 def bridge_csv_scan(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
     """Parse every district-to-code file into numbered rows, marking bad lines. `csv_dir` reads loose files."""
-    lines = bridge_lines(data_lines(_files(spark, data_dir, csv_dir, "bridge")))
+    lines = bridge_lines(after_header(_lines(spark, data_dir, csv_dir, "bridge")))
     return lines.select("file_id", "row_no", "district", "postal_code", "status")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
     """Infer each file's column names and types, to spot files whose numbers would load as text."""
-    return infer_columns(_files(spark, data_dir, csv_dir, "any"))
+    return infer_columns(with_widths(_lines(spark, data_dir, csv_dir, "any")))
+
+
+def csv_table_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
+) -> DataFrame:
+    """Load CSV files of any columns and size into typed tables under their own header names, and the bad lines.
+
+    The tables are written as one version of `csv_tables` (`TypedTables`), and the lines with too few or too many
+    fields as `rejected_csv_lines`. The result has one row per cell of the tables, as read back.
+    """
+    lines, output = with_widths(_lines(spark, data_dir, csv_dir, "any")), Output(spark, output_dir)
+    folder, _ = run_together(
+        spark,
+        lambda: output.table("csv_tables").publish(lambda path: TypedTables(spark, path).write(lines)),
+        lambda: output.write("rejected_csv_lines", misfit_lines(lines)),
+    )
+    return TypedTables(spark, folder).cells()
 
 
-def _files(spark: SparkSession, data_dir: str, csv_dir: str | None, file_kind: str) -> DataFrame:
-    files = read_csv_folder(spark, csv_dir, file_kind) if csv_dir else Tables(spark, data_dir).read("csv_files")
-    return top_per_group(files.select("file_id", "file_kind", "csv_text"), ["file_id", "file_kind"], ["file_id"])
+def _lines(spark: SparkSession, data_dir: str, csv_dir: str | None, file_kind: str) -> DataFrame:
+    if csv_dir:
+        return read_csv_lines(spark, csv_dir, file_kind)
+    files = Tables(spark, data_dir).read("csv_files").select("file_id", "file_kind", "file_name", "csv_text")
+    return all_lines(top_per_group(files, ["file_id", "file_kind"], ["file_id"]))

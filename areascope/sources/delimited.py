@@ -1,4 +1,4 @@
-"""CSV deliveries: one file per row in, one numbered and checked line per row out.
+"""CSV deliveries, as rows of a table or as files of any size, turned into numbered and checked lines.
 
 A line's number comes from its position in the file's text, so rules that address lines by number give the
 same result under any partitioning.
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from areascope.functions.text import PLAIN_DECIMAL, PLAIN_INTEGER, if_matches, to_postal_code
 from areascope.functions.values import once
 from areascope.operators.ranking import top_per_group
+from areascope.operators.skew import lookup_join
+from areascope.runtime import materialize
+from areascope.sources.text_files import read_lines
 
 # The editions of one file agree in these columns.
 FILE_SERIES = ["file_kind", "file_name"]
@@ -21,30 +24,31 @@ BRIDGE_FIELDS = ("district", "postal_code")
 # How a sender says that a value is not known.
 MISSING_VALUES = ("", "n/a")
 
+_FILE_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
 _LINES_PER_PART = 10_000
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
-def read_csv_folder(spark: SparkSession, folder: str, file_kind: str) -> DataFrame:
-    """UTF-8 `.csv` files in a folder, in the shape of the `csv_files` table.
+def read_csv_lines(spark: SparkSession, path: str, file_kind: str) -> DataFrame:
+    """What `all_lines` gives, for one UTF-8 file or the `.csv` files below a folder. No task holds a whole file.
 
-    Subfolders such as `city=Northport/file_id=7` set those columns for the files inside. Otherwise a file
-    is of `file_kind`, has no city, was issued when it was last modified and has a hash of its path as id.
+    Folders such as `file_kind=rent/file_id=7` set those columns for the files inside, of which the first counts.
+    Otherwise a file is of `file_kind` and has a hash of its path as id. Its `file_name` is its path.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-
-    def column(name: str, default: Column, data_type: str) -> Column:
-        return (F.col(name) if name in files.columns else default).cast(data_type).alias(name)
-
-    city = column("city", F.lit(None), "string")
-    return files.select(
-        column("file_id", F.xxhash64("path"), "bigint"),
-        column("file_kind", F.lit(file_kind), "string"),
-        column("file_name", F.concat_ws("/", city, F.substring_index("path", "/", -1)), "string"),
-        city,
-        column("issued_at", F.col("modificationTime"), "timestamp"),
-        F.col("content").cast("string").alias("csv_text"),
+
+    def setting(name: str) -> Column:
+        return F.nullif(F.regexp_extract("uri", f".*/{name}=([^/]*)/", 1), F.lit(""))
+
+    lines = read_lines(spark, path, _FILE_NAMES)
+    files = lines.groupBy("uri").agg(
+        F.count("*").alias("lines"),
+        F.coalesce(setting("file_id").cast("bigint"), F.xxhash64("uri")).alias("file_id"),
+        F.coalesce(setting("file_kind"), F.lit(file_kind)).alias("file_kind"),
+        F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("file_name"),
     )
+    files = materialize(top_per_group(files, ["file_id"], ["uri"]))
+    described = lookup_join(lines, files, ["uri"], "inner", spread_by="line_no", size="lines")
+    return _with_fields(described.select("file_id", "file_kind", "file_name", "line_no", "line"))
 
 
 def newest_editions(files: DataFrame) -> DataFrame:
@@ -52,11 +56,38 @@ def newest_editions(files: DataFrame) -> DataFrame:
     return top_per_group(files, FILE_SERIES, [F.desc("issued_at"), F.desc("file_id")])
 
 
+def all_lines(files: DataFrame) -> DataFrame:
+    """The files with `csv_text` replaced by one row per non-empty `line`, with its `line_no` and `fields`.
+
+    The header is line 0. A long file's lines are shared out among tasks.
+    """
+    kept = [column for column in files.columns if column != "csv_text"]
+    numbered = files.select(*kept, F.posexplode(_lines(F.col("csv_text"))).alias("line_no", "line"))
+    return _with_fields(numbered.repartition("file_id", F.expr(f"line_no div {_LINES_PER_PART}")))
+
+
+def after_header(lines: DataFrame) -> DataFrame:
+    """The lines after each file's header, with a `row_no` from 0 in place of `line_no`."""
+    rows = lines.where(F.col("line_no") > 0).withColumn("line_no", (F.col("line_no") - 1).cast("bigint"))
+    return rows.withColumnRenamed("line_no", "row_no")
+
+
 def data_lines(files: DataFrame) -> DataFrame:
     """The files with `csv_text` replaced by one row per `line` after the header, with its `row_no` and `fields`."""
-    kept = [column for column in files.columns if column != "csv_text"]
-    split = _split_lines(files, _lines(F.col("csv_text")), kept).where(F.col("line_no") > 0)
-    return split.select(*kept, (F.col("line_no") - 1).cast("bigint").alias("row_no"), "line", "fields")
+    return after_header(all_lines(files))
+
+
+def with_widths(lines: DataFrame) -> DataFrame:
+    """All lines, each with the number of fields of its file's header as `width`."""
+    headers = materialize(lines.where(F.col("line_no") == 0).select("file_id", F.size("fields").alias("width")))
+    return lookup_join(lines, headers, ["file_id"], "inner", spread_by="line_no")
+
+
+def misfit_lines(lines: DataFrame) -> DataFrame:
+    """The lines, given `with_widths`, that have fewer or more fields than their header, as `rejected_lines`."""
+    surplus = F.size("fields") - F.col("width")
+    status = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields").otherwise("ok")
+    return rejected_lines(after_header(lines).withColumn("status", status))
 
 
 def rent_lines(lines: DataFrame) -> DataFrame:
@@ -91,26 +122,28 @@ def rejected_lines(lines: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def infer_columns(files: DataFrame) -> DataFrame:
-    """Per file and header field: its name, the narrowest type that holds its values, and their counts."""
-    texts = files.select("file_id", once(_lines(F.col("csv_text"))).alias("lines"))
-    headed = texts.withColumn("width", F.size(_fields(F.get("lines", 0))))
-    cells = (
-        _split_lines(headed, F.col("lines"), ["file_id", "width"])
-        .where(F.size("fields") == F.col("width"))
-        .select("file_id", "line_no", F.posexplode("fields").alias("col_no", "field"))
-    )
+def infer_columns(lines: DataFrame) -> DataFrame:
+    """From lines `with_widths`, per file and header field: its name, the narrowest type for its values, and counts."""
+    fitting = lines.where(F.size("fields") == F.col("width"))
+    cells = fitting.select("file_id", "line_no", F.posexplode("fields").alias("col_no", "field"))
     is_data, value = F.col("line_no") > 0, F.trim("field")
     is_filled = is_data & ~value.isin(*MISSING_VALUES)
-    return cells.groupBy("file_id", "col_no").agg(
-        F.max(F.when(~is_data, F.col("field"))).alias("column_name"),
-        F.when(F.count_if(is_filled) == 0, "empty")
-        .when(F.count_if(is_filled & ~value.rlike(PLAIN_INTEGER)) == 0, "integer")
-        .when(F.count_if(is_filled & ~value.rlike(PLAIN_DECIMAL)) == 0, "float")
+    # Without a text among the aggregates, Spark sums the cells in a hash table and does not sort them.
+    counted = cells.groupBy("file_id", "col_no", F.when(~is_data, F.col("field")).alias("header")).agg(
+        F.count_if(is_data).alias("rows"),
+        F.count_if(is_filled).alias("filled"),
+        F.count_if(is_filled & value.rlike(PLAIN_INTEGER)).alias("integers"),
+        F.count_if(is_filled & value.rlike(PLAIN_DECIMAL)).alias("numbers"),
+    )
+    return counted.groupBy("file_id", "col_no").agg(
+        F.max("header").alias("column_name"),
+        F.when(F.sum("filled") == 0, "empty")
+        .when(F.sum("filled") == F.sum("integers"), "integer")
+        .when(F.sum("filled") == F.sum("numbers"), "float")
         .otherwise("text")
         .alias("inferred_type"),
-        F.count_if(is_data).alias("row_count"),
-        F.count_if(is_data & ~is_filled).alias("missing_count"),
+        F.sum("rows").alias("row_count"),
+        (F.sum("rows") - F.sum("filled")).alias("missing_count"),
     )
 
 
@@ -121,11 +154,8 @@ def _records(lines: DataFrame, names: tuple[str, ...]) -> DataFrame:
     return lines.withColumns({"complete": complete, **named}).drop("fields")
 
 
-def _split_lines(files: DataFrame, lines: Column, kept: list[str]) -> DataFrame:
-    """One row per `line`, with its `line_no` and `fields`. A long file's lines are shared out among tasks."""
-    numbered = files.select(*kept, F.posexplode(lines).alias("line_no", "line"))
-    parts = numbered.repartition("file_id", F.expr(f"line_no div {_LINES_PER_PART}"))
-    return parts.withColumn("fields", once(_fields(F.col("line"))))
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", once(_fields(F.col("line"))))
 
 
 def _status(value_is_bad: Column, reason: str) -> Column:

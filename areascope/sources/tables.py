@@ -38,10 +38,15 @@ class InputError(ValueError):
     """An input table is missing or does not have the declared columns."""
 
 
+def literal_path(path: str) -> str:
+    """The path with the characters escaped that Spark would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def stream_files(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet file, or the folder of them, with this name in `folder` as a stream, oldest first."""
     # Spark streams a plain path only if it is a folder; a pattern may match a single file as well.
-    pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder)) + f"/{{{name}}}"
+    pattern = f"{literal_path(folder)}/{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default a file is skipped if it is a week older than the newest one seen.
     return reader.option("maxFileAge", "36500d").parquet(pattern)

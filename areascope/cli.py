@@ -15,8 +15,10 @@ from areascope.sources.tables import InputError
 # Parameters that are DataFrames in Python and paths here.
 _TABLE_OPTIONS = {
     "area_mixes": "path of a study's area_mixes (default: parsed from venue_responses)",
+    "history": "path of a written area_history (default: built from the inputs)",
     "labels": "path of a table with postal_code and cluster (default: by saved_centroids)",
     "model": "path of a fit's centres (default: saved_centroids)",
+    "renames": "path of a table with rule_id, city, old_name and new_name (default: from name_rules)",
     "themes": "path of a table with theme and term (default: themes for English category names)",
 }
 

@@ -113,10 +113,11 @@ def mean_district_rents(lines: DataFrame, rules: RuleBook) -> DataFrame:
     return renamed.select(*FILE_SERIES, "file_id", "group_name", *DISTRICT, "rent")
 
 
-def aligned_pairs(lines: DataFrame, rules: RuleBook) -> DataFrame:
+def aligned_pairs(lines: DataFrame, rules: RuleBook, *kept: str) -> DataFrame:
     """The accepted district-to-code lines, with districts named as the rent files name them."""
     aligned = rules.rewrite_lines(accepted_lines(lines), "district", "bridge", by_row=True)
-    return aligned.select(*FILE_SERIES, *DISTRICT, "postal_code", F.xxhash64("file_id", "row_no").alias("line_id"))
+    line_id = F.xxhash64("file_id", "row_no").alias("line_id")
+    return aligned.select(*FILE_SERIES, *DISTRICT, "postal_code", line_id, *kept)
 
 
 def pair_rents(pairs: DataFrame, rents: DataFrame) -> DataFrame:
@@ -126,13 +127,13 @@ def pair_rents(pairs: DataFrame, rents: DataFrame) -> DataFrame:
     return joined.select("postal_code", *DISTRICT, "rent")
 
 
-def code_rents(pairs: DataFrame) -> DataFrame:
+def code_rents(pairs: DataFrame, *by: str) -> DataFrame:
     """Per code: its districts joined by '//' in name order, and their mean rent. A repeated pair counts again."""
-    names = pairs.groupBy("postal_code", "district").agg(
+    names = pairs.groupBy("postal_code", *by, "district").agg(
         F.count("*").cast("int").alias("repeats"), F.sum("rent").alias("total"), F.count("rent").alias("priced")
     )
     listed = "transform(sort_array(collect_list(struct(district, repeats))), e -> array_repeat(e.district, e.repeats))"
-    return names.groupBy("postal_code").agg(
+    return names.groupBy("postal_code", *by).agg(
         F.array_join(F.flatten(F.expr(listed)), "//").alias("combined_districts"),
         F.try_divide(F.sum("total"), F.sum("priced")).alias("rent"),
     )

@@ -9,7 +9,7 @@ from areascope.operators.mixes import rank_columns
 from areascope.operators.skew import spread_join
 from areascope.plans.segments.maps import markers
 from areascope.plans.segments.models import SEED, SEGMENTS
-from areascope.plans.study import location_study, stage_output
+from areascope.plans.study import location_study
 from areascope.plans.venues.features import TOP_RANKS
 from areascope.runtime import materialize, run_together
 from areascope.sinks.geojson import write_points
@@ -51,7 +51,7 @@ def study_report(
     location_study(spark, data_dir, output.folder, city=city, k=k, seed=seed, ranks=ranks, themes=themes)
 
     sources = ["segments", "postal_countries", "cluster_summary", "cluster_descriptions"]
-    stage = stage_output(output, reads=sources, depends_on=[tables.fingerprint("gazetteer"), zoom])
+    stage = output.stage(reads=sources, depends_on=[tables.fingerprint("gazetteer"), zoom])
     if not stage.holds("cluster_headings", "city_maps", "city_markers", "report"):
         segments, countries, summary, descriptions = map(stage.read, sources)
         areas = segments.join(countries, "postal_code").withColumn("zoom", F.lit(zoom))

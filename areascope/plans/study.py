@@ -1,6 +1,5 @@
 """The whole study as one restartable job: deliveries in; segments, reports and a map layer out."""
 
-import hashlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -68,18 +67,8 @@ def location_study(
     )
 
 
-def stage_output(output: Output, *, reads: Sequence[str] = (), depends_on: Sequence[object] = ()) -> Output:
-    """The output folder as one stage sees it: its tables are labelled with a hash of what they are made from.
-
-    So the tables themselves tell whether the stage is done, and redoing one stage outdates all after it.
-    """
-    versions = [output.table(name).current().rsplit("/", 1)[1] for name in reads]
-    label = hashlib.sha256(repr([*versions, *depends_on]).encode()).hexdigest()[:16]
-    return output.labelled(label)
-
-
 def _locate_codes(tables: Tables, output: Output, city: str | None) -> None:
-    stage = stage_output(output, depends_on=[tables.fingerprint("postal_pages", "name_rules"), city])
+    stage = output.stage(depends_on=[tables.fingerprint("postal_pages", "name_rules"), city])
     if stage.holds("postal_coordinates", "postal_countries", "rejected_places"):
         return
     rules = RuleBook(tables.read("name_rules"))
@@ -92,7 +81,7 @@ def _locate_codes(tables: Tables, output: Output, city: str | None) -> None:
 
 
 def _price_districts(tables: Tables, output: Output) -> None:
-    stage = stage_output(output, depends_on=[tables.fingerprint("csv_files", "name_rules")])
+    stage = output.stage(depends_on=[tables.fingerprint("csv_files", "name_rules")])
     if stage.holds("district_rents", "postal_district_rents", "rejected_rent_lines", "rejected_bridge_lines"):
         return
     lines, rules = materialize(delivered.load_lines(tables)), RuleBook(tables.read("name_rules"))
@@ -106,7 +95,7 @@ def _price_districts(tables: Tables, output: Output) -> None:
 
 
 def _gather_venues(tables: Tables, output: Output) -> None:
-    stage = stage_output(output, depends_on=[tables.fingerprint("venue_responses")])
+    stage = output.stage(depends_on=[tables.fingerprint("venue_responses")])
     if stage.holds("nearby_venues", "area_mixes", "rejected_responses"):
         return
     current, rejected = responses.split_responses(searches.load_responses(tables))
@@ -119,28 +108,28 @@ def _gather_venues(tables: Tables, output: Output) -> None:
 
 def _profile_areas(output: Output) -> None:
     sources = ["postal_coordinates", "postal_district_rents"]
-    stage = stage_output(output, reads=sources)
+    stage = output.stage(reads=sources)
     if not stage.holds("area_rent_profile"):
         stage.write("area_rent_profile", delivered.area_profiles(*map(stage.read, sources)))
 
 
 def _fit_centres(output: Output, k: int, seed: int) -> None:
     sources = ["area_rent_profile", "area_mixes"]
-    stage = stage_output(output, reads=sources, depends_on=[k, seed])
+    stage = output.stage(reads=sources, depends_on=[k, seed])
     if not stage.holds("centres"):
         centres = segmentation.fit_to_profiles(*map(stage.read, sources), k, seed)
         stage.write("centres", kmeans.centres_table(output.spark, centres))
 
 
 def _frame_maps(output: Output) -> None:
-    stage = stage_output(output, reads=["area_rent_profile"])
+    stage = output.stage(reads=["area_rent_profile"])
     if not stage.holds("map_views"):
         stage.write("map_views", maps.map_views(stage.read("area_rent_profile")))
 
 
 def _segment_areas(output: Output, ranks: int) -> None:
     sources = ["area_rent_profile", "area_mixes", "centres"]
-    stage = stage_output(output, reads=sources, depends_on=[ranks])
+    stage = output.stage(reads=sources, depends_on=[ranks])
     if not stage.holds("segments"):
         profiles, mixes, centres = map(stage.read, sources)
         stage.write("segments", segmentation.segments(profiles, mixes, kmeans.load_centres(centres), ranks))
@@ -148,7 +137,7 @@ def _segment_areas(output: Output, ranks: int) -> None:
 
 def _report_clusters(output: Output, palette: Sequence[str], ranks: int, terms: list[tuple[str, str]]) -> None:
     sources = ["segments", "area_mixes", "postal_district_rents"]
-    stage = stage_output(output, reads=sources, depends_on=terms)
+    stage = output.stage(reads=sources, depends_on=terms)
     reported = "mean_rent", "venue_counts", "summary", "descriptions", "members"
     if stage.holds(*(f"cluster_{name}" for name in reported), "markers"):
         return

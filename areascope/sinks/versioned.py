@@ -5,6 +5,7 @@ that has the marker, so a stop at any moment leaves the old table or the new one
 deleted, which makes this as safe on object stores as on HDFS. A table has one writer at a time.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -88,6 +89,14 @@ class Output:
         other.label = label
         return other
 
+    def stage(self, *, reads: Sequence[str] = (), depends_on: Sequence[object] = ()) -> "Output":
+        """The folder as one stage sees it: its tables are labelled with a hash of what they are made from.
+
+        So the tables themselves tell whether the stage is done, and redoing one stage outdates all after it.
+        """
+        versions = [self.table(name).current().rsplit("/", 1)[1] for name in reads]
+        return self.labelled(hashlib.sha256(repr([*versions, *depends_on]).encode()).hexdigest()[:16])
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

@@ -23,35 +23,34 @@ class Mixture:
 
     `weights` maps sources to their weights (others get none), or lists weights that the sources take in turn, in
     order of their names with null last. The mix holds `budget` times the corpus, but no source more than
-    `max_repeats` times; what a source cannot supply is shared among the others by weight.
-
-    A few long documents can carry a small source far from its target. So the coins are tossed under `draws`
-    seeds, counting up from `seed`, and each source keeps the seed that brings it nearest.
+    `max_repeats` times; what a source cannot supply is shared among the others by weight. Another `seed` picks
+    other documents for the extra copies.
     """
 
     weights: Sequence[float] | Mapping[str, float] = (3, 1, 2)
     budget: float = 1.5
     max_repeats: float = 2.0
     seed: int = 0
-    draws: int = 16
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.budget, self.max_repeats, self.draws - 1) < 0:
-            raise ValueError("A mixture needs weights and at least one draw, and none of its numbers may be negative.")
+        if not weights or min(*weights, self.budget, self.max_repeats) < 0:
+            raise ValueError("A mixture needs weights, and none of its numbers may be negative.")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The mixed corpus: each row of `docs`, with all its columns, as often as the mix takes it.
 
     A document is emitted floor(rate) times, and once more if a hash of its id and text falls under the fraction
-    of its source's rate. So reruns agree under any partitioning, and repeated rows share their fate.
+    of its source's rate. So reruns agree under any partitioning, and repeated rows share their fate. A source meets
+    its target in expectation; the variance is fraction * (1 - fraction) times the sum of its squared sizes.
 
     Null is a source like any other, and a null id is hashed like any other. A null or empty text has size 0 and
-    follows its source; a source without any word is left out. An empty table gives an empty mix.
+    follows its source; a source without any word is left out. A very long text is taken whole or not at all. An
+    empty table gives an empty mix.
     """
     rates = source_rates(_sizes(docs), mixture)
-    return _emitted(_with_rates(docs.select(packed_row(), *_keys()), rates)).select("row.*")
+    return _emitted(_with_rates(docs.select(packed_row(), *_keys()), rates), mixture.seed).select("row.*")
 
 
 def mix_ledger(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -63,20 +62,21 @@ def mix_ledger(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """
     sizes = _sizes(docs)
     rated = _with_rates(sizes, source_rates(sizes, mixture))
-    mixed = _emitted(rated).groupBy("row_id").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
+    emitted = _emitted(rated, mixture.seed)
+    mixed = emitted.groupBy("row_id").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
     ledger = rated.join(mixed, "row_id", "left").fillna(0, ["taken", "copies"])
     return ledger.select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
 
 
 def source_rates(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per `source_key`: `source_docs`, `source_size`, `target`, the repetition `rate` and the `seed` of its coins."""
+    """Per `source_key`: `source_docs`, `source_size`, `target` and the repetition `rate`."""
     totals = F.count("*").alias("source_docs"), F.sum("size").alias("source_size")
     sources = _with_weights(sizes.groupBy("source_key", "source").agg(*totals), mixture.weights)
     supply = F.col("source_size") * float(mixture.max_repeats)
     target = F.least(supply, F.col("weight") * _words_per_weight(sources, supply, mixture.budget))
     rate = F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0))
     rates = sources.select("source_key", "source_docs", "source_size", target.alias("target"), rate.alias("rate"))
-    return materialize(_with_best_seed(rates, sizes, range(mixture.seed, mixture.seed + mixture.draws)))
+    return materialize(rates)
 
 
 def _keys() -> list[Column]:
@@ -113,26 +113,15 @@ def _words_per_weight(sources: DataFrame, supply: Column, budget: float) -> floa
         level = raised
 
 
-def _with_best_seed(rates: DataFrame, sizes: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    def outcome(seed: Column) -> Column:
-        taken = F.sum(F.col("size") * _copy_count(seed))
-        return F.struct(F.abs(taken - F.col("target")).alias("miss"), seed.alias("seed"))
-
-    best = F.array_min(F.array(*(outcome(F.lit(seed).cast("bigint")) for seed in seeds)))
-    return _with_rates(sizes, rates).groupBy(*rates.columns).agg(best["seed"].alias("seed"))
-
-
 def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     if rates.count() <= MAX_BROADCAST_SOURCES:
         return rows.join(F.broadcast(rates), "source_key")
     return spread_join(rows, rates, ["source_key"], spread_by="doc_hash", size="source_docs")
 
 
-def _copy_count(seed: Column) -> Column:
-    coin = F.shiftrightunsigned(F.xxhash64(seed, "doc_hash"), 64 - _UNIFORM_BITS) / float(2**_UNIFORM_BITS)
-    return F.floor("rate").cast("int") + (coin < F.col("rate") % 1).cast("int")
-
-
-def _emitted(rated: DataFrame) -> DataFrame:
+def _emitted(rated: DataFrame, seed: int) -> DataFrame:
     """Each row once for every time that the mix takes it."""
-    return rated.withColumn("copy", F.explode(F.array_repeat(F.lit(True), _copy_count(F.col("seed"))))).drop("copy")
+    toss = F.xxhash64(F.lit(seed).cast("bigint"), "doc_hash")
+    coin = F.shiftrightunsigned(toss, 64 - _UNIFORM_BITS) / float(2**_UNIFORM_BITS)
+    copies = F.floor("rate").cast("int") + (coin < F.col("rate") % 1).cast("int")
+    return rated.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies))).drop("copy")

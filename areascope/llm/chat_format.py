@@ -7,17 +7,21 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from areascope.llm.chat_grammar import parse_chat, render_turn, unescape
+from areascope.operators.ranking import with_positions
+from areascope.operators.skew import lookup_join
+from areascope.runtime import materialize
 
-# A longer conversation is cut between turns, so that neither a task nor a row has to hold all of it.
+# Only a conversation with more turns or characters is cut, so that neither a task nor a row has to hold all of it.
 TURNS_PER_SECTION = 1024
 CHARS_PER_PART = 1 << 18
 
 _ROWS_PER_BATCH = 256
+_TURN = "conv_id", "turn", "role", "text"
 _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -38,28 +42,24 @@ _AUDIT = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_FIRST_PASS = pa.schema({"audit": pa.struct(_AUDIT), "set_aside": pa.struct(_FORMATTED)})
 
 
 def format_chats(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as one formatted `text` per conversation (`chat_grammar`).
 
     Each turn is parsed back and compared with its source, and escaped further until the two are identical. The
-    `loss_mask` lists the (`start`, `end`) in code points of each text that a trained role speaks. A very long
-    conversation takes several rows of whole turns, in order of `section` (null last) and `part`; a row that
-    `is_whole` is sure to be its conversation's only one.
+    `loss_mask` lists the (`start`, `end`) in code points of each text that a trained role speaks. A conversation
+    that really has more than `TURNS_PER_SECTION` turns or `CHARS_PER_PART` characters takes several rows of whole
+    turns, in order of `section` and `part`; a row that `is_whole` is sure to be its conversation's only one.
 
-    Turns go by number with null last, then by role and text, so ties have one order and repeated rows are
-    repeated turns. A null role or text is empty. Rows with a null `conv_id` form one conversation. Other columns
-    are ignored, and an empty table gives an empty result.
+    Turn numbers only give the order, with null last. Ties go by role and text, and repeated rows are repeated
+    turns. A null role or text is empty, and a very long text is never cut. Rows with a null `conv_id` form one
+    conversation. Other columns are ignored, and an empty table gives an empty result.
     """
     content = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    section = F.floor(F.col("turn") / TURNS_PER_SECTION).alias("section")
-    rows = turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), section, "turn", *content)
-    placed = rows.withColumn("place", F.xxhash64("conv_id", "section")).repartition("place")
-    # Each other section tells section 0 that the conversation goes on.
-    others = rows.where("NOT section <=> 0").selectExpr("xxhash64(conv_id, 0L) AS place", "true AS goes_on").distinct()
-    marked = placed.join(others, "place", "left").withColumn("alone", F.expr("section <=> 0 AND goes_on IS NULL"))
-    sections = marked.sortWithinPartitions("conv_id", "section", "turn", "role", "text")
+    rows = _with_sections(turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), "turn", *content))
+    sections = rows.repartition("conv_id", "section").sortWithinPartitions("conv_id", "section", *_turn_order())
     return sections.mapInArrow(partial(_format, trained_roles=set(trained_roles)), from_arrow_schema(_FORMATTED))
 
 
@@ -67,13 +67,40 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     """What the output of `format_chats` reads back as, per `conv_id`, to be held against the source.
 
     `n_turns` and `turns_sha256` cover each turn's role and text, each followed by a line break. `loss_chars` and
-    `loss_sha256` cover the unescaped text under the mask, and `formatted_chars` the whole output. A digest is
-    sequential by nature, so the parts of a long conversation stream through one task. Whole ones are not shuffled.
+    `loss_sha256` cover the unescaped text under the mask, and `formatted_chars` the whole output.
+
+    `formatted` is computed once, and whole conversations are read back where they are. A digest is sequential by
+    nature, so the parts of a long conversation are set aside and then stream through one task.
+    """
+    passed = materialize(formatted.select(*_FORMATTED.names).mapInArrow(_audit_whole, from_arrow_schema(_FIRST_PASS)))
+    whole, parts = (passed.where(F.col(name).isNotNull()).select(f"{name}.*") for name in _FIRST_PASS.names)
+    parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return whole.union(parts.mapInArrow(_audit_parts, from_arrow_schema(_AUDIT)))
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _with_sections(rows: DataFrame) -> DataFrame:
+    """Each turn with its `section`, and whether that is `alone` in its conversation.
+
+    The turns of long conversations are counted off in one distributed sort, however their numbers are spread.
     """
-    formatted = formatted.select(*_FORMATTED.names)
-    parts = formatted.where("NOT is_whole").repartition("conv_id")
-    parts = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return formatted.where("is_whole").union(parts).mapInArrow(_audit, from_arrow_schema(_AUDIT))
+    # Inside a struct, a null id can be joined on.
+    rows = rows.withColumn("conversation", F.struct("conv_id"))
+    sizes = rows.groupBy("conversation").agg(F.count("*").alias("turns"))
+    sizes, uncut = materialize(sizes.where(F.col("turns") > TURNS_PER_SECTION)), ["0L AS section", "true AS alone"]
+    if sizes.isEmpty():
+        return rows.selectExpr(*_TURN, *uncut)
+    numbered = rows.withColumn("row_id", F.monotonically_increasing_id())
+    sized = lookup_join(numbered, sizes, ["conversation"], "left", spread_by="row_id", size="turns")
+    long = materialize(sized.dropna(subset="turns"))
+    ordered = with_positions(long, ["conv_id", *_turn_order(), "row_id"], "position")
+    firsts = materialize(ordered.groupBy("conversation", "turns").agg(F.min("position").alias("first")))
+    placed = lookup_join(ordered.drop("turns"), firsts, ["conversation"], "inner", spread_by="position", size="turns")
+    cut = placed.selectExpr(*_TURN, f"(position - first) div {TURNS_PER_SECTION}", "false")
+    return sized.where("turns IS NULL").selectExpr(*_TURN, *uncut).union(cut)
 
 
 def _format(batches: Iterator[pa.RecordBatch], trained_roles: set[str]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +126,14 @@ def _parts(turns: Iterable[dict], trained_roles: set[str]) -> Iterator[tuple[str
     yield "".join(pieces), mask
 
 
-def _audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _audit_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def audit_or_set_aside(row: dict) -> tuple:
+        return ((row["conv_id"], *_read_back([row])), None) if row["is_whole"] else (None, row)
+
+    return _batches(map(audit_or_set_aside, _rows(batches)), _FIRST_PASS)
+
+
+def _audit_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     conversations = groupby(_rows(batches), itemgetter("conv_id"))
     return _batches(((conv_id, *_read_back(parts)) for conv_id, parts in conversations), _AUDIT)
 

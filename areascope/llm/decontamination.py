@@ -1,31 +1,30 @@
 """Finding benchmark text in a training corpus, and removing the documents that hold it.
 
-Each task builds a suffix array over one shard of its documents at a time and searches every suffix of every
-benchmark item in it. The corpus is never shuffled: the benchmark travels to it, in blocks of bounded size.
+Each task builds a suffix array over one shard of its documents at a time and searches the benchmark's suffixes in
+it (`benchmark_search`). The benchmark travels to the corpus in blocks of bounded size. With one block the corpus is
+never shuffled. Each further block costs a pass that keeps only the matches, under a hash of their text.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areascope.llm.arrays import lists, owners_of, records
-from areascope.llm.columns import packed_row, unpacked
-from areascope.llm.suffix_array import SuffixArray
+from areascope.llm.benchmark_search import FOUND, BenchmarkSearch, Block
+from areascope.llm.columns import fixed_size_key, packed_row, unpacked
 from areascope.llm.texts import map_texts
-from areascope.llm.words import LOWER_CASE_UNPUNCTUATED, Words
+from areascope.llm.words import LOWER_CASE_UNPUNCTUATED
+from areascope.operators.skew import lookup_join
 from areascope.runtime import materialize
 
 SHARD_BYTES = 2 << 20
-# A block of the benchmark ends with the item that takes it over this size. Each block costs a pass over the corpus.
-BLOCK_CHARS = 8 << 20
+# A block of the benchmark ends with the item that takes it over this size. A worker needs about ten times as much.
+BLOCK_CHARS = 16 << 20
 
-_MATCHES = "array<struct<start: bigint, words: bigint, item_id: string, item_start: bigint>>"
+_LISTS = "matches", "item_ids"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
@@ -33,14 +32,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. A match is as long as
     it can be and has at least `window` words, or all those of a shorter item. It gives its `start` in the
-    document, its length in `words`, its `item_id` as text and an `item_start`; words are counted from 0.
+    document, its length in `words`, its `item_id` as text and an `item_start`; words are counted from 0. Items
+    with the same words are searched once, and their match is listed under the first of their ids.
 
-    Further columns: `n_words`, the words in any match (`n_hit`), the `longest_match`, the sorted `item_ids`, and
-    `contaminated`, which holds if there is a match and `min_percent` of the words or more are hit.
+    Further columns: `n_words`, the words in any match (`n_hit`), the `longest_match`, the sorted `item_ids` of
+    all matching items, and `contaminated`, which holds if there is a match and `min_percent` of the words are hit.
 
-    Null and empty texts have no words, on either side. An item with a null id hits words but is not listed in
-    `item_ids`, and repeated items count once. Each row of `docs` is judged alone, whatever its id. Other columns
-    pass through, unless they have a result's name. Either table may be empty.
+    Null and empty texts have no words, on either side. Very long ones are searched whole and must fit in a task.
+    An item with a null id hits words but is not listed in `item_ids`, and repeated items count once. Each row of
+    `docs` is judged alone, whatever its id. Other columns pass through, unless they have a result's name. Either
+    table may be empty.
     """
     matches = F.col("matches")
     results = {
@@ -48,75 +49,61 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         "n_words": F.col("n_words"),
         "n_hit": _words_hit(),
         "longest_match": F.coalesce(F.array_max(matches["words"]), F.lit(0)),
-        "item_ids": F.sort_array(F.array_distinct(F.array_compact(matches["item_id"]))),
+        "item_ids": F.sort_array(F.array_distinct("item_ids")),
         "contaminated": _is_contaminated(min_percent),
     }
-    return unpacked(_with_matches(docs, benchmark, window), results)
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    return unpacked(_with_matches(docs, items, window), results)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
     """The rows of `docs`, unchanged, that `find_contamination` does not call contaminated."""
-    return _with_matches(docs, benchmark, window).where(~_is_contaminated(min_percent)).select("row.*")
+    nameless = benchmark.select(F.lit(None).cast("string"), "text")
+    return _with_matches(docs, nameless, window).where(~_is_contaminated(min_percent)).select("row.*")
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _with_matches(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Each `row` with its `n_words`, its sorted `matches` and their `item_ids`."""
     if window < 1:
         raise ValueError("A window holds at least one word.")
-    searched = docs.select(packed_row(), F.array().cast(_MATCHES).alias("matches"))
-    for number, block in enumerate(_blocks(benchmark)):
-        # Storing the pass before keeps a task from holding two blocks at once.
-        rows = (materialize(searched) if number else searched).withColumn("text", F.col("row.text"))
-        search = partial(_ShardSearch, docs.sparkSession.sparkContext.broadcast(block), window)
-        rows = rows.withColumn("found", map_texts(search, f"n_words bigint, matches {_MATCHES}", SHARD_BYTES))
-        matches = F.sort_array(F.concat("matches", "found.matches"))
-        searched = rows.select("row", "found.n_words", matches.alias("matches"))
-    return searched
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
-    """The distinct items in at least one block. They are fetched a partition at a time."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").distinct()
-    block, size = [], 0
-    for item_id, text in materialize(items).toLocalIterator():
+    key, earlier = fixed_size_key(F.col("text")).alias("key"), []
+    for block, is_last in _blocks(items):
+        shared = docs.sparkSession.sparkContext.broadcast({"block": block})
+        found = map_texts(partial(_search_of, shared, window), FOUND, SHARD_BYTES).alias("found")
+        if not is_last:
+            matching = docs.select(key, found).where(F.size("found.matches") > 0)
+            earlier.append(materialize(matching.dropDuplicates(["key"])))
+            shared.destroy()
+    searched, lists = docs.select(packed_row(), key, found), {name: F.col("found")[name] for name in _LISTS}
+    if earlier:
+        joined = (F.flatten(F.collect_list(values)).alias(name) for name, values in lists.items())
+        stored = materialize(reduce(DataFrame.union, earlier).groupBy("key").agg(*joined))
+        numbered = docs.select(packed_row(), key, F.monotonically_increasing_id().alias("row_id"))
+        searched = lookup_join(numbered, stored, ["key"], "left", spread_by="row_id")
+        searched = searched.withColumn("text", F.col("row.text")).select("row", *_LISTS, found)
+        lists = {name: F.concat(values, F.coalesce(name, F.array())) for name, values in lists.items()}
+    matches, item_ids = F.sort_array(lists["matches"]).alias("matches"), lists["item_ids"].alias("item_ids")
+    return searched.select("row", "found.n_words", matches, item_ids)
+
+
+def _blocks(items: DataFrame) -> Iterator[tuple[Block, bool]]:
+    """The items in at least one block, and whether each is the last. They are fetched a partition at a time."""
+    block, size = defaultdict(set), 0
+    for item_id, text in materialize(items.toDF("item_id", "text").dropna(subset="text").distinct()).toLocalIterator():
         if size > BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(item_id or "") + len(text)
-    yield block
-
-
-class _ShardSearch:
-    """Searches one block of the benchmark in shard after shard."""
-
-    def __init__(self, block: Broadcast, window: int):
-        self._ids = pa.array([item_id for item_id, _ in block.value], pa.string())
-        words = Words.of(pa.array([text for _, text in block.value], pa.string()), LOWER_CASE_UNPUNCTUATED)
-        self._vocabulary = words.vocabulary
-        self._test, self._item_starts = _terminated(words.codes + 1, words.bounds)
-        self._items = owners_of(words.counts + 1)
-        self._min_words, self._depth = np.minimum(words.counts, window), words.counts.max(initial=0)
-
-    def __call__(self, texts: pa.Array) -> pa.StructArray:
-        words = Words.of(texts, LOWER_CASE_UNPUNCTUATED)
-        # A word that no item has cannot be part of a match, so it ends a suffix as the end of a document does.
-        known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy() + 1
-        codes, doc_starts = _terminated(known[words.codes], words.bounds)
-        found = SuffixArray(codes, self._depth).maximal_matches(self._test, self._items, self._min_words)
-        in_test, in_shard, lengths = found[np.argsort(found[:, 1])].T
-        items, owners = self._items[in_test], np.searchsorted(doc_starts, in_shard, "right") - 1
-        matches = {
-            "start": in_shard - doc_starts[owners],
-            "words": lengths,
-            "item_id": self._ids.take(items),
-            "item_start": in_test - self._item_starts[items],
-        }
-        return records({"n_words": words.counts, "matches": lists(owners, len(texts), records(matches))})
-
-
-def _terminated(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The codes with a 0 after each text, and where each text then starts."""
-    return np.insert(codes, bounds[1:], 0), bounds[:-1] + np.arange(len(bounds) - 1)
+            yield block, False
+            block, size = defaultdict(set), 0
+        words = b" ".join(text.encode().translate(LOWER_CASE_UNPUNCTUATED).split())
+        size += len(item_id or "") + (0 if words in block else len(words))
+        block[words] |= {item_id} - {None}
+    yield block, True
+
+
+def _search_of(shared: Broadcast, window: int) -> BenchmarkSearch:
+    # A worker keeps a broadcast value from task to task, so it prepares each block only once.
+    if "search" not in shared.value:
+        shared.value["search"] = BenchmarkSearch(shared.value["block"], window)
+    return shared.value["search"]
 
 
 def _words_hit() -> Column:

@@ -30,22 +30,26 @@ class SuffixArray:
             keys = ranks[suffixes] * (2 * size) + ranks[suffixes + sorted_words]
             sorted_words *= 2
 
-    def maximal_matches(self, test: np.ndarray, items: np.ndarray, min_words: np.ndarray) -> np.ndarray:
+    def maximal_matches(
+        self, test: np.ndarray, suffixes: np.ndarray, items: np.ndarray, min_words: np.ndarray
+    ) -> np.ndarray:
         """Rows of (start in `test`, start in the shard, length), by item and then by start in the shard.
 
-        `test` holds the items' codes, each item followed by a 0, and `items` the item of each position. Of an
-        item's matches of `min_words[item]` words or more, those that lie inside another are left out.
+        `test` holds the items' codes, each item followed by a 0, and `items` the item of each position. Its
+        `suffixes` are searched. Of an item's matches of `min_words[item]` words or more, those that lie inside
+        another are left out.
         """
-        matches = np.concatenate([np.empty((0, 3), np.int64), *self._matches(test, items, min_words)])
+        matches = np.concatenate([np.empty((0, 3), np.int64), *self._matches(test, suffixes, items, min_words)])
         starts = items[matches[:, 0]] * len(self._codes) + matches[:, 1]
         in_order = np.lexsort((matches[:, 0], -matches[:, 2], starts))
         reached = np.maximum.accumulate((starts + matches[:, 2])[in_order])
         return matches[in_order[opens_run(reached)]]
 
-    def _matches(self, test: np.ndarray, items: np.ndarray, min_words: np.ndarray) -> Iterator[np.ndarray]:
+    def _matches(
+        self, test: np.ndarray, suffixes: np.ndarray, items: np.ndarray, min_words: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """Narrow the range of slots of every test suffix word by word. What drops out has matched so far."""
-        suffixes, length = np.flatnonzero(test), 0
-        low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order))
+        low, high, length = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order)), 0
         while len(suffixes):
             word = test[suffixes + length]
             next_low = self._first_at_least(word, length, low, high)

@@ -1,12 +1,17 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast
 
 from areascope.llm import decontamination, queries
+from areascope.llm.benchmark_search import BenchmarkSearch
 from areascope.llm.suffix_array import SuffixArray
+from areascope.operators import skew
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, store, table_of
 from tests.support import rows, stored
@@ -24,8 +29,10 @@ def test_the_suffix_array_is_sorted(codes):
     assert suffixes == sorted(suffixes) and sorted(order) == np.flatnonzero(codes).tolist()
 
 
-@pytest.mark.parametrize("block_chars", [10**6, 400])
-def test_repetitive_texts_and_odd_items(spark, tmp_path, monkeypatch, block_chars):
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(("block_chars", "broadcast_bytes"), [(10**6, 0), (400, 10**8), (200, 0)])
+def test_repetitive_texts_and_odd_items(spark, tmp_path, monkeypatch, block_chars, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
     monkeypatch.setattr(decontamination, "SHARD_BYTES", 3000)
     generator = random.Random(0)
@@ -54,6 +61,50 @@ def test_matches_are_longest_and_located(spark):
     assert (found.n_hit, found.longest_match, found.item_ids) == (43, 30, ["7"])
 
 
+def test_equal_items_are_searched_once_and_all_listed(spark):
+    items = [(number, ("Red fox", "red, FOX!")[number % 2]) for number in range(100, 600)]
+    docs, benchmark = corpus(spark, ["a red fox " * 1000]), spark.createDataFrame(items, ITEMS)
+    (found,) = decontamination.find_contamination(docs, benchmark).collect()
+    assert [tuple(match) for match in found.matches] == [(start, 2, "100", 0) for start in range(1, 3000, 3)]
+    assert found.item_ids == [str(item_id) for item_id, _ in items]
+
+
+def test_many_equal_items_need_about_the_memory_of_one():
+    shard = pa.array([" the ".join(prose(number, 100).split()) for number in range(500)])
+
+    def peak_bytes(items: int) -> int:
+        search = BenchmarkSearch({b"the": set(map(str, range(items)))}, 13)
+        tracemalloc.start()
+        search(shard)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(1) * 1.2 > peak_bytes(500)
+
+
+def test_only_suffixes_whose_seed_occurs_are_searched(monkeypatch):
+    items = [prose(number, 60) for number in range(2000)]
+    search, searched = BenchmarkSearch({item.encode(): {str(n)} for n, item in enumerate(items)}, 13), []
+    matches = SuffixArray.maximal_matches
+    monkeypatch.setattr(SuffixArray, "maximal_matches", lambda *given: searched.extend(given[2]) or matches(*given))
+    found = search(pa.array([prose("clean", 50_000), f"before {items[7]} after"]))
+    assert found.field("item_ids").to_pylist() == [[], ["7"]] and len(searched) == 60 - 13 + 1
+
+
+def test_blocks_store_no_text_and_are_released(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 50)
+    items = [(number, prose(number, 20)) for number in range(3)]
+    docs, stored_columns, released = corpus(spark, [" x ".join(text for _, text in items), "clean"]), [], []
+    checkpoint, destroy = type(docs).checkpoint, Broadcast.destroy
+    monkeypatch.setattr(type(docs), "checkpoint", lambda df: stored_columns.append(df.columns) or checkpoint(df))
+    monkeypatch.setattr(Broadcast, "destroy", lambda block: released.append(block) or destroy(block))
+    found = decontamination.find_contamination(docs, spark.createDataFrame(items, ITEMS))
+    assert rows(found, "doc_id", "n_hit", "item_ids") == [(0, 60, ["0", "1", "2"]), (1, 0, [])]
+    assert stored_columns == [["item_id", "text"], *[["key", "found"]] * 2, ["key", "matches", "item_ids"]]
+    assert len(released) == 2
+
+
 def test_documents_go_from_a_twentieth_of_their_words(spark):
     item = prose("item", 13, "bb")
     texts = [f"{item} {prose(0, 247)}", f"{item} {prose(0, 248)}", prose(1, 50), prose(1, 50), item, None]

@@ -7,8 +7,9 @@
 3. Within a neighbourhood, pairs are screened by Hamming distance and verified on their words. Only as many links
    leave the task as connect its texts.
 
-A large neighbourhood is searched in blocks. Two overlapping deals connect a crowd of near copies in linear time.
-Only the texts that this leaves outside its largest group are then compared with all of its blocks.
+A large neighbourhood first loses the members that have too many shingles of their own, and is then searched in
+blocks. Two overlapping deals connect a crowd of near copies in linear time. If several groups remain, their sketches
+decide which texts have yet to meet (`crowds`).
 """
 
 from fractions import Fraction
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from areascope.functions.values import constant
 from areascope.llm.columns import WORD, packed_row
+from areascope.llm.crowds import possible_members, screened_tiles, with_hubs
 from areascope.llm.parity_sketches import BANDS, SKETCH, Similarity, sketch_texts, spanning_links
 from areascope.llm.texts import map_texts
 from areascope.operators.components import connected_components
@@ -30,7 +32,9 @@ from areascope.runtime import costly_groups, materialize
 
 # A block holds about this many bytes of text, and no more than about this many texts. A task holds two blocks.
 BYTES_PER_BLOCK = 2 << 20
-TEXTS_PER_BLOCK = 512
+TEXTS_PER_BLOCK = 128
+
+_MEMBER = "doc_id", "hub", "weight"
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -40,9 +44,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     `shingle_words` words, or all its words as one if it has fewer. Two texts are linked if the Jaccard index of
     their sets is `threshold` or more. No link is missed, and every link between different sets is verified.
 
-    A text that is null or has no words is linked with nothing. Rows that share an id are one document, which has
-    the links of each. A row with a null id takes no part and has a null component. Other columns are ignored,
-    and an empty table gives an empty result.
+    A text that is null or has no words is linked with nothing. A very long one is compared whole and must fit in
+    a task. Rows that share an id are one document, which has the links of each. A row with a null id takes no
+    part and has a null component. Other columns are ignored, and an empty table gives an empty result.
     """
     sketches, components = _search(docs, shingle_words, threshold)
     grouped = sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left")
@@ -73,14 +77,19 @@ def _search(docs: DataFrame, shingle_words: int, threshold: float) -> tuple[Data
     sketches = sketches.select("doc_id", "weight", "sketch.*")
 
     sets, copies = _distinct_sets(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
-    members = materialize(_neighbourhoods(sets, similarity))
-    # The corpus is shuffled only here. Both searches below read the few texts that have a neighbour.
+    members = _with_block_counts(_neighbourhoods(sets, similarity))
+    # The corpus is shuffled only here. All steps below read the few texts that have a neighbour.
     texts = texts.where(F.col("text").rlike(WORD)).join(members, "doc_id", "left_semi")
     texts = materialize(texts.distinct())
+    if not (crowded := members.where("blocks > 1")).isEmpty():
+        thinned = possible_members(crowded.selectExpr(*_MEMBER, "doc_id AS group"), texts, similarity)
+        members = members.where("blocks = 1").unionByName(_with_block_counts(thinned.select(*_MEMBER).distinct()))
     components = _components(copies.union(_links(texts, _overlapping_blocks(members), similarity)))
-    unsettled = materialize(_unsettled_block_pairs(members.where("blocks > 1"), components))
-    if not unsettled.isEmpty():
-        components = _components(components.toDF("src", "dst").union(_links(texts, unsettled, similarity)))
+    if not (divided := _still_divided(members.where("blocks > 1"), components)).isEmpty():
+        remaining = materialize(possible_members(divided, texts, similarity))
+        links = _links(texts, screened_tiles(remaining, texts, similarity, BYTES_PER_BLOCK), similarity)
+        if not links.isEmpty():
+            components = _components(components.toDF("src", "dst").union(links))
     return sketches, components
 
 
@@ -94,7 +103,7 @@ def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each `hub`, and the number of `blocks` that they fill. Any two similar sets share a hub."""
+    """The members of each `hub`, with their `weight`. Any two similar sets share a hub."""
     postings = sets.select("doc_id", F.explode("keys").alias("key"))
     counted = postings.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("hub"))
     shared = materialize(counted.where("holders > 1"))
@@ -106,10 +115,14 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     needed = F.slice("hubs", 1, F.greatest(F.size("hubs") - spare, F.lit(0)).cast("int"))
     members = bands.select("doc_id", F.explode(F.array_distinct(needed)).alias("hub")).distinct()
     weights = sets.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
-    members = materialize(members.join(weights, "doc_id"))
-    blocks = F.ceil(F.sum("weight") / BYTES_PER_BLOCK)
+    return members.join(weights, "doc_id")
+
+
+def _with_block_counts(members: DataFrame) -> DataFrame:
+    """The members that are not alone, with the number of `blocks` that their hub fills."""
+    members, blocks = materialize(members), F.ceil(F.sum("weight") / BYTES_PER_BLOCK)
     sizes = members.groupBy("hub").agg(F.count("*").alias("members"), blocks.alias("blocks"))
-    return _with_hubs(members, sizes.where("members > 1"))
+    return materialize(with_hubs(members, sizes.where("members > 1")))
 
 
 def _overlapping_blocks(members: DataFrame) -> DataFrame:
@@ -119,29 +132,14 @@ def _overlapping_blocks(members: DataFrame) -> DataFrame:
     return dealt.select("doc_id", F.col("doc_id").alias("group"), F.xxhash64("hub", "deal", block).alias("tile"))
 
 
-def _unsettled_block_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles of two blocks in which each member outside its neighbourhood's largest `group` meets all the others."""
+def _still_divided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, with their `group` so far, of the hubs that hold more than one group."""
+    if members.isEmpty():
+        return members
     grouped = members.join(components, "doc_id", "left")
-    grouped = materialize(grouped.select("doc_id", "hub", "weight", F.coalesce("component", "doc_id").alias("group")))
-    groups = grouped.groupBy("hub", "group").agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
-    hubs = groups.groupBy("hub").agg(
-        F.sum("members").alias("members"),
-        F.max(F.struct("weight", "group"))["group"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BYTES_PER_BLOCK).alias("loose"),
-        F.ceil(F.max("weight") / BYTES_PER_BLOCK).alias("settled"),
-    )
-    # The loose blocks are numbered first. Two settled blocks have nothing to find in each other.
-    loose, settled, is_settled = F.col("loose"), F.col("settled"), F.col("group") == F.col("largest")
-    dice = F.xxhash64("hub", "doc_id")
-    block = F.when(is_settled, loose + F.pmod(dice, settled)).otherwise(F.pmod(dice, loose))
-    partners = F.sequence(F.lit(0), F.when(is_settled, loose).otherwise(loose + settled) - 1)
-    paired = _with_hubs(grouped, hubs.where("loose > 0")).withColumn("partner", F.explode(partners))
-    tile = F.xxhash64("hub", F.least(block, "partner"), F.greatest(block, "partner"))
-    return paired.select("doc_id", "group", tile.alias("tile"))
-
-
-def _with_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
-    return spread_join(members, materialize(hubs), ["hub"], spread_by="doc_id", size="members")
+    grouped = materialize(grouped.select(*_MEMBER, F.coalesce("component", "doc_id").alias("group")))
+    hubs = grouped.groupBy("hub").agg(F.count("*").alias("members"), F.expr("min(group) < max(group) AS is_divided"))
+    return materialize(with_hubs(grouped, hubs).where("is_divided").select(*grouped.columns))
 
 
 def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,13 +1,14 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from areascope.llm import jaccard_join, queries
-from areascope.llm.parity_sketches import BANDS, Similarity, sketch_texts
+from areascope.llm import crowds, jaccard_join, queries
+from areascope.llm.parity_sketches import BANDS, Similarity, bit_sketches, common_width, sketch_texts
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose
 from tests.support import rows, stored
@@ -53,12 +54,42 @@ def test_a_tie_with_the_threshold_links(spark):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_crowds_are_searched_in_blocks_without_losing_a_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 4)
+    monkeypatch.setattr(crowds, "BLOCKS_PER_SHELF", 3)
     original = prose("crowd", 120)
     distant = [edited(original, number, 3) for number in range(40)]
     texts = [edited(original, -number, 1) for number in range(1, 40)] + distant + [f"{text} end" for text in distant]
     assert_as_brute_force(spark, texts + [prose("copied", 50)] * 70, 4, "0.85")
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sets(st.integers(0, 300), min_size=1, max_size=200), min_size=2, max_size=4))
+def test_folded_sketches_never_differ_more_than_their_sets(sets):
+    sketches = common_width(bit_sketches(pa.array([" ".join(map(str, own)) for own in sets]), width=1))
+    for sketch, own in zip(sketches, sets):
+        assert np.bitwise_count(sketches[0] ^ sketch).sum() <= len(sets[0] ^ own)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_template_pages_around_the_threshold_keep_every_link(spark, monkeypatch):
+    """Up to 8 words of their own, two pages link. Up to 17, a page links with the bare template, if there is one."""
+    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 4)
+    monkeypatch.setattr(crowds, "BLOCKS_PER_SHELF", 3)
+    texts = [prose("with bare", 100)]
+    for template in (prose("with bare", 100), prose("without", 100)):
+        pages = [f"{template} {prose(number, 8 + number % 14, 'bb')}" for number in range(70)]
+        texts += pages + [f"{page} end" for page in pages[10::7]]
+    assert_as_brute_force(spark, texts, 4, "0.85")
+
+
+def test_pages_that_only_share_a_template_are_hardly_sent_to_each_other(spark, monkeypatch):
+    template, sent, links = prose("template", 340), [], jaccard_join._links
+    texts = [" ".join([template, *(f"own{page}.{word}" for word in range(60))]) for page in range(3000)]
+    monkeypatch.setattr(jaccard_join, "_links", lambda *given: sent.extend(rows(given[1], "doc_id")) or links(*given))
+    groups = jaccard_join.similar_groups(corpus(spark, [*texts, f"{texts[1234]} end"]), 4, 0.85)
+    assert rows(groups.where("doc_id != component_id"), "doc_id", "component_id") == [(3000, 1234)]
+    assert len(sent) < len(texts) / 4
+
+
 def test_very_long_texts_are_compared_whole(spark):
     start = prose("start", 100_000)
     assert_as_brute_force(spark, [f"{start} {prose(n, words)}" for n, words in enumerate((10, 5000, 40_000))], 5, "0.8")

@@ -58,15 +58,21 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, which spans these are, and what remains."""
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    return remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_bytes=400).select(
+    """How much of each document lies in repeats of 400 bytes or more, which spans these are, and what remains.
+
+    `n_passage_words` counts the words that lie in a repeated passage of over 50 words, however few bytes it has.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+
+    return remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_bytes=400, passage_words=51).select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
-        n_removed.alias("n_removed"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        covered("removed").alias("n_removed"),
         _count("removed").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered("passages").alias("n_passage_words"),
         "kept_text",
         "removed",
     )

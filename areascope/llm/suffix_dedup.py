@@ -15,6 +15,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from areascope.llm.arrays import bounds_of, opens_run, slices_up_to
 from areascope.llm.columns import let, packed_row, unpacked
 from areascope.llm.hashed_suffixes import sort_suffixes
 from areascope.llm.texts import bytes_of, map_texts
-from areascope.llm.words import dense_ids
+from areascope.llm.words import Words, dense_ids
 from areascope.operators.skew import spread_join
 from areascope.runtime import materialize
 
@@ -35,28 +36,53 @@ SORT_BYTES = 1 << 20
 _STRETCHES = 7
 # Rows with the same id and text get the same result, so these two columns are all that a row needs as a key.
 _DOC = ["id", "text_hash"]
+_WORD_BYTES = 4
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, passage_words: int | None = None) -> DataFrame:
     """`docs` with the spans that are `removed` from each text, and its `kept_bytes` and `kept_text`.
 
     A byte of UTF-8 is removed if it lies in a string of `min_bytes` bytes that also starts anywhere else, in
     this or another text. All occurrences go. `removed` lists the maximal runs as (`start`, `end`), end exclusive.
     A run may split a character, whose remains read U+FFFD in `kept_text`.
 
+    A repeat of short words, or one that is spaced differently, can stay under `min_bytes`. With `passage_words`,
+    the column `passages` lists the maximal runs of words, counted from 0, that lie in a repeat of so many words.
+    They are found in the same way, in texts of the words' 28-bit hashes, and are not removed.
+
     A null text counts as empty, and shorter texts stay whole. A very long text is searched whole and must fit in
     a task. Repeated rows are copies of each other. Ids may be null or shared. Other columns pass through, unless
     they have a result's name; an empty table stays empty.
     """
-    if min_bytes < 1:
-        raise ValueError("A repeat is at least one byte long.")
+    if min_bytes < 1 or (passage_words is not None and passage_words < 1):
+        raise ValueError("A repeat is at least one byte or word long.")
     keys = F.coalesce(F.col("doc_id"), F.xxhash64("text")).alias("id"), F.xxhash64("text").alias("text_hash")
-    spans = _merged(_repeated_spans(docs.select(*keys, "text"), min_bytes))
-    marked = docs.select(packed_row(), *keys).join(materialize(spans), _DOC, "left")
+    texts, marked = docs.select(*keys, "text"), docs.select(packed_row(), *keys)
+    marked = marked.join(materialize(_merged(_repeated_spans(texts, min_bytes), "removed")), _DOC, "left")
     removed = F.coalesce("removed", F.array())
     kept = _without(F.coalesce(F.col("row.text"), F.lit("")).cast("binary"), removed)
-    readable = F.make_valid_utf8(kept.cast("string"))
-    return unpacked(marked, {"removed": removed, "kept_bytes": kept, "kept_text": readable})
+    results = {"removed": removed, "kept_bytes": kept, "kept_text": F.make_valid_utf8(kept.cast("string"))}
+    if passage_words:
+        marked = marked.join(materialize(_merged(_repeated_words(texts, passage_words), "passages")), _DOC, "left")
+        results["passages"] = F.coalesce("passages", F.array())
+    return unpacked(marked, results)
+
+
+def _repeated_words(texts: DataFrame, length: int) -> DataFrame:
+    """Spans of words, which may overlap, that together cover the repeated windows of `length` words."""
+    spelt = texts.select(*_DOC, map_texts(lambda: _word_hashes, "string").alias("text"))
+    spans = _repeated_spans(spelt, length * _WORD_BYTES)
+    whole = spans.selectExpr(*_DOC, f"ceil(start / {_WORD_BYTES}) AS start", f"end div {_WORD_BYTES} AS end")
+    return whole.where(F.col("end") - F.col("start") >= length)
+
+
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    """The texts with each word as `_WORD_BYTES` ASCII characters of its hash, and nothing between them."""
+    words = Words.of(texts)
+    vocabulary = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, vocabulary), np.uint32) & 0x7F7F7F7F
+    bounds = (words.bounds * _WORD_BYTES).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(hashes[words.codes]))
 
 
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -170,14 +196,14 @@ def _classes(order: np.ndarray, shared: np.ndarray, length: int) -> np.ndarray:
     return classes
 
 
-def _merged(spans: DataFrame) -> DataFrame:
+def _merged(spans: DataFrame, name: str) -> DataFrame:
     """Per document, the maximal runs that its spans cover, in order."""
     in_order = Window.partitionBy(*_DOC).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     flagged = spans.distinct().withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     numbered = flagged.withColumn("run", F.count_if("opens").over(in_order))
     runs = numbered.groupBy(*_DOC, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return runs.groupBy(*_DOC).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    return runs.groupBy(*_DOC).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
 
 
 def _without(data: Column, spans: Column) -> Column:

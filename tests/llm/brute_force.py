@@ -47,6 +47,13 @@ def repeated_passages(docs: Rows, length: int) -> list[tuple]:
     return results
 
 
+def repeated_words(texts: Sequence[str | None], length: int) -> list[set[int]]:
+    """The places of each text's words that lie in a window which occurs twice."""
+    found = [windows(words(text), length) for text in texts]
+    counts = Counter(window for own in found for window in own)
+    return [{at + n for at, window in enumerate(own) if counts[window] > 1 for n in range(length)} for own in found]
+
+
 def similar_groups(docs: Rows, width: int, threshold: str) -> list[tuple]:
     sets = {}
     for doc_id, text in docs:

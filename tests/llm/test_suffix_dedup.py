@@ -12,6 +12,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, sha256, store, table_of
 from tests.support import rows, stored
 
+EXTRAS = "n_passage_words", "kept_text", "removed"
+
 
 def padded(suffixes: list[list[int]]) -> np.ndarray:
     width = max(map(len, suffixes)) + 1
@@ -84,7 +86,7 @@ def test_repeats_of_four_hundred_bytes(spark, tmp_path):
         "la " * 500,
     ]
     result = queries.repeated_passages(spark, store(tmp_path, table_of(texts)))
-    assert rows(result.drop("kept_text", "removed")) == brute_force.repeated_passages(list(enumerate(texts)), 400)
+    assert rows(result.drop(*EXTRAS)) == brute_force.repeated_passages(list(enumerate(texts)), 400)
     for doc_id, kept_text, removed in rows(result, "doc_id", "kept_text", "removed"):
         data = bytearray((texts[doc_id] or "").encode())
         for span in reversed(removed):
@@ -101,5 +103,18 @@ def test_repeated_rows_and_shared_or_null_ids(spark):
 
 def test_stored_documents(spark, small_dir):
     docs = rows(stored(small_dir, "documents"), "doc_id", "text")
-    result = queries.repeated_passages(spark, small_dir).drop("kept_text", "removed")
-    assert rows(result) == brute_force.repeated_passages(docs, 400)
+    result = queries.repeated_passages(spark, small_dir)
+    assert rows(result.drop(*EXTRAS)) == brute_force.repeated_passages(docs, 400)
+    in_passages = brute_force.repeated_words([text for _, text in docs], 51)
+    assert rows(result, "doc_id", "n_passage_words") == [(row[0], len(own)) for row, own in zip(docs, in_passages)]
+
+
+@pytest.mark.parametrize("length", [3, 51])
+def test_passages_are_counted_in_words_whatever_their_bytes(spark, length):
+    short, shorter = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("ab", (51, 50)))
+    texts = [f"{prose(n, 9 * n)} {passage} end{n}" for n, passage in enumerate([short, short.replace(" ", "\n\t")])]
+    texts += [f"start{n} {shorter} end{n}" for n in range(300)] + [*ODD_TEXTS, "la " * 51, "na " * 52, prose(0, 5000)]
+    marked = suffix_dedup.remove_repeats(corpus(spark, texts), passage_words=length)
+    found = rows(marked, "doc_id", "passages", "removed")
+    covered = [{n for span in passages for n in range(span["start"], span["end"])} for _, passages, _ in found]
+    assert covered == brute_force.repeated_words(texts, length) and not any(removed for *_, removed in found)

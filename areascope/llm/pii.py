@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areascope.llm.columns import let
-from areascope.llm.pii_labelers import BASE_KINDS, LABELERS, voted_candidates
+from areascope.llm.pii_labelers import BASE_KINDS, LABELERS, Names, voted_candidates
 from areascope.llm.weak_supervision import Classifier, LabelModel, hashed_features
 from areascope.runtime import materialize
 
@@ -24,20 +24,23 @@ class PersonalData:
     reliabilities: dict[str, float]
 
 
-def find_personal_data(docs: DataFrame, min_probability: float = 0.6, max_examples: int = 50_000) -> PersonalData:
+def find_personal_data(
+    docs: DataFrame, min_probability: float = 0.6, max_examples: int = 50_000, names: Names = Names()
+) -> PersonalData:
     """For each row of `docs`, the spans of its text that hold personal data, by kind and then by start.
 
     A span has a `kind`, a `start` and `end` (code points, end exclusive) and the classifier's `probability`.
     Valid email addresses, IP addresses, card numbers and international phone numbers are always listed
     (`is_base`). Other kinds are listed from `min_probability` up. A match that breaks its kind's rule, such as a
-    checksum, serves only as a training example. Spans of different kinds may overlap.
+    checksum, serves only as a training example. Spans of different kinds may overlap. The default `names` are
+    only a few dozen; pass the given and family names that are common where the corpus comes from.
 
     Reliabilities are estimated on all candidates, and the classifier on at most `max_examples` distinct ones.
 
-    A null or empty text has no spans. Ids may be null or repeated, and repeated rows get the same spans. Other
-    columns are ignored, and an empty table gives an empty result.
+    A null or empty text has no spans, and a very long one is scanned whole. Ids may be null or repeated, and
+    repeated rows get the same spans. Other columns are ignored, and an empty table gives an empty result.
     """
-    scanned = materialize(docs.select("doc_id", voted_candidates(F.col("text"), _describe).alias("candidates")))
+    scanned = materialize(docs.select("doc_id", voted_candidates(F.col("text"), _describe, names).alias("candidates")))
     candidates = scanned.select(F.inline("candidates"))
     labels = LabelModel.fit(candidates, len(LABELERS))
     classifier = Classifier.fit(candidates, labels.probability(F.col("votes")), max_examples)

@@ -4,13 +4,14 @@ A labeler votes 1 for personal data, -1 against, or 0 to abstain. Patterns use p
 only where a run of their characters does, so that long runs cost neither stack nor quadratic time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from areascope.llm.columns import regex_spans
+from areascope.llm.columns import let, regex_spans
 
 CONTEXT_CHARS = 32
 LABELERS = ("validity", "layout", "gazetteer", "placeholder", "cue", "counter_cue")
@@ -34,6 +35,28 @@ _PLACEHOLDER = (
 # Words that announce a number or name of something other than a person.
 _COUNTER_CUES = "build|commit|invoice|isbn|model|order|part|port|release|serial|sku|ticket|tracking|version"
 _NAME = r"\p{Lu}\p{Ll}{1,24}+"
+# Forms of address, words that announce a person's name, and the small words inside one.
+_TITLES = "dear|dr|frau|herr|mme|mrs?|ms|señora?"
+_NAME_CUES = f"{_TITLES}|author|name|patient|signed"
+_PARTICLES = "da|de|del|der|di|du|la|van|von"
+_MAX_NAME_PARTS = 4
+
+
+@dataclass(frozen=True)
+class Names:
+    """The gazetteer of people's names, compared without case. The lists become sets in the query's plan."""
+
+    given: Collection[str] = tuple(GIVEN_NAMES)
+    family: Collection[str] = tuple(SURNAMES)
+
+    def start(self, value: Column) -> Column:
+        """Whether a given name starts the value."""
+        return F.lower(F.regexp_extract(value, r"^[^\x20-]++", 0)).isin([name.lower() for name in self.given])
+
+    def occur_in(self, value: Column) -> Column:
+        """Whether a given name starts the value or a family name ends it."""
+        last = F.lower(F.substring_index(value, " ", -1))
+        return self.start(value) | last.isin([name.lower() for name in self.family])
 
 
 def _digits(value: Column) -> Column:
@@ -64,7 +87,8 @@ class Kind:
 
     `is_valid` is a rule that real values obey. `layout` matches the way they are usually written, `gazetteer`
     a listed part of one, and `cues` a word that comes shortly before one. The costly pattern is skipped in texts
-    without a match for `trigger`, and shorter matches than `min_length` are not candidates.
+    without a match for `trigger`, and shorter matches than `min_length` are not candidates. `narrow` may cut a
+    match down before the votes.
     """
 
     name: str
@@ -73,8 +97,9 @@ class Kind:
     trigger: str = "[0-9]"
     is_valid: Callable[[Column], Column] | None = None
     layout: str | None = None
-    gazetteer: str | None = None
+    gazetteer: str | Callable[[Column], Column] | None = None
     min_length: int = 1
+    narrow: Callable[[Column], Column] | None = None
 
 
 # Valid matches of these kinds are always reported.
@@ -148,37 +173,65 @@ LEARNED_KINDS = (
         "address|adresse|deliver|lives?|resides?|ship|wohnt",
         gazetteer="(?:Avenue|Lane|Road|Street|strasse|straße)",
     ),
-    Kind(
-        "name",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}{{1,24}}+(?<!\b(?:Dear|Dr|Frau|Herr|Mme|Mrs?|Ms|Señora?))\x20{_NAME}"
-        r"(?!\p{L}|\x20\p{Lu}\p{Ll})",
-        "author|dear|dr|frau|herr|mme|mrs?|ms|name|patient|señora?|signed",
-        trigger=r"\p{Lu}",
-        gazetteer=f"^(?:{'|'.join(GIVEN_NAMES)}) | (?:{'|'.join(SURNAMES)})$",
-    ),
 )
-KINDS = [kind.name for kind in BASE_KINDS + LEARNED_KINDS]
 
 
-def voted_candidates(text: Column, describe: Callable[[Column, Column], Column]) -> Column:
+def voted_candidates(text: Column, describe: Callable[[Column, Column], Column], names: Names) -> Column:
     """An array of `describe(span, votes)` for all candidates of a text, by kind and then by start."""
 
     def of_kind(kind: Kind) -> Column:
         spans = regex_spans(text, kind.name, kind.pattern, CONTEXT_CHARS)
         spans = F.filter(spans, lambda span: span["end"] - span["start"] >= kind.min_length)
+        spans = F.transform(spans, kind.narrow) if kind.narrow else spans
         return F.when(text.rlike(kind.trigger), F.transform(spans, lambda span: describe(span, _votes(kind, span))))
 
-    return F.flatten(F.array_compact(F.array(*map(of_kind, BASE_KINDS + LEARNED_KINDS))))
+    return F.flatten(F.array_compact(F.array(*map(of_kind, (*BASE_KINDS, *LEARNED_KINDS, _name_kind(names))))))
+
+
+def _name_kind(names: Names) -> Kind:
+    """Two or more capitalised words, as in O'Connor, McCoy or Anne-Marie, or words all in capitals.
+
+    Initials and particles may stand between them. As a sentence starts with a capital too, a name reaches back
+    beyond two words only as far as a cue or a listed given name supports it.
+    """
+    stem = rf"(?:\p{{Lu}}['’]|Ma?c(?=\p{{Lu}}))?+{_NAME}"
+    between = rf"\x20(?:\p{{Lu}}\.\x20|(?:{_PARTICLES})\x20){{0,2}}+"
+    not_title = rf"(?!(?iu:{_TITLES})\x20)"
+    styles = (
+        rf"(?:{not_title}{part}{between}){{1,{_MAX_NAME_PARTS - 1}}}{part}(?!\p{{L}}|\x20{part})"
+        for part in (rf"{stem}(?:-{stem})?+", r"(?:\p{Lu}['’])?+\p{Lu}{2,25}+(?:-\p{Lu}{2,25}+)?+")
+    )
+
+    def without_stray_word(span: Column) -> Column:
+        stray = F.regexp_extract(span["value"], rf"^\S++{between}(?=\S++\x20)", 0)
+        supported = names.start(span["value"]) | span["before"].rlike(_shortly_before(_NAME_CUES, gap=0))
+        cut = span.withField("start", span["start"] + F.length(stray))
+        cut = cut.withField("before", F.concat(span["before"], stray))
+        cut = cut.withField("value", F.substr(span["value"], F.length(stray) + 1))
+        return F.when((stray == "") | supported, span).otherwise(cut)
+
+    return Kind(
+        "name",
+        rf"(?=\p{{Lu}})(?<![\p{{L}}])(?:{'|'.join(styles)})",
+        _NAME_CUES,
+        trigger=r"\p{Lu}",
+        gazetteer=names.occur_in,
+        narrow=lambda span: reduce(let, [without_stray_word] * (_MAX_NAME_PARTS - 2), span),
+    )
+
+
+def _shortly_before(words: str, gap: int = 2) -> str:
+    """Matches a text that has one of the words, and then at most `gap` others, at its end."""
+    return rf"(?iu)(?<!\p{{L}})(?:{words})(?:\P{{L}}++\p{{L}}++){{0,{gap}}}\P{{L}}*+$"
 
 
 def _votes(kind: Kind, span: Column) -> Column:
     """The votes of the `LABELERS`, in their order."""
 
-    def if_found(where: Column, pattern: str | None, vote: int) -> Column:
-        return F.when(where.rlike(pattern), vote).otherwise(0) if pattern else F.lit(0)
-
-    def shortly_before(words: str) -> str:
-        return rf"(?iu)(?<!\p{{L}})(?:{words})(?:\P{{L}}++\p{{L}}++){{0,2}}\P{{L}}*+$"
+    def if_found(where: Column, sought: str | Callable[[Column], Column] | None, vote: int) -> Column:
+        if sought is None:
+            return F.lit(0)
+        return F.when(sought(where) if callable(sought) else where.rlike(sought), vote).otherwise(0)
 
     value, before = span["value"], span["before"]
     return F.array(
@@ -186,6 +239,6 @@ def _votes(kind: Kind, span: Column) -> Column:
         if_found(value, kind.layout, 1),
         if_found(value, kind.gazetteer, 1),
         if_found(value, _PLACEHOLDER, -1),
-        if_found(before, shortly_before(kind.cues), 1),
-        if_found(before, shortly_before(_COUNTER_CUES), -1),
+        if_found(before, _shortly_before(kind.cues), 1),
+        if_found(before, _shortly_before(_COUNTER_CUES), -1),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from areascope.llm import queries
 from areascope.llm.pii import find_personal_data
+from areascope.llm.pii_labelers import Names
 from areascope.llm.weak_supervision import Classifier, LabelModel, hashed_features
 from tests.llm.brute_force import PERSONAL_DATA, base_spans
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, sha256, store, table_of
@@ -39,13 +40,18 @@ def test_the_classifier_adds_supported_spans_and_leaves_lookalikes(spark):
         ("dear Mr ", "Quorin Velt", "name"),
         ("we met ", "Maria Vontrel", "name"),
         ("Dear ", "Anna Schmidt", "name"),
+        ("Patient: ", "John Michael Smith", "name"),
+        ("and ", "Sarah O'Connor", "name"),
+        ("Name: ", "JOHN SMITH", "name"),
+        ("Yesterday ", "Jean-Luc van der Velt", "name"),
+        ("Later Patient ", "Quorin B. McVelt", "name"),
         ("please call ", "(415) 555-0134", "local_phone"),
         ("SSN: ", "219-09-9999", "national_id"),
         ("pay to ", "GB82 WEST 1234 5698 7654 32", "iban"),
         ("born on ", "12.03.1984", "birth_date"),
         ("lives at ", "12 Quorin Street", "address"),
     ]
-    lookalikes = ["the Apache License", "order 123 456 7890", "on 2020-01-05"]
+    lookalikes = ["the Apache License", "order 123 456 7890", "on 2020-01-05", "PROVIDED AS IS"]
     lookalikes += ["4111 1111 1111 1112", "GB00 WEST 1234 5698 7654 32"]
     lookalikes += [f"and {prose(number, 2).title()}" for number in range(200)]
     planted = [f"{cue}{value}" for cue, value, _ in personal] * 3 + lookalikes
@@ -55,6 +61,15 @@ def test_the_classifier_adds_supported_spans_and_leaves_lookalikes(spark):
     assert found == [(number, value, kind) for number, (_, value, kind) in enumerate(personal * 3)]
 
 
+def test_names_come_from_the_given_lists(spark):
+    names = Names(given=["Quorin", *(f"Given{n}" for n in range(3000))], family=["vontrel"])
+    planted = ["met Quorin Abt", "met YSOLDE VONTREL", "met Anna Schmidt", "Dear Quorin Ulm"] * 3
+    texts = [f"so {text} and" for text in planted + [prose(n, 2).title() for n in range(200)]]
+    spans = find_personal_data(corpus(spark, texts), names=names).documents.select("doc_id", F.inline("spans"))
+    found = {texts[doc_id][start:end] for doc_id, start, end in rows(spans, "doc_id", "start", "end")}
+    assert found == {"Quorin Abt", "YSOLDE VONTREL", "Quorin Ulm"}
+
+
 def test_reliabilities_and_classifier_are_learned_without_true_labels(spark):
     generator, reliabilities = np.random.default_rng(0), np.array([0.95, 0.8, 0.7, 0.55])
     truth = generator.choice([-1, 1], 6000)

@@ -10,7 +10,7 @@ from functools import partial
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.functions.values import constant
@@ -25,6 +25,7 @@ MAX_LANGUAGES = 1000
 PIECE_BYTES = 256
 COMPRESSION_LEVEL = 5
 
+_DICTIONARIES = "rank int, lang string, content binary"
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
@@ -38,7 +39,7 @@ def fit_dictionaries(
     or a text that is null or has no letter, teach nothing; repeated texts count once. The commonest language
     comes first, and so wins ties. An empty table gives no dictionaries.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter())
     counted = usable.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
     languages = sorted(collect_bounded(counted, MAX_LANGUAGES, "languages"), key=lambda row: (-row.rows, row.lang))
     middle = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(1))
@@ -53,6 +54,23 @@ def fit_dictionaries(
     return {language: b"".join(texts) for language, texts in samples.items()}
 
 
+def save_dictionaries(spark: SparkSession, dictionaries: dict[str, bytes], path: str) -> None:
+    """Write a model as a new Parquet table, so that it can judge corpora without labels."""
+    rows = [(rank, *entry) for rank, entry in enumerate(dictionaries.items())]
+    spark.createDataFrame(rows, _DICTIONARIES).coalesce(1).write.parquet(path)
+
+
+def load_dictionaries(spark: SparkSession, path: str) -> dict[str, bytes]:
+    """A model that `save_dictionaries` wrote."""
+    rows = collect_bounded(spark.read.schema(_DICTIONARIES).parquet(path), MAX_LANGUAGES, "languages")
+    return {row.lang: bytes(row.content) for row in sorted(rows)}
+
+
+def has_letter() -> Column:
+    """Whether the `text` can be in a language at all."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """`docs` with the language `lang_pred` whose dictionary encodes the text in the fewest bytes.
 
@@ -60,8 +78,8 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
     none if there is only one. Under `min_margin` the text is `rejected`, though it keeps its best guess.
 
     A text that is null or has no letter is `und` with score 0 and is rejected, as is every text if there are no
-    dictionaries. Only the text is read, so ids may be null or repeated. Other columns pass through, unless they
-    have a result's name, and an empty table stays empty.
+    dictionaries. All of a very long text counts. Only the text is read, so ids may be null or repeated. Other
+    columns pass through, unless they have a result's name, and an empty table stays empty.
     """
     classifier = partial(_Classifier, docs.sparkSession.sparkContext.broadcast(dictionaries))
     predicted = docs.select(packed_row(), map_texts(classifier, "lang_pred string, score double").alias("guess"))

@@ -1,9 +1,17 @@
+import re
 import zlib
 
 import pytest
+import zstandard
 
 from areascope.llm import queries
-from areascope.llm.language_id import fit_dictionaries, identify_language, keep_identified
+from areascope.llm.language_id import (
+    fit_dictionaries,
+    identify_language,
+    keep_identified,
+    load_dictionaries,
+    save_dictionaries,
+)
 from tests.llm.corpora import SYLLABLES, corpus, prose, store, table_of
 from tests.support import rows, stored
 
@@ -41,6 +49,30 @@ def test_unclear_texts_are_rejected(spark, dictionaries):
     assert rows(keep_identified(docs, dictionaries)) == [(0, texts[0], "aa", "web")]
 
 
+def test_predictions_equal_a_plain_version(spark, dictionaries):
+    def encoded_size(data: bytes, content: bytes) -> int:
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=5)
+        compressor = zstandard.ZstdCompressor(5, dictionary, write_content_size=False, write_dict_id=False)
+        return sum(len(compressor.compress(data[start : start + 256])) for start in range(0, len(data), 256))
+
+    texts = [f"{prose(n, 3 * n, 'aa').title()}, 12; {prose(n, 90 - 3 * n, LANGUAGES[n])}!" for n in range(31)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        data = re.sub(r"[\W\d]+", " ", f" {text.lower()} ").encode()
+        sizes = {language: encoded_size(data, content) for language, content in dictionaries.items()}
+        best, second = sorted(sizes, key=sizes.get)[:2]
+        margin = 1 - sizes[best] / sizes[second]
+        expected.append((doc_id, best, pytest.approx(margin), margin < 0.01))
+    judged = identify_language(corpus(spark, texts), dictionaries)
+    assert rows(judged, "doc_id", "lang_pred", "score", "rejected") == expected
+
+
+def test_saved_dictionaries_read_back_in_order(spark, dictionaries, tmp_path):
+    save_dictionaries(spark, dictionaries, str(tmp_path / "model"))
+    assert list(load_dictionaries(spark, str(tmp_path / "model")).items()) == list(dictionaries.items())
+
+
 def test_short_texts_in_a_known_language_are_kept(spark, dictionaries):
     languages = [*SYLLABLES] * 50
     docs = corpus(spark, [prose(-number, 15, language) for number, language in enumerate(languages, 1)])

@@ -2,46 +2,114 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
-Each stage takes what the one before kept. All but the last return the columns of `documents`.
+Each stage takes what the one before kept. All but the last return their rows unchanged, with any extra columns,
+whatever those are called. Every stage reads very long texts whole and turns an empty table into an empty one.
 """
 
 import argparse
+import hashlib
+import warnings
+from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from areascope.llm.decontamination import remove_contaminated
 from areascope.llm.jaccard_join import drop_near_duplicates
-from areascope.llm.language_id import fit_dictionaries, keep_identified
-from areascope.llm.mixing import mix_sources
-from areascope.llm.queries import MIXTURE, write_and_verify_tokens
+from areascope.llm.language_id import fit_dictionaries, has_letter, keep_identified, load_dictionaries
+from areascope.llm.mixing import Mixture, mix_sources
+from areascope.llm.queries import END_ID, MIXTURE, TOKENIZER
+from areascope.llm.token_store import checksum_tokens, write_tokens
+from areascope.llm.tokenizing import tokenizer_file
+from areascope.runtime import new_folder
 from areascope.session import build_session
 from areascope.sinks.versioned import Output
-from areascope.sources.tables import Tables
+from areascope.sources.tables import InputError, Tables
 
+_NO_MODEL = "No text has a `lang` to learn from, and no saved `dictionaries` are given"
 
-def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those whose language is not clear."""
-    return keep_identified(docs, fit_dictionaries(docs))
 
+@dataclass(frozen=True)
+class Settings:
+    """The parameters of the stages' operators.
 
-def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that sharing 80% of their five-word shingles connects."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    `dictionaries` is the path of a saved language model; without it one is learned from the corpus. `tokenizer`
+    is the path of a tokenizer file, by default `TOKENIZER` in the folder TOKENIZER_DIR.
+    """
+
+    dictionaries: str | None = None
+    min_margin: float = 0.01
+    shingle_words: int = 5
+    threshold: float = 0.8
+    window: int = 13
+    min_percent: int = 5
+    mixture: Mixture = MIXTURE
+    tokenizer: str | None = None
+    end_id: int = END_ID
+
+    @property
+    def tokenizer_path(self) -> str:
+        return self.tokenizer or tokenizer_file(TOKENIZER)
+
+
+def identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Drop the documents whose language is not clear, among them null and empty texts and those without a letter.
+
+    A row with a null `lang` teaches nothing but is judged like any other. A tie between two languages is not clear.
+    Ids play no part, and repeated rows share their fate. With neither labels nor saved dictionaries there is nothing
+    to judge by: the stage warns and keeps every text that has a letter, and `run` refuses to start.
+    """
+    dictionaries = load_dictionaries(spark, settings.dictionaries) if settings.dictionaries else fit_dictionaries(docs)
+    if not dictionaries and not (worded := docs.where(has_letter())).isEmpty():
+        warnings.warn(f"{_NO_MODEL}, so no document is dropped for its language.", stacklevel=2)
+        return worded
+    return keep_identified(docs, dictionaries, settings.min_margin)
+
+
+def without_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Keep the lowest id of each group that similar shingle sets connect; by default five words and 80%.
+
+    Of repeated rows, or rows that share an id, the one with the longest text stays. A text that is null or has no
+    words is no duplicate of anything, and rows with a null id all stay.
+    """
+    return drop_near_duplicates(docs, settings.shingle_words, settings.threshold)
 
 
-def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more stands verbatim in the `benchmark`."""
-    return remove_contaminated(docs, Tables(spark, sf_dir).read_as_stored("benchmark"))
+def without_benchmark_text(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Drop the documents of which too much stands verbatim in the `benchmark`; by default a twentieth or more.
+
+    Null and empty texts stay. Each row is judged alone, so ids may be null and repeated rows share their fate.
+    """
+    benchmark = Tables(spark, sf_dir).read_as_stored("benchmark")
+    return remove_contaminated(docs, benchmark, settings.window, settings.min_percent)
 
 
-def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source's documents until it has its share. Copies keep their id."""
-    return mix_sources(docs, MIXTURE)
+def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Repeat or thin out each source's documents until it has its share. Copies keep their id.
 
+    Null is a source, and an id, like any other, and repeated rows share their fate. A null or empty text follows
+    its source, unless that has no words at all and so is left out.
+    """
+    return mix_sources(docs, settings.mixture)
 
-def as_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the token store, and return each row's place and checksum as read back from it."""
-    return write_and_verify_tokens(docs, folder)
+
+def as_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, settings: Settings = Settings(), folder: str | None = None
+) -> DataFrame:
+    """Write the token store, and return each row's place and checksum as read back from it.
+
+    Every row is written, in order of id with null last; ties go by a hash of the text. A null or empty text gives
+    the end id alone. The store goes to `folder`, or else to a new folder in the shared one.
+    """
+    folder = folder or new_folder(spark)
+    write_tokens(docs, folder, settings.tokenizer_path, settings.end_id)
+    return checksum_tokens(spark, folder)
 
 
 STAGES = [
@@ -53,28 +121,56 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, settings: Settings = Settings()) -> DataFrame:
     """Apply the stages to `documents`, writing each result as a Parquet table that the next one reads.
 
     The tables go to `output_dir`, or else to a new folder in the shared one; the token files are its table
-    `token_store`. A run in a folder that already holds stages for the same input goes on after them.
+    `token_store`. A later run in that folder starts at the first stage that is unfinished, or whose inputs or
+    settings have changed. Texts without any language labels need `settings.dictionaries`.
     """
-    tables = Tables(spark, sf_dir)
-    stamp = tables.fingerprint("documents", "benchmark").replace("-", "n").lower()
-    output = Output(spark, output_dir).labelled(stamp)
-    docs, resuming = tables.read_as_stored("documents"), True
+    tables, output = Tables(spark, sf_dir), Output(spark, output_dir)
+    docs, previous = tables.read_as_stored("documents"), []
+    saved = load_dictionaries(spark, settings.dictionaries) if settings.dictionaries else None
+    _require_language_model(docs, saved)
+    dependencies = _dependencies(tables, settings, saved)
+
     *filters, (index, write_store) = STAGES
-    for name, stage in filters:
-        resuming = resuming and output.holds(name)
-        docs = output.read(name) if resuming else output.write(name, stage(spark, docs, sf_dir))
-    if not (resuming and output.holds(index, "token_store")):
-        output.table("token_store").publish(lambda path: output.write(index, write_store(spark, docs, sf_dir, path)))
-    return output.read(index)
+    for name, apply in filters:
+        stage = output.stage(reads=previous, depends_on=dependencies[name])
+        docs = stage.read(name) if stage.holds(name) else stage.write(name, apply(spark, docs, sf_dir, settings))
+        previous = [name]
+    stage = output.stage(reads=previous, depends_on=dependencies[index])
+    if not stage.holds(index, "token_store"):
+        store = stage.table("token_store")
+        store.publish(lambda path: stage.write(index, write_store(spark, docs, sf_dir, settings, path)))
+    return stage.read(index)
+
+
+def _require_language_model(docs: DataFrame, saved: dict[str, bytes] | None) -> None:
+    worded = docs.where(has_letter())
+    is_missing = worded.where("lang IS NOT NULL").isEmpty() if saved is None else not saved
+    if is_missing and not worded.isEmpty():
+        raise InputError(f"{_NO_MODEL}.")
+
+
+def _dependencies(tables: Tables, settings: Settings, saved: dict[str, bytes] | None) -> dict[str, list]:
+    """What each stage's result depends on, besides the table before it. Models count by content, not by path."""
+    return {
+        "language_id": [tables.fingerprint("documents"), saved, settings.min_margin],
+        "near_duplicates": [settings.shingle_words, settings.threshold],
+        "decontamination": [tables.fingerprint("benchmark"), settings.window, settings.min_percent],
+        "mixing": [settings.mixture],
+        "token_index": [hashlib.sha256(Path(settings.tokenizer_path).read_bytes()).digest(), settings.end_id],
+    }
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for each stage's table and the token files")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.tables, arguments.output)
+    parser.add_argument("--dictionaries", help="saved language model (default: learned from the column lang)")
+    parser.add_argument("--threshold", type=float, default=Settings.threshold, help="similarity of near duplicates")
+    parser.add_argument("--tokenizer", help=f"tokenizer file (default: {TOKENIZER} in TOKENIZER_DIR)")
+    parser.add_argument("--end-id", type=int, default=END_ID, help="token id that ends each document")
+    options = vars(parser.parse_args())
+    run(build_session(), options.pop("tables"), options.pop("output"), Settings(**options))

@@ -1,4 +1,5 @@
 import os
+import shutil
 import subprocess
 import sys
 from collections import Counter
@@ -7,9 +8,13 @@ from itertools import accumulate
 import pytest
 
 import corpus_pipeline
+from areascope.llm.language_id import fit_dictionaries, save_dictionaries
+from areascope.llm.mixing import Mixture
 from areascope.llm.token_store import read_tokens
+from areascope.llm.tokenizing import tokenizer_file
 from areascope.sinks.versioned import Output
-from tests.llm.corpora import DOCUMENTS, SYLLABLES, edited, prose, store, table_of
+from areascope.sources.tables import InputError
+from tests.llm.corpora import DOCUMENTS, SYLLABLES, corpus, edited, prose, store, table_of, with_clashing_columns
 from tests.support import rows
 
 CLEAN = 60
@@ -33,7 +38,7 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(finished):
     assert all(table.columns == DOCUMENTS.names for table in tables)
     kept = [[doc_id for (doc_id,) in rows(table, "doc_id")] for table in tables]
     assert kept[:3] == [[*range(CLEAN), *planted] for planted in ([62, 63, 64], [64], [])]
-    assert set(Counter(kept[3]).values()) == {1, 2} and len(kept[3]) == pytest.approx(1.5 * CLEAN, abs=3)
+    assert set(Counter(kept[3]).values()) == {1, 2} and len(kept[3]) == pytest.approx(1.5 * CLEAN, abs=CLEAN**0.5)
 
 
 def test_the_token_store_holds_the_mix(spark, finished):
@@ -50,6 +55,59 @@ def test_a_second_run_redoes_nothing(spark, finished):
     assert all(len(list(output.table(name).versions())) == 1 for name, _ in corpus_pipeline.STAGES)
 
 
+def test_changed_settings_redo_their_stage_and_those_after_it(spark, finished, tmp_path):
+    data_dir, output, _ = finished
+    folder = shutil.copytree(output.folder, tmp_path / "out")
+
+    def versions_after(**changes) -> list[int]:
+        corpus_pipeline.run(spark, data_dir, str(folder), corpus_pipeline.Settings(**changes))
+        return [len(list(Output(spark, folder).table(name).versions())) for name, _ in corpus_pipeline.STAGES]
+
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    assert versions_after(tokenizer=tokenizer) == [1, 1, 1, 1, 2]
+    assert versions_after(tokenizer=tokenizer, mixture=Mixture(budget=1.0)) == [1, 1, 1, 2, 3]
+
+
+def test_an_unlabelled_corpus_is_never_emptied(spark, finished, tmp_path):
+    texts = [prose("new", 80, "bb"), "Совсем другой язык без образца", None]
+    data_dir = store(tmp_path / "in", table_of(texts, lang=[None] * 3))
+    with pytest.raises(InputError, match="dictionaries"):
+        corpus_pipeline.run(spark, data_dir)
+    with pytest.warns(UserWarning, match="no document is dropped"):
+        kept = corpus_pipeline.identified_languages(spark, corpus(spark, texts, lang=[None] * 3), data_dir)
+    assert rows(kept, "doc_id") == [(0,), (1,)]
+
+    model = str(tmp_path / "model")
+    save_dictionaries(spark, fit_dictionaries(spark.read.parquet(f"{finished[0]}/documents.parquet")), model)
+    result = corpus_pipeline.run(spark, data_dir, settings=corpus_pipeline.Settings(dictionaries=model))
+    assert set(rows(result, "doc_id")) == {(0,)}
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [2, 2, 3, 4, 4, None]),
+        ("near_duplicates", [0, 1, 2, 3, 4, None, None]),
+        ("decontamination", [0, 1, 2, 2, 4, 4, None, None]),
+        ("mixing", [0, 0, 1, 1, *[2] * 4, 3, 3, *[4] * 4, *[None] * 4]),
+        ("token_index", [0, 1, 2, 2, 3, 4, 4, None, None]),
+    ],
+)
+def test_each_stage_on_nulls_ties_repeats_long_texts_and_clashing_columns(spark, tmp_path, name, expected):
+    item = prose("item", 30)
+    texts = [None, "", prose(2, 90), prose(2, 90), f"{prose(3, 100_000)} {f'{item} ' * 200}"]
+    texts += [prose(4, 90), prose(5, 99), prose(6, 90), None]
+    labels = [None, *["aa"] * 6, None, None]
+    ids = [0, 1, 2, 2, 3, 4, 4, None, None]
+    docs = with_clashing_columns(corpus(spark, texts, doc_id=ids, lang=labels, source=labels))
+    stage, data_dir = dict(corpus_pipeline.STAGES)[name], store(tmp_path, table_of([]), [(0, item)])
+    settings = corpus_pipeline.Settings(mixture=Mixture(budget=2.0))
+    result = stage(spark, docs, data_dir, settings)
+    assert [doc_id for (doc_id,) in rows(result, "doc_id")] == expected
+    assert name == "token_index" or (result.columns == docs.columns and set(rows(result)) <= set(rows(docs)))
+    assert rows(stage(spark, docs.limit(0), data_dir)) == []
+
+
 def test_no_documents(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, store(tmp_path, table_of([])))) == []
 

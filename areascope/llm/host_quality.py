@@ -57,9 +57,9 @@ def judge_by_host(
     A document is kept unless it fails a base rule or its host is blocked, which it is (`host_blocked`) when its
     shrunk failure rate `host_rate` is above `max_host_rate`. For pages, pass `try_parse_url(url, 'HOST')`.
 
-    A null or empty text has no words and fails. Documents without a host are not pooled: they have no
-    `host_rate` and are judged alone. Repeated rows and null ids count like any other row. Other columns are
-    ignored, and an empty table gives an empty result.
+    A null or empty text has no words and fails. A very long one is measured whole and must fit in a task.
+    Documents without a host are not pooled: they have no `host_rate` and are judged alone. Repeated rows and null
+    ids count like any other row. Other columns are ignored, and an empty table gives an empty result.
     """
     measures = map_texts(lambda: measure_texts, ", ".join(f"{name} bigint" for name in MEASURES))
     host = F.col(host) if isinstance(host, str) else host

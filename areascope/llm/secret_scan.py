@@ -59,9 +59,9 @@ def scan_secrets(
     limits, else 'live' if the value looks generated, else 'unlikely'. Finds of the base detectors (`is_base`) are
     listed whatever their verdict, and others if they are live.
 
-    A null or empty text has no secrets. Null counts as one owner, and as one repository of its owner. Repeated
-    rows each get their result but add no owner or repository. Other columns are ignored, and an empty table gives
-    an empty result.
+    A null or empty text has no secrets, and a very long one is scanned whole. Null counts as one owner, and as one
+    repository of its owner. Repeated rows each get their result but add no owner or repository. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     holder = F.xxhash64(owner).alias("owner"), F.xxhash64(repository).alias("repository")
     found = F.flatten(F.array_compact(F.array(*map(_candidates, BASE_DETECTORS + WIDER_DETECTORS))))

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,37 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_spared(spark):
     assert 2 / 40 < rates["good0"] < rates["small"] < 0.5 < rates["bad"] < 34 / 40 and rates[None] is None
 
 
+def plain_verdicts(docs: list[tuple[str, str | None]]) -> list[tuple[float | None, bool]]:
+    """The host's rate and whether it is kept, for each (text, host)."""
+    base_failed, outcomes = [], defaultdict(list)
+    for text, host in docs:
+        words, chars, symbols, lines, repeats = quality_measures(text)
+        base_failed.append(words < 50 or 2 * repeats > words)
+        looks_odd = 10 * symbols > words or 20 * lines > words or not 3 <= chars / words <= 10
+        outcomes[host].append(base_failed[-1] or looks_odd)
+    hosts = [own for host, own in outcomes.items() if host]
+    total, freedom = sum(map(len, hosts)), len(hosts) - 1
+    mean = sum(map(sum, hosts)) / total
+    chi_squared = sum(len(own) * (sum(own) / len(own) - mean) ** 2 for own in hosts) / (mean * (1 - mean))
+    correlation = (chi_squared - freedom) / (sum(len(own) * (1 - len(own) / total) for own in hosts) - freedom)
+    strength = max(1 / correlation - 1, 2)
+    rates = {host: (sum(own) + mean * strength) / (len(own) + strength) for host, own in outcomes.items() if host}
+    return [(rates.get(host), not failed and rates.get(host, 0) <= 0.5) for (_, host), failed in zip(docs, base_failed)]
+
+
+@pytest.mark.parametrize("strength", [1, 9])
+def test_verdicts_equal_a_plain_version(spark, strength):
+    generator, docs = random.Random(2), []
+    poor = [prose(0, 9), "ab cd ef " * 30, *(prose(1, 60) + flaw for flaw in (" #" * 9, "\nline" * 6, "x" * 400))]
+    for host in [*(f"host{number}" for number in range(40)), None]:
+        rate, count = generator.betavariate(0.4 * strength, 0.6 * strength), generator.randint(1, 30)
+        docs += [(generator.choice(poor) if generator.random() < rate else prose(n, 70), host) for n in range(count)]
+    texts, hosts = zip(*docs)
+    found = [row[1:] for row in rows(judge_by_host(corpus(spark, texts, source=hosts)), "doc_id", "host_rate", "kept")]
+    assert found == [(pytest.approx(rate), kept) for rate, kept in plain_verdicts(docs)]
+    assert {rate > 0.5 for rate, _ in found if rate} == {True, False}
+
+
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     generator = random.Random(1)
     sizes = [generator.randint(5, 200) for _ in range(4000)]

@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -42,6 +43,24 @@ def test_ownership_separates_examples_from_live_secrets(spark, monkeypatch):
     assert [row[1:] for row in verdicts] == [("example", 12, 12)] * 12 + [("live", 1, 9)] * 9 + [("unlikely", 1, 1)]
 
 
+def test_verdicts_equal_a_plain_version(spark):
+    generator = random.Random(1)
+    values = [made_up(str(number), 16) for number in range(60)] + ["z1" * 8, "only-letters-here", "my-example-key-123"]
+    texts = [" ".join(f"token={value}" for value in generator.choices(values, k=number % 3)) for number in range(200)]
+    owners = generator.choices(["big", "mid", "small", None], [9, 3, 1, 1], k=len(texts))
+    finds = [(n, match) for n, text in enumerate(texts) for match in re.finditer(SECRETS["assign"][0], text)]
+    expected = []
+    for doc_id, match in finds:
+        holders = {n for n, other in finds if other[2] == match[2]}
+        n_owners = len({owners[n] for n in holders})
+        generated = len(set(match[2])) >= 8 and any(map(str.isdigit, match[2])) and "example" not in match[2]
+        verdict = "example" if n_owners > 2 or len(holders) > 4 else "live" if generated else "unlikely"
+        expected.append((doc_id, match.start(), verdict, n_owners, len(holders)))
+    found = listed(corpus(spark, texts, source=owners), max_repositories=4)
+    assert rows(found, "doc_id", "start", "verdict", "owners", "repositories") == expected
+    assert {row[2] for row in expected} == {"example", "live", "unlikely"}
+
+
 def test_repeated_rows_add_no_repository(spark):
     docs = corpus(spark, [f"token={made_up('own')}"] * 4, doc_id=[1, 1, None, None], source=[None] * 4)
     assert rows(listed(docs), "doc_id", "owners", "repositories") == [(1, 1, 2)] * 2 + [(None, 1, 2)] * 2

@@ -117,7 +117,8 @@ def test_any_records_give_a_dictionary_and_read_back(powers):
 def test_other_writers_may_omit_the_dictionary_and_split_records():
     record = format_record({"warc-type": "resource"}, b"abc\r\n\r\ndef")
     content = b"".join(zstandard.compress(record[start : start + 7]) for start in range(0, len(record), 7))
-    assert [(*found[:2], found[3]) for found in read_file(memoryview(content))] == [(0, len(content), b"abc\r\n\r\ndef")]
+    ((offset, length, _, block),) = read_file(memoryview(content))
+    assert (offset, length, block) == (0, len(content), b"abc\r\n\r\ndef")
 
 
 def test_cut_or_damaged_files_are_errors():

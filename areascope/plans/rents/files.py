@@ -7,18 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areascope.operators.ranking import top_per_group
-from areascope.runtime import run_together
 from areascope.sinks.typed_tables import TypedTables
 from areascope.sinks.versioned import Output
 from areascope.sources.delimited import (
     after_header,
     all_lines,
     bridge_lines,
+    file_widths,
     infer_columns,
-    misfit_lines,
     read_csv_lines,
     rent_lines,
-    with_widths,
 )
 from areascope.sources.tables import Tables
 
@@ -37,7 +35,8 @@ def bridge_csv_scan(spark: SparkSession, data_dir: str, *, csv_dir: str | None =
 
 def csv_schema_inference(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
     """Infer each file's column names and types, to spot files whose numbers would load as text."""
-    return infer_columns(with_widths(_lines(spark, data_dir, csv_dir, "any")))
+    lines = _lines(spark, data_dir, csv_dir, "any")
+    return infer_columns(lines, file_widths(lines))
 
 
 def csv_table_load(
@@ -45,16 +44,11 @@ def csv_table_load(
 ) -> DataFrame:
     """Load CSV files of any columns and size into typed tables under their own header names, and the bad lines.
 
-    The tables are written as one version of `csv_tables` (`TypedTables`), and the lines with too few or too many
-    fields as `rejected_csv_lines`. The result has one row per cell of the tables, as read back.
+    One version of `csv_tables` holds the tables, their catalog and the lines with too few or too many fields
+    (`TypedTables`). The result has one row per cell of the tables, as read back.
     """
-    lines, output = with_widths(_lines(spark, data_dir, csv_dir, "any")), Output(spark, output_dir)
-    folder, _ = run_together(
-        spark,
-        lambda: output.table("csv_tables").publish(lambda path: TypedTables(spark, path).write(lines)),
-        lambda: output.write("rejected_csv_lines", misfit_lines(lines)),
-    )
-    return TypedTables(spark, folder).cells()
+    lines, versions = _lines(spark, data_dir, csv_dir, "any"), Output(spark, output_dir).table("csv_tables")
+    return TypedTables(spark, versions.publish(lambda folder: TypedTables(spark, folder).write(lines))).cells()
 
 
 def _lines(spark: SparkSession, data_dir: str, csv_dir: str | None, file_kind: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """CSV files of any columns as typed Parquet tables under their own header names.
 
-Files with the same header and the same inferred types share a table. The accepted lines are first sorted into a
-folder per table, so that each line is read once more, however many tables there are.
+Files with the same header and the same inferred types share a table. The lines are first sorted into a folder
+per table, and one for the rejected, so that each line is read only once more, however many tables there are.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import count, islice
+from itertools import chain, count, islice
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from areascope.functions.values import constant, constant_table
 from areascope.operators.skew import lookup_join
 from areascope.runtime import materialize, materialize_columns, new_folder, run_together
-from areascope.sources.delimited import MISSING_VALUES, after_header, infer_columns
+from areascope.sources.delimited import MISSING_VALUES, after_header, file_widths, infer_columns
 
 # Every table begins with these two columns, which say where a row came from.
 ORIGIN = ("_file_id", "_row_no")
@@ -25,6 +25,7 @@ TABLES_PER_PLAN = 64
 
 _LINES = "file_id bigint, row_no bigint, fields array<string>"
 _CATALOG = "file_id bigint, file_name string, table_name string, row_count bigint"
+_REJECTED = "file_id bigint, file_name string, row_no bigint, reason string, line string"
 _CELL_VALUES = {"bigint": "integer_value", "double": "float_value", "string": "text_value"}
 _CELLS = "file_id bigint, row_no bigint, col_no int, column_name string, column_type string, " + ", ".join(
     f"{name} {data_type}" for data_type, name in _CELL_VALUES.items()
@@ -32,7 +33,7 @@ _CELLS = "file_id bigint, row_no bigint, col_no int, column_name string, column_
 
 
 class TypedTables:
-    """A folder with one Parquet table per layout of CSV file, and a catalog of which file went where.
+    """A folder with one Parquet table per layout of CSV file, a catalog of which file went where, and the bad lines.
 
     A column is named by its header field (`column_names`). Spark cannot tell apart names that differ only in case,
     so such a name, or one of `ORIGIN`, is stored with a suffix. A column's metadata has its exact name and type.
@@ -42,24 +43,26 @@ class TypedTables:
         self.spark, self.folder = spark, str(folder)
 
     def write(self, lines: DataFrame) -> None:
-        """Fill an empty folder from CSV lines `with_widths`. Lines of another width than their header are left out."""
-        files = materialize(_layouts(lines))
-        accepted = after_header(lines).where(F.size("fields") == F.col("width")).select("file_id", "row_no", "fields")
-        targets = files.select("file_id", "table_name", "row_count")
-        staged = new_folder(self.spark)
-        sorted_out = lookup_join(accepted, targets, ["file_id"], "inner", spread_by="row_no", size="row_count")
-        sorted_out.drop("row_count").write.partitionBy("table_name").parquet(staged)
+        """Fill an empty folder from `all_lines` of some files."""
+        widths = file_widths(lines)
+        files = materialize(_layouts(infer_columns(lines, widths)).join(widths, "file_id"))
+        targets, staged = files.drop("columns", "file_name"), new_folder(self.spark)
+        rows = lookup_join(after_header(lines), targets, ["file_id"], "inner", spread_by="row_no", size="row_count")
+        _sorted_out(rows).write.partitionBy("table_name").parquet(staged)
 
         layouts = files.groupBy("table_name", "columns").agg(F.sum("row_count").alias("row_count"))
-        for batch in _batches(materialize(layouts).toLocalIterator(), WRITES_AT_ONCE):
-            run_together(self.spark, *(partial(self._write_table, staged, layout) for layout in batch))
-        names = lines.where("line_no = 0").select("file_id", "file_name")
-        names.join(targets, "file_id").write.parquet(f"{self.folder}/catalog")
+        writes = (partial(self._write_table, staged, layout) for layout in materialize(layouts).toLocalIterator())
+        for batch in _batches(chain([partial(self._write_accounts, staged, files)], writes), WRITES_AT_ONCE):
+            run_together(self.spark, *batch)
 
     def catalog(self) -> DataFrame:
         """Each file that has a header: `file_id`, `file_name`, its `table_name` and its `row_count` there."""
         return self.spark.read.schema(_CATALOG).parquet(f"{self.folder}/catalog")
 
+    def rejected_lines(self) -> DataFrame:
+        """Each `line` that is not as wide as its header, with its file, its `row_no` and the `reason`."""
+        return self.spark.read.schema(_REJECTED).parquet(f"{self.folder}/rejected_lines")
+
     def table(self, name: str) -> DataFrame:
         """One table: the `ORIGIN` of each row, and a typed column per header field."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
@@ -74,6 +77,11 @@ class TypedTables:
             parts = [materialize_columns(reduce(DataFrame.union, batch)) for batch in _batches(parts, TABLES_PER_PLAN)]
         return reduce(DataFrame.union, parts)
 
+    def _write_accounts(self, staged: str, files: DataFrame) -> None:
+        lines = self.spark.read.schema(f"{_REJECTED}, table_name string").parquet(staged)
+        lines.where("table_name IS NULL").drop("table_name").write.parquet(f"{self.folder}/rejected_lines")
+        files.select("file_id", "file_name", "table_name", "row_count").write.parquet(f"{self.folder}/catalog")
+
     def _write_table(self, staged: str, layout: Row) -> None:
         names = column_names([column.header for column in layout.columns])
         stored_names = _told_apart([*ORIGIN, *names], lambda name: name.upper().lower())[len(ORIGIN) :]
@@ -105,14 +113,22 @@ def _told_apart(names: Sequence[str], key: Callable[[str], str]) -> list[str]:
     return unique
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def _layouts(columns: DataFrame) -> DataFrame:
     """Per file: its `columns` with their header and type, the `table_name` that these give, and its `row_count`."""
     column = F.struct("col_no", F.col("column_name").alias("header"), "inferred_type")
-    by_file = infer_columns(lines).groupBy("file_id", "row_count")
-    files = by_file.agg(F.sort_array(F.collect_list(column)).alias("columns"))
+    files = columns.groupBy("file_id", "row_count").agg(F.sort_array(F.collect_list(column)).alias("columns"))
     return files.withColumn("table_name", F.expr("'table_' || left(sha2(to_json(columns), 256), 32)"))
 
 
+def _sorted_out(rows: DataFrame) -> DataFrame:
+    """Accepted rows keep their `fields` and `table_name`, and the others their `line`, with a `reason`."""
+    surplus = F.size("fields") - F.col("width")
+    accepted = (F.when(surplus == 0, F.col(name)).alias(name) for name in ("fields", "table_name"))
+    rejected = (F.when(surplus != 0, F.col(name)).alias(name) for name in ("file_name", "line"))
+    reason = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields")
+    return rows.select("file_id", "row_no", *accepted, *rejected, reason.alias("reason"))
+
+
 def _typed(field: Column, kind: str) -> Column:
     return F.when(~F.trim(field).isin(*MISSING_VALUES), field).cast(SPARK_TYPES[kind])
 

@@ -77,17 +77,10 @@ def data_lines(files: DataFrame) -> DataFrame:
     return after_header(all_lines(files))
 
 
-def with_widths(lines: DataFrame) -> DataFrame:
-    """All lines, each with the number of fields of its file's header as `width`."""
-    headers = materialize(lines.where(F.col("line_no") == 0).select("file_id", F.size("fields").alias("width")))
-    return lookup_join(lines, headers, ["file_id"], "inner", spread_by="line_no")
-
-
-def misfit_lines(lines: DataFrame) -> DataFrame:
-    """The lines, given `with_widths`, that have fewer or more fields than their header, as `rejected_lines`."""
-    surplus = F.size("fields") - F.col("width")
-    status = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields").otherwise("ok")
-    return rejected_lines(after_header(lines).withColumn("status", status))
+def file_widths(lines: DataFrame) -> DataFrame:
+    """Each file that has a header, materialized: its `file_id`, `file_name` and the `width` of that header."""
+    headers = lines.where(F.col("line_no") == 0)
+    return materialize(headers.select("file_id", "file_name", F.size("fields").alias("width")))
 
 
 def rent_lines(lines: DataFrame) -> DataFrame:
@@ -122,9 +115,13 @@ def rejected_lines(lines: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def infer_columns(lines: DataFrame) -> DataFrame:
-    """From lines `with_widths`, per file and header field: its name, the narrowest type for its values, and counts."""
-    fitting = lines.where(F.size("fields") == F.col("width"))
+def infer_columns(lines: DataFrame, widths: DataFrame) -> DataFrame:
+    """Per file and header field: its name, the narrowest type that holds its values, and their counts.
+
+    Only those of `all_lines` count that have their file's width (`file_widths`).
+    """
+    measured = lookup_join(lines, widths.drop("file_name"), ["file_id"], "inner", spread_by="line_no")
+    fitting = measured.where(F.size("fields") == F.col("width"))
     cells = fitting.select("file_id", "line_no", F.posexplode("fields").alias("col_no", "field"))
     is_data, value = F.col("line_no") > 0, F.trim("field")
     is_filled = is_data & ~value.isin(*MISSING_VALUES)

@@ -94,7 +94,7 @@ def test_a_folder_of_any_files_becomes_typed_tables(spark, tmp_path):
         (4, 8, None, 3.0, None),
     ]
     assert rows(other) == [(0, 1, 2, 3, 4)] and (header.columns, rows(header)) == (["_row_no", "a", "b"], [])
-    rejected = Output(spark, tmp_path / "out").read("rejected_csv_lines")
+    rejected = tables.rejected_lines()
     assert rows(rejected.drop("file_id", "file_name")) == [(2, "too_few_fields", "9"), (3, "too_many_fields", ",,,,")]
 
 

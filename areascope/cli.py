@@ -14,6 +14,7 @@ from areascope.sources.tables import InputError
 
 # Parameters that are DataFrames in Python and paths here.
 _TABLE_OPTIONS = {
+    "aliases": "path of a table written by district_aliases (default: none)",
     "area_mixes": "path of a study's area_mixes (default: parsed from venue_responses)",
     "history": "path of a written area_history (default: built from the inputs)",
     "labels": "path of a table with postal_code and cluster (default: by saved_centroids)",
@@ -21,6 +22,8 @@ _TABLE_OPTIONS = {
     "renames": "path of a table with rule_id, city, old_name and new_name (default: from name_rules)",
     "themes": "path of a table with theme and term (default: themes for English category names)",
 }
+# Options that make the folder of input tables unnecessary.
+_OTHER_INPUTS = {"csv_dir", "history"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, data_dir, output_dir, shown = (options.pop(name) for name in ("job", "input", "output", "show"))
+    if data_dir is None and not any(map(options.get, _OTHER_INPUTS)):
+        parser.error("the following arguments are required: --input")
     spark = build_session()
     options |= {name: _read_table(spark, options[name]) for name in _TABLE_OPTIONS if options.get(name)}
     try:
@@ -56,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
-    command.add_argument("--input", required=True, help="folder of the input tables")
+    command.add_argument("--input", required=_OTHER_INPUTS.isdisjoint(parameters), help="folder of the input tables")
     command.add_argument("--output", required="output_dir" in parameters, help="folder for the written tables")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
     for name, parameter in parameters.items():

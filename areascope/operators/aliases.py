@@ -3,13 +3,14 @@
 After a rename, a name waits for the next rename of what it has become. So every rename has at most one successor,
 and following these to the end, by pointer jumping, takes a number of joins that is logarithmic in the longest chain.
 
-A rename holds in one scope, such as a city, or is shared by all. Shared renames are composed once. A scope gets its
-own copy only of those that lead to one of its own renames, so the work does not grow with scopes times renames.
+A rename's scope is one city, or it is shared by all. Shared renames are composed once. A city gets its own copy
+only of those that lead to one of its own renames, so the work does not grow with cities times renames.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascope.operators.relational import require_unique
 from areascope.operators.skew import counted_join, spread_join
 from areascope.operators.timeline import with_preceding
 from areascope.runtime import materialize_columns
@@ -18,38 +19,43 @@ _SHARED = ""
 
 
 def compose_aliases(renames: DataFrame) -> DataFrame:
-    """The `final` name of every `old` one per `scope`, from renames (`step`, `scope`, `old`, `new`).
+    """The `final_name` of every `old_name` per `city`, from renames (`rule_id`, `city`, `old_name`, `new_name`).
 
-    Renames act once each, in order of their unique `step`, on the result of the ones before; so cycles end. A null
-    `scope` stands for all scopes, here and in the result, where a scope's own row comes before the shared one.
-    A rename with a null name or step does nothing.
+    Renames act once each, in order of id, on the result of the ones before; so cycles end. A null city stands for
+    all cities, here and in the result, where a city's own row comes before the shared one. A rename with a null
+    name or id does nothing, a repeated row counts once, and two different renames with one id are an error.
     """
-    acting = renames.dropna(subset=["step", "old", "new"])
-    own = _with_shared_successors(acting.select("step", _scope_key(F.col("scope")).alias("scope"), "old", "new"))
+    listed = renames.select("rule_id", _scope_of(F.col("city")).alias("scope"), "old_name", "new_name")
+    acting = require_unique(listed.dropna().distinct(), "rule_id")
+    own = _with_shared_successors(acting.toDF("step", "scope", "old", "new"))
     finals = _followed_to_the_end(_with_successors(own.unionByName(_diverted_copies(own))))
 
     firsts = finals.groupBy("scope", "old").agg(F.min(F.struct("step", "final")).alias("first"))
     shared = firsts.where(F.col("scope") == _SHARED).select("old", F.col("first").alias("shared"))
     # A copy has the step of the shared rename that it stands for, and wins the tie.
     final = F.when(F.col("shared.step") < F.col("first.step"), F.col("shared.final")).otherwise(F.col("first.final"))
-    scope = F.when(F.col("scope") != _SHARED, F.substr("scope", F.lit(2)))
+    city = F.when(F.col("scope") != _SHARED, F.substr("scope", F.lit(2)))
     joined = spread_join(firsts, shared, ["old"], "left", spread_by="scope")
-    return joined.select(scope.alias("scope"), "old", final.alias("final"))
+    return joined.select(city, "old", final).toDF("city", "old_name", "final_name")
 
 
-def with_final_names(df: DataFrame, aliases: DataFrame, scope: str, name: str, result: str) -> DataFrame:
-    """Add as `result` what a stored table of `compose_aliases` makes of each row's `name` in its `scope`."""
-    own = aliases.where("scope IS NOT NULL").select("scope", "old", "final").toDF(scope, name, "_own")
-    shared = aliases.where("scope IS NULL").select("old", "final").toDF(name, "_shared")
-    rows = df.withColumn("_row", F.xxhash64("*"))
-    rows = spread_join(rows, shared, [name], "left", spread_by="_row")
-    rows = spread_join(rows, own, [scope, name], "left", spread_by="_row")
-    return rows.select(*df.columns, F.coalesce("_own", "_shared", name).alias(result))
+def with_final_names(df: DataFrame, aliases: DataFrame, name: str, result: str | None = None) -> DataFrame:
+    """Replace the column `name`, or add `result`, by what a stored table of `compose_aliases` makes of it.
 
-
-def _scope_key(scope: Column) -> Column:
-    """The scope as a text that is never null, so that it can be joined on."""
-    return F.coalesce(F.concat(F.lit("="), scope), F.lit(_SHARED))
+    Rows without a `city`, or all if there is no such column, get only the shared aliases.
+    """
+    shared = aliases.where("city IS NULL").select("old_name", "final_name").toDF(name, "_shared")
+    rows, finals = spread_join(df.withColumn("_row", F.xxhash64("*")), shared, [name], "left", spread_by="_row"), []
+    if "city" in df.columns:
+        own = aliases.where("city IS NOT NULL").select("city", "old_name", "final_name").toDF("city", name, "_own")
+        rows, finals = spread_join(rows, own, ["city", name], "left", spread_by="_row"), ["_own"]
+    renamed = rows.withColumn(result or name, F.coalesce(*finals, "_shared", name))
+    return renamed.select(*dict.fromkeys([*df.columns, result or name]))
+
+
+def _scope_of(city: Column) -> Column:
+    """A text that is never null, so that it can be joined on."""
+    return F.coalesce(F.concat(F.lit("="), city), F.lit(_SHARED))
 
 
 def _with_shared_successors(renames: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from areascope.functions.text import literal_replacement
 from areascope.functions.values import constant, once
+from areascope.operators.aliases import with_final_names
 from areascope.runtime import collect_bounded
 
 # Every row passes through all the shared rules and all those of its file, so the number of each is checked.
@@ -26,9 +27,12 @@ class RuleBook:
     A rule with a pattern (a Java regular expression) replaces every match by its literal text. A rule without
     one overwrites the value on a range of rows. An empty or invalid pattern does nothing. Rules without a
     `file_id` are shared by all inputs; the others grow with the deliveries and are joined to their files.
+
+    Every name meets every rule, so long lists of whole-name renames belong in `aliases` (`compose_aliases`).
     """
 
-    def __init__(self, name_rules: DataFrame):
+    def __init__(self, name_rules: DataFrame, aliases: DataFrame | None = None):
+        self._aliases = aliases
         pattern = F.col("find_regex")
         text = F.when(pattern.isNull(), F.col("new_text")).otherwise(literal_replacement(F.col("new_text")))
         rule = F.struct("rule_id", pattern.alias("pattern"), text.alias("text"), "first_row", "last_row")
@@ -41,6 +45,10 @@ class RuleBook:
         self._shared = collect_bounded(shared, MAX_RULES, "rules without a file")
         self._per_file = valid(name_rules.where(F.col("file_id").isNotNull()))
 
+    def rename(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows with `column` after the aliases, which are meant to act before any rule."""
+        return rows if self._aliases is None else with_final_names(rows, self._aliases, column)
+
     def rewrite(self, text: Column, applies_to: str) -> Column:
         """`text` after the shared pattern rules of one sort."""
         rules = [rule for rule in self._shared_rules(applies_to) if rule["pattern"] is not None]

@@ -25,21 +25,20 @@ def district_aliases(
     """Write the alias table of all district renames, and give each source's names their `canonical` spelling.
 
     The table `district_aliases` has the `final_name` of each `old_name` per `city`. Its rows without a city hold
-    wherever a city has no row of its own. The result counts the rows of each `source`, city and district.
+    wherever a city has no row of its own. The rent jobs and the study take it as `aliases`. The result counts the
+    rows of each `source`, city and district.
 
     `renames` has the columns `rule_id`, `city` (null for all cities), `old_name` and `new_name`. They act once
     each, in order of id and on whole names. By default they are the district rules whose pattern is a plain name.
     """
     tables = Tables(spark, data_dir)
     renames = load_renames(tables) if renames is None else renames
-
-    def write_aliases() -> DataFrame:
-        listed = renames.select("rule_id", "city", "old_name", "new_name").toDF("step", "scope", "old", "new")
-        composed = compose_aliases(listed).toDF("city", "old_name", "final_name")
-        return Output(spark, output_dir).write("district_aliases", composed).toDF("scope", "old", "final")
-
-    aliases, names = run_together(spark, write_aliases, lambda: materialize(load_district_names(tables)))
-    return with_final_names(names, aliases, "city", "district", "canonical")
+    aliases, names = run_together(
+        spark,
+        lambda: Output(spark, output_dir).write("district_aliases", compose_aliases(renames)),
+        lambda: materialize(load_district_names(tables)),
+    )
+    return with_final_names(names, aliases, "district", "canonical")
 
 
 def load_renames(tables: Tables) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Rents of districts and postal areas, from the newest delivered CSV files."""
+"""Rents of districts and postal areas, from the newest delivered CSV files.
+
+Where a job takes `aliases`, that is a table written by `district_aliases`. It renames districts before the rules do.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,22 +29,26 @@ from areascope.sources.tables import Tables
 CHART_CITY = "Velmünd"
 
 
-def district_rents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def district_rents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, aliases: DataFrame | None = None
+) -> DataFrame:
     """Write the rent of each district, after fixing names and averaging merged districts, and the bad lines."""
     tables = Tables(spark, data_dir)
     lines = materialize(rent_lines(load_lines(tables)))
-    rents = mean_district_rents(lines, RuleBook(tables.read("name_rules")))
+    rents = mean_district_rents(lines, RuleBook(tables.read("name_rules"), aliases))
     written = Output(spark, output_dir).write_all(
         district_rents=rents.drop(*FILE_SERIES), rejected_rent_lines=rejected_lines(lines)
     )
     return written["district_rents"]
 
 
-def postal_district_rents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def postal_district_rents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, aliases: DataFrame | None = None
+) -> DataFrame:
     """Write each delivered pair of district and postal code with the district's rent, and the bad lines."""
     tables = Tables(spark, data_dir)
     lines, rules = run_together(
-        spark, lambda: materialize(load_lines(tables)), lambda: RuleBook(tables.read("name_rules"))
+        spark, lambda: materialize(load_lines(tables)), lambda: RuleBook(tables.read("name_rules"), aliases)
     )
     output = Output(spark, output_dir)
     priced, _ = run_together(
@@ -53,10 +60,15 @@ def postal_district_rents(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def area_rent_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, city: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    city: str | None = None,
+    aliases: DataFrame | None = None,
 ) -> DataFrame:
     """Write each postal area's combined district names, mean rent and coordinates."""
-    return Output(spark, output_dir).write("area_rent_profile", load_profiles(Tables(spark, data_dir), city))
+    return Output(spark, output_dir).write("area_rent_profile", load_profiles(Tables(spark, data_dir), city, aliases))
 
 
 def city_rent_chart(spark: SparkSession, data_dir: str, *, city: str = CHART_CITY) -> DataFrame:
@@ -77,9 +89,9 @@ def load_pair_rents(tables: Tables, rules: RuleBook) -> DataFrame:
     return pair_rents(*pairs_and_rents(load_lines(tables), rules))
 
 
-def load_profiles(tables: Tables, city: str | None = None) -> DataFrame:
+def load_profiles(tables: Tables, city: str | None = None, aliases: DataFrame | None = None) -> DataFrame:
     """What `area_rent_profile` writes, without writing it."""
-    rules = RuleBook(tables.read("name_rules"))
+    rules = RuleBook(tables.read("name_rules"), aliases)
     coordinates, pairs = run_together(
         tables.spark, lambda: materialize(load_coordinates(tables, rules, city)), lambda: load_pair_rents(tables, rules)
     )
@@ -107,7 +119,7 @@ def mean_district_rents(lines: DataFrame, rules: RuleBook) -> DataFrame:
 
     Rules before the mean decide which lines are averaged together; rules after it only rename.
     """
-    grouped = rules.rewrite_lines(accepted_lines(lines), "district", "rent_before")
+    grouped = rules.rewrite_lines(rules.rename(accepted_lines(lines), "district"), "district", "rent_before")
     means = means_to_cents(grouped, [*FILE_SERIES, "file_id", *DISTRICT], "rent")
     renamed = rules.rewrite_lines(means.withColumn("group_name", F.col("district")), "district", "rent_after")
     return renamed.select(*FILE_SERIES, "file_id", "group_name", *DISTRICT, "rent")
@@ -115,7 +127,7 @@ def mean_district_rents(lines: DataFrame, rules: RuleBook) -> DataFrame:
 
 def aligned_pairs(lines: DataFrame, rules: RuleBook, *kept: str) -> DataFrame:
     """The accepted district-to-code lines, with districts named as the rent files name them."""
-    aligned = rules.rewrite_lines(accepted_lines(lines), "district", "bridge", by_row=True)
+    aligned = rules.rewrite_lines(rules.rename(accepted_lines(lines), "district"), "district", "bridge", by_row=True)
     line_id = F.xxhash64("file_id", "row_no").alias("line_id")
     return aligned.select(*FILE_SERIES, *DISTRICT, "postal_code", line_id, *kept)
 

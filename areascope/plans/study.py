@@ -34,19 +34,20 @@ def location_study(
     seed: int = SEED,
     ranks: int = features.TOP_RANKS,
     themes: DataFrame | None = None,
+    aliases: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole study, from stored pages, CSV files and venue responses to segments, reports and a map layer.
 
     Stages hand over their results only through written tables. Run it again with the same folder to go on
     after a stop: a finished stage is kept unless something it depends on has changed. Returns each area with
-    its cluster's mean rent, venue count and colour.
+    its cluster's mean rent, venue count and colour. `aliases` is a table written by `district_aliases`.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     tables.check(*INPUTS)
     run_together(
         spark,
         partial(_locate_codes, tables, output, city),
-        partial(_price_districts, tables, output),
+        partial(_price_districts, tables, output, aliases),
         partial(_gather_venues, tables, output),
     )
     _profile_areas(output)
@@ -80,11 +81,12 @@ def _locate_codes(tables: Tables, output: Output, city: str | None) -> None:
     )
 
 
-def _price_districts(tables: Tables, output: Output) -> None:
-    stage = output.stage(depends_on=[tables.fingerprint("csv_files", "name_rules")])
+def _price_districts(tables: Tables, output: Output, aliases: DataFrame | None) -> None:
+    renamed_by = [] if aliases is None else aliases.selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first()
+    stage = output.stage(depends_on=[tables.fingerprint("csv_files", "name_rules"), *renamed_by])
     if stage.holds("district_rents", "postal_district_rents", "rejected_rent_lines", "rejected_bridge_lines"):
         return
-    lines, rules = materialize(delivered.load_lines(tables)), RuleBook(tables.read("name_rules"))
+    lines, rules = materialize(delivered.load_lines(tables)), RuleBook(tables.read("name_rules"), aliases)
 
     def write_rents() -> None:
         pairs, rents = delivered.pairs_and_rents(lines, rules)

@@ -1,5 +1,7 @@
 """Keeping the venue catalogue clean: spellings, double listings, chains and missing categories."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,16 @@ from areascope.sources.tables import Tables
 VENUE_POINT = ("venue_latitude", "venue_longitude")
 
 
-def canonicalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the 'venue' name rules, in order, to every text column of the catalogue, and flag what `changed`."""
+def canonicalize_names(spark: SparkSession, data_dir: str, *, aliases: DataFrame | None = None) -> DataFrame:
+    """Apply the 'venue' name rules, in order, to every text column of the catalogue, and flag what `changed`.
+
+    Before the rules, an alias table of any size may replace whole values (`compose_aliases`).
+    """
     tables = Tables(spark, data_dir)
-    venues, rules = load_venues(tables, "venue", "category", "postal_code"), RuleBook(tables.read("name_rules"))
+    venues = load_venues(tables, "venue", "category", "postal_code")
+    rules = RuleBook(tables.read("name_rules"), aliases)
     texts = {name: rules.rewrite(F.col(name), "venue") for name, data_type in venues.dtypes if data_type == "string"}
-    rewritten = venues.withColumns({"old": F.struct(*texts), **texts})
+    rewritten = reduce(rules.rename, texts, venues.withColumn("old", F.struct(*texts))).withColumns(texts)
     return rewritten.select(*venues.columns, (F.struct(*texts) != F.col("old")).alias("changed"))
 
 

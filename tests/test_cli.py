@@ -42,3 +42,13 @@ def test_missing_inputs_are_reported_plainly(tmp_path, capsys):
         cli.main(["location_study", "--input", str(tmp_path), "--output", str(tmp_path / "out")])
     assert stop.value.code == 1
     assert "postal_pages cannot be read" in capsys.readouterr().err
+
+
+def test_loose_files_need_no_input_tables(spark, tmp_path):
+    (tmp_path / "shops.csv").write_text("name,staff\nKiosk,2")
+    arguments = ["csv_schema_inference", "--output", str(tmp_path / "out"), "--show", "0"]
+    with pytest.raises(SystemExit):
+        cli.main(arguments)
+    cli.main([*arguments, "--csv-dir", str(tmp_path / "shops.csv")])
+    inferred = Output(spark, tmp_path / "out").read("csv_schema_inference")
+    assert rows(inferred, "column_name", "inferred_type") == [("name", "text"), ("staff", "integer")]

@@ -76,6 +76,9 @@ def test_a_rerun_writes_only_what_is_missing_or_outdated(spark, small_dir, tmp_p
     assert Output(spark, output).read("cluster_members").columns == ["postal_code", "venue_1st", "venue_2nd", "cluster"]
     deliver(tmp_path / "in", venue_responses=responses({10**9: ["Bar"]}))
     assert tables_written(k=2) == FROM_LABELS | {"centres", "nearby_venues", "area_mixes", "rejected_responses"}
+    aliases = spark.createDataFrame([(None, "Old", "New")], "city string, old_name string, final_name string")
+    redone = tables_written(k=2, aliases=aliases)
+    assert "district_rents" in redone and not redone & {"postal_coordinates", "nearby_venues"}
 
 
 def test_later_jobs_can_start_from_the_written_mixes(spark, small_dir, tmp_path):

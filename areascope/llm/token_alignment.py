@@ -7,6 +7,7 @@ in each task first, so a pair that every document holds costs one row per task.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,13 @@ from areascope.llm.arrays import lists, opens_run, owners_of, records, slices_up
 from areascope.llm.galloping import TokenPairs, Tokens, align
 from areascope.llm.texts import bytes_of
 from areascope.llm.token_bytes import PairEncoder, TokenizerFile
-from areascope.operators.skew import lookup_join
+from areascope.operators.skew import spread_join
 from areascope.runtime import materialize, materialize_columns
 
 # Texts are aligned about this many bytes at a time. Each byte takes about sixty of working memory.
 CHUNK_BYTES = 2 << 20
+# The count of a pair takes under 100 bytes.
+MAX_BROADCAST_PAIRS = 1_000_000
 OUTPUTS = {
     "a_ids": "array<int>",
     "b_ids": "array<int>",
@@ -32,6 +35,7 @@ OUTPUTS = {
     "id_pairs": "array<struct<a_id: int, b_id: int, links: int>>",
 }
 
+_PAIR = ["a_id", "b_id"]
 _COUNTS = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint"
 # What follows an id in `groups`: within a side, after A's side, after a group, and after a text's last group.
 _SEPARATORS = ",", "|", ";", ""
@@ -66,7 +70,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     The pairs for which that `is_best` holds, ties included, map A's vocabulary to B's. A repeated row counts again.
     """
-    counts = aligned.select(F.inline("id_pairs")).groupBy("a_id", "b_id").agg(F.count("*").alias("documents"))
+    counts = aligned.select(F.inline("id_pairs")).groupBy(*_PAIR).agg(F.count("*").alias("documents"))
     # An id has at most as many partners as the other vocabulary has entries.
     return counts.withColumn("is_best", F.col("documents") == F.max("documents").over(Window.partitionBy("a_id")))
 
@@ -78,8 +82,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
     (`count_links`). Both are 0 for a row without tokens. `aligned` is computed only once.
     """
     stored = materialize_columns(aligned.withColumn("row_id", F.monotonically_increasing_id()))
-    pairs, counts = stored.select("row_id", F.inline("id_pairs")), materialize(count_links(stored))
-    counted = lookup_join(pairs, counts, ["a_id", "b_id"], "inner", spread_by="row_id", size="documents")
+    counted = _with_counts(stored.select("row_id", F.inline("id_pairs")), materialize(count_links(stored)))
     scores = counted.groupBy("row_id").agg(
         F.sum(F.when(F.col("is_best"), F.col("links"))).alias("n_best"),
         F.sum(F.col("links") * F.col("documents")).alias("count_sum"),
@@ -87,6 +90,19 @@ def score_links(aligned: DataFrame) -> DataFrame:
     return stored.drop("id_pairs").join(scores, "row_id", "left").drop("row_id").fillna(0, ["n_best", "count_sum"])
 
 
+def _with_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Broadcast the counts of as many of the commonest pairs as fit. Only the rows of the rarer ones are shuffled."""
+    magnitude = F.length(F.bin("documents"))
+    levels = sorted(counts.groupBy(magnitude).count().collect(), reverse=True)
+    fitting = sum(total <= MAX_BROADCAST_PAIRS for total in accumulate(size for _, size in levels))
+    if fitting == len(levels):
+        return pairs.join(F.broadcast(counts), _PAIR)
+    is_common = magnitude > levels[fitting][0]
+    common, rare = F.broadcast(counts.where(is_common)), counts.where(~is_common)
+    others = spread_join(pairs.join(common, _PAIR, "left_anti"), rare, _PAIR, spread_by="row_id", size="documents")
+    return pairs.join(common, _PAIR).unionByName(others)
+
+
 def _align_batches(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, outputs: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:

@@ -127,9 +127,9 @@ def test_a_pair_counts_once_per_document_and_ties_are_all_best(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**8])
-def test_the_report_with_broadcast_or_shuffled_counts(spark, tmp_path, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("broadcast_pairs", [0, 100, 10**6])
+def test_the_report_with_broadcast_or_shuffled_counts(spark, tmp_path, monkeypatch, broadcast_pairs):
+    monkeypatch.setattr(token_alignment, "MAX_BROADCAST_PAIRS", broadcast_pairs)
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 10)
     texts = [prose(number % 30, 50, ("aa", "cc")[number % 2]) for number in range(45)] + [*ODD_TEXTS, "a▁b"]
     docs = [*enumerate(texts), (99, "twice"), (99, "twice"), (None, "no id")]

@@ -6,6 +6,7 @@ in each task first, so a pair that every document holds costs one row per task.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import astuple
 from functools import partial
 from itertools import accumulate
 
@@ -59,7 +60,9 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, outputs: Sequence[st
     """
     if unknown := set(outputs) - OUTPUTS.keys():
         raise ValueError(f"Unknown outputs: {', '.join(sorted(unknown))}")
-    shared = docs.sparkSession.sparkContext.broadcast({"files": [*map(TokenizerFile.read, (a_path, b_path))]})
+    # As plain data, the files reach executors that have no copy of this package.
+    files = [astuple(TokenizerFile.read(path)) for path in (a_path, b_path)]
+    shared = docs.sparkSession.sparkContext.broadcast({"files": files})
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     schema = ", ".join([_COUNTS, *(f"{name} {OUTPUTS[name]}" for name in outputs)])
     return texts.mapInArrow(partial(_align_batches, shared=shared, outputs=outputs), schema)
@@ -108,7 +111,7 @@ def _align_batches(
 ) -> Iterator[pa.RecordBatch]:
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder has seen.
     if "aligner" not in shared.value:
-        shared.value["aligner"] = _Aligner(shared.value["files"])
+        shared.value["aligner"] = _Aligner([TokenizerFile(*fields) for fields in shared.value["files"]])
     for batch in batches:
         for chunk in slices_up_to(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
             columns = shared.value["aligner"](batch["text"][chunk], outputs)

@@ -1,6 +1,9 @@
 """Every operator on empty tables, on nulls in all columns, and beside columns with the names that it uses itself."""
 
+import pickle
+
 import pytest
+from pyspark import SparkContext
 
 from areascope.llm.decontamination import find_contamination, remove_contaminated
 from areascope.llm.host_quality import judge_by_host
@@ -64,7 +67,14 @@ def results(request, docs):
     def run(name: str) -> list:
         return [OPERATORS[name](given).toArrow() for given in (docs, with_clashing_columns(docs), docs.limit(0))]
 
-    yield from side_by_side(request, run)
+    def broadcast_plain_data(context, value):
+        assert b"areascope" not in pickle.dumps(value), "Executors may have no copy of the package."
+        return broadcast(context, value)
+
+    broadcast = SparkContext.broadcast
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SparkContext, "broadcast", broadcast_plain_data)
+        yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -3,6 +3,7 @@
 A test suffix can match only where its seed, its first window of words, occurs. So the shard's windows are looked
 up among the hashed seeds first. Only the words that they hit enter the suffix array, and only the suffixes whose
 seed was hit are searched in it. This loses no match, and makes a shard's cost follow the shard, not the benchmark.
+A passage that many items share is matched once per occurrence, and its items are listed once per text.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from areascope.llm.arrays import bounds_of, covered_by, lists, owners_of, ranges, records
+from areascope.llm.arrays import bounds_of, covered_by, lists, opens_run, owners_of, ranges, records
 from areascope.llm.suffix_array import SuffixArray
 from areascope.llm.words import LOWER_CASE_UNPUNCTUATED, Words
 
@@ -31,10 +32,10 @@ class BenchmarkSearch:
     """Gives what is `FOUND` in each text of a shard."""
 
     def __init__(self, block: Block, window: int):
-        ids = [sorted(members) for members in block.values()]
-        self._ids = pa.array(ids, pa.list_(pa.string()))
-        self._first_ids = pa.array([min(members, default=None) for members in ids], pa.string())
-        words = Words.of(pa.array(list(block), pa.string()))
+        items = sorted((sorted(ids), text) for text, ids in block.items())
+        self._ids = pa.array([ids for ids, _ in items], pa.list_(pa.string()))
+        self._first_ids = pa.array([min(ids, default=None) for ids, _ in items], pa.string())
+        words = Words.of(pa.array([text for _, text in items], pa.string()))
         self._vocabulary = words.vocabulary
         self._test, self._item_starts = _terminated(words.codes + 1, words.bounds)
         self._items = owners_of(words.counts + 1)
@@ -55,10 +56,10 @@ class BenchmarkSearch:
         words = Words.of(texts, LOWER_CASE_UNPUNCTUATED)
         codes, doc_starts = _terminated(self._codes_of(words.vocabulary)[words.codes], words.bounds)
         is_hit, suffixes = self._seeded(codes)
-        shard = SuffixArray(codes * is_hit, self._depth)
-        found = shard.maximal_matches(self._test, suffixes, self._items, self._min_words)
-        in_test, in_shard, lengths = found[np.argsort(found[:, 1])].T
-        items, owners = self._items[in_test], np.searchsorted(doc_starts, in_shard, "right") - 1
+        shard, searched = SuffixArray(codes * is_hit, self._depth), self._items[suffixes]
+        found, seeded = shard.search(self._test, suffixes, self._min_words[searched])
+        (in_shard, lengths, in_test), text_at = found.T, owners_of(words.counts + 1)
+        items, owners = self._items[in_test], text_at[in_shard]
         matches = {
             "start": in_shard - doc_starts[owners],
             "words": lengths,
@@ -69,7 +70,7 @@ class BenchmarkSearch:
             {
                 "n_words": words.counts,
                 "matches": lists(owners, len(texts), records(matches)),
-                "item_ids": self._ids_per_text(owners, items, len(texts)),
+                "item_ids": self._ids_per_text(*_items_in_texts(searched, seeded, text_at[shard.order]), len(texts)),
             }
         )
 
@@ -90,15 +91,36 @@ class BenchmarkSearch:
         starts, stops, slots = np.concatenate(hits, axis=1)
         firsts = np.unique(slots)
         equal_seeds = ranges(firsts, np.searchsorted(self._seeds, self._seeds[firsts], "right") - firsts)
-        return covered_by(starts, stops, len(codes)), np.sort(self._suffixes[equal_seeds])
+        return covered_by(starts, stops, len(codes)), self._suffixes[equal_seeds]
 
     def _ids_per_text(self, owners: np.ndarray, items: np.ndarray, texts: int) -> pa.ListArray:
-        owners, items = np.divmod(np.unique(owners * len(self._ids) + items), len(self._ids))
         members = self._ids.take(items)
         bounds = members.offsets.to_numpy()[bounds_of(np.bincount(owners, minlength=texts))]
         return pa.ListArray.from_arrays(bounds, members.values)
 
 
+def _items_in_texts(items: np.ndarray, seeded: np.ndarray, text_of_slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted pairs of a text and an item that it matches, from each suffix's item and range of slots.
+
+    Ranges with the same items, such as all windows of a shared passage, form a team and count as one.
+    """
+    bounds, classes = np.unique(seeded[0] << 32 | seeded[1], return_inverse=True)
+    low, high = np.divmod(bounds, 1 << 32)
+    classes, members = _distinct_pairs(classes, items)
+    sizes = np.bincount(classes)
+    starts = bounds_of(sizes)
+    buffers = [None, pa.py_buffer(starts * members.itemsize), pa.py_buffer(members)]
+    rosters = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+    teams = pc.index_in(rosters, rosters).to_numpy()
+    texts, teams = _distinct_pairs(text_of_slot[ranges(low, high - low)], teams.repeat(high - low))
+    return _distinct_pairs(texts.repeat(sizes[teams]), members[ranges(starts[teams], sizes[teams])])
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(first << 32 | second)
+    return np.divmod(pairs[opens_run(pairs)], 1 << 32)
+
+
 def _window_hashes(codes: np.ndarray, widths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each width, the hash of the window at every start."""
     values, hashes = codes.astype(np.uint64) + np.uint64(1), np.zeros(len(codes) + 1, np.uint64)

@@ -1,5 +1,6 @@
 """Column expressions that several corpus operators share. All of them run in the JVM."""
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,14 +30,14 @@ def fixed_size_key(value: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("")), 256))
 
 
-def running_sums(numbers: Column) -> Column:
-    """The sums of the first 1, 2, ... elements of an integer array.
+def running_sums(numbers: Column, add: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The sums of the first 1, 2, ... elements of an integer array, or what another way to `add` makes of them.
 
     Appending to an array copies it, so the sums are appended in blocks of about the square root of its length.
     """
 
     def append_number(sums: Column, number: Column) -> Column:
-        return F.concat(sums, F.array(F.element_at(sums, -1) + number))
+        return F.concat(sums, F.array(add(F.element_at(sums, -1), number)))
 
     def append_block(sums: Column, block: Column) -> Column:
         continued = F.aggregate(block, F.array(F.element_at(sums, -1)), append_number)

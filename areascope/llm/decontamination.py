@@ -13,8 +13,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areascope.functions.values import once
 from areascope.llm.benchmark_search import FOUND, BenchmarkSearch, Block
-from areascope.llm.columns import fixed_size_key, packed_row, unpacked
+from areascope.llm.columns import fixed_size_key, let, packed_row, running_sums, unpacked
 from areascope.llm.texts import map_texts
 from areascope.llm.words import LOWER_CASE_UNPUNCTUATED
 from areascope.operators.skew import lookup_join
@@ -24,16 +25,14 @@ SHARD_BYTES = 2 << 20
 # A block of the benchmark ends with the item that takes it over this size. A worker needs about ten times as much.
 BLOCK_CHARS = 16 << 20
 
-_LISTS = "matches", "item_ids"
-
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
     """`docs` with the verbatim `matches` of each text with the items (`item_id`, `text`) of a benchmark.
 
-    Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. A match is as long as
-    it can be and has at least `window` words, or all those of a shorter item. It gives its `start` in the
-    document, its length in `words`, its `item_id` as text and an `item_start`; words are counted from 0. Items
-    with the same words are searched once, and their match is listed under the first of their ids.
+    Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. A match has at least
+    `window` words, or all those of a shorter item, and lies inside no longer match. It gives its `start` in the
+    document, its length in `words`, and the first `item_id` (as text) and `item_start` that have it; words are
+    counted from 0.
 
     Further columns: `n_words`, the words in any match (`n_hit`), the `longest_match`, the sorted `item_ids` of
     all matching items, and `contaminated`, which holds if there is a match and `min_percent` of the words are hit.
@@ -66,24 +65,28 @@ def _with_matches(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Each `row` with its `n_words`, its sorted `matches` and their `item_ids`."""
     if window < 1:
         raise ValueError("A window holds at least one word.")
-    key, earlier = fixed_size_key(F.col("text")).alias("key"), []
+    rows, earlier = docs.select(packed_row(), fixed_size_key(F.col("text")).alias("key")), []
     for block, is_last in _blocks(items):
         shared = docs.sparkSession.sparkContext.broadcast({"block": block})
-        found = map_texts(partial(_search_of, shared, window), FOUND, SHARD_BYTES).alias("found")
         if not is_last:
-            matching = docs.select(key, found).where(F.size("found.matches") > 0)
-            earlier.append(materialize(matching.dropDuplicates(["key"])))
+            matching = _searched(rows, shared, window).where(F.size("found.matches") > 0)
+            earlier.append(materialize(matching.select("key", "found").dropDuplicates(["key"])))
             shared.destroy()
-    searched, lists = docs.select(packed_row(), key, found), {name: F.col("found")[name] for name in _LISTS}
+    found = {name: F.col("found")[name] for name in ("matches", "item_ids")}
     if earlier:
-        joined = (F.flatten(F.collect_list(values)).alias(name) for name, values in lists.items())
-        stored = materialize(reduce(DataFrame.union, earlier).groupBy("key").agg(*joined))
-        numbered = docs.select(packed_row(), key, F.monotonically_increasing_id().alias("row_id"))
-        searched = lookup_join(numbered, stored, ["key"], "left", spread_by="row_id")
-        searched = searched.withColumn("text", F.col("row.text")).select("row", *_LISTS, found)
-        lists = {name: F.concat(values, F.coalesce(name, F.array())) for name, values in lists.items()}
-    matches, item_ids = F.sort_array(lists["matches"]).alias("matches"), lists["item_ids"].alias("item_ids")
-    return searched.select("row", "found.n_words", matches, item_ids)
+        merged = (F.flatten(F.collect_list(values)).alias(name) for name, values in found.items())
+        stored = materialize(reduce(DataFrame.union, earlier).groupBy("key").agg(*merged))
+        numbered = rows.withColumn("row_id", F.monotonically_increasing_id())
+        rows = lookup_join(numbered, stored, ["key"], "left", spread_by="row_id")
+        found = {name: F.concat(values, F.coalesce(name, F.array())) for name, values in found.items()}
+        found["matches"] = _outermost(found["matches"])
+    return _searched(rows, shared, window).withColumns(found).select("row", "found.n_words", *found)
+
+
+def _searched(rows: DataFrame, block: Broadcast, window: int) -> DataFrame:
+    """Add what is `found` of one block in the text of each `row`."""
+    search = map_texts(partial(_search_of, block, window), FOUND, SHARD_BYTES)
+    return rows.withColumn("text", F.col("row.text")).withColumn("found", once(search))
 
 
 def _blocks(items: DataFrame) -> Iterator[tuple[Block, bool]]:
@@ -106,6 +109,18 @@ def _search_of(shared: Broadcast, window: int) -> BenchmarkSearch:
     return shared.value["search"]
 
 
+def _outermost(matches: Column) -> Column:
+    """The matches of several blocks in order, without those that lie inside another."""
+
+    def reaching_further(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda match: (match["start"] + match["words"]).cast("int"))
+        reached = F.array_prepend(running_sums(ends, F.greatest), 0)
+        return let(reached, lambda held: F.filter(ordered, lambda _, i: held[i + 1] > held[i]))
+
+    keyed = F.transform(matches, lambda match: F.struct(match["start"], -match["words"], match.alias("match")))
+    return let(F.sort_array(keyed)["match"], reaching_further)
+
+
 def _words_hit() -> Column:
     def extend(covered: Column, match: Column) -> Column:
         end = F.greatest(covered["end"], match["start"] + match["words"])

@@ -1,7 +1,5 @@
 """A suffix array over the words of one shard of a corpus, and the search for test suffixes in it."""
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from areascope.llm.arrays import opens_run, ranges
@@ -30,39 +28,39 @@ class SuffixArray:
             keys = ranks[suffixes] * (2 * size) + ranks[suffixes + sorted_words]
             sorted_words *= 2
 
-    def maximal_matches(
-        self, test: np.ndarray, suffixes: np.ndarray, items: np.ndarray, min_words: np.ndarray
-    ) -> np.ndarray:
-        """Rows of (start in `test`, start in the shard, length), by item and then by start in the shard.
+    def search(self, test: np.ndarray, suffixes: np.ndarray, min_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Narrow the range of slots of some `suffixes` of `test`, whose items each end with a 0, word by word.
 
-        `test` holds the items' codes, each item followed by a 0, and `items` the item of each position. Its
-        `suffixes` are searched. Of an item's matches of `min_words[item]` words or more, those that lie inside
-        another are left out.
+        Returns first the matches that have their suffix's `min_words` and lie inside no other, as rows of (start in
+        the shard, length, first such start in `test`) in order. Then, for each suffix, the range of slots that
+        match its first `min_words`. Suffixes that begin alike should be neighbours, and then share their searches.
         """
-        matches = np.concatenate([np.empty((0, 3), np.int64), *self._matches(test, suffixes, items, min_words)])
-        starts = items[matches[:, 0]] * len(self._codes) + matches[:, 1]
-        in_order = np.lexsort((matches[:, 0], -matches[:, 2], starts))
-        reached = np.maximum.accumulate((starts + matches[:, 2])[in_order])
-        return matches[in_order[opens_run(reached)]]
-
-    def _matches(
-        self, test: np.ndarray, suffixes: np.ndarray, items: np.ndarray, min_words: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """Narrow the range of slots of every test suffix word by word. What drops out has matched so far."""
-        low, high, length = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order)), 0
-        while len(suffixes):
-            word = test[suffixes + length]
-            next_low = self._first_at_least(word, length, low, high)
-            next_high = np.where(word > 0, self._first_at_least(word + 1, length, next_low, high), next_low)
-            due = np.flatnonzero(length >= min_words[items[suffixes]])
-            # Suffixes of a repetitive item share their range. The one that keeps most of it reports for them all.
-            due = due[np.lexsort(((next_low - next_high)[due], low[due], items[suffixes[due]]))]
-            due = due[opens_run(items[suffixes[due]], low[due])]
+        matches, seeded = [np.empty((0, 3), np.int64)], np.zeros((2, len(suffixes)), np.int64)
+        active, length = np.arange(len(suffixes)), 0
+        low, high = np.zeros_like(active), np.full_like(active, len(self.order))
+        while len(active):
+            next_low, next_high = self._narrowed(test[suffixes[active] + length], length, low, high)
+            is_seed = length == min_words[active]
+            seeded[:, active[is_seed]] = low[is_seed], high[is_seed]
+            # Of the suffixes with one range, the one that keeps most of it tells which slots have matched so far.
+            due = np.flatnonzero(length >= min_words[active])
+            due = due[np.lexsort(((next_low - next_high)[due], low[due]))]
+            firsts = np.flatnonzero(opens_run(low[due]))
+            due, in_test = due[firsts], np.minimum.reduceat(suffixes[active[due]], firsts)
             for first, last in ((low[due], next_low[due]), (next_high[due], high[due])):
                 places = self.order[ranges(first, last - first)]
-                yield np.column_stack([np.repeat(suffixes[due], last - first), places, np.full_like(places, length)])
+                matches.append(np.column_stack([places, np.full_like(places, length), in_test.repeat(last - first)]))
             goes_on = next_low < next_high
-            suffixes, low, high, length = suffixes[goes_on], next_low[goes_on], next_high[goes_on], length + 1
+            active, low, high, length = active[goes_on], next_low[goes_on], next_high[goes_on], length + 1
+        return _outermost(np.concatenate(matches)), seeded
+
+    def _narrowed(self, words: np.ndarray, offset: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The part of each range of slots that has the given word at `offset`. No slot has the word 0."""
+        is_new = opens_run(words, low)
+        words, high = words[is_new], high[is_new]
+        low = self._first_at_least(words, offset, low[is_new], high)
+        high = np.where(words > 0, self._first_at_least(words + 1, offset, low, high), low)
+        return np.stack([low, high])[:, np.cumsum(is_new) - 1]
 
     def _first_at_least(self, words: np.ndarray, offset: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Binary search: in each range of slots, the first whose word at `offset` is not below the given one."""
@@ -74,3 +72,9 @@ class SuffixArray:
             low[active[below]], high[active[~below]] = middle[below] + 1, middle[~below]
             active = active[low[active] < high[active]]
         return low
+
+
+def _outermost(matches: np.ndarray) -> np.ndarray:
+    starts, lengths, in_test = matches.T
+    in_order = np.lexsort((in_test, -lengths, starts))
+    return matches[in_order[opens_run(np.maximum.accumulate((starts + lengths)[in_order]))]]

@@ -1,5 +1,6 @@
 import random
 import tracemalloc
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,34 @@ def test_matches_are_longest_and_located(spark):
     assert (found.n_hit, found.longest_match, found.item_ids) == (43, 30, ["7"])
 
 
+@pytest.mark.parametrize("block_chars", [10**6, 90])
+def test_matches_are_the_outermost_ones_whatever_the_blocks(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
+    generator = random.Random(1)
+    items = ["".join(generator.choices("abc", k=size)) for size in range(2, 20)]
+    texts = ["".join(generator.choices("abc", k=size)) for size in range(60)]
+
+    def outermost(text: str) -> list[tuple]:
+        found = {}
+        for item_id, item in sorted((str(number), item) for number, item in enumerate(items)):
+            for start, end in combinations(range(len(text) + 1), 2):
+                if end - start >= min(4, len(item)) and text[start:end] in item:
+                    found.setdefault((start, end), (start, end - start, item_id, item.find(text[start:end])))
+        return sorted(found[a, b] for a, b in found if sum(c <= a and b <= d for c, d in found) == 1)
+
+    benchmark = spark.createDataFrame(enumerate(map(" ".join, items)), ITEMS)
+    result = decontamination.find_contamination(corpus(spark, [*map(" ".join, texts)]), benchmark, window=4)
+    found = [[tuple(match.values()) for match in matches] for _, matches in rows(result, "doc_id", "matches")]
+    assert found == [*map(outermost, texts)]
+
+
+def test_a_passage_of_many_items_is_matched_once_per_occurrence():
+    instruction = prose("instruction", 20)
+    search = BenchmarkSearch({f"{instruction} q{number}".encode(): {str(number)} for number in range(3000)}, 13)
+    (found,) = search(pa.array([f"{instruction} and " * 5000])).to_pylist()
+    assert (len(found["matches"]), len(found["item_ids"])) == (5000, 3000)
+
+
 def test_equal_items_are_searched_once_and_all_listed(spark):
     items = [(number, ("Red fox", "red, FOX!")[number % 2]) for number in range(100, 600)]
     docs, benchmark = corpus(spark, ["a red fox " * 1000]), spark.createDataFrame(items, ITEMS)
@@ -86,8 +115,8 @@ def test_many_equal_items_need_about_the_memory_of_one():
 def test_only_suffixes_whose_seed_occurs_are_searched(monkeypatch):
     items = [prose(number, 60) for number in range(2000)]
     search, searched = BenchmarkSearch({item.encode(): {str(n)} for n, item in enumerate(items)}, 13), []
-    matches = SuffixArray.maximal_matches
-    monkeypatch.setattr(SuffixArray, "maximal_matches", lambda *given: searched.extend(given[2]) or matches(*given))
+    matches = SuffixArray.search
+    monkeypatch.setattr(SuffixArray, "search", lambda *given: searched.extend(given[2]) or matches(*given))
     found = search(pa.array([prose("clean", 50_000), f"before {items[7]} after"]))
     assert found.field("item_ids").to_pylist() == [[], ["7"]] and len(searched) == 60 - 13 + 1
 

@@ -46,7 +46,7 @@ def read_csv_lines(spark: SparkSession, path: str, file_kind: str) -> DataFrame:
         F.coalesce(setting("file_kind"), F.lit(file_kind)).alias("file_kind"),
         F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("file_name"),
     )
-    files = materialize(top_per_group(files, ["file_id"], ["uri"]))
+    files = materialize(top_per_group(files, ["file_id", "file_kind"], ["uri"]))
     described = lookup_join(lines, files, ["uri"], "inner", spread_by="line_no", size="lines")
     return _with_fields(described.select("file_id", "file_kind", "file_name", "line_no", "line"))
 

@@ -9,16 +9,19 @@ from being sent to each other.
    a pair of blocks only if its sketch comes close to one there.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areascope.llm.parity_sketches import SHINGLES, Similarity, bit_sketches, common_width, shingle_sets
-from areascope.llm.texts import map_texts
-from areascope.operators.skew import lookup_join, spread_join
+from areascope.llm.arrays import slices_up_to
+from areascope.llm.parity_sketches import Similarity, bit_sketches, common_width, hashed_sets
+from areascope.llm.texts import CHUNK_BYTES, map_texts
+from areascope.operators.skew import lookup_join
 from areascope.runtime import costly_groups, materialize
 
 BLOCKS_PER_SHELF = 32
@@ -27,6 +30,8 @@ BLOCKS_PER_SHELF = 32
 _CLOSED, _SETTLED = 1, 2
 _KINDS = 4
 _TEXT = ["doc_id", "text_hash"]
+_TALLIED = {"min": "group", "max": "last_group", "count": "holders"}
+_TALLIES = "shingle bigint, group bigint, last_group bigint, holders bigint"
 _MEETINGS = "doc_id bigint, group bigint, hub bigint, block bigint, partner bigint"
 
 
@@ -36,17 +41,14 @@ def possible_members(members: DataFrame, texts: DataFrame, similarity: Similarit
     Each comes with the `size` of its set and the `largest_partner` that it could be similar to. A member with
     several texts has a row for each.
     """
+    size = map_texts(lambda: lambda chunk: pa.array(hashed_sets(chunk, similarity.width)[1]), "bigint")
     held = _with_hashes(texts).join(members.select("doc_id", "group").distinct(), "doc_id")
-    shingles = map_texts(lambda: partial(shingle_sets, width=similarity.width), SHINGLES).alias("shingles")
-    sets = held.select(*_TEXT, "group", shingles)
-    postings = sets.selectExpr(*_TEXT, "group", "size(shingles) AS size", "explode(shingles) AS shingle")
-    is_common = (F.min("group") < F.max("group")).alias("is_common")
-    counted = postings.groupBy("shingle").agg(F.count("*").alias("holders"), is_common)
-    repeated = materialize(counted.where("holders > 1"))
-    marked = lookup_join(postings, repeated, ["shingle"], "inner", spread_by="doc_id", size="holders")
+    held = materialize(held.withColumn("size", size))
+    private = materialize(_private_counts(held, similarity.width))
+    limits = lookup_join(held.drop("text"), private, ["group"], "left", spread_by="doc_id", size="holders")
     part, whole = similarity.threshold.as_integer_ratio()
-    largest = F.expr(f"count_if(is_common) * {whole + part} div {part} - size AS largest_partner")
-    bounded = materialize(members.join(marked.groupBy(*_TEXT, "size").agg(largest), "doc_id"))
+    largest = f"(size - coalesce(private, 0)) * {whole + part} div {part} - size AS largest_partner"
+    bounded = materialize(members.join(limits.selectExpr(*_TEXT, "size", largest), "doc_id"))
 
     smallest_open = F.min(F.when(F.col("largest_partner") >= F.col("size"), F.col("size"))).alias("smallest_open")
     hubs = bounded.groupBy("hub").agg(F.count("*").alias("members"), smallest_open)
@@ -65,13 +67,34 @@ def screened_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity,
 
 def with_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
     """Each member with the figures of its `hub`, among which must be the number of `members`."""
-    return spread_join(members, materialize(hubs), ["hub"], spread_by="doc_id", size="members")
+    return lookup_join(members, materialize(hubs), ["hub"], "inner", spread_by="doc_id", size="members")
 
 
 def _with_hashes(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text_hash", F.xxhash64("text"))
 
 
+def _private_counts(texts: DataFrame, width: int) -> DataFrame:
+    """Per `group`, the number of `private` shingles: those that all its `holders` have, and no other group.
+
+    Shingles are tallied where they are made, so one that the whole crowd has costs a row per chunk of texts.
+    """
+    tallies = texts.select("group", "text").mapInArrow(partial(_tally_shingles, width=width), _TALLIES)
+    totals = F.min("group").alias("group"), F.max("last_group").alias("last_group"), F.sum("holders").alias("holders")
+    confined = tallies.groupBy("shingle").agg(*totals).where("group = last_group")
+    counts = confined.groupBy("group", "holders").agg(F.count("*").alias("private"))
+    return counts.join(texts.groupBy("group").agg(F.count("*").alias("holders")), ["group", "holders"])
+
+
+def _tally_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in slices_up_to(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+            shingles, sizes = hashed_sets(batch["text"][chunk], width)
+            held = pa.table({"shingle": shingles.view(np.int64), "group": np.repeat(batch["group"][chunk], sizes)})
+            tallies = held.group_by("shingle", use_threads=False).aggregate([("group", how) for how in _TALLIED])
+            yield from tallies.rename_columns({f"group_{how}": name for how, name in _TALLIED.items()}).to_batches()
+
+
 def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     """Deal each kind of a hub's members into its own `blocks`. Those of its largest group are settled."""
     groups = members.groupBy("hub", "group").agg(F.count("*").alias("members"))

@@ -18,7 +18,6 @@ from areascope.llm.arrays import bounds_of, lists, opens_run, owners_of, ranges,
 from areascope.llm.words import LOWER_CASE, Words, dense_ids
 
 SKETCH = "n_shingles bigint, fingerprint binary, keys array<bigint>"
-SHINGLES = "array<bigint>"
 # The low bits of a key hold its size band.
 BANDS = 32
 _BITS_PER_SHINGLE = 4
@@ -63,9 +62,21 @@ class Similarity:
         return self.max_difference(sizes, np.where(sizes > top, top, sizes * whole // part))
 
 
+def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of each text's distinct shingles, set after set, and the size of each set."""
+    words = _shingled_words(texts, width)
+    starts, counts = words.windows(width)
+    vocabulary = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[words.codes]
+    hashes = np.zeros(len(word_hashes), np.uint64)
+    for place in range(width):
+        hashes = _mixed(hashes[: len(word_hashes) - place] + word_hashes[place:])
+    return _sorted_sets(hashes[starts], counts)
+
+
 def sketch_texts(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
     """Per text: the size of its shingle set, a 128-bit fingerprint of the set, and its keys in all its bands."""
-    shingles, sizes = _hashed_sets(texts, similarity.width)
+    shingles, sizes = hashed_sets(texts, similarity.width)
     bounds = bounds_of(sizes)
 
     lowest, highest = similarity.bands(sizes)
@@ -86,15 +97,9 @@ def sketch_texts(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
     )
 
 
-def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
-    """The 64-bit hashes of each text's distinct shingles."""
-    shingles, sizes = _hashed_sets(texts, width)
-    return pa.ListArray.from_arrays(bounds_of(sizes), shingles.view(np.int64))
-
-
 def bit_sketches(texts: pa.Array, width: int) -> pa.ListArray:
     """Each text's sketch with one-bit cells, in a number of 64-bit words that is a power of two."""
-    shingles, sizes = _hashed_sets(texts, width)
+    shingles, sizes = hashed_sets(texts, width)
     words = 2 ** np.frexp(_BITS_PER_SHINGLE * sizes // 64)[1].astype(np.int64)
     bounds, cells = bounds_of(words), (_mixed(shingles) >> 1).view(np.int64) % np.repeat(64 * words, sizes)
     sketches = np.zeros(bounds[-1], np.int64)
@@ -164,18 +169,6 @@ class _ShingleSets:
         return others[size + sizes - 2 * shared <= allowed]
 
 
-def _hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of each text's distinct shingles, set after set, and the size of each set."""
-    words = _shingled_words(texts, width)
-    starts, counts = words.windows(width)
-    vocabulary = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[words.codes]
-    hashes = np.zeros(len(word_hashes), np.uint64)
-    for place in range(width):
-        hashes = _mixed(hashes[: len(word_hashes) - place] + word_hashes[place:])
-    return _sorted_sets(hashes[starts], counts)
-
-
 def _shingled_words(texts: pa.Array, width: int) -> Words:
     """The texts' words in lower case. A text with too few is filled up with empty words to make one shingle."""
     words = Words.of(texts, LOWER_CASE)

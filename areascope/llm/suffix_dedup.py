@@ -58,7 +58,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, passage_words: int | N
         raise ValueError("A repeat is at least one byte or word long.")
     keys = F.coalesce(F.col("doc_id"), F.xxhash64("text")).alias("id"), F.xxhash64("text").alias("text_hash")
     texts, marked = docs.select(*keys, "text"), docs.select(packed_row(), *keys)
-    marked = marked.join(materialize(_merged(_repeated_spans(texts, min_bytes), "removed")), _DOC, "left")
+    spans = _repeated_spans(texts.where(F.octet_length("text") >= min_bytes), min_bytes)
+    marked = marked.join(materialize(_merged(spans, "removed")), _DOC, "left")
     removed = F.coalesce("removed", F.array())
     kept = _without(F.coalesce(F.col("row.text"), F.lit("")).cast("binary"), removed)
     results = {"removed": removed, "kept_bytes": kept, "kept_text": F.make_valid_utf8(kept.cast("string"))}
@@ -87,7 +88,6 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
 
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Spans, which may overlap, that together cover exactly the repeated windows."""
-    texts = texts.where(F.octet_length("text") >= length)
     found = materialize(texts.select(*_DOC, map_texts(partial(AnchorFinder, length), RUNS).alias("runs")))
     runs = found.select(*_DOC, F.inline("runs"))
     periodic = runs.where("repeats > 1").selectExpr(*_DOC, "start", f"start + repeats * windows + {length - 1} AS end")

@@ -1,6 +1,7 @@
 """CSV files line by line, for checking a delivery before it is used, and as typed tables.
 
 The files are those of the `csv_files` table, or else the file or the folder of files that `csv_dir` names.
+A record is one line. With `multiline`, the quoted fields of the files in `csv_dir` may hold line breaks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,41 +19,55 @@ from areascope.sources.delimited import (
     read_csv_lines,
     rent_lines,
 )
-from areascope.sources.tables import Tables
+from areascope.sources.tables import InputError, Tables
 
 
-def rent_csv_scan(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
+def rent_csv_scan(
+    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Parse every rent file into typed rows, marking bad lines. `csv_dir` reads loose files instead."""
-    lines = rent_lines(after_header(_lines(spark, data_dir, csv_dir, "rent")))
+    lines = rent_lines(after_header(_lines(spark, data_dir, csv_dir, "rent", multiline)))
     return lines.select("file_id", "row_no", "district", F.col("rent").cast("double"), "status")
 
 
-def bridge_csv_scan(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
+def bridge_csv_scan(
+    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Parse every district-to-code file into numbered rows, marking bad lines. `csv_dir` reads loose files."""
-    lines = bridge_lines(after_header(_lines(spark, data_dir, csv_dir, "bridge")))
+    lines = bridge_lines(after_header(_lines(spark, data_dir, csv_dir, "bridge", multiline)))
     return lines.select("file_id", "row_no", "district", "postal_code", "status")
 
 
-def csv_schema_inference(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
+def csv_schema_inference(
+    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Infer each file's column names and types, to spot files whose numbers would load as text."""
-    lines = _lines(spark, data_dir, csv_dir, "any")
+    lines = _lines(spark, data_dir, csv_dir, "any", multiline)
     return infer_columns(lines, file_widths(lines))
 
 
 def csv_table_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_dir: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Load CSV files of any columns and size into typed tables under their own header names, and the bad lines.
 
     One version of `csv_tables` holds the tables, their catalog and the lines with too few or too many fields
     (`TypedTables`). The result has one row per cell of the tables, as read back.
     """
-    lines, versions = _lines(spark, data_dir, csv_dir, "any"), Output(spark, output_dir).table("csv_tables")
+    lines = _lines(spark, data_dir, csv_dir, "any", multiline)
+    versions = Output(spark, output_dir).table("csv_tables")
     return TypedTables(spark, versions.publish(lambda folder: TypedTables(spark, folder).write(lines))).cells()
 
 
-def _lines(spark: SparkSession, data_dir: str, csv_dir: str | None, file_kind: str) -> DataFrame:
+def _lines(spark: SparkSession, data_dir: str, csv_dir: str | None, file_kind: str, multiline: bool) -> DataFrame:
     if csv_dir:
-        return read_csv_lines(spark, csv_dir, file_kind)
+        return read_csv_lines(spark, csv_dir, file_kind, multiline)
+    if multiline:
+        raise InputError("multiline needs csv_dir, since the records of csv_files are single lines")
     files = Tables(spark, data_dir).read("csv_files").select("file_id", "file_kind", "file_name", "csv_text")
     return all_lines(top_per_group(files, ["file_id", "file_kind"], ["file_id"]))

@@ -12,6 +12,7 @@ from areascope.functions.values import once
 from areascope.operators.ranking import top_per_group
 from areascope.operators.skew import lookup_join
 from areascope.runtime import materialize
+from areascope.sources.quoted_records import read_records
 from areascope.sources.text_files import read_lines
 
 # The editions of one file agree in these columns.
@@ -29,17 +30,18 @@ _LINES_PER_PART = 10_000
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
-def read_csv_lines(spark: SparkSession, path: str, file_kind: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str, file_kind: str, multiline: bool = False) -> DataFrame:
     """What `all_lines` gives, for one UTF-8 file or the `.csv` files below a folder. No task holds a whole file.
 
     Folders such as `file_kind=rent/file_id=7` set those columns for the files inside, of which the first counts.
     Otherwise a file is of `file_kind` and has a hash of its path as id. Its `file_name` is its path.
+    If `multiline`, a line break inside a quoted field is part of that field.
     """
 
     def setting(name: str) -> Column:
         return F.nullif(F.regexp_extract("uri", f".*/{name}=([^/]*)/", 1), F.lit(""))
 
-    lines = read_lines(spark, path, _FILE_NAMES)
+    lines = (read_records if multiline else read_lines)(spark, path, _FILE_NAMES)
     files = lines.groupBy("uri").agg(
         F.count("*").alias("lines"),
         F.coalesce(setting("file_id").cast("bigint"), F.xxhash64("uri")).alias("file_id"),

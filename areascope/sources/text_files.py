@@ -5,7 +5,7 @@ range, lines get consecutive ids as they are read. Adding up the ranges' line co
 every line its number in the file, without sorting or shuffling the lines.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areascope.operators.skew import lookup_join
@@ -13,7 +13,7 @@ from areascope.runtime import materialize, materialize_columns
 from areascope.sinks.filesystem import FileSystem
 from areascope.sources.tables import InputError, literal_path
 
-_RANGE = ["uri", "offset"]
+RANGE = ["uri", "offset"]
 
 
 def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -23,22 +23,28 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     one may lack its LF. A leading byte order mark is dropped. `spark.sql.files.maxPartitionBytes` sets the size
     of a range, and has no effect on the result.
     """
+    scanned = scan_ranges(spark, path, pattern).withColumn("line", without_final_cr(F.col("line")))
+    # The ranges depend on the cores at hand. Storing the lines keeps a lost executor from changing them midway.
+    lines = materialize_columns(scanned.where("line != ''").withColumn("id", F.monotonically_increasing_id()))
+
+    ranges = lines.groupBy(*RANGE).agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("uri").orderBy("offset")) - F.col("lines")
+    shifts = materialize(ranges.select(*RANGE, "lines", (before - F.col("first_id")).alias("shift")))
+    shifted = lookup_join(lines, shifts, RANGE, "inner", spread_by="id", size="lines")
+    return shifted.select("uri", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+
+
+def scan_ranges(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """Every `line` up to its LF, empty ones too, with its file's `uri` and the `offset` of its byte range."""
     storage, reader = FileSystem(spark, path), spark.read.options(lineSep="\n", recursiveFileLookup=True)
     if not storage.exists(path):
         raise InputError(f"{path} does not exist")
     if storage.is_folder(path):
         reader = reader.option("pathGlobFilter", pattern)
-    value = F.col("value")
-    scanned = reader.text(literal_path(path)).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
-    )
-    # The ranges depend on the cores at hand. Storing the lines keeps a lost executor from changing them midway.
-    lines = materialize_columns(scanned.where("line != ''").withColumn("id", F.monotonically_increasing_id()))
+    scanned = reader.text(literal_path(path))
+    return scanned.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(*RANGE, "line")
 
-    ranges = lines.groupBy(*_RANGE).agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
-    before = F.sum("lines").over(Window.partitionBy("uri").orderBy("offset")) - F.col("lines")
-    shifts = materialize(ranges.select(*_RANGE, "lines", (before - F.col("first_id")).alias("shift")))
-    shifted = lookup_join(lines, shifts, _RANGE, "inner", spread_by="id", size="lines")
-    return shifted.select("uri", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+
+def without_final_cr(line: Column) -> Column:
+    """A line without what is left of a CRLF."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

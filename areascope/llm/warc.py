@@ -2,7 +2,7 @@
 
 Spark groups the pages' hashes to find the first page of each payload. Each task then turns its pages into files
 (`warc_format`), which go through Spark's own writer: any storage that Spark reaches will do, and the output of a
-lost or repeated task is never seen.
+lost or repeated task is never seen. Files stream back through Spark's own reader, and so may have any size.
 """
 
 import base64
@@ -10,13 +10,16 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +35,24 @@ from areascope.llm.warc_format import (
     parse_message,
     read_file,
 )
-from areascope.operators.skew import lookup_join
-from areascope.runtime import materialize
+from areascope.operators.skew import lookup_join, spread_join
+from areascope.runtime import materialize, materialize_columns
 from areascope.sinks.filesystem import FileSystem
+from areascope.sources.tables import literal_path
 
 SUFFIX = ".warc.zst"
 
 _CHUNK_BYTES = 4 << 20
+_RENAMES_AT_ONCE = 16
+# With these options the text reader leaves a file compressed, and cuts it wherever a frame may start.
+_RAW_PIECES = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": SUFFIX,
+    # The same option under its name in the shaded Hadoop client that Spark ships with.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": SUFFIX,
+    "encoding": "ISO-8859-1",
+    "lineSep": zstandard.FRAME_HEADER.decode("latin-1"),
+}
 # The WARC standard's name for a revisit whose payload equals an earlier one.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7F]")
@@ -90,20 +104,41 @@ def write_warc(
 
     storage = FileSystem(pages.sparkSession, folder)
     parts = sorted(name for name, size in storage.sizes_in(f"{folder}/_parts").items() if size and name[:5] == "part-")
-    for number, name in enumerate(parts):
-        storage.rename(f"{folder}/_parts/{name}", f"{folder}/pages-{number:07d}{SUFFIX}")
+    targets = (f"{folder}/pages-{number:07d}{SUFFIX}" for number in count())
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(storage.rename, (f"{folder}/_parts/{name}" for name in parts), targets))
     storage.create_empty(f"{folder}/_SUCCESS")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per response or revisit in the folder's `.warc.zst` files. Each file is read whole by one task.
+    """One row per response or revisit in the folder's `.warc.zst` files. A task holds a few records at a time.
 
     The columns are its `file`, `offset` and `length`; `record_id`, `record_type`, `page_id` and `url`; for a
     revisit the page that it `refers_to` and that page's record; `payload_bytes` and `payload_digest` (SHA-1 in
     base32) of the full payload; and for a response the `payload`. A damaged file or a wrong digest is an error.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
-    return files.select("path", "content").mapInArrow(_unpack_files, from_arrow_schema(_RECORDS))
+    pieces = spark.read.options(pathGlobFilter=f"*{SUFFIX}", **_RAW_PIECES).text(literal_path(folder))
+    described = pieces.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+    return described.mapInArrow(_unpack_files, from_arrow_schema(_RECORDS))
+
+
+def restore_pages(records: DataFrame) -> DataFrame:
+    """The `page_id`, `url` and `html` of each row of `read_warc`. A revisit gets the payload of its response.
+
+    That may lie in any file, and is fetched in pieces if it has very many revisits. If it is not among `records`,
+    the html is null. Bytes that are no UTF-8 become U+FFFD. `records` is computed once, and may be empty.
+    """
+    named = records.select("record_type", "record_id", "refers_to_record", "page_id", "url", "payload")
+    stored = materialize_columns(named.withColumn("row_id", F.monotonically_increasing_id()))
+    responses, revisits = (stored.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    revisits = revisits.selectExpr("row_id", "page_id", "url", "refers_to_record AS record_id")
+
+    wanted = materialize(revisits.groupBy("record_id").agg(F.count("*").alias("revisits")))
+    found = lookup_join(responses, wanted, ["record_id"], "inner", spread_by="row_id")
+    originals = materialize_columns(found.groupBy("record_id", "revisits").agg(F.min("payload").alias("payload")))
+    filled = spread_join(revisits, originals, ["record_id"], "left", spread_by="row_id", size="revisits")
+    page = "page_id", "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+    return responses.select(*page).union(filled.select(*page))
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -186,14 +221,28 @@ def _page_record(page: dict, payload: bytes, original: dict | None, date: str) -
 
 
 def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            records = read_file(memoryview(content.as_buffer()))
-            pages = (record for record in records if record[2].get("warc-type") in ("response", "revisit"))
-            try:
-                yield from _in_batches(_page_row(path, *record) for record in pages)
-            except ArchiveError as error:
-                raise ArchiveError(f"{path}: {error}") from error
+    rows = (row for batch in batches for row in zip(*(values.to_numpy(False) for values in batch.columns)))
+    files = groupby(rows, itemgetter(0, 1))
+    return _in_batches(page for file, pieces in files for page in _file_rows(*file, map(itemgetter(2), pieces)))
+
+
+def _file_rows(path: str, size: int, pieces: Iterable[bytes]) -> Iterator[dict]:
+    try:
+        for offset, length, fields, block in read_file(_uncut(pieces, size)):
+            if fields.get("warc-type") in ("response", "revisit"):
+                yield _page_row(path, offset, length, fields, block)
+    except ArchiveError as error:
+        raise ArchiveError(f"{path}: {error}") from error
+
+
+def _uncut(pieces: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """All `size` bytes of a file, with the separators that the text reader took out between its pieces."""
+    for piece in pieces:
+        whole = piece + zstandard.FRAME_HEADER if len(piece) < size else piece
+        size -= len(whole)
+        yield whole
+    if size:
+        raise ArchiveError("The file does not have the size that it was listed with.")
 
 
 def _page_row(path: str, offset: int, length: int, fields: dict[str, str], block: bytes) -> dict:

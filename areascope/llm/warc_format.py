@@ -5,7 +5,7 @@ be read alone from its offset, while the dictionary supplies what small records
 """
 
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import zstandard
 
@@ -59,51 +59,79 @@ def open_file(sample: Sequence[bytes], level: int) -> tuple[bytes, zstandard.Zst
     return struct.pack(_MAGIC_AND_SIZE, _DICTIONARY, len(stored)) + stored, compressor
 
 
-def read_file(content: memoryview) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
-    """The offset and length in the file, the fields and the block of each record. A record may take several frames."""
-    start, record = None, b""
-    for offset, end, data in _frames(content):
-        start, record = offset if start is None else start, record + data
-        if _BLANK_LINE in record:
-            fields, rest = parse_message(record)
+def read_file(pieces: Iterable[bytes]) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+    """The offset and length in the file, the fields and the block of each record. A record may take several frames.
+
+    The file comes in pieces that may be cut anywhere, and no more than one record of it is held.
+    """
+    record, start, fields = bytearray(), None, None
+    for offset, end, data in _frames(_Cursor(pieces)):
+        record += data
+        start = offset if start is None else start
+        if fields is None and (blank := record.find(_BLANK_LINE)) >= 0:
+            fields, _ = parse_message(bytes(record[:blank]))
             if not record.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
                 raise ArchiveError(f"No record starts at byte {start}.")
-            size = int(fields["content-length"])
-            if len(rest) >= size + len(_BLANK_LINE):
-                if rest[size:] != _BLANK_LINE:
-                    raise ArchiveError(f"The record at byte {start} does not end with its frame.")
-                yield start, end - start, fields, rest[:size]
-                start, record = None, b""
+            block_start = blank + len(_BLANK_LINE)
+            block_end = block_start + int(fields["content-length"])
+        if fields and len(record) >= block_end + len(_BLANK_LINE):
+            if record[block_end:] != _BLANK_LINE:
+                raise ArchiveError(f"The record at byte {start} does not end with its frame.")
+            yield start, end - start, fields, bytes(record[block_start:block_end])
+            record, start, fields = bytearray(), None, None
     if record:
         raise ArchiveError(f"The record at byte {start} is cut off.")
 
 
-def _frames(content: memoryview) -> Iterator[tuple[int, int, bytes]]:
+class _Cursor:
+    """Hands out the bytes of consecutive pieces in any portions, and knows the `offset` of the next one."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._held, self.offset = iter(pieces), bytearray(), 0
+
+    def has(self, size: int) -> bool:
+        while len(self._held) < size and (piece := next(self._pieces, None)) is not None:
+            self._held += piece
+        return len(self._held) >= size
+
+    def take(self, size: int) -> bytearray:
+        if not self.has(size):
+            raise ArchiveError(f"The file is cut off after {self.offset + len(self._held)} bytes.")
+        taken = self._held[:size]
+        del self._held[:size]
+        self.offset += size
+        return taken
+
+
+def _frames(cursor: _Cursor) -> Iterator[tuple[int, int, bytes]]:
     """Where each frame that is not skippable starts and ends, and its data."""
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    while offset < len(content):
+    decompressor = zstandard.ZstdDecompressor()
+    while cursor.has(1):
+        offset, magic = cursor.offset, int.from_bytes(cursor.take(4), "little")
         try:
-            magic, size = struct.unpack_from(_MAGIC_AND_SIZE, content, offset)
-            end = offset + len(PADDING) + size if magic in _SKIPPABLE else _frame_end(content, offset)
-            if end > len(content):
-                raise ArchiveError(f"The frame at byte {offset} is cut off.")
-            if magic == _DICTIONARY:
-                decompressor = _decompressor(bytes(content[end - size : end]))
-            elif magic not in _SKIPPABLE:
-                yield offset, end, decompressor.decompressobj().decompress(content[offset:end])
-        except (struct.error, zstandard.ZstdError) as error:
+            if magic == zstandard.MAGIC_NUMBER:
+                data = decompressor.decompressobj().decompress(_take_frame(cursor))
+                yield offset, cursor.offset, data
+            elif magic in _SKIPPABLE:
+                content = cursor.take(int.from_bytes(cursor.take(4), "little"))
+                decompressor = _decompressor(bytes(content)) if magic == _DICTIONARY else decompressor
+            else:
+                raise ArchiveError(f"No frame starts at byte {offset}.")
+        except zstandard.ZstdError as error:
             raise ArchiveError(f"The frame at byte {offset} is damaged: {error}") from error
-        offset = end
 
 
-def _frame_end(content: memoryview, offset: int) -> int:
-    """Step over a frame's blocks. The three bytes before each hold a last-block bit, a type and a size."""
-    has_checksum = zstandard.get_frame_parameters(content[offset:]).has_checksum
-    offset, is_last = offset + zstandard.frame_header_size(content[offset:]), False
-    while not is_last and offset <= len(content):
-        head = int.from_bytes(content[offset : offset + 3], "little")
-        is_last, offset = head & 1, offset + 3 + (1 if head >> 1 & 3 == _RUN_LENGTH_BLOCK else head >> 3)
-    return offset + 4 * has_checksum
+def _take_frame(cursor: _Cursor) -> bytearray:
+    """The frame whose magic number was just read. Three bytes before each block: a last-block bit, type and size."""
+    frame = bytearray(zstandard.FRAME_HEADER) + cursor.take(1)
+    frame += cursor.take(zstandard.frame_header_size(frame) - len(frame))
+    has_checksum, is_last = zstandard.get_frame_parameters(frame).has_checksum, False
+    while not is_last:
+        frame += cursor.take(3)
+        head = int.from_bytes(frame[-3:], "little")
+        frame += cursor.take(1 if head >> 1 & 3 == _RUN_LENGTH_BLOCK else head >> 3)
+        is_last = head & 1
+    return frame + cursor.take(4 * has_checksum)
 
 
 def _decompressor(dictionary: bytes) -> zstandard.ZstdDecompressor:

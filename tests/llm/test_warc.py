@@ -7,6 +7,7 @@ import random
 import re
 import struct
 from datetime import UTC, datetime
+from itertools import islice, repeat
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 
 from areascope.llm import queries
-from areascope.llm.warc import read_warc, write_warc
+from areascope.llm.warc import read_warc, restore_pages, write_warc
 from areascope.llm.warc_format import ArchiveError, format_message, format_record, open_file, read_file
 from areascope.operators import skew
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
@@ -111,16 +112,48 @@ def test_any_records_give_a_dictionary_and_read_back(powers):
     records = [format_record({"WARC-Type": "resource"}, block) for block in blocks]
     head, compressor = open_file(records, level=3)
     content = head + b"".join(map(compressor.compress, records))
-    assert [block for *_, block in read_file(memoryview(content))] == blocks
+    assert [block for *_, block in read_file([content])] == blocks
 
 
 def test_other_writers_may_omit_the_dictionary_and_split_records():
     record = format_record({"warc-type": "resource"}, b"abc\r\n\r\ndef")
     content = b"".join(zstandard.compress(record[start : start + 7]) for start in range(0, len(record), 7))
-    ((offset, length, _, block),) = read_file(memoryview(content))
+    ((offset, length, _, block),) = read_file([content])
     assert (offset, length, block) == (0, len(content), b"abc\r\n\r\ndef")
 
 
+def test_a_file_is_read_lazily_from_pieces_cut_anywhere():
+    frame = zstandard.compress(format_record({"WARC-Type": "resource"}, b"block"))
+    endless = (bytes([byte]) for content in repeat(frame) for byte in content)
+    assert [record[0] for record in islice(read_file(endless), 3)] == [0, len(frame), 2 * len(frame)]
+
+
+def test_a_file_of_many_batches_whose_payloads_look_like_frames(spark, tmp_path):
+    generator, folder = random.Random(0), tmp_path / "crawl [1]"
+    payloads = [generator.randbytes(900) + zstandard.FRAME_HEADER * (n % 3) for n in range(12_000)]
+    blocks = (format_message("HTTP/1.1 200 OK", {}, payload) for payload in payloads)
+    frames = [zstandard.compress(format_record({"WARC-Type": "response"}, block)) for block in blocks]
+    assert zstandard.FRAME_HEADER * 2 in frames[-1]
+    skippable = struct.pack("<II", 0x184D2A50, 4) + zstandard.FRAME_HEADER
+    folder.mkdir()
+    (folder / "large.warc.zst").write_bytes(b"".join([*frames, skippable]))
+    found = rows(read_warc(spark, str(folder)), "offset", "length", "payload")
+    assert [row[1:] for row in found] == list(zip(map(len, frames), payloads))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_pages_are_restored_with_one_hot_payload(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 10)
+    pages = site(40) + [(100 + n, "https://odd.example/", text) for n, text in enumerate(ODD_TEXTS * 2)]
+    pages += [(500, "gone", "Not found"), *((500 + n, "gone", "Not found") for n in range(60))]
+    write_warc(spark.createDataFrame(pages, PAGES), str(tmp_path))
+    records = read_warc(spark, str(tmp_path))
+    assert rows(restore_pages(records)) == [(page_id, url, html or "") for page_id, url, html in pages]
+    assert rows(restore_pages(records.where("page_id = 501"))) == [(501, "gone", None)]
+    assert rows(restore_pages(records.limit(0))) == []
+
+
 def test_cut_or_damaged_files_are_errors():
     record = format_record({"WARC-Type": "resource"}, random.Random(0).randbytes(200))
     head, compressor = open_file([format_record({}, b"other")], level=3)
@@ -128,7 +161,7 @@ def test_cut_or_damaged_files_are_errors():
     cut = [content[:end] for end in range(1, len(content)) if end != len(head)]
     for damaged in [*cut, content[:-50] + b"?" + content[-49:], zstandard.compress(b"no record\r\n\r\n")]:
         with pytest.raises(ArchiveError):
-            list(read_file(memoryview(damaged)))
+            list(read_file([damaged]))
 
 
 def test_a_wrong_digest_is_an_error_that_names_the_file(spark, tmp_path):

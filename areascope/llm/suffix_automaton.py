@@ -6,6 +6,7 @@ gives the whole path the new colour and passes O(log n) old segments, amortised.
 back than the segment's strings are long, the two occurrences touch, which is a square.
 """
 
+from array import array
 from collections.abc import Iterator, Sequence
 
 _NONE, _ROOT = 0, 1
@@ -26,40 +27,60 @@ def runs_of(words: Sequence[int]) -> Iterator[tuple[int, int, int]]:
 
 
 class SuffixAutomaton:
-    """Built a word at a time. Each segment is a splay tree in order of length, whose root holds the colour."""
+    """Built a word at a time. Each segment is a splay tree in order of length, whose root holds the colour.
+
+    A state is an index into columns. Most states have one move, which is kept there too; only further moves take
+    a dictionary.
+    """
 
     def __init__(self) -> None:
-        self._length, self._link, self._moves = [0, 0], [_NONE, _NONE], [{}, {}]
-        self._parent, self._left, self._right, self._colour = ([_NONE, _NONE] for _ in range(4))
-        self._last = _ROOT
+        self._columns = [array("i", [_NONE, _NONE]) for _ in range(7)]
+        self._length, self._link, self._target, self._parent, self._left, self._right, self._colour = self._columns
+        self._word, self._further_moves, self._last = [None, None], {}, _ROOT
 
     def append(self, word: int) -> list[tuple[int, int]]:
         """Read a word. Returns, per recoloured segment, its longest suffix's length and where that last ended."""
-        length, link, moves = self._length, self._link, self._moves
-        state, suffix = self._new_state(length[self._last] + 1, {}), self._last
-        while suffix and word not in moves[suffix]:
-            moves[suffix][word] = state
+        length, link = self._length, self._link
+        state, suffix = self._new_state(length[self._last] + 1), self._last
+        while suffix and not (target := self._move(suffix, word)):
+            self._set_move(suffix, word, state)
             suffix = link[suffix]
-        target = moves[suffix][word] if suffix else _ROOT
+        target = target or _ROOT
         if length[target] > length[suffix] + 1:
             target = self._split(target, suffix, word)
         link[state] = self._parent[state] = target
         self._last = state
         return self._access(state)
 
-    def _new_state(self, length: int, moves: dict[int, int]) -> int:
-        self._length.append(length)
-        self._moves.append(moves)
-        for column in (self._link, self._parent, self._left, self._right, self._colour):
-            column.append(_NONE)
-        return len(self._length) - 1
+    def _new_state(self, length: int) -> int:
+        state = len(self._word)
+        if state == len(self._length):
+            for column in self._columns:
+                column.extend(array("i", [_NONE]) * (state // 4 + 64))
+        self._word.append(None)
+        self._length[state] = length
+        return state
+
+    def _move(self, state: int, word: int) -> int:
+        if self._word[state] == word:
+            return self._target[state]
+        return self._further_moves[state].get(word, _NONE) if state in self._further_moves else _NONE
+
+    def _set_move(self, state: int, word: int, target: int) -> None:
+        if self._word[state] in (None, word):
+            self._word[state], self._target[state] = word, target
+        else:
+            self._further_moves.setdefault(state, {})[word] = target
 
     def _split(self, state: int, suffix: int, word: int) -> int:
         """Move a state's shorter strings to a clone, which goes just above it in its segment."""
-        link, moves, parent, left = self._link, self._moves, self._parent, self._left
-        clone = self._new_state(self._length[suffix] + 1, moves[state].copy())
-        while suffix and moves[suffix][word] == state:
-            moves[suffix][word] = clone
+        link, parent, left = self._link, self._parent, self._left
+        clone = self._new_state(self._length[suffix] + 1)
+        self._word[clone], self._target[clone] = self._word[state], self._target[state]
+        if state in self._further_moves:
+            self._further_moves[clone] = self._further_moves[state].copy()
+        while suffix and self._move(suffix, word) == state:
+            self._set_move(suffix, word, clone)
             suffix = link[suffix]
         link[clone], link[state] = link[state], clone
         left[clone], left[state] = left[state], clone

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -48,6 +49,16 @@ def test_a_word_recolours_few_segments(words):
     assert sum(len(automaton.append(word)) for word in words) < len(words) * math.log2(len(words))
 
 
+def test_a_long_loop_takes_under_a_hundred_bytes_a_word():
+    words = list(range(500)) * 60
+    tracemalloc.start()
+    try:
+        runs, (_, peak) = list(runs_of(words)), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert runs == [(0, len(words), 500)] and peak < 100 * len(words)
+
+
 @pytest.mark.parametrize("min_words", [2, 5, 12])
 def test_narrowing_loses_no_run(spark, min_words):
     generator = random.Random(min_words)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from areascope.operators.geocoding import best_entries, resolve
 from areascope.operators.mixes import category_totals
-from areascope.operators.spatial import POSITION, pairs_per_position, share_out
+from areascope.operators.spatial import POSITION, share_out, sums_per_position
 from areascope.plans.venues.catalogue import load_venue_points
 from areascope.runtime import materialize
 from areascope.sources.responses import SEARCH_RADIUS_M
@@ -25,8 +25,9 @@ def address_venue_profile(spark: SparkSession, data_dir: str, *, radius_m: float
     Each point is searched once, however many lookups or entries lead to it.
     """
     answers = materialize(geocode_lookup(spark, data_dir))
-    venues = load_venue_points(Tables(spark, data_dir), "category").withColumn("venue_count", F.lit(1))
-    profiles = category_totals(pairs_per_position(answers, venues, radius_m, point_id="venue_id"), POSITION)
+    venues = load_venue_points(Tables(spark, data_dir), "category")
+    nearby = sums_per_position(answers, venues, radius_m, "category", {"venue_count": F.lit(1)}, point_id="venue_id")
+    profiles = category_totals(nearby, POSITION)
     resolved = F.col("entry_id").isNotNull()
     counts = [F.when(resolved, F.coalesce(name, F.lit(0))).alias(name) for name in ("venue_count", "category_count")]
     described = share_out(profiles, answers, "lookup_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from areascope.functions.values import constant_table
 from areascope.operators.ranking import top_per_group
-from areascope.operators.spatial import POSITION, locate, pairs_per_position, share_out
+from areascope.operators.spatial import locate, share_out, sums_per_position
 from areascope.plans.venues.catalogue import VENUE_POINT
 from areascope.plans.venues.proximity import load_area_positions
 from areascope.runtime import materialize
@@ -141,9 +141,9 @@ class CategoryCounts:
     def _count(self, venues: DataFrame) -> DataFrame:
         """Per area and category, the sum of the nearby venues' `sign`, where that is not 0."""
         points = locate(venues.dropna(subset="category"), *VENUE_POINT)
-        pairs = pairs_per_position(self._areas, points, self._radius_m, point_id="venue_id")
-        sums = pairs.groupBy(*POSITION, "category").agg(F.sum("sign").alias("venue_count")).where("venue_count != 0")
-        return share_out(sums, self._areas, "postal_code")
+        signs = {"venue_count": F.col("sign")}
+        sums = sums_per_position(self._areas, points, self._radius_m, "category", signs, point_id="venue_id")
+        return share_out(sums.where("venue_count != 0"), self._areas, "postal_code")
 
     def _entries(self, kind: str) -> DataFrame:
         return self._table.read().where(F.col("kind") == kind)

@@ -15,11 +15,13 @@ from areascope.functions.geo import chord_m
 from areascope.operators.components import connected_components
 from areascope.operators.ranking import top_per_group
 from areascope.operators.skew import spread_join
-from areascope.operators.spatial import AXES, pairs_within
+from areascope.operators.spatial import AXES, cell, covering_side, pairs_within, with_covering_cells
 from areascope.runtime import materialize
 
 WITNESSES = 32
 _SPLIT_BITS = 2
+# In cells this many times as wide as needed, a point reaches into fewer than one and a half on average.
+_SCREEN_RATIO = 8
 # Coordinates of the Earth's size cannot be told apart below this.
 _RESOLUTION_M = 1e-8
 
@@ -85,10 +87,28 @@ def with_chains(points: DataFrame, point_id: str, reach_m: float, name: str, by:
     return chained.withColumn(name, F.coalesce(name, point_id)).drop("cube")
 
 
-def _clique_side(reach_m: float) -> float:
+def linkable(points: DataFrame, point_id: str, reach_m: float, by: Sequence[str] = ()) -> DataFrame:
+    """The located points, less those that surely have no other with equal `by` within `reach_m`.
+
+    Each point is counted in every coarse cell that it reaches into, so one that is alone in its own cell links to
+    nothing. Only hashes are counted; if two collide, that merely keeps a point.
+    """
+    chord = _chord(reach_m)
+    side = covering_side(_SCREEN_RATIO * chord)
+    reached = with_covering_cells(points, chord, side, "_cell").select(F.xxhash64(*by, "_cell").alias("_home"))
+    shared = materialize(reached.groupBy("_home").agg(F.count("*").alias("_near")).where("_near > 1"))
+    placed = points.withColumn("_home", F.xxhash64(*by, cell(side)))
+    return spread_join(placed, shared, ["_home"], spread_by=point_id, size="_near").drop("_home", "_near")
+
+
+def _chord(reach_m: float) -> float:
     if not reach_m >= 0.001:
         raise ValueError("The reach must be at least a millimetre.")
-    return chord_m(reach_m) / math.sqrt(3) - _RESOLUTION_M
+    return chord_m(reach_m)
+
+
+def _clique_side(reach_m: float) -> float:
+    return _chord(reach_m) / math.sqrt(3) - _RESOLUTION_M
 
 
 def _cube(side: float) -> Column:

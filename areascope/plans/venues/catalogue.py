@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from areascope.functions.text import fold_name
 from areascope.functions.values import holdout_role
 from areascope.operators import name_classifier
-from areascope.operators.density import with_chains
+from areascope.operators.density import linkable, with_chains
 from areascope.operators.relational import with_group_size
 from areascope.operators.rules import RuleBook
-from areascope.operators.skew import spread_join
 from areascope.operators.spatial import locate
 from areascope.runtime import materialize
 from areascope.sinks.versioned import Output
@@ -51,10 +50,12 @@ def duplicate_venues(spark: SparkSession, data_dir: str, *, reach_m: float = 50)
     Listings of the same name, ignoring case and spacing, are one place if steps of at most `reach_m` connect
     them. Every venue gets its place's lowest id and number of listings.
     """
-    venues = load_venues(Tables(spark, data_dir), "venue", *VENUE_POINT)
-    named = locate(venues.where(F.trim("venue") != "").withColumn("venue", fold_name(F.col("venue"))), *VENUE_POINT)
-    shared = materialize(named.groupBy("venue").count().where("count > 1"))
-    suspects = materialize(spread_join(named, shared, ["venue"], spread_by="venue_id", size="count").drop("count"))
+    tables = Tables(spark, data_dir)
+    venues = load_venues(tables, "venue", *VENUE_POINT)
+    listed = tables.read("venues").select(*venues.columns).where("venue_id IS NOT NULL AND trim(venue) != ''")
+    named = locate(listed.withColumn("venue", fold_name(F.col("venue"))), *VENUE_POINT)
+    # Repeated deliveries are dropped only from the few rows that remain, which spares two shuffles of the catalogue.
+    suspects = materialize(linkable(named, "venue_id", reach_m, by=["venue"]).distinct())
     places = with_chains(suspects, "venue_id", reach_m, "place_id", by=["venue"]).select("venue_id", "place_id")
     counted = with_group_size(places, "place_id", "venue_id", "listing_count").where("listing_count > 1")
     return venues.join(counted, "venue_id", "left").select(
